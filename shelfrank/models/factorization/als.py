@@ -118,11 +118,9 @@ class BasketTrainer:
         products = self._collect(start, objective)
         for _ in range(iterations - 1):
             products = self._next_products(objective, products)
-        final = {"product_id": self.product_ids}
-        final["factors"] = to_lists(self._next_products(objective, products))
-        return Factorization(
-            self._users(objective, products), start.sparkSession.createDataFrame(pa.table(final))
-        )
+        factors = to_lists(self._next_products(objective, products))
+        final = start.sparkSession.createDataFrame(pa.table({"product_id": self.product_ids, "factors": factors}))
+        return Factorization(self._users(objective, products), final)
 
     def best_users(self, objective: Objective, products: DataFrame) -> DataFrame:
         """Every user's best factors against the given product factors."""

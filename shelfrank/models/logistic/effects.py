@@ -22,7 +22,7 @@ from shelfrank.models.logistic import training
 from shelfrank.models.logistic.examples import LABEL
 from shelfrank.models.logistic.training import Solver, Vocabulary
 from shelfrank.operators.joins import Dimension
-from shelfrank.operators.numbering import expand_rows, number_rows
+from shelfrank.operators.numbering import number_rows, with_each
 from shelfrank.operators.pairs import PairSpace
 from shelfrank.operators.reduction import sum_arrays
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, PRODUCT_FEATURES, USER_FEATURES
@@ -101,10 +101,7 @@ class Cells:
 
     def labelled(self) -> DataFrame:
         """One training row per cell and label, standing for `copies` pairs."""
-        grid = expand_rows(self.users, f"{self.products.count}L", "number").selectExpr(
-            "user", "members AS users", "number - 1 AS position"
-        )
-        grid = self.products.attach(grid, "position", "inner", skewed=False)
+        grid = with_each(self.users.withColumnRenamed("members", "users"), self.products)
         labels = f"stack(2, 1L, pairs, 0L, users * members - coalesce(pairs, 0)) AS ({LABEL}, copies)"
         return (
             grid.join(self.bought, ["user", "position"], "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import exprs
 from shelfrank.functions.logit import log_loss, sigmoid
 from shelfrank.models.logistic.prediction import MARGIN
-from shelfrank.operators.numbering import SERIES_RUN, number_rows
+from shelfrank.operators.numbering import number_rows, with_each
 from shelfrank.operators.pairs import PairSpace
 from shelfrank.session import task_count
 
@@ -33,15 +33,9 @@ def all_pairs_histogram(scored: PairSpace) -> DataFrame:
     """
     product_terms = scored.products.rows.groupBy("product_term").agg(F.expr("count(*) AS products"))
     product_terms = number_rows(product_terms, ["product_term"])
-    last = max(product_terms.count - 1, 0)
-    user_terms = (
-        scored.users.groupBy("user_term")
-        .agg(F.expr("count(*) AS users"))
-        .selectExpr("*", f"explode(sequence(0L, {last}L, {SERIES_RUN}L)) AS run")
-        .repartition(task_count(scored.users.sparkSession), "user_term", "run")
-        .selectExpr("*", f"explode(sequence(run, least(run + {SERIES_RUN - 1}, {last}L))) AS position")
-    )
-    everything = product_terms.attach(user_terms, "position", "inner", skewed=False).selectExpr(
+    user_terms = scored.users.groupBy("user_term").agg(F.expr("count(*) AS users"))
+    user_terms = user_terms.repartition(task_count(user_terms.sparkSession), "user_term")
+    everything = with_each(user_terms, product_terms).selectExpr(
         f"{MARGIN} AS margin", "users * products AS pairs", "0L AS bought"
     )
     return (

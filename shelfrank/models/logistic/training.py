@@ -8,8 +8,9 @@ afterwards, value by value, to what the other features leave unexplained.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from shelfrank.functions.records import name_value_rows
 from shelfrank.models.logistic.examples import LABEL
 from shelfrank.models.logistic.model import INTERCEPT, LogisticModel
 from shelfrank.operators.joins import Dimension
-from shelfrank.session import checkpoint, tasks_for
+from shelfrank.session import checkpoint, concurrently, tasks_for
 
 # The most weights that are fitted together, which bounds what is collected and broadcast.
 JOINT_WEIGHTS = 2_000_000
@@ -37,7 +38,8 @@ JOINT_WEIGHTS = 2_000_000
 WEIGHT_STEP = 2.0**-36
 
 _RESIDUAL_STEPS = 5
-_LEAST_ROWS_PER_TASK = 40_000
+_GRADIENTS_PER_MERGE = 16
+_LEAST_ROWS_PER_TASK = 30_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -90,7 +92,7 @@ class Vocabulary:
             "feature_value": [*values, INTERCEPT[1]],
             "weight": np.append(weights, intercept),
         }
-        return spark.createDataFrame(pa.table(columns))
+        return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) -> LogisticModel:
@@ -98,29 +100,23 @@ def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) ->
 
     An optional column `copies` lets one row stand for several.
     """
-    if "copies" not in rows.columns:
-        rows = rows.selectExpr("*", "1L AS copies")
-    row_count, positives, negatives = rows.selectExpr(
-        "count(*)", f"sum({LABEL} * copies)", f"sum((1 - {LABEL}) * copies)"
-    ).first()
+    copies = "copies" if "copies" in rows.columns else "1L AS copies"
+    rows = rows.selectExpr(*features, LABEL, copies)
+    (row_count, positives, negatives), cells = concurrently(
+        rows.sparkSession,
+        rows.selectExpr("count(*)", f"sum({LABEL} * copies)", f"sum((1 - {LABEL}) * copies)").first,
+        lambda: checkpoint(_count_values(rows, features)),
+    )
     if not positives or not negatives:
         raise OneClassError(f"got {positives or 0} positive and {negatives or 0} negative rows")
-    l2_reg = solver.l2_reg or (1 / positives + 1 / negatives) / 4
-
-    tasks = tasks_for(rows.sparkSession, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    share = f"copies / if({LABEL} = 1, {2 * positives}D, {2 * negatives}D) AS share"
-    rows = rows.selectExpr(*features, LABEL, "copies", share).repartition(tasks)
-    cells = checkpoint(
-        rows.selectExpr(name_value_rows(features, "feature", "feature_value"), "copies")
-        .groupBy("feature", "feature_value")
-        .agg(F.expr("sum(copies) AS copies"))
-    )
+    solver = replace(solver, l2_reg=solver.l2_reg or (1 / positives + 1 / negatives) / 4)
+    rows = rows.selectExpr("*", f"copies / if({LABEL} = 1, {2 * positives}D, {2 * negatives}D) AS share")
 
     joint = _features_that_fit(cells, features)
-    weights = _fit_jointly(rows, Vocabulary.collect(cells, joint), l2_reg, solver)
+    weights = _fit_jointly(rows, row_count, Vocabulary.collect(cells, joint), solver)
     for feature in (name for name in features if name not in joint):
         so_far = LogisticModel.from_rows(weights).with_margins(rows)
-        weights = weights.union(_fit_residual(so_far, feature, l2_reg))
+        weights = weights.union(_fit_residual(so_far, feature, solver.l2_reg))
 
     weights = weights.withColumn("weight", F.expr(f"rint(weight / {WEIGHT_STEP}D) * {WEIGHT_STEP}D"))
     means = (
@@ -136,6 +132,11 @@ def neutral_model(spark: SparkSession) -> LogisticModel:
     return LogisticModel.from_rows(Vocabulary({}).weight_rows(spark, np.empty(0), 0.0))
 
 
+def _count_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    cells = rows.selectExpr(name_value_rows(features, "feature", "feature_value"), "copies")
+    return cells.groupBy("feature", "feature_value").agg(F.expr("sum(copies) AS copies"))
+
+
 def _features_that_fit(cells: DataFrame, features: Sequence[str]) -> list[str]:
     """As many features as can be fitted together, preferring those with few values."""
     sizes = dict(cells.groupBy("feature").count().collect())
@@ -144,26 +145,31 @@ def _features_that_fit(cells: DataFrame, features: Sequence[str]) -> list[str]:
     return [feature for feature, total in zip(by_size, totals) if total <= JOINT_WEIGHTS]
 
 
-def _fit_jointly(rows: DataFrame, vocabulary: Vocabulary, l2_reg: float, solver: Solver) -> DataFrame:
+def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver: Solver) -> DataFrame:
     spark, width = rows.sparkSession, len(vocabulary)
     if width == 0:
         return vocabulary.weight_rows(spark, np.empty(0), 0.0)
+    rows = rows.selectExpr(*vocabulary.values, LABEL, "share")
+    if "user_id" not in vocabulary.values:
+        # Users with the same attributes now look alike, so the rows stop growing with the users.
+        rows = checkpoint(rows.groupBy(*vocabulary.values, LABEL).agg(F.expr("sum(share) AS share")))
+        row_count = rows.count()
 
     def one_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _sparse_vectors(vocabulary.slots(batch), width)
             yield pa.record_batch({"label": batch[LABEL], "share": batch["share"], "features": vectors})
 
-    schema = StructType().add("label", "long").add("share", "double")
-    schema.add("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
+    schema = StructType().add("label", "long").add("share", "double").add("features", VectorUDT())
+    tasks = tasks_for(spark, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     fitted = LogisticRegression(
         weightCol="share",
-        regParam=l2_reg,
+        regParam=solver.l2_reg,
         standardization=False,
         maxIter=solver.max_iterations,
         tol=solver.tolerance,
-        aggregationDepth=3,
-    ).fit(rows.mapInArrow(one_hot, schema))
+        aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
+    ).fit(checkpoint(rows.repartition(tasks).mapInArrow(one_hot, schema)))
     return vocabulary.weight_rows(spark, fitted.coefficients.toArray(), fitted.intercept)
 
 

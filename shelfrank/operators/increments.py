@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import Dimension
 
 
-def within_range(history: DataFrame, arrivals: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The rows of `history` whose `column` lies in the arrivals' range, widened by `margin`.
+def range_of(arrivals: DataFrame, column: str, margin: int = 0) -> Column:
+    """A condition that `column` lies in the arrivals' range, widened by `margin`.
 
-    Nulls stay if a null arrived. The filter reaches the scan, which skips files out of range.
+    Null meets it if a null arrived. As a filter it reaches the scan, which skips files out of range.
     """
     low, high, any_null = arrivals.selectExpr(
         f"min({column})", f"max({column})", f"count_if({column} IS NULL) > 0"
@@ -21,7 +21,7 @@ def within_range(history: DataFrame, arrivals: DataFrame, column: str, margin: i
     if margin and low is not None:
         low, high = low - margin, high + margin
     in_range = F.col(column).between(low, high)
-    return history.where(in_range | F.isnull(column) if any_null else in_range)
+    return in_range | F.isnull(column) if any_null else in_range
 
 
 def with_keys(history: DataFrame, keys: Dimension) -> DataFrame:
@@ -42,7 +42,7 @@ def first_deliveries(
     """
     if stored is None:
         return arrivals.distinct()
-    earlier = within_range(stored, arrivals, clustered_by).select(*keys)
+    earlier = stored.where(range_of(arrivals, clustered_by)).select(*keys)
     same = " AND ".join(f"arrival.{key} <=> earlier.{key}" for key in keys)
     fresh = arrivals.distinct().alias("arrival")
     return fresh.join(earlier.alias("earlier"), F.expr(same), "left_anti")

@@ -18,6 +18,7 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 100
 
+_SALTS_PER_TASK = 4
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -66,13 +67,14 @@ class Dimension:
 def salted_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on `key`, dealing the facts of hot and null keys out over all tasks.
 
-    Only the hot keys' rows of `other` are copied. The salt is the input partition, which also
-    spreads identical rows and is the same when a task is retried. `how` must not keep unmatched
-    rows of `other`.
+    Only the hot keys' rows of `other` are copied. The salt hashes the row and its input partition,
+    so it also parts identical rows, and is the same when a task is retried. `how` must not keep
+    unmatched rows of `other`.
     """
-    salts = task_count(facts.sparkSession)
+    salts = _SALTS_PER_TASK * task_count(facts.sparkSession)
     is_hot = F.col(key).isin(_hot_keys(facts, key, least_sampled=salts))
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
+    salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)

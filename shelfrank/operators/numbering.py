@@ -53,8 +53,15 @@ def expand_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     bulk = (
         rows.where(f"{count} > {SERIES_RUN}")
         .selectExpr("*", "spark_partition_id() AS _part")
-        .selectExpr("*", f"explode(sequence(1L, {count}, {SERIES_RUN}L)) AS _run_start")
+        .selectExpr("*", f"explode(sequence(1L, greatest({count}, 1L), {SERIES_RUN}L)) AS _run_start")
         .repartition(task_count(rows.sparkSession), "_part", "_run_start")
         .selectExpr(*rows.columns, f"explode(sequence(_run_start, {run_end})) AS {name}")
     )
     return ordinary.unionByName(bulk)
+
+
+def with_each(rows: DataFrame, numbered: Dimension) -> DataFrame:
+    """Each row once per row of a `number_rows` result. It is meant for summaries of both sides."""
+    copies = expand_rows(rows, f"{numbered.count}L", "position")
+    positions = copies.selectExpr(*rows.columns, "position - 1 AS position")
+    return numbered.attach(positions, "position", "inner", skewed=False)

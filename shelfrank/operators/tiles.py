@@ -84,7 +84,7 @@ class Tile:
         columns = locate(targets["point"], self.point_ids).copy()
 
         # A target from another block brings its score, and ties as if it stood among these ids.
-        scores, here = np.array(targets["score"]), columns >= 0
+        scores, here = np.asarray(targets["score"]).copy(), columns >= 0
         scores[here] = self.scores[rows[here], columns[here]]
         elsewhere = np.asarray(targets["point"].filter(~here))
         columns[~here] = np.searchsorted(np.asarray(self.point_ids), elsewhere)

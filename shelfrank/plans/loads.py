@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sales import loading
-from shelfrank.session import concurrently
+from shelfrank.session import concurrently, use_all_cores
 from shelfrank.sources.csv_files import CsvTable
 from shelfrank.sources.schemas import SCHEMAS, SOURCE_TABLES
 from shelfrank.sources.shop import Shop
@@ -128,7 +128,7 @@ def transfer_invoice_item_files(
 ) -> DataFrame:
     """Export the invoice lines as CSV files, verify them, and return what they hold."""
     export = CsvTable(spark, Warehouse(spark, output_dir).path("exports/invoice_items"))
-    return export.replace(Shop(spark, data_dir).lines)
+    return export.replace(use_all_cores(Shop(spark, data_dir).lines))
 
 
 def _append(warehouse: Warehouse, name: str, load: loading.Load) -> DataFrame:

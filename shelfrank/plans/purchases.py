@@ -58,15 +58,13 @@ def merge_interactions(
     shop = Shop(spark, data_dir)
     load = f"{load_number(cutoffs)} AS load"
     lines, invoices = shop.lines.selectExpr("*", load), shop.invoices.selectExpr("*", load)
-    table = Warehouse(spark, output_dir).keyed_table(
-        "merged_interactions",
-        PAIR,
-        combine={"interaction_score": "sum", "first_load": "min", "last_load": "max"},
-    )
+    table = Warehouse(spark, output_dir).table("merged_interactions")
+    combine = {"interaction_score": "sum", "first_load": "min", "last_load": "max"}
     for number in range(1, (last_load or len(cutoffs) + 1) + 1):
         if not table.has_batch(number):
             added = added_by_load(lines, invoices, number)
-            table.upsert(added.selectExpr("*", f"{number} AS first_load", f"{number} AS last_load"), number)
+            changes = added.selectExpr("*", f"{number} AS first_load", f"{number} AS last_load")
+            table.upsert(changes, PAIR, number, combine)
     return table.read()
 
 
@@ -86,7 +84,7 @@ def export_sorted_interactions(
 def top_purchases_per_user(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """List each user's most bought products, for a 'buy again' shelf."""
     shop = Shop(spark, data_dir)
-    return top_purchases(interactions(shop.lines, shop.invoices), k)
+    return top_purchases(checkpoint(interactions(shop.lines, shop.invoices)), k)
 
 
 def train_eval_split(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs, utc
-from shelfrank.operators.increments import with_keys, within_range
+from shelfrank.operators.increments import range_of, with_keys
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.ranking import nest, top_k_per_group
 from shelfrank.session import checkpoint
@@ -84,12 +84,11 @@ def added_by_load(lines: DataFrame, invoices: DataFrame, load: int) -> DataFrame
     """
     lines = sold_lines(lines).where(f"load <= {int(load)}")
     invoices = invoices.where(f"load <= {int(load)}")
-    arrived = lines.select("invoice_id", "load").union(invoices.select("invoice_id", "load"))
-    touched = Dimension.build(arrived.where(f"load = {load}").select("invoice_id").dropna().distinct())
-    lines, invoices = (
-        with_keys(within_range(rows, touched.rows, "invoice_id"), touched)
-        for rows in (lines, invoices)
-    )
+    if load > 1:
+        arrived = lines.select("invoice_id", "load").union(invoices.select("invoice_id", "load"))
+        touched = Dimension.build(arrived.where(f"load = {load}").select("invoice_id").dropna().distinct())
+        in_range = range_of(touched.rows, "invoice_id")
+        lines, invoices = (with_keys(rows.where(in_range), touched) for rows in (lines, invoices))
     return (
         purchases(line_totals(lines, ["load AS line_load"]), invoice_buyers(invoices, ["load"]))
         .where(f"greatest(line_load, load) = {load} AND {IDENTIFIED}")

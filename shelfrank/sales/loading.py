@@ -48,7 +48,7 @@ def convert_account_feed(feed: DataFrame, load_time: datetime) -> Load:
     values = {
         **text,
         **parsed,
-        **_load_stamps(load_time),
+        **schemas.load_stamps(load_time),
         "expired_date": utc.midnight(expiry_day),
         "load_id": "record_id",
         "active_flag": "1L",
@@ -69,7 +69,7 @@ def complete_invoices(invoices: DataFrame, accounts: DataFrame, load_time: datet
         .agg(*exprs(f"min({profile}) AS buyer", f"NOT min({profile}) <=> max({profile}) AS ambiguous"))
     )
     values = {
-        **_load_stamps(load_time),
+        **schemas.load_stamps(load_time),
         "membership_id": "buyer.membership_id",
         "occupation": "buyer.occupation",
     }
@@ -96,7 +96,7 @@ def complete_lines(lines: DataFrame, invoices: DataFrame, load_time: datetime) -
         .where("is_unknown")
     )
     values = {
-        **_load_stamps(load_time),
+        **schemas.load_stamps(load_time),
         "invoice_id": "CASE WHEN is_unknown IS NULL THEN invoice_id END",
         "entry_date": utc.day(utc.instant(load_time)),
     }
@@ -137,11 +137,6 @@ def merge_account_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _load_stamps(load_time: datetime) -> dict[str, str]:
-    moment = utc.instant(load_time)
-    return {"effective_load_time": moment, "inserted_date_time": utc.wall_clock(moment)}
-
-
 def _fill(rows: DataFrame, schema: schemas.Schema, values: dict[str, str]) -> DataFrame:
     """The columns of `schema`: from `values` where they are given, else as they are in `rows`."""
     return rows.selectExpr(*(f"{values.get(column, column)} AS {column}" for column in schema))

@@ -76,6 +76,12 @@ def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(1, to_fill_cores, -(-work // most))
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of a few files ahead of heavy work on each row. A large scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

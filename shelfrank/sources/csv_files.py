@@ -19,6 +19,7 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -58,7 +59,7 @@ def checksum(rows: DataFrame) -> Row:
 class CsvTable(Table):
     """A table stored as CSV. Files are read back and verified before they are published."""
 
-    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         written, _ = concurrently(self.spark, lambda: checksum(rows), lambda: write_csv(rows, path))
         read = checksum(read_csv(self.spark, path, rows.schema))
         if read != written:

@@ -17,18 +17,18 @@ class Folder:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._pattern = as_pattern(path)
+        self.path = path
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._location = self._new_path(path)
+        self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Make the folder and its parents, where they are missing."""
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._location)
 
     def read_last(self, suffix: str) -> str | None:
         """The text of the last file, in name order, that ends in `suffix`, if there is one."""
-        found = self._files.globStatus(self._new_path(f"{self._pattern}/*{suffix}"))
+        found = self._files.globStatus(self._new_path(f"{as_pattern(self.path)}/*{suffix}"))
         if not found:
             return None
         stream = self._files.open(found[-1].getPath())
@@ -39,17 +39,17 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._new_path(self._path, f"{uuid.uuid4().hex}.draft")
+        draft = self._new_path(self._location, f"{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._new_path(self._path, name)
+        target = self._new_path(self._location, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer published {target} first")
 
     def signature(self) -> tuple[int, int]:
         """The total size and the modification time, which change when the contents do."""
-        size = self._files.getContentSummary(self._path).getLength()
-        return size, self._files.getFileStatus(self._path).getModificationTime()
+        size = self._files.getContentSummary(self._location).getLength()
+        return size, self._files.getFileStatus(self._location).getModificationTime()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfrank.functions import utc
+
 Schema = Mapping[str, str]
 
 MONEY = "decimal(38,9)"
@@ -163,6 +166,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in schema.items())
 
 
+def load_stamps(load_time: datetime) -> dict[str, str]:
+    """Expressions for the two columns in which every source table records when a row was loaded."""
+    moment = utc.instant(load_time)
+    return {"effective_load_time": moment, "inserted_date_time": utc.wall_clock(moment)}
+
+
 def check_schema(rows: DataFrame, table: str) -> None:
     """Raise `SchemaMismatch`, naming every difference, unless `rows` fit the table in any order."""
     declared, found = SCHEMAS[table], dict(rows.dtypes)

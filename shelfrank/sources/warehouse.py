@@ -10,17 +10,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.functions import exprs
 from shelfrank.session import new_shared_folder
 from shelfrank.sources.files import Folder
 
-# A keyed table is rewritten as one folder when it has gathered this many.
+# A table that takes upserts is rewritten as one folder when it has gathered this many.
 COMPACT_AT_FOLDERS = 16
 
 # What a writer leaves with a commit to recognise its own progress: a batch number or a digest.
@@ -29,16 +28,20 @@ Stamp = int | str | None
 
 @dataclass(frozen=True)
 class Manifest:
-    """One committed state of a table. Version 0 stands for a table that does not exist yet."""
+    """One committed state of a table. Version 0 stands for a table that does not exist yet.
+
+    If the folders hold upserts, `merge` gives the aggregate for every column that is not a key.
+    """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
+    merge: dict[str, str] = field(default_factory=dict)
     stamp: Stamp = None
 
 
 class Table:
-    """A stored bag of rows."""
+    """A stored table. Each method that changes it returns the whole table as read back."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -70,13 +73,31 @@ class Table:
         return self._read(manifest)
 
     def replace(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back. They may be derived from it."""
-        return self._commit(self._manifest(), rows, [], stamp)
+        """Make `rows` the whole table. They may be derived from it."""
+        return self._commit(Manifest(self._manifest().version, stamp=stamp), rows)
 
     def append(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
-        """Add `rows`, matching columns by name, and return the whole table as read back."""
-        current = self._manifest()
-        return self._commit(current, self._align(current, rows), current.folders, stamp)
+        """Add `rows`, matching columns by name."""
+        return self._commit(replace(self._manifest(), stamp=stamp), rows)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        stamp: Stamp = None,
+        combine: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Insert or update one row per key.
+
+        Only the `changes` are written; reading merges them with the earlier rows. `combine` names
+        the aggregate that merges a column, such as `sum`. In all others the newest value wins.
+        """
+        if len(self._manifest().folders) >= COMPACT_AT_FOLDERS:
+            self.replace(self.read(), self.stamp())
+        merge = {name: f"max_by({name}, coalesce(_version, 0))" for name in changes.columns if name not in keys}
+        for name, aggregate in (combine or {}).items():
+            merge[name] = f"CAST({aggregate}({name}) AS {dict(changes.dtypes)[name]})"
+        return self._commit(replace(self._manifest(), merge=merge, stamp=stamp), changes)
 
     def _manifest(self) -> Manifest:
         text = self._manifests.read_last(".json")
@@ -85,72 +106,34 @@ class Table:
     def _paths(self, manifest: Manifest) -> list[str]:
         return [f"{self.path}/{folder}" for folder in manifest.folders]
 
-    def _align(self, current: Manifest, rows: DataFrame) -> DataFrame:
-        if current.schema is None:
-            return rows
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(current.schema)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
-        return rows if rows.columns == list(stored) else rows.selectExpr(*stored)
+    def _commit(self, base: Manifest, rows: DataFrame) -> DataFrame:
+        """Write `rows`, and publish the version after `base` with them as one more folder."""
+        schema = base.schema or rows.schema.jsonValue()
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{self.path} holds {columns}, not {dict(rows.dtypes)}")
 
-    def _commit(self, current: Manifest, rows: DataFrame, kept: list[str], stamp: Stamp) -> DataFrame:
-        version = current.version + 1
+        version = base.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        self._write(rows, f"{self.path}/{folder}", version)
-        manifest = Manifest(version, [*kept, folder], rows.schema.jsonValue(), stamp)
+        if base.merge:
+            rows = rows.selectExpr("*", f"{version}L AS _version")
+        self._write(rows, f"{self.path}/{folder}")
+        manifest = replace(base, version=version, folders=[*base.folders, folder], schema=schema)
         self._manifests.publish(f"{version:010d}.json", json.dumps(asdict(manifest)))
         return self._read(manifest)
 
-    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
     def _read(self, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(manifest))
-
-
-class KeyedTable(Table):
-    """A table with one row per key, kept current by upserts.
-
-    An upsert writes only its own rows, and reading merges them with the earlier ones. `combine`
-    gives the aggregate that merges a column, such as `sum`; in all others the newest value wins.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        combine: Mapping[str, str] | None = None,
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.combine = dict(combine or {})
-
-    def upsert(self, changes: DataFrame, stamp: Stamp = None) -> DataFrame:
-        """Merge in `changes`, which has each key at most once, and return the merged table."""
-        current = self._manifest()
-        if len(current.folders) >= COMPACT_AT_FOLDERS:
-            self.replace(self._read(current), current.stamp)
-        return self.append(changes, stamp)
-
-    def _write(self, rows: DataFrame, path: str, version: int) -> None:
-        rows.withColumn("_version", F.expr(f"{version}L")).write.parquet(path)
-
-    def _read(self, manifest: Manifest) -> DataFrame:
-        if len(manifest.folders) == 1:
-            return super()._read(manifest)
-        schema = StructType.fromJson(manifest.schema)
+        if not manifest.merge or len(manifest.folders) == 1:
+            return self.spark.read.schema(schema).parquet(*self._paths(manifest))
         columns = schema.fieldNames()
-        merged = [f"{self._merge(name)} AS {name}" for name in columns if name not in self.keys]
-        reader = self.spark.read.schema(schema.add("_version", "long"))
-        versions = reader.parquet(*self._paths(manifest))
-        return versions.groupBy(*self.keys).agg(*exprs(*merged)).selectExpr(*columns)
-
-    def _merge(self, column: str) -> str:
-        if column in self.combine:
-            return f"{self.combine[column]}({column})"
-        return f"max_by({column}, _version)"
+        versions = self.spark.read.schema(schema.add("_version", "long")).parquet(*self._paths(manifest))
+        merged = exprs(*(f"{aggregate} AS {name}" for name, aggregate in manifest.merge.items()))
+        keys = [name for name in columns if name not in manifest.merge]
+        return versions.groupBy(*keys).agg(*merged).selectExpr(*columns)
 
 
 class Warehouse:
@@ -175,12 +158,6 @@ class Warehouse:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, self.path(name))
 
-    def keyed_table(
-        self, name: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
-    ) -> KeyedTable:
-        """The table of this name, as one that takes upserts."""
-        return KeyedTable(self.spark, self.path(name), keys, combine)
-
     def model(self, name: str) -> Table:
         """The table that holds all numbers of the model of this name."""
         return self.table(f"models/{name}")

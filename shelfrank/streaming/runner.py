@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfrank.sources.warehouse import KeyedTable, Warehouse
+from shelfrank.sources.warehouse import Table, Warehouse
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -42,10 +42,10 @@ def follow(
         query.stop()
 
 
-def upsert_once(table: KeyedTable, changes: DataFrame, number: int) -> None:
+def upsert_once(table: Table, keys: Sequence[str], changes: DataFrame, number: int) -> None:
     """Upsert the output of a stateful batch, unless the table already has it."""
     if table.has_batch(number):
         # The batch must still run, or the state store would not advance with it.
         changes.write.format("noop").mode("append").save()
     else:
-        table.upsert(changes, number)
+        table.upsert(changes, keys, number)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.functions.utc import MICROS_PER_HOUR
-from shelfrank.operators.increments import first_deliveries, with_keys, within_range
+from shelfrank.operators.increments import first_deliveries, range_of, with_keys
 from shelfrank.operators.joins import Dimension, salted_join
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.plans import LIST_LENGTH
@@ -97,14 +97,14 @@ def stream_interactions(
     """Keep the interactions, and the time of each one's last purchase, current as lines arrive."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     combine = {"interaction_score": "sum", "last_purchase": "max"}
-    table = warehouse.keyed_table("live/interactions", PAIR, combine)
+    table = warehouse.table("live/interactions")
     billed = checkpoint(invoice_buyers(shop.invoices, measures=["max(date_created) AS created"]))
 
     def add(batch: DataFrame, number: int) -> None:
         if not table.has_batch(number):
             bought = purchases(line_totals(batch), billed).where(IDENTIFIED)
             changes = exprs("sum(quantity) AS interaction_score", "max(created) AS last_purchase")
-            table.upsert(bought.groupBy(*PAIR).agg(*changes), number)
+            table.upsert(bought.groupBy(*PAIR).agg(*changes), PAIR, number, combine)
 
     lines = shop.stream("invoice_items", files_per_batch).selectExpr("invoice_id", "item_id", "quantity")
     follow(lines, add, warehouse, "interactions", interval)
@@ -144,18 +144,18 @@ def stream_weekly_best_sellers(
 ) -> DataFrame:
     """Keep each week's best sellers current as lines arrive. Only changed weeks are ranked again."""
     warehouse = Warehouse(spark, output_dir)
-    totals = warehouse.keyed_table("live/weekly_sales", ["week_start", "product_id"])
-    lists = warehouse.keyed_table("live/weekly_best_sellers", ["week_start"])
+    totals = warehouse.table("live/weekly_sales")
+    lists = warehouse.table("live/weekly_best_sellers")
 
     def update(changes: DataFrame, number: int) -> None:
         changes = checkpoint(changes)
-        upsert_once(totals, changes, number)
+        upsert_once(totals, ["week_start", "product_id"], changes, number)
         if not lists.has_batch(number):
             weeks = Dimension.measure(changes.select("week_start").distinct())
             sales = weeks.attach(totals.read(), "week_start", "left_semi")
             best = top_k_per_group(sales, ["week_start"], [F.desc("total_quantity_sold"), "product_id"], k)
             entry = ["product_id", "total_quantity_sold", "line_count"]
-            lists.upsert(nest(best, ["week_start"], entry, "best_sellers"), number)
+            lists.upsert(nest(best, ["week_start"], entry, "best_sellers"), ["week_start"], number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
     follow(popularity.sales_by_week(lines), update, warehouse, "weekly_sales", interval, mode="update")
@@ -172,20 +172,22 @@ def stream_user_features(
 ) -> DataFrame:
     """Keep each account's latest sales channel and device current as invoices arrive in any order."""
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.keyed_table("live/user_features", ["account_id"])
+    table = warehouse.table("live/user_features")
     invoices = Shop(spark, data_dir).stream("invoices", files_per_batch)
     latest = latest_channel_and_device(invoices.where("account_id IS NOT NULL"))
-    follow(latest, partial(upsert_once, table), warehouse, "user_features", interval, mode="update")
+    update = partial(upsert_once, table, ["account_id"])
+    follow(latest, update, warehouse, "user_features", interval, mode="update")
     return table.read()
 
 
 def _new_matches(arrivals: DataFrame, batch: int, max_micros_apart: int) -> DataFrame:
     """The matches between all lines and invoices so far that involve a row of this `batch`."""
-    new = arrivals.where(f"batch = {batch}")
-    nearby = within_range(arrivals, new, "loaded", max_micros_apart)
-    nearby = with_keys(nearby, Dimension.build(new.select("invoice_id").distinct()))
-    lines = nearby.where("is_line").drop("user_id", "date_created")
-    invoices = nearby.where("NOT is_line").selectExpr(
+    if batch > 0:
+        new = arrivals.where(f"batch = {batch}")
+        touched = Dimension.build(new.select("invoice_id").distinct())
+        arrivals = with_keys(arrivals.where(range_of(new, "loaded", max_micros_apart)), touched)
+    lines = arrivals.where("is_line").drop("user_id", "date_created")
+    invoices = arrivals.where("NOT is_line").selectExpr(
         "invoice_id", "user_id", "date_created", "loaded AS billed", "batch AS invoice_batch"
     )
     return (

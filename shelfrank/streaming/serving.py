@@ -35,7 +35,7 @@ def stream_refresh_recommendations(
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     model = Factorization.from_shop(shop)
     history = warehouse.table("live/bought_pairs")
-    lists = warehouse.keyed_table("live/mf_recommendations", ["user_id"])
+    lists = warehouse.table("live/mf_recommendations")
 
     def start_lists() -> None:
         if not lists.exists():
@@ -46,7 +46,7 @@ def stream_refresh_recommendations(
             bought = purchases(line_totals(batch), billed).where(IDENTIFIED)
             history.append(bought.selectExpr(*PAIR, f"{number}L AS batch").distinct(), number)
         if not lists.has_batch(number):
-            lists.upsert(_lists_of_buyers(model, history.read(), number, k), number)
+            lists.upsert(_lists_of_buyers(model, history.read(), number, k), ["user_id"], number)
 
     billed, _ = concurrently(spark, lambda: checkpoint(invoice_buyers(shop.invoices)), start_lists)
     lines = shop.stream("invoice_items", files_per_batch).selectExpr("invoice_id", "item_id", "quantity")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def pair_set(rows: pd.DataFrame) -> set[tuple[str, str]]:
     """The pairs of `rows`, which must not repeat."""
     pairs = set(zip(rows.user_id, rows.product_id))
