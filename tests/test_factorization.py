@@ -60,14 +60,18 @@ def test_folded_in_users_are_the_exact_minimisers(session, odd_shop):
     np.testing.assert_allclose(users, dense_solve(bought.values, products.values), atol=1e-8)
 
 
-def test_a_warm_start_alternates_exactly(session, odd_shop):
-    bought = quantities(odd_shop, "product_id IN (SELECT product_id FROM mf_product_factors)")
-    expected_products = vectors(ask(odd_shop, "FROM mf_product_factors"), "product_id").loc[bought.columns].values
+def test_a_warm_start_alternates_exactly(session, tmp_path):
+    # From linearly dependent factors, last-digit noise grows until no two solvers agree.
+    random = np.random.default_rng(1)
+    start = [{"product_id": product, "factors": list(random.normal(size=20))} for product in shops.PRODUCTS[4:]]
+    shop = shops.write_shop(tmp_path, **{**shops.odd_tables(), "mf_product_factors": start})
+    bought = quantities(shop, "product_id IN (SELECT product_id FROM mf_product_factors)")
+    expected_products = vectors(pd.DataFrame(start), "product_id").loc[bought.columns].values
     for _ in range(3):
         expected_users = dense_solve(bought.values, expected_products)
         expected_products = dense_solve(bought.values.T, expected_users)
 
-    users, products = both_sides(jobs.mf_warm_start(session, odd_shop))
+    users, products = both_sides(jobs.mf_warm_start(session, shop))
     assert (list(users.index), list(products.index)) == (list(bought.index), list(bought.columns))
     np.testing.assert_allclose(users, expected_users, atol=1e-7)
     np.testing.assert_allclose(products, expected_products, atol=1e-7)

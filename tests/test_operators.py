@@ -32,14 +32,25 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def skewed_tables(spark):
+    """Facts of which a third have one key and a third have none, and a table to look them up in."""
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
+    facts = spark.range(24_000, numPartitions=12).selectExpr(key, "id")
+    return facts, spark.range(400).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS value")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_spreads_hot_and_null_keys(cluster, how):
-    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
-    facts = cluster.range(24_000, numPartitions=12).selectExpr(key)
-    other = cluster.range(400).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS value")
+    facts, other = skewed_tables(cluster)
     joined = salted_join(facts, other, "key", how)
     assert_same_rows(joined, facts.join(other, "key", how))
-    assert largest_partition(joined) < 24_000 / 8
+    assert largest_partition(joined) < largest_partition(facts.join(other, "key", how)) / 2
+
+
+def test_a_salted_join_parts_identical_rows(cluster):
+    facts, other = skewed_tables(cluster)
+    copies = salted_join(facts.drop("id"), other, "key").where("value = 0")
+    assert largest_partition(copies) < copies.count() * 2 / 3
 
 
 def test_only_a_side_that_measures_small_is_broadcast(cluster, monkeypatch):

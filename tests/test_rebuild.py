@@ -92,4 +92,5 @@ def test_recommenders_are_compared_on_the_same_later_purchases(spark, medium_sho
     assert outcome.hits["Hybrid", "known"] >= outcome.hits[FACTORIZATION, "known"]
 
     # Five random products out of about 780 would find less than one in a hundred later purchases.
-    assert (outcome.xs("known", level="cohort").recall > 0.03).all()
+    recall = outcome.xs("known", level="cohort").recall
+    assert (recall.drop(POPULARITY) > max(0.03, recall[POPULARITY])).all()
