@@ -1,8 +1,8 @@
-"""Expressions over several columns at once."""
+"""Expressions over several columns or constants at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def with_null_flags(columns: Iterable[str]) -> str:
@@ -17,3 +17,9 @@ def name_value_rows(columns: Iterable[str], name: str, value: str) -> str:
     """A generator of one row per column, holding the column's name and its value."""
     cells = [f"'{column}', {column}" for column in columns]
     return f"stack({len(cells)}, {', '.join(cells)}) AS ({name}, {value})"
+
+
+def look_up(numbers: Mapping[str, float], column: str) -> str:
+    """The number listed for the text in `column`, or null. The texts go in as bytes, so any is safe."""
+    entries = ", ".join(f"string(X'{text.encode().hex()}'), {number!r}D" for text, number in numbers.items())
+    return f"try_element_at(map({entries}), {column})" if entries else "double(NULL)"

@@ -60,17 +60,18 @@ def route(
     """
     if newcomer_source not in (POPULARITY, LOGISTIC):
         raise ValueError(f"newcomers get {POPULARITY!r} or {LOGISTIC!r}, not {newcomer_source!r}")
-    place = f"rank + if({SOURCE} = '{FACTORIZATION}', 0, {int(k)})"
+    turns = f"array({', '.join(map(repr, (FACTORIZATION, LOGISTIC, POPULARITY)))})"
     candidates = (
         _labelled(lists)
         .repartition("user_id")
         .join(_standing(market), "user_id")
         .where(f"if(is_known, {SOURCE} != '{POPULARITY}', {SOURCE} = '{newcomer_source}')")
         .groupBy("user_id", "product_id")
-        .agg(*exprs(f"min({place}) AS place", f"min_by({SOURCE}, {place}) AS {SOURCE}"))
+        .agg(F.expr(f"min(array_position({turns}, {SOURCE}) * {int(k)} + rank - 1) AS place"))
     )
     final = top_k_per_group(candidates, ["user_id"], ["place"], k)
-    return final.selectExpr("user_id", "rank", "product_id", SOURCE)
+    source = f"element_at({turns}, int(place div {int(k)})) AS {SOURCE}"
+    return final.selectExpr("user_id", "rank", "product_id", source)
 
 
 def rerank(shortlists: DataFrame, scorer: prediction.PairScorer, k: int) -> DataFrame:
@@ -122,6 +123,29 @@ def compare(market: Market, lists: Mapping[str, DataFrame], later: DataFrame, k:
     )
 
 
+def staleness(interactions: DataFrame, factors: Factorization, logistic: LogisticModel) -> DataFrame:
+    """For each model and side, how many of the ids that buy or sell it lacks, and how many it has idle."""
+    known = {
+        ("mf", "user_id"): factors.users,
+        ("mf", "product_id"): factors.products,
+        ("logistic", "user_id"): logistic.weights_of("user_id"),
+        ("logistic", "product_id"): logistic.weights_of("product_id"),
+    }
+
+    def summarise(model: str, key: str, ids: DataFrame) -> DataFrame:
+        trade = interactions.groupBy(key).agg(F.expr("sum(interaction_score) AS units"))
+        return trade.join(ids.selectExpr(key, "true AS is_known"), key, "full").selectExpr(
+            f"'{model}' AS model",
+            f"'{key.removesuffix('_id')}' AS side",
+            "count(units) AS active_ids",
+            "count_if(is_known IS NULL) AS missing_ids",
+            "count_if(units IS NULL) AS idle_ids",
+            "sum(if(is_known, 0, units)) / sum(units) AS missing_unit_share",
+        )
+
+    return reduce(DataFrame.union, (summarise(*side, ids) for side, ids in known.items()))
+
+
 def _standing(market: Market) -> DataFrame:
     """Each account, and whether it `is_known` from a purchase."""
     buyers = market.bought.selectExpr("user_id", "true AS has_bought").distinct()

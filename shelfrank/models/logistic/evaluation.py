@@ -109,3 +109,19 @@ def threshold_curve(histogram: DataFrame, percents: Sequence[int]) -> DataFrame:
         "try_divide(tp, tp + fp) AS precision",
         "try_divide(tp, positives) AS recall",
     )
+
+
+def calibration(histogram: DataFrame, bands: int) -> DataFrame:
+    """For equally wide bands of likelihood, from 1, the mean likelihood against the share bought."""
+    return (
+        histogram.selectExpr("positives", "positives + negatives AS pairs", f"{sigmoid('margin')} AS likelihood")
+        .groupBy(F.expr(f"int(least(floor(likelihood * {int(bands)}) + 1, {int(bands)})) AS band"))
+        .agg(
+            *exprs(
+                "sum(pairs) AS pair_count",
+                "sum(positives) AS bought_pairs",
+                "sum(pairs * likelihood) / sum(pairs) AS mean_likelihood",
+                "sum(positives) / sum(pairs) AS purchase_rate",
+            )
+        )
+    )

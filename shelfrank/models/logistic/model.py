@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.records import look_up
 from shelfrank.operators.joins import Dimension
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, FEATURES, PRODUCT_FEATURES, USER_FEATURES
 from shelfrank.sources.shop import Shop
@@ -90,17 +90,23 @@ class LogisticModel:
         """The mean weight of each feature."""
         return dict(self.means.where(_is_one_of(FEATURES)).take(len(FEATURES)))
 
+    def weights_of(self, feature: str) -> DataFrame:
+        """One feature's listed values, in a column of its name, and their `weight`."""
+        if feature == "user_id":
+            return self.user_weights
+        return self.weights.where(f"feature = '{feature}'").selectExpr(f"feature_value AS {feature}", "weight")
+
     def weigh(self, rows: DataFrame, features: Sequence[str], *, unique: bool = False) -> DataFrame:
         """Add the weight of each of the `features`. `unique` says that no id repeats in `rows`."""
         weights = {}
         for feature in features:
             name, is_attribute = weight_of(feature), feature in ATTRIBUTE_FEATURES
             if is_attribute and self._inline_weights is not None:
-                weights[name] = _look_up(self._inline_weights[feature], feature)
+                found = look_up(self._inline_weights[feature], feature)
             else:
-                values = Dimension.measure(self._weights_of(feature).toDF(feature, name))
-                rows = values.attach(rows, feature, skewed=is_attribute or not unique)
-                weights[name] = F.expr(f"coalesce({name}, 0D)")
+                values = Dimension.measure(self.weights_of(feature).withColumnRenamed("weight", name))
+                rows, found = values.attach(rows, feature, skewed=is_attribute or not unique), name
+            weights[name] = F.expr(f"coalesce({found}, 0D)")
         return rows.withColumns(weights)
 
     def weigh_users(self, users: DataFrame) -> DataFrame:
@@ -119,11 +125,6 @@ class LogisticModel:
         margin = f"{self.intercept!r}D + {total_weight(features)} AS margin"
         return self.weigh(rows, features).selectExpr(*rows.columns, margin)
 
-    def _weights_of(self, feature: str) -> DataFrame:
-        if feature == "user_id":
-            return self.user_weights
-        return self.weights.where(f"feature = '{feature}'").selectExpr("feature_value", "weight")
-
     @cached_property
     def _inline_weights(self) -> dict[str, dict[str, float]] | None:
         """The intercept and attribute weights by feature and value, unless there are too many."""
@@ -138,8 +139,3 @@ class LogisticModel:
 
 def _is_one_of(features: Sequence[str]) -> str:
     return f"feature IN ({', '.join(map(repr, features))})"
-
-
-def _look_up(weights: dict[str, float], column: str) -> Column:
-    table = F.from_json(F.lit(json.dumps(weights)), F.expr("'map<string, double>'"))
-    return F.coalesce(F.try_element_at(table, F.expr(column)), F.expr("0D"))

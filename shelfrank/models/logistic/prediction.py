@@ -19,7 +19,7 @@ from shelfrank.sales.attributes import (
     LINE_FEATURES,
     renamed,
 )
-from shelfrank.sales.market import Market
+from shelfrank.sales.market import Market, Transform
 from shelfrank.session import concurrently
 from shelfrank.sources.shop import Shop
 
@@ -96,16 +96,16 @@ class PairScorer:
     def build(cls, model: LogisticModel, users: DataFrame, products: DataFrame) -> PairScorer:
         """Work out the term of every id that has features or a weight."""
 
-        def user_terms() -> Dimension:
-            known = users.join(model.user_weights.select("user_id"), "user_id", "full")
-            return Dimension.build(model.weigh_users(known).select("user_id", "user_term"))
+        def terms(members: DataFrame, key: str, weigh: Transform, term: str) -> Dimension:
+            known = members.join(model.weights_of(key).select(key), key, "full")
+            return Dimension.build(weigh(known).select(key, term))
 
-        def product_terms() -> Dimension:
-            listed = model.weights.where("feature = 'product_id'")
-            known = products.join(listed.selectExpr("feature_value AS product_id"), "product_id", "full")
-            return Dimension.build(model.weigh_products(known).select("product_id", "product_term"))
-
-        return cls(*concurrently(users.sparkSession, user_terms, product_terms), model.intercept)
+        user_terms, product_terms = concurrently(
+            users.sparkSession,
+            lambda: terms(users, "user_id", model.weigh_users, "user_term"),
+            lambda: terms(products, "product_id", model.weigh_products, "product_term"),
+        )
+        return cls(user_terms, product_terms, model.intercept)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `margin` and `predicted_likelihood` to every row."""

@@ -24,7 +24,7 @@ from shelfrank.operators.joins import Dimension
 from shelfrank.operators.ranking import top_k_per_group
 from shelfrank.operators.reduction import sum_arrays
 from shelfrank.operators.sampling import sample_rows
-from shelfrank.session import checkpoint, concurrently, tasks_for
+from shelfrank.session import checkpoint, concurrently, tasks_for, use_all_cores
 
 # Up to this many points, scoring them all costs less than building and probing an index.
 EXACT_SEARCH_POINTS = 16_384
@@ -54,13 +54,11 @@ def most_similar(
     Zero vectors take no part. The search is exact unless a `recall` is given.
     """
     key = vectors.columns[0]
-    directions = checkpoint(
-        vectors.selectExpr("*", "sqrt(aggregate(factors, 0D, (sum, x) -> sum + x * x)) AS norm")
-        .where("norm > 0")
-        .selectExpr(key, "transform(factors, x -> x / norm) AS factors")
-    )
+    unit = "aggregate(factors, 0D, (sum, x) -> sum + x * x, sum -> transform(factors, x -> x / sqrt(sum)))"
+    nonzero = vectors.where("exists(factors, x -> x * x > 0)")
+    directions = checkpoint(use_all_cores(nonzero).selectExpr(key, f"{unit} AS factors"))
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can ever be listed.
-    points = top_k_per_group(directions, ["factors"], [key], k + 1)
+    points = top_k_per_group(directions.selectExpr("*", "string(factors) AS text"), ["text"], [key], k + 1)
     points = checkpoint(points.selectExpr(f"{key} AS {neighbour_key}", "factors"))
     if recall is None:
         nearest = tiles.best_points(directions, points, k + 1, decimals=9)

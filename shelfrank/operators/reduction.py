@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No step of the sum takes in more partial sums than fit in this.
-FAN_IN_BYTES = 128 * 2**20
+# Tasks merge the partial sums, so many at a time, until what is left to collect fits in this.
+FAN_IN = 32
+COLLECTED_BYTES = 128 * 2**20
 
 Accumulator = Callable[[np.ndarray, pa.RecordBatch], None]
 
@@ -40,10 +41,10 @@ def sum_arrays(
         for partial in batch["total"]:
             total += np.frombuffer(partial.as_buffer()).reshape(shape)
 
-    fan_in = max(2, FAN_IN_BYTES // max(1, 8 * math.prod(shape)))
+    collectable = max(1, COLLECTED_BYTES // (8 * math.prod(shape)))
     sums = partial_sums(rows, accumulate)
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
+    while partitions > collectable:
+        partitions = math.ceil(partitions / FAN_IN)
         sums = partial_sums(sums.repartitionById(partitions, F.col("part")), add_partial_sums)
     result = np.zeros(shape)
     add_partial_sums(result, sums.toArrow())

@@ -10,7 +10,6 @@ A table of vectors has two columns: a unique id, under a name of the caller's ch
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -25,13 +24,15 @@ from shelfrank.functions.matrices import best_columns, locate, to_matrix
 from shelfrank.operators.ranking import top_k_per_group
 from shelfrank.session import concurrently, tasks_for
 
-# A tile has about this many points and queries at most, which bounds the memory of a task.
+# The size of a tile, which bounds the memory of a task. With few queries, the blocks stretch.
 BLOCK_POINTS = 2048
 SHARD_QUERIES = 4096
 
 _LEAST_SHARD_QUERIES = 512
+_MOST_STRETCH = 16
 _MOST_TILES_PER_TASK = 256
-_TARGETS_PER_STEP = 512
+_TARGETS_PER_STEP = 256
+_CELLS_PER_BATCH = 65_536
 
 
 class Tile:
@@ -60,8 +61,10 @@ class Tile:
         return pa.table({**ids, "score": self.scores[rows, columns] + 0.0, **extra})
 
     def all_scores(self) -> pa.Table:
-        """Every cell."""
-        return self.cells(*np.indices(self.scores.shape).reshape(2, self.scores.size))
+        """Every cell, in batches of a size that Arrow and the JVM handle well."""
+        cells = np.indices(self.scores.shape).reshape(2, self.scores.size)
+        batches = np.array_split(cells, 1 + self.scores.size // _CELLS_PER_BATCH, axis=1)
+        return pa.concat_tables(self.cells(*batch) for batch in batches)
 
     def pair_scores(self) -> pa.Table:
         """The cells of the marked pairs."""
@@ -240,7 +243,8 @@ def _cover(queries: DataFrame, points: DataFrame) -> tuple[Layout, Tiling]:
     spark = queries.sparkSession
     query_count, point_count = concurrently(spark, queries.count, points.count)
     shards = tasks_for(spark, query_count, least=_LEAST_SHARD_QUERIES, most=SHARD_QUERIES)
-    blocks = max(1, math.ceil(point_count / BLOCK_POINTS))
+    stretch = min(_MOST_STRETCH, max(1, SHARD_QUERIES // max(1, query_count)))
+    blocks = tasks_for(spark, point_count, least=BLOCK_POINTS, most=stretch * BLOCK_POINTS)
     layout = Layout(queries.columns[0], points.columns[0], shards, blocks)
     return layout, Tiling(
         layout.along_shard(_ready_to_copy(queries, query_count, copies=blocks)),

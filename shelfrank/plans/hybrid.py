@@ -13,6 +13,7 @@ from shelfrank.models.logistic import prediction
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
+from shelfrank.sales.interactions import interactions
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.shop import Shop
@@ -64,6 +65,13 @@ def cold_product_suggestions(spark: SparkSession, data_dir: str, *, k: int = LIS
     return prediction.recommend(scored, k)
 
 
+def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the current trade the stored models do not know, to tell when to retrain."""
+    shop = Shop(spark, data_dir)
+    bought = checkpoint(interactions(shop.lines, shop.invoices))
+    return hybrid.staleness(bought, Factorization.from_shop(shop), LogisticModel.from_shop(shop))
+
+
 def publish_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both delivered models by name, then load them again and list every number."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)

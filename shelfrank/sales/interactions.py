@@ -2,7 +2,8 @@
 
 Neither source table has a key, so an invoice id can repeat on both sides of their join. Each side
 is therefore reduced first, and the multiplicities are multiplied instead of spelled out as rows.
-A hot invoice then brings one row per product and one per buyer to the join.
+A hot invoice then brings one row per product and one per buyer to the join. Both sides grow with
+the sales, and Spark underestimates them from their compressed size, so neither may be broadcast.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def invoice_buyers(
 
 def purchases(totals: DataFrame, billed: DataFrame) -> DataFrame:
     """Join `line_totals` to `invoice_buyers`. `quantity` counts a line once per invoice row."""
-    return totals.join(billed, "invoice_id").selectExpr("*", "units * copies AS quantity")
+    return totals.join(billed.hint("merge"), "invoice_id").selectExpr("*", "units * copies AS quantity")
 
 
 def interaction_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def bought_pairs(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """The `user_id` of everybody who bought a product, possibly more than once."""
     with_sales = sold_lines(lines).where("item_id IS NOT NULL").select("invoice_id").distinct()
-    return invoice_buyers(invoices).join(with_sales, "invoice_id").select("user_id")
+    return invoice_buyers(invoices).join(with_sales.hint("merge"), "invoice_id").select("user_id")
 
 
 def load_number(cutoffs: Sequence[datetime]) -> str:

@@ -18,7 +18,8 @@ CLUSTER_SCALE_LIMITS = {
     "operators.joins.HOT_KEY_SAMPLE": 1.0,
     "operators.numbering.SERIES_RUN": 7,
     "operators.pairs.SHELF_WIDTH": 4,
-    "operators.reduction.FAN_IN_BYTES": 0,
+    "operators.reduction.COLLECTED_BYTES": 0,
+    "operators.reduction.FAN_IN": 2,
     "operators.tiles.BLOCK_POINTS": 4,
     "operators.tiles.SHARD_QUERIES": 8,
     "models.logistic.model.INLINE_WEIGHTS": 0,
