@@ -119,8 +119,8 @@ class BasketTrainer:
         for _ in range(iterations - 1):
             products = self._next_products(objective, products)
         factors = to_lists(self._next_products(objective, products))
-        final = start.sparkSession.createDataFrame(pa.table({"product_id": self.product_ids, "factors": factors}))
-        return Factorization(self._users(objective, products), final)
+        final = pa.table({"product_id": self.product_ids, "factors": factors})
+        return Factorization(self._users(objective, products), start.sparkSession.createDataFrame(final))
 
     def best_users(self, objective: Objective, products: DataFrame) -> DataFrame:
         """Every user's best factors against the given product factors."""

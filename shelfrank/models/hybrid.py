@@ -29,17 +29,28 @@ SOURCE = "recommendation_source"
 
 
 def lists_by_source(
-    market: Market, factors: Factorization, logistic: LogisticModel, popular: DataFrame, k: int
+    market: Market,
+    factors: Factorization,
+    logistic: LogisticModel,
+    popular: DataFrame,
+    k: int,
+    *,
+    scored: bool = False,
 ) -> dict[str, DataFrame]:
-    """The lists of the three recommenders, each entry with its `score`."""
+    """The lists of the three recommenders. Only `scored` lists, with a `score`, need user features."""
+
+    def by_features() -> DataFrame:
+        if not scored:
+            return prediction.ordered_space(logistic, market).first_unbought(k)
+        ranked = prediction.recommend(prediction.scored_space(logistic, market), k)
+        return ranked.withColumnRenamed("predicted_likelihood", "score")
+
     from_factors, from_features = concurrently(
-        market.bought.sparkSession,
-        lambda: factors.recommend(market.bought, k),
-        lambda: prediction.recommend(prediction.scored_space(logistic, market), k),
+        market.bought.sparkSession, lambda: factors.recommend(market.bought, k), by_features
     )
     return {
         FACTORIZATION: from_factors,
-        LOGISTIC: from_features.withColumnRenamed("predicted_likelihood", "score"),
+        LOGISTIC: from_features,
         POPULARITY: lists_for_new_users(market.accounts, market.bought, popular),
     }
 

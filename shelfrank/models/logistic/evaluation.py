@@ -1,7 +1,7 @@
 """Exact classification metrics.
 
-All of them are taken from a margin histogram: one row per distinct `margin`, with the numbers of
-`positives` and `negatives` that have it.
+All of them are taken from tallies: rows with a `margin` and numbers of `positives` and `negatives`,
+which add up over the rows of one margin.
 """
 
 from __future__ import annotations
@@ -19,33 +19,28 @@ from shelfrank.operators.pairs import PairSpace
 from shelfrank.session import task_count
 
 
-def labelled_histogram(rows: DataFrame) -> DataFrame:
-    """The margin histogram of rows that have a `margin` and a `target_interaction`."""
-    counts = ["sum(target_interaction) AS positives", "sum(1 - target_interaction) AS negatives"]
-    return rows.groupBy("margin").agg(*exprs(*counts))
+def tally_rows(rows: DataFrame) -> DataFrame:
+    """The tallies of rows that have a `margin` and a `target_interaction`."""
+    return rows.selectExpr("margin", "target_interaction AS positives", "1 - target_interaction AS negatives")
 
 
-def all_pairs_histogram(scored: PairSpace) -> DataFrame:
-    """The margin histogram of all pairs, of which the bought ones are positive.
+def tally_all_pairs(scored: PairSpace) -> DataFrame:
+    """The tallies of all pairs, of which the bought ones are positive.
 
     The pairs are not listed. Their margins are distributed as the sum of two independent terms, so
-    the histogram of the user terms is convolved with that of the product terms.
+    the histogram of the user terms is convolved with that of the product terms. That counts every
+    pair as a negative, and each bought pair then changes sides.
     """
     product_terms = scored.products.rows.groupBy("product_term").agg(F.expr("count(*) AS products"))
-    product_terms = number_rows(product_terms, ["product_term"])
     user_terms = scored.users.groupBy("user_term").agg(F.expr("count(*) AS users"))
-    user_terms = user_terms.repartition(task_count(user_terms.sparkSession), "user_term")
-    everything = with_each(user_terms, product_terms).selectExpr(
-        f"{MARGIN} AS margin", "users * products AS pairs", "0L AS bought"
-    )
-    return (
-        everything.union(scored.bought_pairs().selectExpr(MARGIN, "0L", "1L"))
-        .groupBy("margin")
-        .agg(*exprs("sum(bought) AS positives", "sum(pairs - bought) AS negatives"))
-    )
+    convolved = with_each(
+        user_terms.repartition(task_count(user_terms.sparkSession), "user_term"),
+        number_rows(product_terms, ["product_term"]),
+    ).selectExpr(f"{MARGIN} AS margin", "0L AS positives", "users * products AS negatives")
+    return convolved.union(scored.bought_pairs().selectExpr(MARGIN, "1L", "-1L"))
 
 
-def classification_metrics(histogram: DataFrame) -> DataFrame:
+def classification_metrics(tallies: DataFrame) -> DataFrame:
     """One row of metrics, with a positive margin taken as predicting a purchase.
 
     The area under the ROC curve counts, for each positive, the negatives below it. That is done
@@ -53,7 +48,8 @@ def classification_metrics(histogram: DataFrame) -> DataFrame:
     """
     below = "sum(negatives) OVER (PARTITION BY part ORDER BY margin) - negatives / 2"
     ranges = (
-        histogram.repartitionByRange("margin")
+        _add_up(tallies, "margin")
+        .repartitionByRange("margin")
         .selectExpr("*", "spark_partition_id() AS part")
         .selectExpr("*", f"positives * ({below}) AS wins")
         .groupBy("part")
@@ -86,19 +82,20 @@ def classification_metrics(histogram: DataFrame) -> DataFrame:
     )
 
 
-def threshold_curve(histogram: DataFrame, percents: Sequence[int]) -> DataFrame:
+def threshold_curve(tallies: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The errors, precision and recall when likelihoods above each percentage predict a purchase."""
-
-    def point(percent: int) -> str:
-        above = f"likelihood > {percent / 100}D"
-        return f"""struct({int(percent)} AS threshold_percent,
-            coalesce(sum(if({above}, positives, 0)), 0) AS tp,
-            coalesce(sum(if({above}, negatives, 0)), 0) AS fp)"""
-
-    totals = histogram.selectExpr("*", f"{sigmoid('margin')} AS likelihood").selectExpr(
+    percents = sorted({int(percent) for percent in percents})
+    passed = " + ".join(f"int(likelihood > {percent / 100}D)" for percent in percents)
+    points = ", ".join(
+        f"""struct({percent} AS threshold_percent,
+            coalesce(sum(if(passed > {lower}, positives, 0)), 0) AS tp,
+            coalesce(sum(if(passed > {lower}, negatives, 0)), 0) AS fp)"""
+        for lower, percent in enumerate(percents)
+    )
+    totals = _add_up(_with_likelihood(tallies), f"{passed} AS passed").selectExpr(
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",
-        f"array({', '.join(map(point, percents))}) AS points",
+        f"array({points}) AS points",
     )
     return totals.selectExpr("positives", "negatives", "inline(points)").selectExpr(
         "threshold_percent",
@@ -111,10 +108,11 @@ def threshold_curve(histogram: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def calibration(histogram: DataFrame, bands: int) -> DataFrame:
+def calibration(tallies: DataFrame, bands: int) -> DataFrame:
     """For equally wide bands of likelihood, from 1, the mean likelihood against the share bought."""
     return (
-        histogram.selectExpr("positives", "positives + negatives AS pairs", f"{sigmoid('margin')} AS likelihood")
+        _with_likelihood(tallies)
+        .selectExpr("*", "positives + negatives AS pairs")
         .groupBy(F.expr(f"int(least(floor(likelihood * {int(bands)}) + 1, {int(bands)})) AS band"))
         .agg(
             *exprs(
@@ -125,3 +123,12 @@ def calibration(histogram: DataFrame, bands: int) -> DataFrame:
             )
         )
     )
+
+
+def _with_likelihood(tallies: DataFrame) -> DataFrame:
+    return tallies.selectExpr("*", f"{sigmoid('margin')} AS likelihood")
+
+
+def _add_up(tallies: DataFrame, by: str) -> DataFrame:
+    sums = exprs("sum(positives) AS positives", "sum(negatives) AS negatives")
+    return tallies.groupBy(F.expr(by)).agg(*sums)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -31,34 +30,46 @@ def total_weight(features: Sequence[str]) -> str:
     return " + ".join(map(weight_of, features))
 
 
-@dataclass(frozen=True)
 class LogisticModel:
     """The weights of a purchase model, in log-odds. A null or unlisted value weighs 0.
 
-    `weights` (feature, feature_value, weight) holds the intercept, products and attribute values.
-    `user_weights` (user_id, weight) is kept apart because it grows with the customers. `means`
-    (feature, mean_weight) holds what explanations are measured against.
+    It consists of three tables, which `open_part` opens by name when they are first needed.
     """
 
-    weights: DataFrame
-    user_weights: DataFrame
-    means: DataFrame
+    def __init__(self, open_part: Callable[[str], DataFrame]):
+        self._open_part = open_part
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """The intercept, products and attribute values: `feature`, `feature_value` and `weight`."""
+        return self._open_part("weights")
+
+    @cached_property
+    def user_weights(self) -> DataFrame:
+        """The part that grows with the customers: `user_id` and `weight`."""
+        return self._open_part("user_weights")
+
+    @cached_property
+    def means(self) -> DataFrame:
+        """What explanations are measured against: `feature` and `mean_weight`."""
+        return self._open_part("means")
 
     @classmethod
     def from_shop(cls, shop: Shop) -> LogisticModel:
         """The model that is delivered with the input tables."""
-        names = ("logistic_weights", "logistic_user_weights", "logistic_means")
-        return cls(*map(shop.table, names))
+        return cls(lambda part: shop.table(f"logistic_{part}"))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> LogisticModel:
         """Undo `to_rows`."""
         weights = rows.where("feature_value IS NOT NULL")
-        return cls(
-            weights.where("feature != 'user_id'"),
-            weights.where("feature = 'user_id'").selectExpr("feature_value AS user_id", "weight"),
-            rows.where("feature_value IS NULL").selectExpr("feature", "weight AS mean_weight"),
-        )
+        of_users = weights.where("feature = 'user_id'")
+        parts = {
+            "weights": weights.where("feature != 'user_id'"),
+            "user_weights": of_users.selectExpr("feature_value AS user_id", "weight"),
+            "means": rows.where("feature_value IS NULL").selectExpr("feature", "weight AS mean_weight"),
+        }
+        return cls(parts.get)
 
     @classmethod
     def load(cls, table: Table) -> LogisticModel:
@@ -94,7 +105,8 @@ class LogisticModel:
         """One feature's listed values, in a column of its name, and their `weight`."""
         if feature == "user_id":
             return self.user_weights
-        return self.weights.where(f"feature = '{feature}'").selectExpr(f"feature_value AS {feature}", "weight")
+        listed = self.weights.where(f"feature = '{feature}'")
+        return listed.selectExpr(f"feature_value AS {feature}", "weight")
 
     def weigh(self, rows: DataFrame, features: Sequence[str], *, unique: bool = False) -> DataFrame:
         """Add the weight of each of the `features`. `unique` says that no id repeats in `rows`."""
@@ -110,14 +122,16 @@ class LogisticModel:
         return rows.withColumns(weights)
 
     def weigh_users(self, users: DataFrame) -> DataFrame:
-        """Add each user's weights, and their sum with the intercept as `user_term`."""
+        """Each user's id, their weights, and the sum of those and the intercept as `user_term`."""
         term = f"{self.intercept!r}D + {total_weight(USER_FEATURES)} AS user_term"
-        return self.weigh(users, USER_FEATURES, unique=True).selectExpr("*", term)
+        weighed = self.weigh(users, USER_FEATURES, unique=True)
+        return weighed.selectExpr("user_id", *map(weight_of, USER_FEATURES), term)
 
     def weigh_products(self, products: DataFrame) -> DataFrame:
-        """Add each product's weights, and their sum as `product_term`."""
+        """Each product's id, its weights, and their sum as `product_term`."""
         term = f"{total_weight(PRODUCT_FEATURES)} AS product_term"
-        return self.weigh(products, PRODUCT_FEATURES, unique=True).selectExpr("*", term)
+        weighed = self.weigh(products, PRODUCT_FEATURES, unique=True)
+        return weighed.selectExpr("product_id", *map(weight_of, PRODUCT_FEATURES), term)
 
     def with_margins(self, rows: DataFrame) -> DataFrame:
         """Add the log-odds, as `margin`, to rows that hold some or all of the features."""

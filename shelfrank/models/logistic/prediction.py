@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.logit import sigmoid
@@ -12,13 +12,7 @@ from shelfrank.models.logistic.model import LogisticModel, total_weight
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.pairs import PairSpace
 from shelfrank.operators.ranking import top_k
-from shelfrank.sales.attributes import (
-    ACCOUNT_FEATURES,
-    ATTRIBUTE_FEATURES,
-    INVOICE_FEATURES,
-    LINE_FEATURES,
-    renamed,
-)
+from shelfrank.sales.attributes import ACCOUNT_FEATURES, INVOICE_FEATURES, LINE_FEATURES, renamed
 from shelfrank.sales.market import Market, Transform
 from shelfrank.session import concurrently
 from shelfrank.sources.shop import Shop
@@ -27,16 +21,18 @@ MARGIN = "user_term + product_term"
 LIKELIHOOD = f"{sigmoid(MARGIN)} AS predicted_likelihood"
 
 
+def ordered_space(model: LogisticModel, market: Market) -> PairSpace:
+    """Accounts and products, the likeliest products first. That one order holds for every user."""
+    return market.pair_space(describe_products=model.weigh_products, order=_likeliest_first())
+
+
 def scored_space(model: LogisticModel, market: Market) -> PairSpace:
-    """Accounts and products with their weights and terms, the likeliest products first.
+    """The ordered space, in which accounts and products carry their weights and terms."""
+    return market.pair_space(model.weigh_users, model.weigh_products, _likeliest_first())
 
-    That one order of the products holds for every user.
-    """
-    return market.pair_space(
-        lambda users: model.weigh_users(users).drop(*ATTRIBUTE_FEATURES),
-        lambda products: model.weigh_products(products).drop(*ATTRIBUTE_FEATURES),
-        order=[F.desc("product_term"), "product_id"],
-    )
+
+def _likeliest_first() -> list[Column | str]:
+    return [F.desc("product_term"), "product_id"]
 
 
 def predict_unbought(scored: PairSpace) -> DataFrame:

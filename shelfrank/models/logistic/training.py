@@ -27,11 +27,11 @@ from shelfrank.functions.matrices import locate
 from shelfrank.functions.records import name_value_rows
 from shelfrank.models.logistic.examples import LABEL
 from shelfrank.models.logistic.model import INTERCEPT, LogisticModel
-from shelfrank.operators.joins import Dimension
+from shelfrank.operators.joins import Dimension, row_bytes
 from shelfrank.session import checkpoint, concurrently, tasks_for
 
-# The most weights that are fitted together, which bounds what is collected and broadcast.
-JOINT_WEIGHTS = 2_000_000
+# The values that are fitted together may take this much, which bounds what is collected and broadcast.
+JOINT_BYTES = 64 * 2**20
 
 # Weights are saved as multiples of this. Their sums are then exact in any order, so pairs with
 # equal features tie exactly, and every job ranks them alike.
@@ -139,10 +139,10 @@ def _count_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _features_that_fit(cells: DataFrame, features: Sequence[str]) -> list[str]:
     """As many features as can be fitted together, preferring those with few values."""
-    sizes = dict(cells.groupBy("feature").count().collect())
+    sizes = dict(cells.groupBy("feature").agg(F.expr(f"sum({row_bytes(cells.schema)})")).collect())
     by_size = sorted(features, key=sizes.get)
     totals = np.cumsum([sizes[feature] for feature in by_size])
-    return [feature for feature, total in zip(by_size, totals) if total <= JOINT_WEIGHTS]
+    return [feature for feature, total in zip(by_size, totals) if total <= JOINT_BYTES]
 
 
 def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver: Solver) -> DataFrame:

@@ -7,7 +7,6 @@ the user's own row, and only they look up their product. The work follows the si
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,10 +45,12 @@ class PairSpace:
 
     def unbought_pairs(self) -> DataFrame:
         """Every unbought pair."""
-        slots = self._shelves().selectExpr(
-            "*", "explode(array_except(sequence(0, width - 1), taken)) AS slot"
-        )
-        return self._with_products(slots, skewed=False)
+        return self._with_products(self._free_slots(), skewed=False)
+
+    def draw_share(self, fraction: float, seed: int) -> DataFrame:
+        """Each unbought pair independently with probability `fraction`."""
+        draw = draws.uniform(seed, "share", "user_id", "start + slot")
+        return self._with_products(self._free_slots().where(f"{draw} < {float(fraction)}D"), skewed=False)
 
     def first_unbought(self, k: int) -> DataFrame:
         """Each user's first `k` unbought products in catalogue order, with their `rank` from 1."""
@@ -75,31 +76,32 @@ class PairSpace:
         )
         return self._with_products(slots, "draw_number", skewed=False)
 
-    @property
-    def _shelf_count(self) -> int:
-        return max(1, math.ceil(self.products.count / SHELF_WIDTH))
-
     def _shelves(self) -> DataFrame:
-        """One row per user and shelf with a free slot: its `width`, `taken` slots and `free` count."""
-        keys, tasks = ["user_id", "shelf"], task_count(self.users.sparkSession)
+        """One row per user and shelf that has a free slot.
+
+        A shelf is known by its `start` position. It has a `width`, and slots that count from 0:
+        those that are `taken`, and so many that are `free`.
+        """
+        keys, tasks = ["user_id", "start"], task_count(self.users.sparkSession)
         taken = (
             self.products.select("product_id", "position")
             .attach(self.bought, "product_id", "inner")
-            .selectExpr("user_id", f"position div {SHELF_WIDTH} AS shelf", "position")
+            .selectExpr("user_id", f"int(position % {SHELF_WIDTH}) AS slot", "position - slot AS start")
             .repartition(tasks, *keys)
             .groupBy(*keys)
-            .agg(F.expr(f"sort_array(collect_list(int(position % {SHELF_WIDTH}))) AS taken"))
+            .agg(F.expr("sort_array(collect_list(slot)) AS slots"))
         )
+        starts = f"sequence(0L, {max(self.products.count - 1, 0)}L, {SHELF_WIDTH}L)"
         return (
-            self.users.selectExpr("*", f"explode(sequence(0L, {self._shelf_count - 1}L)) AS shelf")
+            self.users.selectExpr("*", f"explode({starts}) AS start")
             .repartition(tasks, *keys)
             .join(taken.hint("merge"), keys, "left")
             .selectExpr(
                 *self.users.columns,
-                "shelf",
-                f"int(least({SHELF_WIDTH}, {self.products.count}L - shelf * {SHELF_WIDTH})) AS width",
-                "coalesce(taken, array()) AS taken",
-                "width - coalesce(array_size(taken), 0) AS free",
+                "start",
+                f"int(least({SHELF_WIDTH}, {self.products.count}L - start)) AS width",
+                "coalesce(slots, array()) AS taken",
+                "width - size(taken) AS free",
             )
             .where("free > 0")
         )
@@ -107,13 +109,14 @@ class PairSpace:
     def _counted_shelves(self) -> DataFrame:
         """The shelves, each with its user's free slots on earlier shelves and on all shelves."""
         before, total = "0L", "bigint(free)"
-        if self._shelf_count > 1:
-            before = "sum(free) OVER (PARTITION BY user_id ORDER BY shelf) - free"
+        if self.products.count > SHELF_WIDTH:
+            before = "sum(free) OVER (PARTITION BY user_id ORDER BY start) - free"
             total = "sum(free) OVER (PARTITION BY user_id)"
         return self._shelves().selectExpr("*", f"{before} AS free_before", f"{total} AS free_total")
 
+    def _free_slots(self) -> DataFrame:
+        return self._shelves().selectExpr("*", "explode(array_except(sequence(0, width - 1), taken)) AS slot")
+
     def _with_products(self, slots: DataFrame, *extra: str, skewed: bool) -> DataFrame:
-        positions = slots.selectExpr(
-            *self.users.columns, *extra, f"shelf * {SHELF_WIDTH} + slot AS position"
-        )
+        positions = slots.selectExpr(*self.users.columns, *extra, "start + slot AS position")
         return self.products.attach(positions, "position", "inner", skewed=skewed).drop("position")

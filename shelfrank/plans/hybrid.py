@@ -13,6 +13,7 @@ from shelfrank.models.logistic import prediction
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
+from shelfrank.sales.attributes import product_features
 from shelfrank.sales.interactions import interactions
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
@@ -22,7 +23,8 @@ from shelfrank.sources.warehouse import Warehouse
 
 def hybrid_union(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Stack every user's factorization, logistic and best-seller lists, labelled by source."""
-    _, lists = _lists_by_source(Shop(spark, data_dir), k)
+    shop = Shop(spark, data_dir)
+    _, lists = _lists_by_source(shop, Market.of(shop), k, scored=True)
     return hybrid.stack_lists(lists)
 
 
@@ -38,7 +40,9 @@ def hybrid_route(
     New customers get the best sellers, or the logistic list if that is the `newcomer_source`.
     Everybody else gets the factorization first, and the purchase model for any gap.
     """
-    market, lists = _lists_by_source(Shop(spark, data_dir), k)
+    shop = Shop(spark, data_dir)
+    market = replace(Market.of_ids(shop), products=product_features(shop.lines))
+    market, lists = _lists_by_source(shop, market, k, scored=False)
     return hybrid.route(market, lists, k, newcomer_source)
 
 
@@ -94,11 +98,13 @@ def publish_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, parts).toDF("model", "component", "feature", "id", "numbers")
 
 
-def _lists_by_source(shop: Shop, k: int) -> tuple[Market, dict[str, DataFrame]]:
+def _lists_by_source(
+    shop: Shop, market: Market, k: int, *, scored: bool
+) -> tuple[Market, dict[str, DataFrame]]:
     market, popular = concurrently(
         shop.spark,
-        Market.of(shop).stored,
+        market.stored,
         lambda: checkpoint(popularity.most_popular(popularity.sales_by_listing(shop.lines), k)),
     )
     models = Factorization.from_shop(shop), LogisticModel.from_shop(shop)
-    return market, hybrid.lists_by_source(market, *models, popular, k)
+    return market, hybrid.lists_by_source(market, *models, popular, k, scored=scored)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from shelfrank.models.logistic import effects, examples, explanation, prediction
 from shelfrank.models.logistic.examples import LABEL, NEGATIVE_FRACTION, NEGATIVE_LIMIT
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.operators.pairs import PairSpace
-from shelfrank.operators.sampling import sample_rows
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, SIGN_UP_FEATURES
 from shelfrank.sales.interactions import PAIR
@@ -27,8 +24,7 @@ def sample_unseen_pairs(
     spark: SparkSession, data_dir: str, *, fraction: float = NEGATIVE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw a repeatable random share of all unbought pairs, with no cap."""
-    unbought = Market.of_ids(Shop(spark, data_dir)).pair_space().unbought_pairs()
-    return sample_rows(unbought, PAIR, fraction, seed)
+    return Market.of_ids(Shop(spark, data_dir)).pair_space().draw_share(fraction, seed)
 
 
 def negative_pairs_per_user(
@@ -94,13 +90,10 @@ def cold_start_feature_model(
 ) -> DataFrame:
     """Fit and save a model on what is known at sign-up, and give new accounts its best products."""
     market = Market.of(Shop(spark, data_dir)).stored()
-    rows = checkpoint(steps.draw_training_rows(market, None, 1.0, seed).select(LABEL, *SIGN_UP_FEATURES))
-    model = training.fit(rows, SIGN_UP_FEATURES).save(Warehouse(spark, output_dir).model("sign_up"))
-    buyers = market.bought.select("user_id").distinct()
-    newcomers = replace(
-        market, users=market.users.join(buyers, "user_id", "left_anti"), bought=market.bought.limit(0)
-    )
-    return prediction.recommend(prediction.scored_space(model, newcomers), k)
+    rows = steps.draw_training_rows(market.without_strangers(), None, 1.0, seed)
+    model = training.fit(checkpoint(rows.select(LABEL, *SIGN_UP_FEATURES)), SIGN_UP_FEATURES)
+    saved = model.save(Warehouse(spark, output_dir).model("sign_up"))
+    return prediction.recommend(prediction.scored_space(saved, market.of_newcomers()), k)
 
 
 def logistic_end_to_end(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -28,6 +29,8 @@ from shelfrank.sources.schemas import SOURCE_TABLES
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def rebuild_all_recommenders(
     spark: SparkSession,
@@ -98,11 +101,12 @@ class _Rebuild:
 
     def run(self) -> DataFrame:
         spark, lines, invoices = self.shop.spark, self.shop.lines, self.shop.invoices
+        sources = Market.of(self.shop)
         interactions, users, products, popular = concurrently(
             spark,
             partial(self.stage, "interactions", lambda: interaction_table(lines, invoices)),
-            partial(self.stage, "user_features", lambda: attributes.user_features(self.shop.accounts, invoices)),
-            partial(self.stage, "product_features", lambda: attributes.product_features(lines)),
+            partial(self.stage, "user_features", lambda: sources.users),
+            partial(self.stage, "product_features", lambda: sources.products),
             self.popular_list,
         )
         interactions = interactions.where(IDENTIFIED)
@@ -121,9 +125,8 @@ class _Rebuild:
         """The table `name`, built and stored unless this rebuild has already done that."""
         table = self.warehouse.table(name)
         if table.stamp() == self.stamp:
-            steps.log.info("%s is up to date", name)
+            log.info("%s is up to date", name)
             return table.read()
-        steps.log.info("building %s", name)
         return table.replace(build(), self.stamp)
 
     def popular_list(self) -> DataFrame:
@@ -176,5 +179,5 @@ def _fit_or_neutral(rows: DataFrame) -> LogisticModel:
     try:
         return training.fit(rows, attributes.FEATURES)
     except training.OneClassError as error:
-        steps.log.warning("the purchase model stays neutral: %s", error)
+        log.warning("the purchase model stays neutral: %s", error)
         return training.neutral_model(rows.sparkSession)

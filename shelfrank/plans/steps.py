@@ -19,7 +19,7 @@ from shelfrank.sales.market import Market
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Stamp, Warehouse
 
-log = logging.getLogger("shelfrank")
+log = logging.getLogger(__name__)
 
 LISTS = "top_recommendations"
 
@@ -80,4 +80,4 @@ def train_logistic(
 
 def held_out_metrics(scored: DataFrame) -> DataFrame:
     """The purchase model's metrics on those of the scored rows that were held out."""
-    return evaluation.classification_metrics(evaluation.labelled_histogram(scored.where("is_eval")))
+    return evaluation.classification_metrics(evaluation.tally_rows(scored.where("is_eval")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,15 @@ class Market:
         """The users who have an account, which are the ones that get recommendations."""
         return attributes.account_holders(self.users)
 
+    def without_strangers(self) -> Market:
+        """Without the purchases of buyers who have no account."""
+        return replace(self, bought=self.bought.join(self.accounts, "user_id", "left_semi"))
+
+    def of_newcomers(self) -> Market:
+        """Only the users who have bought nothing."""
+        newcomers = self.users.join(self.bought.select("user_id").distinct(), "user_id", "left_anti")
+        return replace(self, users=newcomers, bought=self.bought.limit(0))
+
     def stored(self) -> Market:
         """Compute the three tables side by side, for a job that uses them more than once."""
         tables = (partial(checkpoint, rows) for rows in (self.users, self.products, self.bought))

@@ -92,7 +92,8 @@ def attribute_conflicts(lines: DataFrame) -> DataFrame:
         )
     )
     order = [*subject, F.desc("line_count"), F.asc_nulls_last("attribute_value")]
-    numbered = number_rows(values, order).rows.selectExpr("*", "concat(attribute, ' of ', product_id) AS subject")
+    numbered = number_rows(values, order).rows
+    numbered = numbered.selectExpr("*", "concat(attribute, ' of ', product_id) AS subject")
     conflicts = Dimension.build(
         numbered.groupBy("subject")
         .agg(*exprs("min(position) AS first_position", "count(*) AS value_count"))

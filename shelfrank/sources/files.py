@@ -48,8 +48,3 @@ class Folder:
         target = self._new_path(self._location, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer published {target} first")
-
-    def signature(self) -> tuple[int, int]:
-        """The total size and the modification time, which change when the contents do."""
-        size = self._files.getContentSummary(self._location).getLength()
-        return size, self._files.getFileStatus(self._location).getModificationTime()

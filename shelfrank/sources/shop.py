@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import concurrently
-from shelfrank.sources.files import Folder, as_pattern
+from shelfrank.sources.files import as_pattern
 from shelfrank.sources.schemas import SCHEMAS, check_schema, ddl
 
 
@@ -64,8 +63,6 @@ class Shop:
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes when files of these tables are added, removed or replaced."""
-        digest = hashlib.sha256()
-        for name in names:
-            files = sorted(self.table(name).inputFiles())
-            digest.update(repr((files, Folder(self.spark, self.path(name)).signature())).encode())
-        return digest.hexdigest()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load([self.path(name) for name in names])
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

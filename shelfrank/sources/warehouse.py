@@ -8,6 +8,7 @@ place, and a reader is never cut off. Nothing is ever deleted here. A table has
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,7 +20,10 @@ from shelfrank.functions import exprs
 from shelfrank.session import new_shared_folder
 from shelfrank.sources.files import Folder
 
-# A table that takes upserts is rewritten as one folder when it has gathered this many.
+log = logging.getLogger(__name__)
+
+# This many folders of one generation are merged into one of the next. A table that grows for
+# years thus keeps few folders, and each row is rewritten only a few times.
 COMPACT_AT_FOLDERS = 16
 
 # What a writer leaves with a commit to recognise its own progress: a batch number or a digest.
@@ -30,11 +34,12 @@ Stamp = int | str | None
 class Manifest:
     """One committed state of a table. Version 0 stands for a table that does not exist yet.
 
-    If the folders hold upserts, `merge` gives the aggregate for every column that is not a key.
+    `folders` gives each folder's generation, oldest first. If they hold upserts, `merge` gives the
+    aggregate for every column that is not a key.
     """
 
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     merge: dict[str, str] = field(default_factory=dict)
     stamp: Stamp = None
@@ -78,7 +83,7 @@ class Table:
 
     def append(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
         """Add `rows`, matching columns by name."""
-        return self._commit(replace(self._manifest(), stamp=stamp), rows)
+        return self._commit(replace(self._compacted(), stamp=stamp), rows)
 
     def upsert(
         self,
@@ -92,12 +97,11 @@ class Table:
         Only the `changes` are written; reading merges them with the earlier rows. `combine` names
         the aggregate that merges a column, such as `sum`. In all others the newest value wins.
         """
-        if len(self._manifest().folders) >= COMPACT_AT_FOLDERS:
-            self.replace(self.read(), self.stamp())
-        merge = {name: f"max_by({name}, coalesce(_version, 0))" for name in changes.columns if name not in keys}
+        values = [name for name in changes.columns if name not in keys]
+        merge = {name: f"max_by({name}, coalesce(_version, 0))" for name in values}
         for name, aggregate in (combine or {}).items():
             merge[name] = f"CAST({aggregate}({name}) AS {dict(changes.dtypes)[name]})"
-        return self._commit(replace(self._manifest(), merge=merge, stamp=stamp), changes)
+        return self._commit(replace(self._compacted(), merge=merge, stamp=stamp), changes)
 
     def _manifest(self) -> Manifest:
         text = self._manifests.read_last(".json")
@@ -106,7 +110,18 @@ class Table:
     def _paths(self, manifest: Manifest) -> list[str]:
         return [f"{self.path}/{folder}" for folder in manifest.folders]
 
-    def _commit(self, base: Manifest, rows: DataFrame) -> DataFrame:
+    def _compacted(self) -> Manifest:
+        manifest = self._manifest()
+        folders = list(manifest.folders.items())
+        older, newest = dict(folders[:-COMPACT_AT_FOLDERS]), dict(folders[-COMPACT_AT_FOLDERS:])
+        generations = set(newest.values())
+        if len(newest) < COMPACT_AT_FOLDERS or len(generations) > 1:
+            return manifest
+        merged = self._read(replace(manifest, folders=newest))
+        self._commit(replace(manifest, folders=older), merged, generation=generations.pop() + 1)
+        return self._compacted()
+
+    def _commit(self, base: Manifest, rows: DataFrame, generation: int = 0) -> DataFrame:
         """Write `rows`, and publish the version after `base` with them as one more folder."""
         schema = base.schema or rows.schema.jsonValue()
         columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
@@ -118,8 +133,9 @@ class Table:
         if base.merge:
             rows = rows.selectExpr("*", f"{version}L AS _version")
         self._write(rows, f"{self.path}/{folder}")
-        manifest = replace(base, version=version, folders=[*base.folders, folder], schema=schema)
+        manifest = replace(base, version=version, folders={**base.folders, folder: generation}, schema=schema)
         self._manifests.publish(f"{version:010d}.json", json.dumps(asdict(manifest)))
+        log.info("published %s/%s", self.path, folder)
         return self._read(manifest)
 
     def _write(self, rows: DataFrame, path: str) -> None:

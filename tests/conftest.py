@@ -63,7 +63,8 @@ def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A shop that has its stored models, but no accounts and no sales yet."""
-    models = {name: rows for name, rows in shops.odd_tables().items() if name.startswith(("mf_", "logistic_"))}
+    tables = shops.odd_tables()
+    models = {name: rows for name, rows in tables.items() if name.startswith(("mf_", "logistic_"))}
     return shops.write_shop(tmp_path_factory.mktemp("empty"), **models)
 
 

@@ -199,7 +199,7 @@ def _feed_record(pick: _Picker, record_id: int) -> dict:
     return {
         "record_id": record_id,
         "account_id": pick.hot([*USERS[5:], " new ", "new", "\tnew"]),
-        **{n: pick.one(times) for n in ("created_date", "membership_start_date", "membership_downgrade_date")},
+        **{n: pick.one(times) for n in SCHEMAS["account_feed"] if n.endswith("_date")},
         **{n: pick.one([*VALUES, " a "]) for n in ("occupation", "loyalty_tier_id", "account_type")},
         "trial_pro_level_used": pick.one(["true", "FALSE", " True "] * 6 + ["t", "yes", "1", "falſe"]),
         "subscription_type": pick.one(numbers),

@@ -13,6 +13,7 @@ from tests import shops
 from tests.plain import ask, frame, pair_set
 
 EARLIER = "SELECT DISTINCT user_id, product_id FROM purchases WHERE date_created < '2025-10-01'"
+LATER = "SELECT DISTINCT user_id, product_id FROM purchases WHERE date_created >= '2025-10-01'"
 
 
 def vectors(rows: pd.DataFrame, key: str) -> pd.DataFrame:
@@ -63,7 +64,7 @@ def test_folded_in_users_are_the_exact_minimisers(session, odd_shop):
 def test_a_warm_start_alternates_exactly(session, tmp_path):
     # From linearly dependent factors, last-digit noise grows until no two solvers agree.
     random = np.random.default_rng(1)
-    start = [{"product_id": product, "factors": list(random.normal(size=20))} for product in shops.PRODUCTS[4:]]
+    start = [{"product_id": name, "factors": list(random.normal(size=20))} for name in shops.PRODUCTS[4:]]
     shop = shops.write_shop(tmp_path, **{**shops.odd_tables(), "mf_product_factors": start})
     bought = quantities(shop, "product_id IN (SELECT product_id FROM mf_product_factors)")
     expected_products = vectors(pd.DataFrame(start), "product_id").loc[bought.columns].values
@@ -107,9 +108,9 @@ def test_explicit_training_fits_the_latest_valid_ratings(spark, odd_shop, tmp_pa
 def test_later_purchases_rank_far_above_chance(spark, medium_shop, tmp_path):
     held_out = frame(jobs.mf_holdout_evaluate(spark, medium_shop, tmp_path))
     earlier = ask(medium_shop, EARLIER)
-    dated = ask(medium_shop, "SELECT DISTINCT user_id, product_id FROM purchases WHERE date_created IS NOT NULL")
-    dated = dated[dated.user_id.isin(earlier.user_id) & dated.product_id.isin(earlier.product_id)]
-    assert pair_set(held_out) == pair_set(dated) - pair_set(earlier)
+    later = ask(medium_shop, LATER)
+    later = later[later.user_id.isin(earlier.user_id) & later.product_id.isin(earlier.product_id)]
+    assert pair_set(held_out) == pair_set(later) - pair_set(earlier)
 
     candidates = earlier.product_id.nunique() - held_out.user_id.map(earlier.user_id.value_counts())
     assert (held_out.candidate_count == candidates).all()
@@ -133,7 +134,7 @@ def test_tuning_saves_the_model_whose_reported_rank_is_lowest(spark, odd_shop, t
 
     users, products = both_sides(Warehouse(spark, tmp_path).model("mf_tuned").read())
     scores, earlier = users @ products.T, pair_set(ask(odd_shop, EARLIER))
-    later = pair_set(ask(odd_shop, EARLIER.replace("<", ">="))) - earlier
+    later = pair_set(ask(odd_shop, LATER)) - earlier
     ranks = []
     for user, product in later:
         if user in users.index and product in products.index:
@@ -152,12 +153,14 @@ def test_the_whole_job_lists_the_saved_models_best_products(spark, odd_shop, tmp
     for user in bought.index:
         entries = listed[listed.user_id == user]
         assert list(entries["rank"]) == list(range(1, len(entries) + 1))
-        np.testing.assert_allclose(entries[SCORE], scores.loc[user, bought.loc[user] == 0].nlargest(5), atol=1e-9)
+        unbought = scores.loc[user, bought.loc[user] == 0]
+        np.testing.assert_allclose(entries[SCORE], unbought.nlargest(5), atol=1e-9)
         np.testing.assert_allclose(entries[SCORE], scores.loc[user, entries.product_id], atol=1e-9)
 
-    details = ask(odd_shop, "SELECT product_id, product_name, category, item_type, description FROM product_rows")
+    details = ask(odd_shop, "FROM product_rows")
     assert len(listed.merge(details)) == len(listed)
-    assert all(warehouse.table(name).exists() for name in ("interactions", "metrics/mf", "mf_recommendations"))
+    stored = ("interactions", "metrics/mf", "mf_recommendations")
+    assert all(warehouse.table(name).exists() for name in stored)
 
 
 def test_training_copes_with_too_little_data(spark, empty_shop, tmp_path):

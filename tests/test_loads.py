@@ -34,14 +34,17 @@ def test_loads_append_until_the_tables_are_created_again(spark, odd_shop, tmp_pa
 def test_records_that_do_not_convert_are_quarantined_unchanged(spark, tmp_path):
     feed = [
         {"record_id": 1, "account_id": " a ", "created_date": "2024-02-29 23:30:00 UTC"},
-        {"record_id": 2, "account_id": " b ", "created_date": "2025-02-29 00:00:00", "subscription_type": "1.5"},
+        {"record_id": 2, "account_id": " b ", "created_date": "2025-02-29 00:00:00"},
+        {"record_id": 3, "created_date": "soon", "subscription_type": "1.5"},
     ]
     shop = shops.write_shop(tmp_path / "shop", account_feed=feed)
     (loaded,) = loads.load_accounts(spark, shop, tmp_path).toArrow().to_pylist()
     assert (loaded["account_id"], loaded["expired_date"]) == ("a", shops.utc(2026, 2, 28))
 
-    (held,) = Warehouse(spark, tmp_path).table("quarantine/accounts").read().collect()
-    assert (held.account_id, held.failing_fields) == (" b ", "created_date,subscription_type")
+    held = Warehouse(spark, tmp_path).table("quarantine/accounts").read()
+    assert_same_rows(held.drop("failing_fields"), shops.as_table("account_feed", feed[1:]))
+    reasons = dict(held.select("record_id", "failing_fields").collect())
+    assert reasons == {2: "created_date", 3: "created_date,subscription_type"}
 
 
 def test_every_invoice_is_either_loaded_or_quarantined(spark, odd_shop, tmp_path):
@@ -113,12 +116,14 @@ def test_csv_keeps_extreme_values_and_a_rerun_replaces_it(spark, tmp_path):
 
 def test_csv_keeps_every_short_mix_of_awkward_characters(spark, tmp_path):
     characters = ' ,"\\\n\r\t\x00#N\ufeff\u2028😀'
-    texts = [None, *("".join(mix) for length in range(5) for mix in itertools.product(characters, repeat=length))]
+    mixes = (mix for length in range(5) for mix in itertools.product(characters, repeat=length))
+    texts = [None, *map("".join, mixes)]
     table, path = pa.table({"a": texts, "b": texts, "c": texts}), str(tmp_path / "files")
     write_csv(spark.createDataFrame(table), path)
     assert_same_rows(read_csv(spark, path, "a string, b string, c string"), table)
 
 
+# These files are made up, and broken on purpose.
 @pytest.mark.parametrize("text", ["a,n\nx,1.5\n", "a,n\nx\n", "a,n\nx,1,2\n", "n,a\n1,2\n"])
 def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, text):
     (tmp_path / "broken.csv").write_text(text)
@@ -127,7 +132,10 @@ def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, text):
 
 
 def test_csv_that_lost_a_row_is_not_published(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfrank.sources.csv_files.write_csv", lambda rows, to: write_csv(rows.limit(2), to))
+    def lossy_write(rows, path):
+        write_csv(rows.limit(2), path)
+
+    monkeypatch.setattr("shelfrank.sources.csv_files.write_csv", lossy_write)
     table = CsvTable(spark, str(tmp_path))
     with pytest.raises(TransferError):
         table.replace(spark.range(3))

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.models.logistic import training
 from shelfrank.models.logistic.training import OneClassError, Solver
 from shelfrank.plans import logistic_training as jobs
+from shelfrank.plans.steps import split_training_rows
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, FEATURES, SIGN_UP_FEATURES
 from shelfrank.sources.warehouse import Warehouse
 from tests import shops
@@ -63,15 +65,18 @@ def test_the_joint_fit_reaches_the_minimum(labelled):
 
 
 def test_ids_beyond_the_joint_limit_are_fitted_to_what_remains(labelled, monkeypatch):
-    rows = frame(labelled)
-    without_users = sum(rows[feature].nunique(dropna=False) for feature in FEATURES[1:])
-    monkeypatch.setattr(training, "JOINT_WEIGHTS", without_users)
-    weights = weights_by_feature(frame(training.fit(labelled, FEATURES, Solver(l2_reg=0.01)).to_rows()))
+    monkeypatch.setattr(training, "JOINT_BYTES", 2_000)
+    model = training.fit(labelled, ["product_category", "user_occupation", "user_id"], Solver(l2_reg=0.01))
+    rows, weights = frame(labelled), weights_by_feature(frame(model.to_rows()))
     assert steepest_slope(weights, rows, rows.target_interaction, 0.01)["user_id"] < 1e-6
 
+    del weights["user_id"]
+    assert max(steepest_slope(weights, rows, rows.target_interaction, 0.01).values()) < 1e-3
+
 
 def test_one_class_is_refused(spark, tmp_path):
-    shop = shops.write_shop(tmp_path / "shop", accounts=[{"account_id": "u"}], **shops.sales_of([("u", "p", 1)]))
+    sales = shops.sales_of([("u", "p", 1)])
+    shop = shops.write_shop(tmp_path / "shop", accounts=[{"account_id": "u"}], **sales)
     with pytest.raises(OneClassError):
         jobs.logistic_train(spark, shop, tmp_path)
     assert not Warehouse(spark, tmp_path).model("logistic").exists()
@@ -83,8 +88,8 @@ def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, monkeypatch,
     monkeypatch.setattr("shelfrank.models.logistic.effects.NEWTON_WEIGHTS", newton_weights)
     odds = frame(jobs.logistic_fit_all_pairs(spark, odd_shop))
     names = {source: feature for feature, source in ATTRIBUTE_FEATURES.items()}
-    weights = weights_by_feature(odds.assign(feature=odds.feature.replace(names), weight=np.log(odds.odds_ratio)))
-    pairs = ask(odd_shop, DESCRIBED_PAIRS)
+    odds = odds.assign(feature=odds.feature.replace(names), weight=np.log(odds.odds_ratio))
+    pairs, weights = ask(odd_shop, DESCRIBED_PAIRS), weights_by_feature(odds)
     assert weights.keys() == {"intercept", *ATTRIBUTE_FEATURES}
     assert max(steepest_slope(weights, pairs, pairs.is_bought.astype(int), 0.01).values()) < tolerance
 
@@ -94,8 +99,8 @@ def test_a_balanced_fit_separates_held_out_rows(spark, medium_shop, tmp_path):
     assert pair_set(scored[scored.target_interaction == 1]) == pair_set(ask(medium_shop, "FROM bought"))
     assert scored.target_interaction.mean() == 0.5 and abs(scored.is_eval.mean() - 0.2) < 0.015
 
-    held_out = scored[scored.is_eval]
-    positive, negative = (held_out[held_out.target_interaction == n].predicted_likelihood.values for n in (1, 0))
+    held_out = scored[scored.is_eval].set_index("target_interaction").predicted_likelihood
+    positive, negative = held_out[1].values, held_out[0].values
     area = (np.sign(positive[:, None] - negative).mean() + 1) / 2
     reported = Warehouse(spark, tmp_path).table("metrics/logistic").read().first()
     assert area > 0.75 and reported.roc_auc == pytest.approx(area)
@@ -121,7 +126,7 @@ def test_explanations_measure_against_the_training_rows(spark, odd_shop, tmp_pat
     first = pairs.sort_values(["user_id", "is_unlikely", "product_id"]).head(30).merge(shown)
     assert len(first) == len(shown) == 30
 
-    split = jobs.steps.split_training_rows(warehouse.table("training_data").read(), jobs.DEFAULT_SEED)
+    split = split_training_rows(warehouse.table("training_data").read(), DEFAULT_SEED)
     attributions = weigh(weights, first) - weigh(weights, frame(split.where("NOT is_eval"))).mean()
     np.testing.assert_allclose(first.baseline + attributions.sum(axis=1), first.margin, atol=1e-9)
     for listed, (_, expected) in zip(first.attributions, attributions.iterrows()):

@@ -84,9 +84,10 @@ def test_a_bulk_row_is_expanded_by_many_tasks(cluster):
 
 
 def test_groups_are_cut_before_the_shuffle_and_survive_nesting(cluster):
-    ranked = top_k_per_group(cluster.range(100).selectExpr("id % 3 AS key", "id"), ["key"], [F.desc("id")], 12)
+    rows = cluster.range(100).selectExpr("id % 3 AS key", "id")
+    ranked = top_k_per_group(rows, ["key"], [F.desc("id")], 12).select("key", "rank", "id")
     assert "Partial" in plan_of(ranked).partition("Exchange")[2]
-    assert_same_rows(flatten(nest(ranked, ["key"], ["id"], "best"), "best"), ranked.select("key", "rank", "id"))
+    assert_same_rows(flatten(nest(ranked, ["key"], ["id"], "best"), "best"), ranked)
 
 
 def test_arrays_are_summed_through_several_levels(cluster, lower_limits):

@@ -20,7 +20,8 @@ from tests.plain import ask, assert_same_rows, frame, pair_set, run_statement
 
 def with_saved_models(tables, warehouse):
     """The shop's tables, with the warehouse's models in place of the delivered ones."""
-    factors, logistic = Factorization.load(warehouse.model("mf")), LogisticModel.load(warehouse.model("logistic"))
+    factors = Factorization.load(warehouse.model("mf"))
+    logistic = LogisticModel.load(warehouse.model("logistic"))
     saved = {
         "mf_user_factors": factors.users,
         "mf_product_factors": factors.products,
@@ -39,7 +40,8 @@ def test_a_stopped_rebuild_resumes_and_routes_by_its_own_models(spark, tmp_path,
     with pytest.raises(InterruptedError):
         rebuild_all_recommenders(spark, shop, warehouse.root)
     assert not warehouse.table("recommendations").exists()
-    finished = ["interactions", "popular_products", "training_data", "models/mf", "models/logistic", "metrics/mf"]
+    finished = ["interactions", "popular_products", "training_data"]
+    finished += ["models/mf", "models/logistic", "metrics/mf"]
     folders = [warehouse.table(name).folders() for name in finished]
 
     final = rebuild_all_recommenders(spark, shop, warehouse.root)
@@ -77,7 +79,8 @@ def test_recommenders_are_compared_on_the_same_later_purchases(spark, medium_sho
     expected = ask(
         medium_shop,
         """WITH earlier AS (FROM purchases WHERE date_created < '2025-10-01'),
-           best AS (SELECT product_id FROM earlier GROUP BY ALL ORDER BY sum(quantity) DESC, product_id LIMIT 5),
+           best AS (SELECT product_id FROM earlier GROUP BY ALL
+                    ORDER BY sum(quantity) DESC, product_id LIMIT 5),
            later AS (SELECT DISTINCT user_id, product_id FROM purchases WHERE date_created >= '2025-10-01')
            SELECT if(user_id IN (SELECT user_id FROM earlier), 'known', 'new') AS cohort,
                   count(DISTINCT user_id) AS user_count, count(*) AS later_pairs,

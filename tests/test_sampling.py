@@ -44,14 +44,16 @@ def test_the_seed_alone_decides_the_sample(spark, odd_shop, reordered_shop, job)
 
 
 def test_a_tenth_of_every_users_and_products_unbought_pairs(spark, medium_shop):
-    sample, unbought = frame(logistic_training.sample_unseen_pairs(spark, medium_shop)), ask(medium_shop, UNBOUGHT)
+    sample = frame(logistic_training.sample_unseen_pairs(spark, medium_shop))
+    unbought = ask(medium_shop, UNBOUGHT)
     assert pair_set(sample) <= pair_set(unbought)
     for key in ("user_id", "product_id"):
         assert_near(sample[key].value_counts(), unbought[key].value_counts() / 10, deviations=5)
 
 
 def test_negatives_per_user_are_spread_evenly(spark, medium_shop):
-    drawn, unbought = frame(logistic_training.negative_pairs_per_user(spark, medium_shop)), ask(medium_shop, UNBOUGHT)
+    drawn = frame(logistic_training.negative_pairs_per_user(spark, medium_shop))
+    unbought = ask(medium_shop, UNBOUGHT)
     chances = (10 / unbought.groupby("user_id").product_id.transform("size")).clip(upper=1)
     assert pair_set(drawn) <= pair_set(unbought)
     assert_near(drawn.product_id.value_counts(), chances.groupby(unbought.product_id).sum(), deviations=5)
@@ -61,7 +63,8 @@ def test_heavy_buyers_get_all_that_is_left_however_the_catalogue_is_cut(spark, o
     whole = logistic_training.negative_pairs_per_user(spark, odd_shop)
     drawn, unbought = frame(whole), ask(odd_shop, UNBOUGHT)
     numbers = drawn.groupby("user_id").draw_number.agg(sorted).to_dict()
-    assert numbers == {user: list(range(1, min(n, 10) + 1)) for user, n in unbought.user_id.value_counts().items()}
+    due = unbought.user_id.value_counts().clip(upper=10)
+    assert numbers == {user: list(range(1, count + 1)) for user, count in due.items()}
     assert pair_set(drawn) <= pair_set(unbought)
 
     lower_limits()
@@ -112,6 +115,7 @@ def test_the_picked_line_belongs_to_its_invoice(spark, odd_shop):
 
 
 def test_every_copy_of_a_row_has_its_own_chance(spark):
-    rows = spark.range(4_000).selectExpr("id", "stack(4, 'x', NULL, 'x', NULL, 'x', NULL, NULL, 'x') AS (a, b)")
+    three_copies_and_another = "stack(4, 'x', NULL, 'x', NULL, 'x', NULL, NULL, 'x') AS (a, b)"
+    rows = spark.range(4_000).selectExpr("id", three_copies_and_another)
     picked = frame(sample_one_per_group(rows, "id", seed=1, count_name="rows"))
     assert abs(picked.a.notna().mean() - 0.75) < 0.03

@@ -10,7 +10,8 @@ from shelfrank.session import SHARED_FOLDER_SETTING, concurrently, shared_folder
 
 
 def session_on(master, settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_the_cluster_names_the_shared_folder():

@@ -66,6 +66,15 @@ def test_upserts_merge_and_compact(spark, warehouse, monkeypatch):
     assert len(table.folders()) == 2
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shelfrank.sources.warehouse.COMPACT_AT_FOLDERS", 2)
+    table = warehouse.table("t")
+    for number in range(9):
+        table.append(spark.range(number, number + 1), stamp=number)
+    assert contents(table) == [(number,) for number in range(9)]
+    assert len(table.folders()) == 2 and table.stamp() == 8
+
+
 def test_the_second_of_two_writers_loses(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish("1.json", "first")
