@@ -81,7 +81,7 @@ def trainer_for(
     system_bytes = 8 * math.prod(largest.system_shape) * products.count
     if products.is_small and system_bytes <= CATALOGUE_SYSTEM_BYTES:
         return BasketTrainer.prepare(feedback, products.rows, pair_count)
-    return ShuffleTrainer(products.rows, feedback)
+    return ShuffleTrainer.prepare(feedback, products.rows)
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,28 @@ class BasketTrainer:
 
 @dataclass(frozen=True)
 class ShuffleTrainer:
-    """Training in which both sides stay tables, for a catalogue of any size."""
+    """Training in which both sides stay tables, for a catalogue of any size.
+
+    The feedback is sorted once by user and once by product. Range partitions keep an ordinary
+    id's feedback together, and split that of a hot id.
+    """
 
     catalogue: DataFrame
-    feedback: DataFrame
+    feedback_by: dict[str, DataFrame]
+
+    @classmethod
+    def prepare(cls, feedback: DataFrame, catalogue: DataFrame) -> ShuffleTrainer:
+        """Sort the feedback both ways, remembering each row's partition."""
+
+        def sort(key: str, partner: str) -> DataFrame:
+            return checkpoint(feedback.orderBy(key, partner).selectExpr("*", "spark_partition_id() AS part"))
+
+        by_user, by_product = concurrently(
+            feedback.sparkSession,
+            lambda: sort("user_id", "product_id"),
+            lambda: sort("product_id", "user_id"),
+        )
+        return cls(catalogue, {"user_id": by_user, "product_id": by_product})
 
     def fit(self, objective: Objective, start: DataFrame, iterations: int) -> Factorization:
         """Alternate from the product factors `start`: all users, then all products."""
@@ -177,11 +195,7 @@ class ShuffleTrainer:
         return self._best_against(objective, products, "user_id")
 
     def _best_against(self, objective: Objective, fixed: DataFrame, key: str) -> DataFrame:
-        """Solve for the side `key`.
-
-        Range partitions keep an ordinary id's feedback together and split that of a hot id. Every
-        batch becomes partial systems, and only those meet by id.
-        """
+        """Solve for the side `key`. Every batch becomes partial systems, and only those meet by id."""
         partner = fixed.columns[0]
         partners = Dimension.measure(fixed)
         gram = _gram(partners, objective.num_factors)
@@ -201,9 +215,11 @@ class ShuffleTrainer:
                 vectors = objective.solve(sums.reshape(len(ids), *objective.system_shape), gram)
                 yield pa.record_batch({key: ids, "factors": to_lists(vectors)})
 
+        feedback = partners.attach(self.feedback_by[key], partner, "inner")
+        if not partners.is_small:
+            feedback = feedback.repartition("part").sortWithinPartitions(key)
         return (
-            partners.attach(self.feedback, partner, "inner")
-            .orderBy(key, partner)
+            feedback.select(key, "value", "factors")
             .mapInArrow(partial_systems, "id string, system array<double>")
             .repartition("id")
             .sortWithinPartitions("id")

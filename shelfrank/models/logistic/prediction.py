@@ -12,7 +12,14 @@ from shelfrank.models.logistic.model import LogisticModel, total_weight
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.pairs import PairSpace
 from shelfrank.operators.ranking import top_k
-from shelfrank.sales.attributes import ACCOUNT_FEATURES, INVOICE_FEATURES, LINE_FEATURES, renamed
+from shelfrank.sales.attributes import (
+    ACCOUNT_FEATURES,
+    INVOICE_FEATURES,
+    LINE_FEATURES,
+    product_features,
+    renamed,
+    user_features,
+)
 from shelfrank.sales.market import Market, Transform
 from shelfrank.session import concurrently
 from shelfrank.sources.shop import Shop
@@ -89,15 +96,16 @@ class PairScorer:
     intercept: float
 
     @classmethod
-    def build(cls, model: LogisticModel, users: DataFrame, products: DataFrame) -> PairScorer:
+    def build(cls, model: LogisticModel, shop: Shop) -> PairScorer:
         """Work out the term of every id that has features or a weight."""
 
         def terms(members: DataFrame, key: str, weigh: Transform, term: str) -> Dimension:
             known = members.join(model.weights_of(key).select(key), key, "full")
             return Dimension.build(weigh(known).select(key, term))
 
+        users, products = user_features(shop.accounts, shop.invoices), product_features(shop.lines)
         user_terms, product_terms = concurrently(
-            users.sparkSession,
+            shop.spark,
             lambda: terms(users, "user_id", model.weigh_users, "user_term"),
             lambda: terms(products, "product_id", model.weigh_products, "product_term"),
         )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import Dimension
+from shelfrank.session import checkpoint, concurrently
 
 
 def range_of(arrivals: DataFrame, column: str, margin: int = 0) -> Column:
@@ -24,12 +26,29 @@ def range_of(arrivals: DataFrame, column: str, margin: int = 0) -> Column:
     return in_range | F.isnull(column) if any_null else in_range
 
 
-def with_keys(history: DataFrame, keys: Dimension) -> DataFrame:
-    """Thin `history` to the given keys ahead of a shuffle, if that is possible by broadcast.
+@dataclass(frozen=True)
+class Touched:
+    """The values of one key that occur in a batch of arrivals."""
 
-    With too many keys the rows come back as they are, so the caller's own join must still decide.
-    """
-    return keys.attach(history, keys.rows.columns[0], "left_semi") if keys.is_small else history
+    keys: Dimension
+    in_range: Column
+
+    @classmethod
+    def by(cls, arrivals: DataFrame) -> Touched:
+        """Gather the values of the only column of `arrivals`."""
+        keys = checkpoint(arrivals.dropna().distinct())
+        measures = (lambda: Dimension.measure(keys), lambda: range_of(keys, keys.columns[0]))
+        return cls(*concurrently(keys.sparkSession, *measures))
+
+    def thin(self, history: DataFrame) -> DataFrame:
+        """Drop as many untouched rows as is possible without a shuffle.
+
+        With too many keys to broadcast, some remain, so the caller's own join must still decide.
+        """
+        nearby = history.where(self.in_range)
+        if not self.keys.is_small:
+            return nearby
+        return self.keys.attach(nearby, self.keys.rows.columns[0], "left_semi")
 
 
 def first_deliveries(

@@ -64,21 +64,30 @@ class Dimension:
         return facts.join(self.rows, key, how)
 
 
-def salted_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on `key`, dealing the facts of hot and null keys out over all tasks.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of `key`, as far as they are frequent enough to be worth salting."""
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    frequent = counts.where(f"{key} IS NOT NULL AND count >= {_salt_count(rows)}")
+    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def salted_join(
+    facts: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: list | None = None
+) -> DataFrame:
+    """Join on `key`, dealing the facts of null keys and `hot` keys (by default, their own) out.
 
     Only the hot keys' rows of `other` are copied. The salt hashes the row and its input partition,
     so it also parts identical rows, and is the same when a task is retried. `how` must not keep
     unmatched rows of `other`.
     """
-    salts = _SALTS_PER_TASK * task_count(facts.sparkSession)
-    is_hot = F.col(key).isin(_hot_keys(facts, key, least_sampled=salts))
+    salts = _salt_count(facts)
+    is_hot = F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
     spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
     salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)
-        .join(other.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .join(other.withColumn("_salt", F.explode(every_salt)).hint("merge"), [key, "_salt"], how)
         .drop("_salt")
     )
 
@@ -100,7 +109,5 @@ def _payload_bytes(field: StructField) -> str:
     return "0"
 
 
-def _hot_keys(rows: DataFrame, key: str, least_sampled: int) -> list:
-    counts = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    hottest = counts.where(f"count >= {least_sampled}").orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * task_count(rows.sparkSession)

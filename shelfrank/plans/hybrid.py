@@ -14,7 +14,7 @@ from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import product_features
-from shelfrank.sales.interactions import interactions
+from shelfrank.sales.interactions import bought_pairs, interactions
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.shop import Shop
@@ -51,13 +51,12 @@ def hybrid_rerank(
 ) -> DataFrame:
     """Let the factorization shortlist unbought products, and the purchase model pick from them."""
     shop = Shop(spark, data_dir)
-    market = Market.of(shop)
-    shortlists, scorer = concurrently(
+    bought, scorer = concurrently(
         spark,
-        lambda: Factorization.from_shop(shop).recommend(checkpoint(market.bought), shortlist),
-        lambda: prediction.PairScorer.build(LogisticModel.from_shop(shop), market.users, market.products),
+        lambda: checkpoint(bought_pairs(shop.lines, shop.invoices)),
+        lambda: prediction.PairScorer.build(LogisticModel.from_shop(shop), shop),
     )
-    return hybrid.rerank(shortlists, scorer, k)
+    return hybrid.rerank(Factorization.from_shop(shop).recommend(bought, shortlist), scorer, k)
 
 
 def cold_product_suggestions(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:

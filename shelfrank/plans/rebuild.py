@@ -100,13 +100,13 @@ class _Rebuild:
     seed: int
 
     def run(self) -> DataFrame:
-        spark, lines, invoices = self.shop.spark, self.shop.lines, self.shop.invoices
-        sources = Market.of(self.shop)
+        spark = self.shop.spark
+        accounts, invoices, lines = self.shop.accounts, self.shop.invoices, self.shop.lines
         interactions, users, products, popular = concurrently(
             spark,
             partial(self.stage, "interactions", lambda: interaction_table(lines, invoices)),
-            partial(self.stage, "user_features", lambda: sources.users),
-            partial(self.stage, "product_features", lambda: sources.products),
+            partial(self.stage, "user_features", lambda: attributes.user_features(accounts, invoices)),
+            partial(self.stage, "product_features", lambda: attributes.product_features(lines)),
             self.popular_list,
         )
         interactions = interactions.where(IDENTIFIED)

@@ -1,10 +1,4 @@
-"""Who bought how much of what: the input of every recommender.
-
-Neither source table has a key, so an invoice id can repeat on both sides of their join. Each side
-is therefore reduced first, and the multiplicities are multiplied instead of spelled out as rows.
-A hot invoice then brings one row per product and one per buyer to the join. Both sides grow with
-the sales, and Spark underestimates them from their compressed size, so neither may be broadcast.
-"""
+"""Who bought how much of what: the input of every recommender."""
 
 from __future__ import annotations
 
@@ -16,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs, utc
-from shelfrank.operators.increments import range_of, with_keys
-from shelfrank.operators.joins import Dimension
+from shelfrank.operators.increments import Touched
+from shelfrank.operators.joins import hot_keys, salted_join
 from shelfrank.operators.ranking import nest, top_k_per_group
 from shelfrank.session import checkpoint
 
@@ -30,29 +24,44 @@ def sold_lines(lines: DataFrame) -> DataFrame:
     return lines.where("quantity > 0")
 
 
-def line_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `units` sold per invoice, product and the further expressions `by`."""
-    keys = exprs("invoice_id", "item_id AS product_id", *by)
-    return sold_lines(lines).groupBy(*keys).agg(F.expr("sum(quantity) AS units"))
+def purchases(
+    lines: DataFrame,
+    invoices: DataFrame,
+    line_columns: Sequence[str] = (),
+    invoice_columns: Sequence[str] = (),
+    invoice_measures: Sequence[str] = (),
+) -> DataFrame:
+    """Sold lines with their buyer: `user_id`, `product_id` and `quantity`, to be summed further.
 
+    A line counts once for each row of its invoice. Further expressions of either table, and
+    aggregates over the invoice's rows, can be carried along.
 
-def invoice_buyers(
-    invoices: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ()
-) -> DataFrame:
-    """The number of `copies`, and any further `measures`, per invoice, buyer and `by`."""
-    keys = exprs("invoice_id", "account_id AS user_id", *by)
-    return invoices.groupBy(*keys).agg(*exprs("count(*) AS copies", *measures))
+    Neither table has a key, so the invoices are reduced to one row per buyer and their copies
+    multiplied in. The lines, the largest table, are shuffled just once, unless a sample shows a hot
+    invoice id. Then they are reduced per product first, and that invoice's buyers are salted.
+    """
+    sold = sold_lines(lines)
+    billed = invoices.groupBy(*exprs("invoice_id", "account_id AS user_id", *invoice_columns))
+    billed = billed.agg(*exprs("count(*) AS copies", *invoice_measures))
+    line_keys = ["invoice_id", "item_id AS product_id", *line_columns]
+
+    if hot := hot_keys(sold.select("invoice_id").union(invoices.select("invoice_id")), "invoice_id"):
+        totals = sold.groupBy(*exprs(*line_keys)).agg(F.expr("sum(quantity) AS units"))
+        matched = salted_join(billed, totals, "invoice_id", hot=hot)
+    else:
+        # Spark underestimates both sides from their compressed size, and would broadcast one.
+        matched = sold.selectExpr(*line_keys, "quantity AS units").join(billed.hint("merge"), "invoice_id")
+    return matched.selectExpr("*", "units * copies AS quantity")
 
 
-def purchases(totals: DataFrame, billed: DataFrame) -> DataFrame:
-    """Join `line_totals` to `invoice_buyers`. `quantity` counts a line once per invoice row."""
-    return totals.join(billed.hint("merge"), "invoice_id").selectExpr("*", "units * copies AS quantity")
+def invoices_for(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The invoices without most of those that a batch of `lines` has no use for."""
+    return Touched.by(lines.select("invoice_id")).thin(invoices)
 
 
 def interaction_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """The quantity bought per user and product, as `interaction_score`. Null ids are kept."""
-    bought = purchases(line_totals(lines), invoice_buyers(invoices))
-    return bought.groupBy(*PAIR).agg(F.expr("sum(quantity) AS interaction_score"))
+    return purchases(lines, invoices).groupBy(*PAIR).agg(F.expr("sum(quantity) AS interaction_score"))
 
 
 def interactions(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -68,7 +77,8 @@ def bought_pairs(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """The `user_id` of everybody who bought a product, possibly more than once."""
     with_sales = sold_lines(lines).where("item_id IS NOT NULL").select("invoice_id").distinct()
-    return invoice_buyers(invoices).join(with_sales.hint("merge"), "invoice_id").select("user_id")
+    billed = invoices.selectExpr("invoice_id", "account_id AS user_id")
+    return salted_join(billed, with_sales, "invoice_id").select("user_id")
 
 
 def load_number(cutoffs: Sequence[datetime]) -> str:
@@ -87,11 +97,10 @@ def added_by_load(lines: DataFrame, invoices: DataFrame, load: int) -> DataFrame
     invoices = invoices.where(f"load <= {int(load)}")
     if load > 1:
         arrived = lines.select("invoice_id", "load").union(invoices.select("invoice_id", "load"))
-        touched = Dimension.build(arrived.where(f"load = {load}").select("invoice_id").dropna().distinct())
-        in_range = range_of(touched.rows, "invoice_id")
-        lines, invoices = (with_keys(rows.where(in_range), touched) for rows in (lines, invoices))
+        touched = Touched.by(arrived.where(f"load = {load}").select("invoice_id"))
+        lines, invoices = touched.thin(lines), touched.thin(invoices)
     return (
-        purchases(line_totals(lines, ["load AS line_load"]), invoice_buyers(invoices, ["load"]))
+        purchases(lines, invoices, line_columns=["load AS line_load"], invoice_columns=["load"])
         .where(f"greatest(line_load, load) = {load} AND {IDENTIFIED}")
         .groupBy(*PAIR)
         .agg(F.expr("sum(quantity) AS interaction_score"))
@@ -131,9 +140,9 @@ class TimeSplit:
     def at(cls, cutoff: datetime, lines: DataFrame, invoices: DataFrame) -> TimeSplit:
         """Split by the time at which invoices were created."""
         dated = invoices.where("date_created IS NOT NULL")
-        billed = invoice_buyers(dated, [f"date_created < {utc.instant(cutoff)} AS is_earlier"])
+        is_earlier = f"date_created < {utc.instant(cutoff)} AS is_earlier"
         pairs = checkpoint(
-            purchases(line_totals(lines), billed)
+            purchases(lines, dated, invoice_columns=[is_earlier])
             .where(IDENTIFIED)
             .groupBy(*PAIR)
             .agg(F.expr("sum(quantity) FILTER (WHERE is_earlier) AS interaction_score"))

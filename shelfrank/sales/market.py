@@ -33,7 +33,7 @@ class Market:
 
     @classmethod
     def of(cls, shop: Shop) -> Market:
-        """Derive the tables from the shop's sources, lazily."""
+        """Derive the tables from the shop's sources, without computing them yet."""
         return cls(
             attributes.user_features(shop.accounts, shop.invoices),
             attributes.product_features(shop.lines),

@@ -10,7 +10,7 @@ from shelfrank.functions.records import name_value_rows
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.ranking import ranked_list, top_k, top_k_per_group
 from shelfrank.sales.attributes import ACCOUNT_FEATURES, account_attributes
-from shelfrank.sales.interactions import IDENTIFIED, invoice_buyers, line_totals, purchases, sold_lines
+from shelfrank.sales.interactions import IDENTIFIED, purchases, sold_lines
 from shelfrank.session import checkpoint
 
 BEST_SELLER_COUNT = 50
@@ -89,7 +89,7 @@ def estimated_buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each product's number of different buyers, from sketches instead of a shuffle of all pairs."""
     sketch = f"hll_sketch_agg(xxhash64(user_id), {BUYER_SKETCH_BITS})"
     return (
-        purchases(line_totals(lines), invoice_buyers(invoices))
+        purchases(lines, invoices)
         .where(IDENTIFIED)
         .groupBy("product_id")
         .agg(F.expr(f"hll_sketch_estimate({sketch}) AS approx_buyers"))
@@ -99,9 +99,8 @@ def estimated_buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def monthly_backtest(lines: DataFrame, invoices: DataFrame, k: int) -> DataFrame:
     """Per month, how often first-time buyers chose one of the `k` best sellers of earlier months."""
     month = f"trunc({utc.day('date_created')}, 'month') AS month_start"
-    buyers = invoice_buyers(invoices.where("date_created IS NOT NULL"), [month])
     monthly = checkpoint(
-        purchases(line_totals(lines), buyers)
+        purchases(lines, invoices.where("date_created IS NOT NULL"), invoice_columns=[month])
         .where(IDENTIFIED)
         .groupBy("user_id", "product_id", "month_start")
         .agg(F.expr("sum(quantity) AS quantity"))

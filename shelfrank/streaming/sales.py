@@ -9,20 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.functions.utc import MICROS_PER_HOUR
-from shelfrank.operators.increments import first_deliveries, range_of, with_keys
+from shelfrank.operators.increments import Touched, first_deliveries, range_of
 from shelfrank.operators.joins import Dimension, salted_join
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import latest_channel_and_device
-from shelfrank.sales.interactions import (
-    IDENTIFIED,
-    PAIR,
-    invoice_buyers,
-    line_totals,
-    purchases,
-    sold_lines,
-)
+from shelfrank.sales.interactions import IDENTIFIED, PAIR, invoices_for, purchases, sold_lines
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
@@ -98,13 +91,13 @@ def stream_interactions(
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     combine = {"interaction_score": "sum", "last_purchase": "max"}
     table = warehouse.table("live/interactions")
-    billed = checkpoint(invoice_buyers(shop.invoices, measures=["max(date_created) AS created"]))
 
     def add(batch: DataFrame, number: int) -> None:
         if not table.has_batch(number):
-            bought = purchases(line_totals(batch), billed).where(IDENTIFIED)
+            invoices = invoices_for(batch, shop.invoices)
+            bought = purchases(batch, invoices, invoice_measures=["max(date_created) AS created"])
             changes = exprs("sum(quantity) AS interaction_score", "max(created) AS last_purchase")
-            table.upsert(bought.groupBy(*PAIR).agg(*changes), PAIR, number, combine)
+            table.upsert(bought.where(IDENTIFIED).groupBy(*PAIR).agg(*changes), PAIR, number, combine)
 
     lines = shop.stream("invoice_items", files_per_batch).selectExpr("invoice_id", "item_id", "quantity")
     follow(lines, add, warehouse, "interactions", interval)
@@ -184,8 +177,8 @@ def _new_matches(arrivals: DataFrame, batch: int, max_micros_apart: int) -> Data
     """The matches between all lines and invoices so far that involve a row of this `batch`."""
     if batch > 0:
         new = arrivals.where(f"batch = {batch}")
-        touched = Dimension.build(new.select("invoice_id").distinct())
-        arrivals = with_keys(arrivals.where(range_of(new, "loaded", max_micros_apart)), touched)
+        near_in_time = arrivals.where(range_of(new, "loaded", max_micros_apart))
+        arrivals = Touched.by(new.select("invoice_id")).thin(near_in_time)
     lines = arrivals.where("is_line").drop("user_id", "date_created")
     invoices = arrivals.where("NOT is_line").selectExpr(
         "invoice_id", "user_id", "date_created", "loaded AS billed", "batch AS invoice_batch"

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.models.factorization.model import Factorization
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.models.logistic.prediction import PairScorer
-from shelfrank.operators.increments import first_deliveries, with_keys
-from shelfrank.operators.joins import Dimension
+from shelfrank.operators.increments import Touched, first_deliveries
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales.interactions import IDENTIFIED, PAIR, invoice_buyers, line_totals, purchases
-from shelfrank.sales.market import Market
-from shelfrank.session import checkpoint, concurrently
+from shelfrank.sales.interactions import PAIR, bought_pairs, invoices_for
+from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.streaming.runner import FILES_PER_BATCH, follow
@@ -36,19 +34,16 @@ def stream_refresh_recommendations(
     model = Factorization.from_shop(shop)
     history = warehouse.table("live/bought_pairs")
     lists = warehouse.table("live/mf_recommendations")
-
-    def start_lists() -> None:
-        if not lists.exists():
-            lists.replace(steps.nest_factorization_lists(model.recommend(None, k)))
+    if not lists.exists():
+        lists.replace(steps.nest_factorization_lists(model.recommend(None, k)))
 
     def refresh(batch: DataFrame, number: int) -> None:
         if not history.has_batch(number):
-            bought = purchases(line_totals(batch), billed).where(IDENTIFIED)
-            history.append(bought.selectExpr(*PAIR, f"{number}L AS batch").distinct(), number)
+            bought = bought_pairs(batch, invoices_for(batch, shop.invoices))
+            history.append(bought.selectExpr("*", f"{number}L AS batch"), number)
         if not lists.has_batch(number):
             lists.upsert(_lists_of_buyers(model, history.read(), number, k), ["user_id"], number)
 
-    billed, _ = concurrently(spark, lambda: checkpoint(invoice_buyers(shop.invoices)), start_lists)
     lines = shop.stream("invoice_items", files_per_batch).selectExpr("invoice_id", "item_id", "quantity")
     follow(lines, refresh, warehouse, "mf_recommendations", interval)
     return steps.list_entries(lists.read())
@@ -64,8 +59,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score each product view with the purchase model, once however often it is delivered."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    market = Market.of(shop)
-    scorer = PairScorer.build(LogisticModel.from_shop(shop), market.users, market.products)
+    scorer = PairScorer.build(LogisticModel.from_shop(shop), shop)
     table = warehouse.table("live/scored_requests")
 
     def score(batch: DataFrame, number: int) -> None:
@@ -85,8 +79,8 @@ def stream_score_requests(
 
 def _lists_of_buyers(model: Factorization, history: DataFrame, batch: int, k: int) -> DataFrame:
     """A fresh list for each user with factors who bought something in this `batch`."""
-    buyers = Dimension.build(history.where(f"batch = {batch}").select("user_id").distinct())
-    users = checkpoint(buyers.attach(model.users, "user_id", "left_semi", skewed=False))
-    bought = with_keys(history, buyers).select(*PAIR).distinct()
+    buyers = Touched.by(history.where(f"batch = {batch}").select("user_id"))
+    users = checkpoint(buyers.keys.attach(model.users, "user_id", "left_semi", skewed=False))
+    bought = buyers.thin(history).select(*PAIR).distinct()
     fresh = steps.nest_factorization_lists(Factorization(users, model.products).recommend(bought, k))
     return users.select("user_id").join(fresh, "user_id", "left")

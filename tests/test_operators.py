@@ -14,7 +14,7 @@ from shelfrank.operators.joins import Dimension, salted_join
 from shelfrank.operators.numbering import expand_rows, number_rows
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.operators.reduction import sum_arrays
-from shelfrank.sales.interactions import interaction_table
+from shelfrank.sales.interactions import interaction_table, purchases
 from tests.plain import assert_same_rows, plan_of
 
 
@@ -68,6 +68,14 @@ def test_an_invoice_repeated_on_both_sides_is_not_multiplied_out(cluster):
     assert interaction_table(lines, invoices).collect() == [("u", "p", 2 * 300_000**2)]
 
 
+def test_the_many_buyers_of_one_invoice_id_are_spread_out(cluster):
+    invoices = cluster.range(60_000).selectExpr("'i' AS invoice_id", "string(id) AS account_id")
+    lines = cluster.range(4).selectExpr("'i' AS invoice_id", "string(id % 2) AS item_id", "1L AS quantity")
+    bought = purchases(lines, invoices)
+    assert bought.selectExpr("count(*)", "sum(quantity)").first() == (120_000, 240_000)
+    assert largest_partition(bought) < 120_000 / 4
+
+
 def test_rows_are_numbered_across_partitions(cluster):
     rows = cluster.range(3_000).selectExpr("if(id % 3 = 0, 0, xxhash64(id)) AS key", "id")
     numbered = number_rows(rows, [F.desc("key"), "id"])

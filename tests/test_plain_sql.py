@@ -28,6 +28,8 @@ SIZE_DEPENDENT = [
     "logistic_evaluate",
     "hybrid_route",
     "hybrid_rerank",
+    "stream_interactions",
+    "stream_refresh_recommendations",
 ]
 
 # These summarise, number or tile their input, so an empty one is a case of its own.
