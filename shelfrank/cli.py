@@ -1,10 +1,11 @@
-"""The command line: list the jobs, run one, look at a stored table, or write sample data."""
+"""The command line: list the jobs, run one, look at the tables, or write sample data."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import re
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -17,7 +18,8 @@ from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.jobs import JOBS
 from shelfrank.session import build_session
 from shelfrank.sources import sample_shop
-from shelfrank.sources.shop import Shop
+from shelfrank.sources.schemas import SCHEMAS
+from shelfrank.sources.shop import Shop, table_path
 from shelfrank.sources.warehouse import Warehouse
 
 
@@ -33,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     try:
         options.command(options)
-    except UsageError as error:
+    except (UsageError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -48,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[preview], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
+    run.add_argument("--data", required=True, help="the folders of the input tables, separated by commas")
     run.add_argument("--output", help="the warehouse folder")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     run.add_argument("--save-as", metavar="TABLE", help="also store the result in the warehouse")
@@ -59,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--output", required=True, help="the warehouse folder")
     show.set_defaults(command=_show)
 
+    sql = commands.add_parser("sql", parents=[preview], help="query input and stored tables by name")
+    sql.add_argument("query", help="Spark SQL; a table such as metrics/mf is called metrics_mf")
+    sql.add_argument("--data", required=True, help="input and warehouse folders, separated by commas")
+    sql.set_defaults(command=_sql)
+
     sample = commands.add_parser("sample", help="write invented source tables")
     sample.add_argument("--data", required=True, help="a folder that does not hold these tables yet")
     sample.add_argument("--accounts", type=int, default=sample_shop.ACCOUNT_COUNT)
@@ -92,13 +99,25 @@ def _show(options: argparse.Namespace) -> None:
     _preview(Warehouse(build_session(), options.output).table(options.table).read(), options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    shop = Shop(build_session(), options.data)
+    for warehouse in (Warehouse(shop.spark, folder) for folder in reversed(shop.folders)):
+        for name in warehouse.names():
+            if not name.startswith("exports/"):
+                warehouse.table(name).read().createOrReplaceTempView(re.sub(r"\W", "_", name))
+    for name in filter(shop.has, SCHEMAS):
+        shop.table(name).createOrReplaceTempView(name)
+    _preview(shop.spark.sql(options.query), options)
+
+
 def _sample(options: argparse.Namespace) -> None:
     shop, now = Shop(build_session(), options.data), datetime.now(timezone.utc)
-    sample_shop.sample_accounts(shop.spark, options.accounts, now).write.parquet(shop.path("accounts"))
+    accounts = sample_shop.sample_accounts(shop.spark, options.accounts, now)
+    accounts.write.parquet(table_path(options.data, "accounts"))
     invoices = sample_shop.sample_invoices(shop.accounts, options.invoices, now, options.seed)
-    invoices.write.parquet(shop.path("invoices"))
+    invoices.write.parquet(table_path(options.data, "invoices"))
     lines = sample_shop.sample_lines(shop.invoices, options.products, now, options.seed)
-    lines.write.parquet(shop.path("invoice_items"))
+    lines.write.parquet(table_path(options.data, "invoice_items"))
 
 
 def _preview(rows: DataFrame, options: argparse.Namespace) -> None:

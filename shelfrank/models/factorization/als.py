@@ -31,7 +31,7 @@ ITERATIONS = 5
 CATALOGUE_SYSTEM_BYTES = 128 * 2**20
 
 _START_NOISE = 0.01
-_LEAST_PAIRS_PER_TASK = 20_000
+_LEAST_PAIRS_PER_TASK = 5_000
 _MOST_PAIRS_PER_TASK = 10_000_000
 _PAIRS_PER_STEP = 200_000
 

@@ -27,7 +27,9 @@ class Factorization:
 
     @classmethod
     def from_shop(cls, shop: Shop) -> Factorization:
-        """The model that is delivered with the input tables."""
+        """The model saved as `mf` among the inputs, or else the one delivered as input tables."""
+        if saved := shop.saved_model("mf"):
+            return cls.load(saved)
         return cls(shop.table("mf_user_factors"), shop.table("mf_product_factors"))
 
     @classmethod

@@ -56,7 +56,9 @@ class LogisticModel:
 
     @classmethod
     def from_shop(cls, shop: Shop) -> LogisticModel:
-        """The model that is delivered with the input tables."""
+        """The model saved as `logistic` among the inputs, or else the one delivered as input tables."""
+        if saved := shop.saved_model("logistic"):
+            return cls.load(saved)
         return cls(lambda part: shop.table(f"logistic_{part}"))
 
     @classmethod

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,13 +23,22 @@ class Folder:
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at this path."""
+        return self._files.exists(self._location)
+
     def create(self) -> None:
         """Make the folder and its parents, where they are missing."""
         self._files.mkdirs(self._location)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it and in name order."""
+        depth = pattern.count("/") + 1
+        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in self._glob(pattern)]
+
     def read_last(self, suffix: str) -> str | None:
         """The text of the last file, in name order, that ends in `suffix`, if there is one."""
-        found = self._files.globStatus(self._new_path(f"{as_pattern(self.path)}/*{suffix}"))
+        found = self._glob(f"*{suffix}")
         if not found:
             return None
         stream = self._files.open(found[-1].getPath())
@@ -48,3 +58,6 @@ class Folder:
         target = self._new_path(self._location, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer published {target} first")
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._new_path(f"{as_pattern(self.path)}/{pattern}")) or []

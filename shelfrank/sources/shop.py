@@ -1,23 +1,27 @@
-"""The input of every job: a folder with one Parquet file or folder `NAME.parquet` per table."""
+"""The input of every job: a folder with one Parquet file or folder `NAME.parquet` per table.
+
+Several folders may be given, separated by commas; the first that has a table supplies it. A folder
+may also be a warehouse, so that a job can read the tables and models that earlier jobs stored.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import concurrently
-from shelfrank.sources.files import as_pattern
+from shelfrank.sources.files import Folder, as_pattern
 from shelfrank.sources.schemas import SCHEMAS, check_schema, ddl
+from shelfrank.sources.warehouse import Table, Warehouse
 
 
-@dataclass(frozen=True)
 class Shop:
     """Read-only access to the input tables, always with their declared schemas."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.folders = str(data_dir).split(",")
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -34,35 +38,60 @@ class Shop:
         """One row per loaded invoice line."""
         return self.table("invoice_items")
 
-    def path(self, name: str) -> str:
-        """Where a table's files are."""
-        return f"{self.folder}/{name}.parquet"
+    def has(self, name: str) -> bool:
+        """Whether any of the folders supplies this table."""
+        return bool(self._find(name))
 
     def table(self, name: str) -> DataFrame:
         """A table at rest."""
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
+        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(*self._paths(name))
+
+    def saved_model(self, name: str) -> Table | None:
+        """The model of this name, if one of the folders is a warehouse in which it was saved."""
+        models = (Warehouse(self.spark, folder).model(name) for folder in self.folders)
+        return next((model for model in models if model.exists()), None)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table as a stream of the files that it has now and gets later."""
-        # Given as a pattern, the path may name a single file as well as a folder.
-        pattern = f"{as_pattern(self.folder)}/{{{name}.parquet}}"
-        return (
-            self.spark.readStream.schema(ddl(SCHEMAS[name]))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "36500d")
-            .parquet(pattern)
-        )
+        """The files that `NAME.parquet` has now and gets later, as a stream."""
+        for folder in self.folders:
+            if Folder(self.spark, table_path(folder, name)).exists():
+                # Given as a pattern, the path may name a single file as well as a folder.
+                return (
+                    self.spark.readStream.schema(ddl(SCHEMAS[name]))
+                    .option("maxFilesPerTrigger", files_per_batch)
+                    .option("maxFileAge", "36500d")
+                    .parquet(table_path(as_pattern(folder), f"{{{name}}}"))
+                )
+        raise FileNotFoundError(f"{name}.parquet is in none of {self.folders}")
 
     def check(self, *names: str) -> None:
         """Raise `SchemaMismatch` if the files of a table have other columns than declared."""
 
         def check_table(name: str) -> None:
-            check_schema(self.spark.read.parquet(self.path(name), mergeSchema=True), name)
+            check_schema(self.spark.read.parquet(*self._paths(name), mergeSchema=True), name)
 
         concurrently(self.spark, *(partial(check_table, name) for name in names))
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes when files of these tables are added, removed or replaced."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load([self.path(name) for name in names])
+        files = reader.load([path for name in names for path in self._paths(name)])
         return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+    def _paths(self, name: str) -> list[str]:
+        if paths := self._find(name):
+            return paths
+        raise FileNotFoundError(f"the table {name} is in none of {self.folders}")
+
+    def _find(self, name: str) -> list[str]:
+        for folder in self.folders:
+            if Folder(self.spark, table_path(folder, name)).exists():
+                return [table_path(folder, name)]
+            if stored := Warehouse(self.spark, folder).table(name).folders():
+                return stored
+        return []
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where an input folder keeps a table."""
+    return f"{folder}/{name}.parquet"

@@ -29,6 +29,8 @@ COMPACT_AT_FOLDERS = 16
 # What a writer leaves with a commit to recognise its own progress: a batch number or a digest.
 Stamp = int | str | None
 
+_MANIFESTS = "_manifests"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -51,7 +53,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._manifests = Folder(spark, f"{path}/_manifests")
+        self._manifests = Folder(spark, f"{path}/{_MANIFESTS}")
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -130,9 +132,8 @@ class Table:
 
         version = base.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        if base.merge:
-            rows = rows.selectExpr("*", f"{version}L AS _version")
-        self._write(rows, f"{self.path}/{folder}")
+        extra = [f"{version}L AS _version"] if base.merge else []
+        self._write(rows.selectExpr(*columns, *extra), f"{self.path}/{folder}")
         manifest = replace(base, version=version, folders={**base.folders, folder: generation}, schema=schema)
         self._manifests.publish(f"{version:010d}.json", json.dumps(asdict(manifest)))
         log.info("published %s/%s", self.path, folder)
@@ -170,6 +171,13 @@ class Warehouse:
         """Where the thing of this name is kept."""
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """The names of all stored tables and models."""
+        root = Folder(self.spark, self.root)
+        manifests = root.find(f"*/{_MANIFESTS}") + root.find(f"*/*/{_MANIFESTS}")
+        names = (path.removesuffix(f"/{_MANIFESTS}") for path in manifests)
+        return sorted(name for name in names if self.table(name).exists())
+
     def table(self, name: str) -> Table:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, self.path(name))

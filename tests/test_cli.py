@@ -40,6 +40,20 @@ def test_a_job_is_run_and_its_table_is_looked_up(sample, tmp_path, capsys):
     assert 1 <= shown.count("cust_0007") == shown.count("cust_") == shown.count("prod_")
 
 
+def test_a_job_uses_the_model_that_an_earlier_one_saved(sample, tmp_path, capsys):
+    both, output = f"{tmp_path},{sample}", ["--output", str(tmp_path), "--rows", "0"]
+    with pytest.raises(SystemExit):
+        main(["run", "mf_recommend", "--data", both, *output])
+    assert "mf_user_factors is in none of" in capsys.readouterr().err
+
+    main(["run", "mf_train", "--data", sample, "--set", "iterations=1", *output])
+    main(["run", "mf_recommend", "--data", both, "--set", "k=3", *output])
+    query = """SELECT sum(size(top_recommendations)), (SELECT count(*) FROM models_mf)
+               FROM mf_recommendations JOIN accounts ON user_id = account_id"""
+    main(["sql", query, "--data", both])
+    assert "|1500|550|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_every_job_is_listed(capsys):
     main(["list"])
     listing = capsys.readouterr().out

@@ -26,6 +26,7 @@ def test_loads_append_until_the_tables_are_created_again(spark, odd_shop, tmp_pa
     loads.create_tables(spark, odd_shop, tmp_path)
     loads.load_invoice_items(spark, odd_shop, tmp_path)
     assert loads.load_invoice_items(spark, odd_shop, tmp_path).count() == 2 * line_count
+    assert Shop(spark, f"{tmp_path},{odd_shop}").lines.count() == 2 * line_count
 
     listing = loads.create_tables(spark, odd_shop, tmp_path).collect()
     assert len(listing) == 92 and {row.row_count for row in listing} == {0}
