@@ -27,18 +27,13 @@ class Factorization:
 
     @classmethod
     def from_shop(cls, shop: Shop) -> Factorization:
-        """The model saved as `mf` among the inputs, or else the one delivered as input tables."""
-        if saved := shop.saved_model("mf"):
-            return cls.load(saved)
-        return cls(shop.table("mf_user_factors"), shop.table("mf_product_factors"))
+        """The model that the inputs supply."""
+        return cls(stored_factors(shop, "user"), stored_factors(shop, "product"))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Factorization:
         """Undo `to_rows`."""
-        return cls(
-            rows.where("side = 'user'").selectExpr("id AS user_id", "factors"),
-            rows.where("side = 'product'").selectExpr("id AS product_id", "factors"),
-        )
+        return cls(_one_side(rows, "user"), _one_side(rows, "product"))
 
     @classmethod
     def load(cls, table: Table) -> Factorization:
@@ -89,3 +84,14 @@ class Factorization:
     def list_positions(self, targets: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Where each weighted target pair stands among its user's products outside `excluded`."""
         return tiles.list_positions(self.users, self.products, targets, excluded)
+
+
+def stored_factors(shop: Shop, side: str) -> DataFrame:
+    """The 'user' or 'product' vectors of the model saved as `mf`, or else those delivered as a table."""
+    if saved := shop.saved_model("mf"):
+        return _one_side(saved.read(), side)
+    return shop.table(f"mf_{side}_factors")
+
+
+def _one_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "factors")

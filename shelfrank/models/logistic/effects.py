@@ -56,7 +56,7 @@ def fit_effects(space: PairSpace, l2_reg: float) -> DataFrame:
         vocabulary = Vocabulary.collect(values.rows, list(ATTRIBUTE_FEATURES))
         weights = _newton(cells, vocabulary, l2_reg)
         return vocabulary.weight_rows(spark, weights[:-1], weights[-1])
-    solver = Solver(l2_reg, max_iterations=10 * _MAX_PASSES, tolerance=1e-14)
+    solver = Solver(l2_reg, max_iterations=10 * _MAX_PASSES, tolerance=1e-14, weight_step=2.0**-40)
     return training.fit(checkpoint(cells.labelled()), list(ATTRIBUTE_FEATURES), solver).weights
 
 

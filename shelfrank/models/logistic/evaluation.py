@@ -6,6 +6,7 @@ which add up over the rows of one margin.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,12 +41,13 @@ def tally_all_pairs(scored: PairSpace) -> DataFrame:
     return convolved.union(scored.bought_pairs().selectExpr(MARGIN, "1L", "-1L"))
 
 
-def classification_metrics(tallies: DataFrame) -> DataFrame:
-    """One row of metrics, with a positive margin taken as predicting a purchase.
+def classification_metrics(tallies: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """One row of metrics, with a likelihood above `threshold` taken as predicting a purchase.
 
     The area under the ROC curve counts, for each positive, the negatives below it. That is done
     within each range of margins, and then across one summary row per range.
     """
+    is_predicted = f"margin > {math.log(threshold / (1 - threshold))!r}D"
     below = "sum(negatives) OVER (PARTITION BY part ORDER BY margin) - negatives / 2"
     ranges = (
         _add_up(tallies, "margin")
@@ -57,8 +59,8 @@ def classification_metrics(tallies: DataFrame) -> DataFrame:
             *exprs(
                 "sum(positives) AS positives",
                 "sum(negatives) AS negatives",
-                "sum(if(margin > 0, positives, 0)) AS tp",
-                "sum(if(margin > 0, negatives, 0)) AS fp",
+                f"sum(if({is_predicted}, positives, 0)) AS tp",
+                f"sum(if({is_predicted}, negatives, 0)) AS fp",
                 f"sum({log_loss('margin', 'positives', 'negatives')}) AS loss",
                 "sum(wins) AS wins",
             )

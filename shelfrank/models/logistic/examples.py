@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.records import name_value_rows
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.pairs import PairSpace
+from shelfrank.operators.pairs import PAIR, PairSpace
 from shelfrank.sales.attributes import FEATURES, PRODUCT_FEATURES, USER_FEATURES
-from shelfrank.sales.interactions import PAIR
 
 LABEL = "target_interaction"
 

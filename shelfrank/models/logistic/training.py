@@ -33,10 +33,6 @@ from shelfrank.session import checkpoint, concurrently, tasks_for
 # The values that are fitted together may take this much, which bounds what is collected and broadcast.
 JOINT_BYTES = 64 * 2**20
 
-# Weights are saved as multiples of this. Their sums are then exact in any order, so pairs with
-# equal features tie exactly, and every job ranks them alike.
-WEIGHT_STEP = 2.0**-36
-
 _RESIDUAL_STEPS = 5
 _GRADIENTS_PER_MERGE = 16
 _LEAST_ROWS_PER_TASK = 30_000
@@ -49,11 +45,16 @@ class OneClassError(ValueError):
 
 @dataclass(frozen=True)
 class Solver:
-    """How hard to try. Without `l2_reg`, every weight gets a standard normal prior."""
+    """How hard to try. Without `l2_reg`, every weight gets a standard normal prior.
+
+    Weights are kept as multiples of `weight_step`. Their sums are then exact in any order, so every
+    job ranks pairs alike, and the number of distinct margins stops growing with the users.
+    """
 
     l2_reg: float | None = None
     max_iterations: int = 20
     tolerance: float = 1e-5
+    weight_step: float = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,8 @@ def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) ->
         so_far = LogisticModel.from_rows(weights).with_margins(rows)
         weights = weights.union(_fit_residual(so_far, feature, solver.l2_reg))
 
-    weights = weights.withColumn("weight", F.expr(f"rint(weight / {WEIGHT_STEP}D) * {WEIGHT_STEP}D"))
+    step = f"{solver.weight_step}D"
+    weights = weights.withColumn("weight", F.expr(f"rint(weight / {step}) * {step}"))
     means = (
         cells.join(weights, ["feature", "feature_value"], "left")
         .groupBy("feature")

@@ -19,6 +19,7 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 100
 
 _SALTS_PER_TASK = 4
+_ALWAYS_HOT = 1000
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -65,9 +66,9 @@ class Dimension:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key`, as far as they are frequent enough to be worth salting."""
+    """The most frequent values of `key`, if the sample holds them once per salt or very often."""
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    frequent = counts.where(f"{key} IS NOT NULL AND count >= {_salt_count(rows)}")
+    frequent = counts.where(f"{key} IS NOT NULL AND count >= {min(_salt_count(rows), _ALWAYS_HOT)}")
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 

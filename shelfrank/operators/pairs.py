@@ -16,6 +16,8 @@ from shelfrank.functions import draws
 from shelfrank.operators.joins import Dimension
 from shelfrank.session import task_count
 
+PAIR = ["user_id", "product_id"]
+
 # The catalogue is cut into shelves of this many products. It bounds every array and every group
 # here, even for an account that bought everything.
 SHELF_WIDTH = 32_768
@@ -36,7 +38,7 @@ class PairSpace:
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct `pairs` that lie in this space."""
-        known = self.products.attach(pairs.select("user_id", "product_id"), "product_id", "inner")
+        known = self.products.attach(pairs.selectExpr(*PAIR), "product_id", "inner")
         return known.join(self.users, "user_id")
 
     def bought_pairs(self) -> DataFrame:

@@ -13,11 +13,9 @@ from shelfrank.functions import draws, exprs
 from shelfrank.functions.records import with_null_flags
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.pairs import PairSpace
+from shelfrank.operators.pairs import PAIR, PairSpace
 from shelfrank.session import concurrently
 
-PAIR = ["user_id", "product_id"]
-
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Keep each key independently with probability `fraction`."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.models import lists
 from shelfrank.models.factorization import evaluation
-from shelfrank.models.factorization.model import SCORE, Factorization
+from shelfrank.models.factorization.model import SCORE, Factorization, stored_factors
 from shelfrank.operators.neighbours import most_similar
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.interactions import bought_pairs, interactions
@@ -81,7 +81,7 @@ def product_audiences(spark: SparkSession, data_dir: str, *, size: int = 100) ->
 
 def similar_products(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """List each product's nearest products, for 'more like this' shelves."""
-    return most_similar(Shop(spark, data_dir).table("mf_product_factors"), "similar_product_id", k)
+    return most_similar(stored_factors(Shop(spark, data_dir), "product"), "similar_product_id", k)
 
 
 def approx_similar_users(
@@ -93,7 +93,7 @@ def approx_similar_users(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Find look-alike customers for every user, without comparing all users with each other."""
-    users = Shop(spark, data_dir).table("mf_user_factors")
+    users = stored_factors(Shop(spark, data_dir), "user")
     return most_similar(users, "similar_user_id", k, recall, seed)
 
 

@@ -13,7 +13,7 @@ from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.models import lists
 from shelfrank.models.factorization import als, evaluation
 from shelfrank.models.factorization.evaluation import as_feedback
-from shelfrank.models.factorization.model import Factorization
+from shelfrank.models.factorization.model import Factorization, stored_factors
 from shelfrank.models.factorization.objective import L2_REG, NUM_FACTORS, Objective
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.interactions import (
@@ -83,7 +83,7 @@ def mf_warm_start(
     """Refresh the factorization on current purchases, starting from the stored product factors."""
     shop = Shop(spark, data_dir)
     feedback = as_feedback(interactions(shop.lines, shop.invoices))
-    model = als.warm_start(feedback, shop.table("mf_product_factors"), Objective(), iterations)
+    model = als.warm_start(feedback, stored_factors(shop, "product"), Objective(), iterations)
     return model.save(Warehouse(spark, output_dir).model("mf")).to_rows()
 
 

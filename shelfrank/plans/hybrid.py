@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models import hybrid
-from shelfrank.models.factorization.model import Factorization
+from shelfrank.models.factorization.model import Factorization, stored_factors
 from shelfrank.models.logistic import prediction
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plans import LIST_LENGTH
@@ -63,7 +63,7 @@ def cold_product_suggestions(spark: SparkSession, data_dir: str, *, k: int = LIS
     """Suggest to each account the likeliest of the products that the factorization does not know."""
     shop = Shop(spark, data_dir)
     market = Market.of(shop)
-    cold = market.products.join(shop.table("mf_product_factors"), "product_id", "left_anti")
+    cold = market.products.join(stored_factors(shop, "product"), "product_id", "left_anti")
     scored = prediction.scored_space(LogisticModel.from_shop(shop), replace(market, products=cold))
     return prediction.recommend(scored, k)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,9 @@ from shelfrank.functions.logit import sigmoid
 from shelfrank.models.logistic import effects, examples, explanation, prediction, training
 from shelfrank.models.logistic.examples import LABEL, NEGATIVE_FRACTION, NEGATIVE_LIMIT
 from shelfrank.models.logistic.model import LogisticModel
-from shelfrank.operators.pairs import PairSpace
+from shelfrank.operators.pairs import PAIR, PairSpace
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, SIGN_UP_FEATURES
-from shelfrank.sales.interactions import PAIR
+from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, FEATURES, SIGN_UP_FEATURES
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.shop import Shop
@@ -62,13 +63,18 @@ def build_training_data(
 
 
 def logistic_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features: Sequence[str] = FEATURES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit and save the model on as many negatives as positives, and return the rows it scores."""
     warehouse = Warehouse(spark, output_dir)
     rows = steps.draw_training_rows(Market.of(Shop(spark, data_dir)).stored(), None, 1.0, seed)
     split = steps.split_training_rows(warehouse.table("training_data").replace(rows), seed)
-    scored = steps.train_logistic(warehouse, split).with_margins(split)
+    scored = steps.train_logistic(warehouse, split, features).with_margins(split)
     steps.report(warehouse, "logistic", steps.held_out_metrics(scored))
     return scored.selectExpr(*PAIR, LABEL, "is_eval", f"{sigmoid('margin')} AS predicted_likelihood")
 

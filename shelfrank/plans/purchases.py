@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.models.logistic.examples import EVAL_FRACTION
 from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.sampling import mark_evaluation_rows
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import quality
 from shelfrank.sales.interactions import (
-    PAIR,
     added_by_load,
     interaction_table,
     interactions,

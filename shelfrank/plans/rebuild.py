@@ -19,10 +19,11 @@ from shelfrank.models.factorization.evaluation import as_feedback, bought_positi
 from shelfrank.models.factorization.model import Factorization
 from shelfrank.models.logistic import prediction, training
 from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.operators.pairs import PAIR
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.plans.factorization_training import HOLDOUT_START
 from shelfrank.sales import attributes, popularity
-from shelfrank.sales.interactions import IDENTIFIED, PAIR, TimeSplit, interaction_table
+from shelfrank.sales.interactions import IDENTIFIED, TimeSplit, interaction_table
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.schemas import SOURCE_TABLES

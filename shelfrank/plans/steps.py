@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from shelfrank.models.factorization.model import SCORE
 from shelfrank.models.logistic import evaluation, examples, training
 from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import flatten, nest
 from shelfrank.operators.sampling import mark_evaluation_rows, sample_unbought
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import FEATURES
-from shelfrank.sales.interactions import PAIR
 from shelfrank.sales.market import Market
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Stamp, Warehouse

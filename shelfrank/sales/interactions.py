@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shelfrank.functions import exprs, utc
 from shelfrank.operators.increments import Touched
 from shelfrank.operators.joins import hot_keys, salted_join
+from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import nest, top_k_per_group
 from shelfrank.session import checkpoint
 
-PAIR = ["user_id", "product_id"]
 IDENTIFIED = "user_id IS NOT NULL AND product_id IS NOT NULL"
 
 

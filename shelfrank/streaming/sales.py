@@ -11,11 +11,12 @@ from shelfrank.functions import exprs
 from shelfrank.functions.utc import MICROS_PER_HOUR
 from shelfrank.operators.increments import Touched, first_deliveries, range_of
 from shelfrank.operators.joins import Dimension, salted_join
+from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import latest_channel_and_device
-from shelfrank.sales.interactions import IDENTIFIED, PAIR, invoices_for, purchases, sold_lines
+from shelfrank.sales.interactions import IDENTIFIED, invoices_for, purchases, sold_lines
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse

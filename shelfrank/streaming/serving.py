@@ -8,8 +8,9 @@ from shelfrank.models.factorization.model import Factorization
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.models.logistic.prediction import PairScorer
 from shelfrank.operators.increments import Touched, first_deliveries
+from shelfrank.operators.pairs import PAIR
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales.interactions import PAIR, bought_pairs, invoices_for
+from shelfrank.sales.interactions import bought_pairs, invoices_for
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse

@@ -58,7 +58,8 @@ def labelled(spark, odd_shop):
 
 
 def test_the_joint_fit_reaches_the_minimum(labelled):
-    model = training.fit(labelled, FEATURES, Solver(l2_reg=0.05, max_iterations=200, tolerance=1e-12))
+    solver = Solver(l2_reg=0.05, max_iterations=200, tolerance=1e-12, weight_step=2.0**-36)
+    model = training.fit(labelled, FEATURES, solver)
     rows, weights = frame(labelled), weights_by_feature(frame(model.to_rows()))
     assert max(steepest_slope(weights, rows, rows.target_interaction, 0.05).values()) < 1e-5
     assert model.mean_weights == pytest.approx(weigh(weights, rows).mean().to_dict())
@@ -66,7 +67,8 @@ def test_the_joint_fit_reaches_the_minimum(labelled):
 
 def test_ids_beyond_the_joint_limit_are_fitted_to_what_remains(labelled, monkeypatch):
     monkeypatch.setattr(training, "JOINT_BYTES", 2_000)
-    model = training.fit(labelled, ["product_category", "user_occupation", "user_id"], Solver(l2_reg=0.01))
+    solver = Solver(l2_reg=0.01, weight_step=2.0**-36)
+    model = training.fit(labelled, ["product_category", "user_occupation", "user_id"], solver)
     rows, weights = frame(labelled), weights_by_feature(frame(model.to_rows()))
     assert steepest_slope(weights, rows, rows.target_interaction, 0.01)["user_id"] < 1e-6
 

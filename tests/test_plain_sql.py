@@ -81,6 +81,12 @@ def test_when_nothing_is_small(spark, odd_shop, lower_limits, name):
     check(spark, name, odd_shop)
 
 
+def test_metrics_follow_the_decision_threshold(spark, odd_shop):
+    metrics = JOBS["logistic_evaluate"](spark, odd_shop, threshold=0.8).first()
+    point = JOBS["logistic_threshold_curve"](spark, odd_shop, percents=[80]).first()
+    assert (metrics.precision, metrics.recall) == (point.precision, point.recall)
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_without_any_sales(spark, empty_shop, name):
     check(spark, name, empty_shop)
