@@ -20,7 +20,8 @@ from shelfrank.functions.matrices import elements, owners
 from shelfrank.functions.records import name_value_rows
 from shelfrank.models.logistic import training
 from shelfrank.models.logistic.examples import LABEL
-from shelfrank.models.logistic.training import Solver, Vocabulary
+from shelfrank.models.logistic.training import Solver
+from shelfrank.models.logistic.vocabulary import Vocabulary
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.numbering import number_rows, with_each
 from shelfrank.operators.pairs import PairSpace

@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,12 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions import exprs
 from shelfrank.functions.logit import sigmoid
-from shelfrank.functions.matrices import locate
 from shelfrank.functions.records import name_value_rows
 from shelfrank.models.logistic.examples import LABEL
-from shelfrank.models.logistic.model import INTERCEPT, LogisticModel
+from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.models.logistic.vocabulary import Vocabulary
 from shelfrank.operators.joins import Dimension, row_bytes
-from shelfrank.session import checkpoint, concurrently, tasks_for
+from shelfrank.session import checkpoint, concurrently, in_tasks, tasks_for
 
 # The values that are fitted together may take this much, which bounds what is collected and broadcast.
 JOINT_BYTES = 64 * 2**20
@@ -57,45 +56,6 @@ class Solver:
     weight_step: float = 2.0**-16
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The non-null values of some features, numbered consecutively. It is held in memory."""
-
-    values: dict[str, pa.Array]
-
-    @classmethod
-    def collect(cls, cells: DataFrame, features: Sequence[str]) -> Vocabulary:
-        """Take the `features` from distinct (feature, feature_value) rows of a checked number."""
-        wanted = cells.where(F.col("feature").isin(list(features))).where("feature_value IS NOT NULL")
-        table = wanted.toArrow().sort_by("feature_value")
-        by_feature = {name: table.filter(pc.field("feature") == name) for name in features}
-        return cls({name: rows["feature_value"].combine_chunks() for name, rows in by_feature.items()})
-
-    def __len__(self) -> int:
-        return sum(map(len, self.values.values()))
-
-    def slots(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Each row's number for each feature that it has a column for; -1 if null or unknown."""
-        columns, first = [np.empty((len(rows), 0), dtype=np.int32)], 0
-        for feature, values in self.values.items():
-            if feature in rows.column_names:
-                found = locate(rows[feature], values)
-                columns.append(np.where(found < 0, -1, found + first)[:, None])
-            first += len(values)
-        return np.hstack(columns)
-
-    def weight_rows(self, spark: SparkSession, weights: np.ndarray, intercept: float) -> DataFrame:
-        """The numbered `weights` as rows of (feature, feature_value, weight)."""
-        names = [feature for feature, values in self.values.items() for _ in range(len(values))]
-        values = [value for values in self.values.values() for value in values.to_pylist()]
-        columns = {
-            "feature": [*names, INTERCEPT[0]],
-            "feature_value": [*values, INTERCEPT[1]],
-            "weight": np.append(weights, intercept),
-        }
-        return spark.createDataFrame(pa.table(columns)).coalesce(1)
-
-
 def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) -> LogisticModel:
     """Fit a model to rows that hold the label and the `features`. The rows are read repeatedly.
 
@@ -148,8 +108,8 @@ def _features_that_fit(cells: DataFrame, features: Sequence[str]) -> list[str]:
 
 
 def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver: Solver) -> DataFrame:
-    spark, width = rows.sparkSession, len(vocabulary)
-    if width == 0:
+    spark = rows.sparkSession
+    if len(vocabulary) == 0:
         return vocabulary.weight_rows(spark, np.empty(0), 0.0)
     rows = rows.selectExpr(*vocabulary.values, LABEL, "share")
     if "user_id" not in vocabulary.values:
@@ -157,9 +117,9 @@ def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver
         rows = checkpoint(rows.groupBy(*vocabulary.values, LABEL).agg(F.expr("sum(share) AS share")))
         row_count = rows.count()
 
-    def one_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _sparse_vectors(vocabulary.slots(batch), width)
+            vectors = vocabulary.one_hot(batch)
             yield pa.record_batch({"label": batch[LABEL], "share": batch["share"], "features": vectors})
 
     schema = StructType().add("label", "long").add("share", "double").add("features", VectorUDT())
@@ -171,23 +131,10 @@ def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver
         maxIter=solver.max_iterations,
         tol=solver.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
-    ).fit(checkpoint(rows.repartition(tasks).mapInArrow(one_hot, schema)))
+    ).fit(checkpoint(in_tasks(rows, tasks).mapInArrow(encode, schema)))
     return vocabulary.weight_rows(spark, fitted.coefficients.toArray(), fitted.intercept)
 
 
-def _sparse_vectors(slots: np.ndarray, width: int) -> pa.StructArray:
-    """One MLlib sparse vector per row, with a 1 in each of the row's slots."""
-    present = slots >= 0
-    offsets = np.append(0, np.cumsum(present.sum(axis=1))).astype(np.int32)
-    parts = {
-        "type": np.zeros(len(slots), dtype=np.int8),
-        "size": np.full(len(slots), width, dtype=np.int32),
-        "indices": pa.ListArray.from_arrays(offsets, slots[present].astype(np.int32)),
-        "values": pa.ListArray.from_arrays(offsets, np.ones(offsets[-1])),
-    }
-    return pa.StructArray.from_arrays(list(parts.values()), names=list(parts))
-
-
 def _fit_residual(rows: DataFrame, feature: str, l2_reg: float) -> DataFrame:
     """The best weight of each value of `feature`, given the `margin` of everything else.
 

@@ -1,0 +1,61 @@
+"""The numbering of feature values that a solver works with."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.models.logistic.model import INTERCEPT
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The non-null values of some features, numbered consecutively. It is held in memory."""
+
+    values: dict[str, pd.Index]
+
+    @classmethod
+    def collect(cls, cells: DataFrame, features: Sequence[str]) -> Vocabulary:
+        """Take the `features`, whose size has been checked, from distinct (feature, feature_value) rows."""
+        wanted = cells.select("feature", "feature_value").where(F.col("feature").isin(list(features)))
+        rows = wanted.dropna().toArrow().sort_by("feature_value").to_pandas()
+        return cls({name: pd.Index(rows.feature_value[rows.feature == name]) for name in features})
+
+    def __len__(self) -> int:
+        return sum(map(len, self.values.values()))
+
+    def slots(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """Each row's number for each feature that it has a column for; -1 if null or unknown."""
+        columns, first = [], 0
+        for feature, values in self.values.items():
+            if feature in rows.column_names:
+                found = values.get_indexer(np.asarray(rows[feature]))
+                columns.append(np.where(found < 0, -1, found + first))
+            first += len(values)
+        return np.column_stack(columns)
+
+    def one_hot(self, rows: pa.RecordBatch) -> pa.StructArray:
+        """One MLlib sparse vector per row, with a 1 in each of the row's slots."""
+        slots = self.slots(rows)
+        present = slots >= 0
+        offsets = np.append(0, np.cumsum(present.sum(axis=1))).astype(np.int32)
+        parts = {
+            "type": np.zeros(len(rows), dtype=np.int8),
+            "size": np.full(len(rows), len(self), dtype=np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, slots[present].astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(offsets[-1])),
+        }
+        return pa.StructArray.from_arrays(list(parts.values()), names=list(parts))
+
+    def weight_rows(self, spark: SparkSession, weights: np.ndarray, intercept: float) -> DataFrame:
+        """The numbered `weights` as rows of (feature, feature_value, weight)."""
+        cells = [(feature, value) for feature, values in self.values.items() for value in values]
+        features, values = zip(*cells, INTERCEPT)
+        table = {"feature": features, "feature_value": values, "weight": np.append(weights, intercept)}
+        return spark.createDataFrame(pa.table(table)).coalesce(1)

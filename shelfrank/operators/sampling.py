@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import draws, exprs
 from shelfrank.functions.records import with_null_flags
-from shelfrank.operators.joins import Dimension
+from shelfrank.operators.joins import Dimension, hot_keys
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.pairs import PAIR, PairSpace
 from shelfrank.session import concurrently
@@ -34,8 +34,11 @@ def sample_one_per_group(rows: DataFrame, key: str, seed: int, count_name: str)
     """One row per group, each row equally likely, beside the group's row count.
 
     Every distinct row draws an exponential waiting time whose rate is its number of copies, and
-    the shortest wait wins. Both steps are aggregates, so a hot group shrinks before the shuffle.
+    the shortest wait wins. Both steps are aggregates, so a hot group shrinks before each shuffle.
+    Without a hot group, one shuffle serves both.
     """
+    if not hot_keys(rows, key):
+        rows = rows.repartition(key)
     fields = [column for column in rows.columns if column != key]
     wait = f"-ln({draws.uniform(seed, 'one per group', key, with_null_flags(fields))}) / count"
     winner = f"min(struct({wait} AS _wait, {', '.join(fields)})) AS winner"

@@ -78,6 +78,11 @@ def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(1, to_fill_cores, -(-work // most))
 
 
+def in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """Stored rows in so many partitions, shuffling them only if they have fewer."""
+    return rows.coalesce(tasks) if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few files ahead of heavy work on each row. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
