@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # These make the jobs faster, tidier or easier to read. No result depends on them.
 DEFAULT_SETTINGS = {
@@ -68,7 +69,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose work is far larger than its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

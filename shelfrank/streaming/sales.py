@@ -20,7 +20,7 @@ from shelfrank.sales.interactions import IDENTIFIED, invoices_for, purchases, so
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.streaming.runner import FILES_PER_BATCH, follow, upsert_once
+from shelfrank.streaming.runner import CATALOGUE_STATE_PARTITIONS, FILES_PER_BATCH, follow, upsert_once
 
 
 def stream_load_invoice_items(
@@ -123,7 +123,7 @@ def stream_popular_products(
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
     totals = popularity.sales_by_listing(lines)
-    follow(totals, publish, warehouse, "popular_products", interval, mode="complete")
+    follow(totals, publish, warehouse, "popular_products", interval, "complete", CATALOGUE_STATE_PARTITIONS)
     return table.read()
 
 
@@ -152,7 +152,8 @@ def stream_weekly_best_sellers(
             lists.upsert(nest(best, ["week_start"], entry, "best_sellers"), ["week_start"], number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
-    follow(popularity.sales_by_week(lines), update, warehouse, "weekly_sales", interval, mode="update")
+    weekly = popularity.sales_by_week(lines)
+    follow(weekly, update, warehouse, "weekly_sales", interval, "update", CATALOGUE_STATE_PARTITIONS)
     return flatten(lists.read(), "best_sellers")
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
+from shelfrank.streaming.runner import CATALOGUE_STATE_PARTITIONS
 from tests.plain import assert_same_rows, run_statement
 from tests.shops import deliver
 
@@ -48,3 +52,30 @@ def test_stops_and_restarts_change_nothing(
     deliver(odd_shop, tmp_path / "arriving", streamed, [2], of=3)
     final = job(spark, arriving, warehouse, files_per_batch=1)
     assert_same_rows(final, run_statement(odd_shop, statement_of(job)))
+
+
+def test_a_running_stream_picks_up_later_files(spark, odd_shop, tmp_path):
+    session, job = spark.newSession(), JOBS["stream_popular_products"]
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    arriving = deliver(odd_shop, tmp_path / "arriving", ["invoice_items"], [0], of=2)
+    deliver(odd_shop, tmp_path / "later", ["invoice_items"], [1], of=2)
+    progress, piece = tmp_path / "_streams/popular_products", "invoice_items.parquet/piece-1.parquet"
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (progress / f"commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, session, arriving, tmp_path, interval="200 milliseconds")
+        try:
+            wait_for_batch(0)
+            (tmp_path / "later" / piece).rename(tmp_path / "arriving" / piece)
+            wait_for_batch(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_statement(odd_shop, statement_of(job)))
+    assert len(list(progress.glob("state/0/[0-9]*"))) == CATALOGUE_STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
