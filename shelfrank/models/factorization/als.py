@@ -47,6 +47,23 @@ def fit(
     return trainer.fit(objective, starting_factors(trainer.catalogue, objective, seed), iterations)
 
 
+def fit_ratings(
+    ratings: DataFrame, num_factors: int, l2_reg: float, iterations: int, seed: int
+) -> Factorization:
+    """Fit a new model to explicit feedback.
+
+    The last factor is fixed and adds the mean rating to every score. The others fit the deviations
+    from it, so that a pair about which little is known gets the mean rather than zero.
+    """
+    (mean,) = ratings.selectExpr("coalesce(avg(value), 0D)").first()
+    deviations = ratings.selectExpr("user_id", "product_id", f"value - ({mean!r}D) AS value")
+    model = fit(deviations, Objective(num_factors - 1, l2_reg, implicit=False), iterations, seed)
+    return Factorization(
+        model.users.selectExpr("user_id", f"array_append(factors, {mean!r}D) AS factors"),
+        model.products.selectExpr("product_id", "array_append(factors, 1D) AS factors"),
+    )
+
+
 def warm_start(
     feedback: DataFrame, products: DataFrame, objective: Objective, iterations: int
 ) -> Factorization:

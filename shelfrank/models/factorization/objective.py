@@ -21,7 +21,8 @@ class Objective:
 
     Implicit feedback follows Hu, Koren and Volinsky (2008): every pair counts, a bought one with
     target 1 and weight `1 + confidence * value`, any other with target 0 and weight 1. Explicit
-    feedback fits the values themselves, and ignores the pairs that have none.
+    feedback follows Zhou et al. (2008): it fits the values themselves, ignores the pairs that have
+    none, and penalises a vector once for each of its values.
     """
 
     num_factors: int = NUM_FACTORS
@@ -58,8 +59,10 @@ class Objective:
             vectors = fixed[partners[theirs]]
             weighted = np.concatenate([vectors * weights[theirs, None], targets[theirs, None]], axis=2)
             systems[alike] += vectors.transpose(0, 2, 1) @ weighted
+            if not self.implicit:
+                systems[alike] += degree * self.l2_reg * np.eye(*self.system_shape)
 
     def solve(self, systems: np.ndarray, gram: np.ndarray) -> np.ndarray:
         """The best vector for each complete system. `gram` is `fixed.T @ fixed` of the whole side."""
-        shared = self.l2_reg * np.eye(self.num_factors) + (gram if self.implicit else 0.0)
+        shared = gram + self.l2_reg * np.eye(self.num_factors) if self.implicit else 0.0
         return np.linalg.solve(systems[:, :, :-1] + shared, systems[:, :, -1:])[:, :, 0]

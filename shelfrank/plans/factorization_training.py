@@ -61,8 +61,8 @@ def mf_train_explicit(
     """Fit and save factors for the star ratings, and return each rating beside its prediction."""
     warehouse = Warehouse(spark, output_dir)
     ratings = checkpoint(latest_ratings(Shop(spark, data_dir).table("product_ratings")))
-    objective = Objective(num_factors, l2_reg, implicit=False)
-    model = als.fit(ratings.withColumnRenamed("stars", "value"), objective, iterations, seed)
+    feedback = ratings.withColumnRenamed("stars", "value")
+    model = als.fit_ratings(feedback, num_factors, l2_reg, iterations, seed)
     scored = model.save(warehouse.model("mf_explicit")).score(ratings)
     error = scored.selectExpr("sqrt(avg(pow(stars - score, 2))) AS root_mean_squared_error")
     steps.report(warehouse, "mf_explicit", error)

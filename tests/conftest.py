@@ -54,6 +54,12 @@ def medium_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """The only given data set with enough ratings per product to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A made-up shop with every kind of odd row."""

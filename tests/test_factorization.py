@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfrank.models.factorization import als
 from shelfrank.models.factorization.model import SCORE, Factorization
+from shelfrank.operators.pairs import PAIR
+from shelfrank.operators.sampling import mark_evaluation_rows
 from shelfrank.plans import factorization_training as jobs
+from shelfrank.sales.interactions import latest_ratings
+from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 from tests import shops
 from tests.plain import ask, frame, pair_set
@@ -105,6 +110,15 @@ def test_explicit_training_fits_the_latest_valid_ratings(spark, odd_shop, tmp_pa
     assert Warehouse(spark, tmp_path).table("metrics/mf_explicit").read().first()[0] == pytest.approx(error)
 
 
+def test_unseen_ratings_are_predicted_better_than_by_their_mean(spark, large_shop):
+    ratings = latest_ratings(Shop(spark, large_shop).table("product_ratings"))
+    split = mark_evaluation_rows(ratings.withColumnRenamed("stars", "value"), PAIR, 0.1, seed=1)
+    model = als.fit_ratings(split.where("NOT is_eval"), 20, 0.02, als.ITERATIONS, seed=1).stored()
+    held_out = frame(model.score(split.where("is_eval")))
+    assert np.sqrt(np.mean((held_out.value - held_out.score) ** 2)) < held_out.value.std(ddof=0)
+    assert {len(row.factors) for row in model.to_rows().collect()} == {20}
+
+
 def test_later_purchases_rank_far_above_chance(spark, medium_shop, tmp_path):
     held_out = frame(jobs.mf_holdout_evaluate(spark, medium_shop, tmp_path))
     earlier = ask(medium_shop, EARLIER)

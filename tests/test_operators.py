@@ -15,6 +15,7 @@ from shelfrank.operators.numbering import expand_rows, number_rows
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.operators.reduction import sum_arrays
 from shelfrank.sales.interactions import interaction_table, purchases
+from shelfrank.sources.shop import Shop
 from tests.plain import assert_same_rows, plan_of
 
 
@@ -61,6 +62,15 @@ def test_only_a_side_that_measures_small_is_broadcast(cluster, monkeypatch):
         assert ("Broadcast" in plan_of(dimension.attach(facts, "id"))) == is_broadcast
 
 
+def test_interactions_read_five_columns_and_shuffle_the_lines_once(cluster, small_shop):
+    shop = Shop(cluster, small_shop)
+    plan = plan_of(interaction_table(shop.lines, shop.invoices))
+    assert "GreaterThan(quantity,0)" in plan
+    assert "struct<item_id:string,invoice_id:string,quantity:bigint>" in plan
+    assert "struct<invoice_id:string,account_id:string>" in plan
+    assert plan.partition("SortMergeJoin")[2].partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_invoice_repeated_on_both_sides_is_not_multiplied_out(cluster):
     many = cluster.range(300_000)
     lines = many.selectExpr("'i' AS invoice_id", "'p' AS item_id", "2L AS quantity")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
-from tests.plain import assert_same_rows, run_statement
+from tests.plain import assert_same_rows, plan_of, run_statement
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
 
@@ -62,7 +64,9 @@ HEADLINE = [
 
 
 def check(spark, name, shop):
-    assert_same_rows(JOBS[name](spark, shop), run_statement(shop, statement_of(JOBS[name])))
+    result = JOBS[name](spark, shop)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, run_statement(shop, statement_of(JOBS[name])))
 
 
 @pytest.mark.parametrize("name", STATED)
