@@ -31,8 +31,9 @@ ITERATIONS = 5
 CATALOGUE_SYSTEM_BYTES = 128 * 2**20
 
 _START_NOISE = 0.01
-_LEAST_PAIRS_PER_TASK = 5_000
-_MOST_PAIRS_PER_TASK = 10_000_000
+_LEAST_PAIRS_PER_SYSTEM = 20
+_LEAST_VECTORS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 10_000_000
 _PAIRS_PER_STEP = 200_000
 
 
@@ -120,7 +121,9 @@ class BasketTrainer:
         spark = feedback.sparkSession
         ids = catalogue.toArrow().sort_by("product_id")
         slots = ids.append_column("slot", pa.array(np.arange(len(ids), dtype=np.int32)))
-        tasks = tasks_for(spark, pair_count, _LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK)
+        # Every task returns a system per product, so it must have enough pairs to be worth that.
+        least = _LEAST_PAIRS_PER_SYSTEM * (len(ids) + 1)
+        tasks = tasks_for(spark, pair_count, least, _MOST_ROWS_PER_TASK)
         baskets = (
             feedback.join(F.broadcast(spark.createDataFrame(slots)), "product_id")
             .repartition(tasks, "user_id")
@@ -264,7 +267,7 @@ def _gram(vectors: Dimension, width: int) -> np.ndarray:
         total += matrix.T @ matrix
 
     spark = vectors.rows.sparkSession
-    tasks = tasks_for(spark, vectors.count, _LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK)
+    tasks = tasks_for(spark, vectors.count, _LEAST_VECTORS_PER_TASK, _MOST_ROWS_PER_TASK)
     return sum_arrays(vectors.rows.select("factors").coalesce(tasks), tasks, (width, width), add)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.records import with_null_flags
-from shelfrank.session import concurrently
+from shelfrank.session import concurrently, use_all_cores
 from shelfrank.sources.warehouse import Manifest, Table
 
 DIALECT = {
@@ -60,7 +60,9 @@ class CsvTable(Table):
     """A table stored as CSV. Files are read back and verified before they are published."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        written, _ = concurrently(self.spark, lambda: checksum(rows), lambda: write_csv(rows, path))
+        written, _ = concurrently(
+            self.spark, lambda: checksum(rows), lambda: write_csv(use_all_cores(rows), path)
+        )
         read = checksum(read_csv(self.spark, path, rows.schema))
         if read != written:
             raise TransferError(f"{path}: wrote {written} but read {read}")

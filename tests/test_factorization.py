@@ -49,7 +49,7 @@ def dense_solve(bought: np.ndarray, fixed: np.ndarray) -> np.ndarray:
 def session(request, spark, lower_limits, monkeypatch):
     """Both ways of training, with batches so short that one id's feedback spans several."""
     monkeypatch.setattr("shelfrank.models.factorization.als._PAIRS_PER_STEP", 10)
-    monkeypatch.setattr("shelfrank.models.factorization.als._LEAST_PAIRS_PER_TASK", 30)
+    monkeypatch.setattr("shelfrank.models.factorization.als._LEAST_PAIRS_PER_SYSTEM", 1)
     if request.param == "large catalogue":
         lower_limits()
     session = spark.newSession()
