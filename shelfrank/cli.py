@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from types import UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import DEFAULT_SEED
@@ -42,7 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    preview = argparse.ArgumentParser(add_help=False)
+    spark = argparse.ArgumentParser(add_help=False)
+    spark.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    preview = argparse.ArgumentParser(add_help=False, parents=[spark])
     preview.add_argument("--rows", type=int, default=10, help="how many rows to show")
     preview.add_argument("--user", action="append", help="show this user only; may be repeated")
 
@@ -66,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", required=True, help="input and warehouse folders, separated by commas")
     sql.set_defaults(command=_sql)
 
-    sample = commands.add_parser("sample", help="write invented source tables")
+    sample = commands.add_parser("sample", parents=[spark], help="write invented source tables")
     sample.add_argument("--data", required=True, help="a folder that does not hold these tables yet")
     sample.add_argument("--accounts", type=int, default=sample_shop.ACCOUNT_COUNT)
     sample.add_argument("--invoices", type=int, default=sample_shop.INVOICE_COUNT)
@@ -88,7 +90,7 @@ def _run(options: argparse.Namespace) -> None:
         settings["output_dir"] = options.output
     if options.output is None and (options.save_as or "output_dir" in settings):
         raise UsageError("--output is needed, because this run stores tables")
-    spark = build_session()
+    spark = _session(options)
     result = job(spark, options.data, **settings)
     if options.save_as:
         result = Warehouse(spark, options.output).table(options.save_as).replace(result)
@@ -96,11 +98,11 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _show(options: argparse.Namespace) -> None:
-    _preview(Warehouse(build_session(), options.output).table(options.table).read(), options)
+    _preview(Warehouse(_session(options), options.output).table(options.table).read(), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    shop = Shop(build_session(), options.data)
+    shop = Shop(_session(options), options.data)
     for warehouse in (Warehouse(shop.spark, folder) for folder in reversed(shop.folders)):
         for name in warehouse.names():
             if not name.startswith("exports/"):
@@ -111,7 +113,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _sample(options: argparse.Namespace) -> None:
-    shop, now = Shop(build_session(), options.data), datetime.now(timezone.utc)
+    shop, now = Shop(_session(options), options.data), datetime.now(timezone.utc)
     accounts = sample_shop.sample_accounts(shop.spark, options.accounts, now)
     accounts.write.parquet(table_path(options.data, "accounts"))
     invoices = sample_shop.sample_invoices(shop.accounts, options.invoices, now, options.seed)
@@ -120,6 +122,11 @@ def _sample(options: argparse.Namespace) -> None:
     lines.write.parquet(table_path(options.data, "invoice_items"))
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    assignments = (assignment.partition("=") for assignment in options.conf)
+    return build_session(settings={name: value for name, _, value in assignments})
+
+
 def _preview(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.user:
         key = "user_id" if "user_id" in rows.columns else "account_id"

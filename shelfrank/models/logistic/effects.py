@@ -89,7 +89,8 @@ class Cells:
             users.selectExpr("count(*)", "coalesce(sum(members), 0)").first,
             bought.selectExpr("coalesce(sum(count), 0)").first,
         )
-        bought = products.attach(bought, "product", "inner").selectExpr("user", "position", "count AS pairs")
+        bought = products.attach(bought, "product", "inner", skewed=False)
+        bought = bought.selectExpr("user", "position", "count AS pairs")
         negatives = user_count * space.products.count - positives
         return cls(users, products, bought, profiles, positives, negatives)
 
@@ -131,12 +132,14 @@ def _newton(cells: Cells, vocabulary: Vocabulary, l2_reg: float) -> np.ndarray:
     loss = _Loss(vocabulary, products.sort_by("position"), cells.positives, cells.negatives)
 
     def expand_at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The penalised loss, its gradient and its Hessian, from one pass."""
         shape = (size + 2, size)
         total = sum_arrays(profiles, tasks, shape, lambda sums, rows: loss.add(sums, rows, weights))
         penalty = np.append(np.full(size - 1, l2_reg), 0.0)
         value = total[-1, 0] + penalty @ weights**2 / 2
         return value, total[-2] + penalty * weights, total[:-2] + np.diag(penalty)
 
+    # A step that raises the loss is halved and tried again.
     weights, step, lowest = np.zeros(size), np.zeros(size), math.inf
     for _ in range(_MAX_PASSES):
         value, gradient, hessian = expand_at(weights - step)

@@ -97,12 +97,10 @@ def nearly_best_points(
             theirs = few.select(query_key).attach(excluded, query_key, "left_semi")
         return tiles.best_points(few.rows, points, k, theirs, decimals)
 
-    sample = Dimension.build(_pick(queries, CALIBRATION_QUERIES, seed, "calibration"))
-    centres, truth, query_count = concurrently(
-        spark,
-        lambda: _cluster(points, point_count, seed),
-        lambda: checkpoint(search_exactly(sample)),
-        queries.count,
+    query_count = queries.count()
+    sample = Dimension.build(_pick(queries, query_count, CALIBRATION_QUERIES, seed, "calibration"))
+    centres, truth = concurrently(
+        spark, lambda: _cluster(points, point_count, seed), lambda: checkpoint(search_exactly(sample))
     )
     homes = _nearest_cells(points, point_count, centres, 1)
     probes = _probes_for(recall, sample.rows, truth, homes, centres.value)
@@ -116,8 +114,10 @@ def nearly_best_points(
     return complete.unionByName(search_exactly(short))
 
 
-def _pick(vectors: DataFrame, count: int, seed: int, purpose: str) -> DataFrame:
-    return vectors.orderBy(F.expr(draws.random_bits(seed, purpose, vectors.columns[0]))).limit(count)
+def _pick(vectors: DataFrame, size: int, count: int, seed: int, purpose: str) -> DataFrame:
+    """`count` of the `size` vectors at random. Hardly more than that ever meet in one task."""
+    draw = draws.uniform(seed, purpose, vectors.columns[0])
+    return vectors.where(f"{draw} * {size} < {2 * count + 50}").orderBy(F.expr(draw)).limit(count)
 
 
 def _spread(vectors: DataFrame, count: int) -> tuple[DataFrame, int]:
@@ -154,7 +154,7 @@ def _cluster(points: DataFrame, point_count: int, seed: int) -> Broadcast:
         sums = sum_arrays(sample, tasks, centres.value.shape, add_members)
         return context.broadcast(_unit(sums + centres.value))
 
-    seeds = _pick(points, cell_count, seed, "centre").toArrow()
+    seeds = _pick(points, point_count, cell_count, seed, "centre").toArrow()
     centres = context.broadcast(_unit(to_matrix(seeds["factors"])))
     for _ in range(CLUSTERING_PASSES):
         centres = recentre(centres)
@@ -178,7 +178,10 @@ def _nearest_cells(vectors: DataFrame, size: int, centres: Broadcast, count: int
 def _probes_for(
     recall: float, sample: DataFrame, truth: DataFrame, homes: DataFrame, centres: np.ndarray
 ) -> int:
-    """How many cells the sampled queries must visit to reach `recall` of their true answers."""
+    """How many cells the sampled queries must visit to reach `recall` of their true answers.
+
+    The sample has a fixed size, which bounds all that is broadcast and collected here.
+    """
     query_key, point_key = sample.columns[0], homes.columns[0]
     answers = homes.join(F.broadcast(truth), point_key).select(query_key, "cell").toArrow()
     if len(answers) == 0:

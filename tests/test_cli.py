@@ -16,7 +16,7 @@ from tests.plain import ask
 def sample(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("sample"))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("shelfrank.cli.build_session", lambda: spark)
+        patch.setattr("shelfrank.cli.build_session", lambda settings: spark)
         main(["sample", "--data", folder])
         yield folder
 

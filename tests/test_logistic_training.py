@@ -85,9 +85,10 @@ def test_one_class_is_refused(spark, tmp_path):
     assert jobs.logistic_fit_all_pairs(spark, shop).isEmpty()
 
 
-@pytest.mark.parametrize(("newton_weights", "tolerance"), [(2000, 1e-12), (0, 1e-6)])
-def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, monkeypatch, newton_weights, tolerance):
-    monkeypatch.setattr("shelfrank.models.logistic.effects.NEWTON_WEIGHTS", newton_weights)
+@pytest.mark.parametrize(("is_large", "tolerance"), [(False, 1e-12), (True, 1e-6)])
+def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, lower_limits, is_large, tolerance):
+    if is_large:
+        lower_limits()
     odds = frame(jobs.logistic_fit_all_pairs(spark, odd_shop))
     names = {source: feature for feature, source in ATTRIBUTE_FEATURES.items()}
     odds = odds.assign(feature=odds.feature.replace(names), weight=np.log(odds.odds_ratio))
