@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,24 @@ from shelfrank.session import checkpoint, new_shared_folder
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
 
+class Shared:
+    """A broadcast object of this package. Its class travels with it, so executors need not import it."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled, self._value = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    @property
+    def value(self) -> Any:
+        """The object, which is unpickled once per task."""
+        if self._value is None:
+            self._value = cloudpickle.loads(self._pickled.value)
+        return self._value
+
+    def destroy(self) -> None:
+        """Free the object everywhere, once no task can need it again."""
+        self._pickled.destroy()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `name.parquet` in `data_dir`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
