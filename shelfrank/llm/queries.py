@@ -9,14 +9,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm import mixing, near_duplicates, repeats, token_store
+from shelfrank.llm import (
+    chat,
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    token_store,
+    warc_reader,
+    warc_writer,
+)
 from shelfrank.llm.corpus import read_table, stored
+from shelfrank.llm.language import LanguageModel
+from shelfrank.llm.licenses import LicenseScan
 from shelfrank.session import new_shared_folder, use_all_cores
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# A fifth of the documents is kept out of training, so that predictions can be judged.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus' own size takes from each document."""
@@ -27,6 +42,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training example for each of its participants."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents, and return each one's place and checksum as read back."""
     return written_tokens(read_table(spark, data_dir, "documents"), output_dir)
@@ -47,6 +67,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.similarity_classes(_documents(spark, data_dir))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document announces."""
+    return LicenseScan.run(read_table(spark, data_dir, "documents")).documents()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out ones."""
+    docs = _documents(spark, data_dir).selectExpr("doc_id", "text", "lang", f"{HELD_OUT} AS held_out")
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
     return repeats.remove_repeats(_documents(spark, data_dir)).selectExpr(
@@ -58,5 +90,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which item above all."""
+    return decontamination.flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, its probability of being good, and whether it is kept."""
+    signals = stored(quality.with_signals(_documents(spark, data_dir).select("doc_id", "text")).drop("text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.LabelModel.fit(signals).judge(signals)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "p_good", "objections")
+
+
+def web_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and describe each one's record as read back."""
+    archives = warc_writer.write_pages(read_table(spark, data_dir, "pages"), output_dir or new_shared_folder(spark))
+    return warc_reader.read_pages(archives).drop("html")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
