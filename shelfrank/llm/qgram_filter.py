@@ -119,8 +119,10 @@ class QGramIndex:
         places, grams = probed[owners], firsts[owners] + number
         is_hit = self.gram_hash[grams] == hashes[places]
         places, grams = places[is_hit], grams[is_hit]
-        bins = (places + len(self.codes) - self.gram_place[grams]) // self.bin_width
-        n_bins = (len(hashes) + len(self.codes)) // self.bin_width + 2
+        # Diagonals are lifted and counted so that an empty bin remains at either end.
+        lift = len(self.codes) + self.bin_width
+        bins = (places - self.gram_place[grams] + lift) // self.bin_width
+        n_bins = (len(hashes) + lift) // self.bin_width + 2
 
         # No passage can reach its bound in a band where its whole item does not. That removes most hits.
         items = self.gram_item[grams]
@@ -129,10 +131,10 @@ class QGramIndex:
         promising = np.maximum(below, above)[kind] >= needed
         owners, passages = self._passages_holding(grams[promising])
 
-        keys, _, _, counts = _band_counts(passages * n_bins + bins[promising][owners])
-        passages, bins = np.divmod(keys, n_bins)
-        diagonals = origin + bins * self.bin_width - len(self.codes) + self.passage_start[passages]
-        return as_records(passages, diagonals)[:, counts >= self.rule.least_shared(self.passage_length[passages])]
+        keys, _, below, above = _band_counts(passages * n_bins + bins[promising][owners])
+        needed = self.rule.least_shared(self.passage_length[keys // n_bins])
+        passages, bins = np.divmod(np.union1d(keys[below >= needed] - 1, keys[above >= needed]), n_bins)
+        return as_records(passages, origin + bins * self.bin_width - lift + self.passage_start[passages])
 
     def _passages_holding(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self.gram_place[grams]
