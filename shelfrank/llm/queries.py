@@ -6,6 +6,7 @@ Every function takes a session and the folder that holds the Parquet tables.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,9 @@ END_OF_DOCUMENT = 1
 # A fifth of the documents is kept out of training, so that predictions can be judged.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
 
+# What `chat_perspectives` returns, in DuckDB's dialect.
+CHAT_PERSPECTIVES_SQL = (files("shelfrank.llm") / "sql" / "chat_perspectives.sql").read_text()
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus' own size takes from each document."""
