@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
-from shelfrank.session import checkpoint, task_count
+from shelfrank.session import checkpoint, concurrently, task_count
 
 # A side is broadcast only if it was measured at no more than this.
 BROADCAST_BYTES = 64 * 2**20
 
-# Hot keys are looked for in this share of the rows, and at most so many are salted. Lesser ones
-# are left to adaptive execution, which splits whatever partitions they inflate.
+# Hot keys are looked for in this share of the rows.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 100
 
+# A salt takes this fraction of a task's fair share of the rows, but no fewer than so many sampled rows.
 _SALTS_PER_TASK = 4
-_ALWAYS_HOT = 1000
+_LEAST_SIGHTINGS = 4
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -65,31 +67,67 @@ class Dimension:
         return facts.join(self.rows, key, how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key`, if the sample holds them once per salt or very often."""
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    frequent = counts.where(f"{key} IS NOT NULL AND count >= {min(_salt_count(rows), _ALWAYS_HOT)}")
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of `key` that need more than one salt, each with its number of `_salts`, if there are any.
+
+    Each of them holds more than one salt's share of all rows, so there are fewer than four per task, and
+    they may be collected and broadcast.
+    """
+    shares = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    sample = rows.select(key).where(f"{key} IS NOT NULL").sample(HOT_KEY_SAMPLE, seed=0)
+    # The grand total comes first. It has no key, and so an empty list of them.
+    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).limit(shares)
+    largest = largest.selectExpr(f"array_compact(array({key})) AS keys", "count").toArrow()
+    counts = largest["count"].to_numpy()
+    salts = np.ceil(counts[1:] / max(counts.max(initial=0) / shares, _LEAST_SIGHTINGS)).astype(np.int32)
+    hot = pa.table({key: pc.list_flatten(largest["keys"]), "_salts": salts}).filter(salts > 1)
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+
+
+def salted_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on `key`, dealing out the facts of null keys and of their own hot keys.
+
+    `how` must not keep unmatched rows of `other`.
+    """
+    return join_with_salts(facts, other, key, hot_keys(facts, key), how)
 
 
-def salted_join(
-    facts: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: list | None = None
+def join_with_salts(
+    facts: DataFrame, other: DataFrame, key: str, hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """Join on `key`, dealing the facts of null keys and `hot` keys (by default, their own) out.
+    """`salted_join` with given `hot_keys`."""
+    facts, other = _salt(facts, other, key, hot, "_salt")
+    return facts.join(other.hint("merge"), [key, "_salt"], how).drop("_salt")
 
-    Only the hot keys' rows of `other` are copied. The salt hashes the row and its input partition,
-    so it also parts identical rows, and is the same when a task is retried. `how` must not keep
-    unmatched rows of `other`.
+
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = concurrently(
+        left.sparkSession, lambda: hot_keys(left, key), lambda: hot_keys(right, key)
+    )
+    left, right = _salt(left, right, key, hot_left, "_row")
+    right, left = _salt(right, left, key, hot_right, "_column")
+    return left.join(right.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame | None, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each `dealt` row one of its key's salts, and repeat each `copied` row for all of them.
+
+    The salt hashes the row and its input partition, so it also parts identical rows.
     """
-    salts = _salt_count(facts)
-    is_hot = F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
-    spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
-    salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_salts", F.lit(1)) if hot is None else rows.join(hot, key, "left")
+
+    hashable = (f"`{column}`" for column, kind in dealt.dtypes if "map<" not in kind)
+    salts = f"if({key} IS NULL, {task_count(dealt.sparkSession) * _SALTS_PER_TASK}, coalesce(_salts, 1))"
+    one = F.expr(f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), {salts})")
+    every = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     return (
-        facts.withColumn("_salt", salt)
-        .join(other.withColumn("_salt", F.explode(every_salt)).hint("merge"), [key, "_salt"], how)
-        .drop("_salt")
+        with_salts(dealt).withColumn(name, one).drop("_salts"),
+        with_salts(copied).withColumn(name, every).drop("_salts"),
     )
 
 
@@ -108,7 +146,3 @@ def _payload_bytes(field: StructField) -> str:
     if isinstance(kind, ArrayType | StructType):
         return f"octet_length(to_json({column}))"
     return "0"
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return _SALTS_PER_TASK * task_count(rows.sparkSession)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.functions import exprs
 from shelfrank.operators.joins import Dimension, row_bytes
-from shelfrank.session import checkpoint, task_count
+from shelfrank.session import checkpoint, task_count, tasks_for
 
 # A long series is generated in runs of this length, so that no row holds all of it.
 SERIES_RUN = 16_384
 
+_FEISTEL_ROUNDS = 8
+_LEAST_DRAWS_PER_TASK = 100_000
+_MOST_DRAWS_PER_TASK = 10_000_000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str = "position"
@@ -40,6 +49,57 @@ def number_rows(
     return Dimension(numbered, count, size)
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the non-null integer `value` over all rows that come earlier in `order`.
+
+    The rows are summed within range partitions, so no key has to fit in one task. Only one total per
+    partition is collected.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("_part", F.spark_partition_id())
+
+    def add_local_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in batches:
+            values = batch[value].to_numpy().astype(np.int64)
+            yield batch.append_column(name, pa.array(carried + np.cumsum(values) - values))
+            carried += values.sum()
+
+    summed = checkpoint(ordered.mapInArrow(add_local_totals, StructType([*ordered.schema]).add(name, "long")))
+    totals = dict(summed.groupBy("_part").sum(value).collect())
+    starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    by_part = ", ".join(f"{start}L" for start in starts)
+    return summed.withColumn(name, F.expr(f"{name} + array({by_part})[_part]")).drop("_part")
+
+
+def first_of_permutation(spark: SparkSession, size: int, count: int, seed: int) -> DataFrame:
+    """`count` different random numbers below `size`, as `id`.
+
+    Each is computed from its place alone, by a Feistel network over the next power of four that is
+    applied again until the result is in range (Black and Rogaway, "Ciphers with Arbitrary Finite
+    Domains", 2002).
+    """
+    half = np.uint64(max(1, ((size - 1).bit_length() + 1) // 2))
+    round_keys = np.random.default_rng(abs(seed)).integers(2**64, size=(_FEISTEL_ROUNDS, 3), dtype=np.uint64)
+
+    def permute(numbers: np.ndarray) -> np.ndarray:
+        high, low = numbers >> half, numbers & (1 << half) - 1
+        for offset, first, second in round_keys:
+            mixed = (low + offset) * (first | 1)
+            high, low = low, high ^ ((mixed ^ mixed >> 32) * (second | 1)) >> (64 - half)
+        return high << half | low
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = permute(batch["id"].to_numpy().astype(np.uint64))
+            while (outside := numbers >= size).any():
+                numbers[outside] = permute(numbers[outside])
+            yield pa.record_batch({"id": numbers.astype(np.int64)})
+
+    tasks = tasks_for(spark, count, _LEAST_DRAWS_PER_TASK, _MOST_DRAWS_PER_TASK)
+    return spark.range(count, numPartitions=tasks).mapInArrow(draw, "id long")
+
+
 def expand_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row `count` times, numbering the copies from 1. Less than 1 gives no row.
 

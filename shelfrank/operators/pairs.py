@@ -7,13 +7,15 @@ the user's own row, and only they look up their product. The work follows the si
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import draws
 from shelfrank.operators.joins import Dimension
+from shelfrank.operators.numbering import first_of_permutation, with_total_before
 from shelfrank.session import task_count
 
 PAIR = ["user_id", "product_id"]
@@ -22,6 +24,9 @@ PAIR = ["user_id", "product_id"]
 # here, even for an account that bought everything.
 SHELF_WIDTH = 32_768
 
+# The slot that the number `pick` stands for, if a shelf's free slots are numbered from `free_before`.
+_PICKED_SLOT = "aggregate(taken, int(pick - free_before), (at, t) -> at + int(t <= at)) AS slot"
+
 
 @dataclass(frozen=True)
 class PairSpace:
@@ -69,15 +74,38 @@ class PairSpace:
     def draw_per_user(self, count: int, seed: int) -> DataFrame:
         """`count` unbought products per user, all equally likely, with a `draw_number` from 1."""
         picks = draws.distinct_integers_below("free_total", count, seed, "per user", "user_id")
-        step_over_taken = "aggregate(taken, int(pick - free_before), (at, t) -> at + int(t <= at))"
         slots = (
             self._counted_shelves()
             .selectExpr("*", f"posexplode({picks}) AS (n, pick)")
             .where("pick >= free_before AND pick < free_before + free")
-            .selectExpr("*", "n + 1 AS draw_number", f"{step_over_taken} AS slot")
+            .selectExpr("*", "n + 1 AS draw_number", _PICKED_SLOT)
         )
         return self._with_products(slots, "draw_number", skewed=False)
 
+    def draw_exactly(self, size_for: Callable[[int], int], seed: int) -> DataFrame:
+        """A uniform sample of the unbought pairs, of the size that `size_for` gives for their number.
+
+        The pairs are thought of as numbered shelf after shelf. The sample is the start of a random
+        permutation of those numbers, and each finds its shelf through the run of numbers that it is in.
+        """
+        only_ids = replace(self, users=self.users.select("user_id"))
+        shelves = with_total_before(only_ids._shelves(), ["user_id", "start"], "free", "free_before")
+        (unbought,) = shelves.selectExpr("coalesce(sum(free), 0)").first()
+        run = max(1, min(SHELF_WIDTH, self.products.count))
+        picks = (
+            first_of_permutation(self.users.sparkSession, unbought, size_for(unbought), seed)
+            .groupBy(F.expr(f"id div {run} AS run"))
+            .agg(F.expr("collect_list(id) AS picks"))
+        )
+        slots = (
+            shelves.selectExpr("*", f"explode(sequence(free_before div {run}, (free_before + free - 1) div {run})) AS run")
+            .join(picks, "run")
+            .selectExpr("*", "explode(picks) AS pick")
+            .where("pick >= free_before AND pick < free_before + free")
+            .selectExpr("*", _PICKED_SLOT)
+        )
+        return only_ids._with_products(slots, skewed=False).select(*PAIR)
+
     def _shelves(self) -> DataFrame:
         """One row per user and shelf that has a free slot.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import draws, exprs
 from shelfrank.functions.records import with_null_flags
-from shelfrank.operators.joins import Dimension, hot_keys
+from shelfrank.operators.joins import hot_keys
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.pairs import PAIR, PairSpace
-from shelfrank.session import concurrently
+from shelfrank.operators.pairs import PairSpace
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
@@ -37,7 +37,7 @@ def sample_one_per_group(rows: DataFrame, key: str, seed: int, count_name: str)
     the shortest wait wins. Both steps are aggregates, so a hot group shrinks before each shuffle.
     Without a hot group, one shuffle serves both.
     """
-    if not hot_keys(rows, key):
+    if hot_keys(rows, key) is None:
         rows = rows.repartition(key)
     fields = [column for column in rows.columns if column != key]
     wait = f"-ln({draws.uniform(seed, 'one per group', key, with_null_flags(fields))}) / count"
@@ -54,41 +54,22 @@ def sample_one_per_group(rows: DataFrame, key: str, seed: int, count_name: str)
 def sample_unbought(space: PairSpace, limit: int, seed: int, fraction: float = 1.0) -> DataFrame:
     """Draw each unbought pair with probability `fraction`, then keep a random `limit` of them.
 
-    That is the same as settling the size first and taking a uniform sample of exactly that size,
-    which needs no list of all pairs.
+    That is the same as settling the size first and taking a uniform sample of exactly that size.
     """
-    users, bought_count = concurrently(
-        space.users.sparkSession,
-        lambda: number_rows(space.users.select("user_id"), ["user_id"], "user_position"),
-        space.bought_pairs().count,
-    )
-    cells = users.count * space.products.count
-    unbought = cells - bought_count
-    size = min(limit, int(np.random.default_rng(abs(seed)).binomial(unbought, fraction)))
-
-    aim = size + 6 * math.sqrt(size) + 10
-    if 2 * aim > unbought:
-        order = [F.expr(draws.random_bits(seed, "shuffle", *PAIR)), *PAIR]
-        drawn = number_rows(space.unbought_pairs().select(*PAIR), order)
-    else:
-        darts = math.ceil(-cells * math.log1p(-aim / unbought))
-        while (drawn := _throw_darts(space, users, darts, seed)).count < size:
-            darts *= 2
-    return drawn.rows.where(f"position < {size}").select(*PAIR)
-
-
-def _throw_darts(space: PairSpace, users: Dimension, darts: int, seed: int) -> Dimension:
-    """The unbought pairs that so many random darts hit, numbered in order of their first hit."""
-    hits = (
-        users.rows.sparkSession.range(darts)
-        .groupBy(
-            *exprs(
-                f"{draws.integer_below(users.count, seed, 'dart row', 'id')} AS user_position",
-                f"{draws.integer_below(space.products.count, seed, 'dart', 'id')} AS position",
-            )
-        )
-        .agg(F.expr("min(id) AS dart"))
-    )
-    hits = space.products.attach(hits, "position", "inner", skewed=False)
-    hits = users.attach(hits, "user_position", "inner", skewed=False).select(*PAIR, "dart")
-    return number_rows(hits.join(space.bought, PAIR, "left_anti"), ["dart"])
+    random = np.random.default_rng(abs(seed))
+    return space.draw_exactly(lambda unbought: min(limit, int(random.binomial(unbought, fraction))), seed)
+
+
+def mark_share_of_each_class(
+    rows: DataFrame, keys: Sequence[str], label: str, fraction: float, seed: int
+) -> DataFrame:
+    """Add `is_eval`, true for exactly a random `fraction`, rounded down, of the rows with label 0 and 1."""
+    numbered = number_rows(rows, [label, F.expr(draws.random_bits(seed, "split", *keys)), *keys])
+    zeros = numbered.rows.where(f"{label} = 0").count()
+    ends = share_of(zeros, fraction), zeros + share_of(numbered.count - zeros, fraction)
+    return numbered.rows.selectExpr(*rows.columns, f"position < if({label} = 0, {ends[0]}L, {ends[1]}L) AS is_eval")
+
+
+def share_of(count: int, fraction: float) -> int:
+    """A decimal `fraction` of `count`, rounded down exactly."""
+    return math.floor(count * Fraction(str(fraction)))

@@ -10,8 +10,9 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import best_columns
-from shelfrank.operators.joins import Dimension, salted_join
-from shelfrank.operators.numbering import expand_rows, number_rows
+from shelfrank.operators.as_of import latest_before
+from shelfrank.operators.joins import Dimension, grid_join, hot_keys, salted_join
+from shelfrank.operators.numbering import expand_rows, first_of_permutation, number_rows, with_total_before
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.operators.reduction import sum_arrays
 from shelfrank.sales.interactions import interaction_table, purchases
@@ -54,6 +55,47 @@ def test_a_salted_join_parts_identical_rows(cluster):
     assert largest_partition(copies) < copies.count() * 2 / 3
 
 
+def test_every_hot_key_gets_salts_by_its_own_size(cluster, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.joins.HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr("shelfrank.operators.joins.task_count", lambda spark: 250)
+    keys = cluster.range(100_000).selectExpr("CASE WHEN id < 45000 THEN id % 150 WHEN id < 75000 THEN -1 ELSE id END AS key")
+    assert dict(hot_keys(keys, "key").collect()) == {-1: 300, **dict.fromkeys(range(150), 3)}
+    assert hot_keys(cluster.range(1_000), "id") is None
+
+
+def test_a_key_that_is_hot_only_on_the_right_is_spread_too(cluster):
+    facts, other = skewed_tables(cluster)
+    joined = grid_join(other, facts, "key")
+    assert_same_rows(joined, other.join(facts, "key"))
+    assert largest_partition(joined.where("value = 0")) < 8_000 / 3
+
+
+def test_a_key_that_is_hot_on_both_sides_meets_each_partner_once(cluster, lower_limits):
+    lower_limits()
+    left, right = (cluster.range(60).selectExpr("least(id, 20) AS key", f"id AS {name}") for name in "ab")
+    assert_same_rows(grid_join(left, right, "key"), left.join(right, "key"))
+
+
+def test_totals_run_across_partitions(cluster):
+    summed = with_total_before(cluster.range(1_000), ["id"], "id", "before")
+    assert sorted(summed.collect()) == [(number, number * (number - 1) // 2) for number in range(1_000)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 5, 1_000])
+def test_a_whole_permutation_holds_every_number_once(cluster, size):
+    assert sorted(row.id for row in first_of_permutation(cluster, size, size, seed=1).collect()) == list(range(size))
+
+
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_the_history_of_one_hot_key_is_searched_in_pieces(cluster, inclusive):
+    rows = cluster.range(6_000).selectExpr("'hot' AS key", "id AS moment")
+    versions = cluster.range(1_000, 6_000, 2_500).selectExpr("'hot' AS key", "id AS time", "explode(array(1, NULL, 2)) AS value")
+    found = latest_before(rows, versions, "key", "moment", "known", inclusive=inclusive)
+    assert largest_partition(found) < 6_000 / 2
+    for _, moment, known in found.collect():
+        assert known == max(((time, 2) for time in (1_000, 3_500) if time < moment + inclusive), default=None)
+
+
 def test_only_a_side_that_measures_small_is_broadcast(cluster, monkeypatch):
     monkeypatch.setattr("shelfrank.operators.joins.BROADCAST_BYTES", 10_000)
     facts = cluster.range(10)
