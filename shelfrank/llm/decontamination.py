@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import exprs
 from shelfrank.llm.arrays import runs
-from shelfrank.llm.corpus import ROW_KEY, Shared, with_total_before
+from shelfrank.llm.corpus import ROW_KEY, Shared
 from shelfrank.llm.qgram_filter import MatchRule, QGramIndex
 from shelfrank.llm.texts import slices
 from shelfrank.operators.joins import Dimension
+from shelfrank.operators.numbering import with_total_before
 from shelfrank.session import checkpoint
 
 # A block holds this much benchmark text, plus at most one item. Its index is about 100 times as large.

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import exprs
 from shelfrank.functions.draws import DEFAULT_SEED, uniform
-from shelfrank.llm.corpus import with_total_before
 from shelfrank.operators.joins import Dimension
-from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.numbering import number_rows, with_total_before
 from shelfrank.session import checkpoint
 
 WORD_COUNT = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"

@@ -29,9 +29,10 @@ from tokenizers import Tokenizer
 from shelfrank.functions.draws import DEFAULT_SEED, uniform
 from shelfrank.llm import shared_files
 from shelfrank.llm.arrays import offsets_of, runs
-from shelfrank.llm.corpus import measure_texts, with_total_before
+from shelfrank.llm.corpus import measure_texts
 from shelfrank.llm.texts import as_bytes, slices
 from shelfrank.llm.tokenizing import Encoder, id_format
+from shelfrank.operators.numbering import with_total_before
 from shelfrank.session import checkpoint, tasks_for
 
 # A pair of files holds the ids of at most about this much text.
