@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, look at the tables, or write sample data."""
+"""The command line: list the jobs, run one, or look at the tables."""
 
 from __future__ import annotations
 
@@ -8,18 +8,16 @@ import logging
 import re
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.jobs import JOBS
 from shelfrank.session import build_session
-from shelfrank.sources import sample_shop
 from shelfrank.sources.schemas import SCHEMAS
-from shelfrank.sources.shop import Shop, table_path
+from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 
 
@@ -68,13 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", required=True, help="input and warehouse folders, separated by commas")
     sql.set_defaults(command=_sql)
 
-    sample = commands.add_parser("sample", parents=[spark], help="write invented source tables")
-    sample.add_argument("--data", required=True, help="a folder that does not hold these tables yet")
-    sample.add_argument("--accounts", type=int, default=sample_shop.ACCOUNT_COUNT)
-    sample.add_argument("--invoices", type=int, default=sample_shop.INVOICE_COUNT)
-    sample.add_argument("--products", type=int, default=sample_shop.PRODUCT_COUNT)
-    sample.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    sample.set_defaults(command=_sample)
+    unused = commands.add_parser("superseded", parents=[spark], help="list the folders that may be removed")
+    unused.add_argument("--output", required=True, help="the warehouse folder")
+    unused.add_argument("--keep", type=int, default=2, help="how many versions of each table stay readable")
+    unused.set_defaults(command=_superseded)
     return parser
 
 
@@ -105,21 +100,15 @@ def _sql(options: argparse.Namespace) -> None:
     shop = Shop(_session(options), options.data)
     for warehouse in (Warehouse(shop.spark, folder) for folder in reversed(shop.folders)):
         for name in warehouse.names():
-            if not name.startswith("exports/"):
-                warehouse.table(name).read().createOrReplaceTempView(re.sub(r"\W", "_", name))
+            warehouse.table(name).read().createOrReplaceTempView(re.sub(r"\W", "_", name))
     for name in filter(shop.has, SCHEMAS):
         shop.table(name).createOrReplaceTempView(name)
     _preview(shop.spark.sql(options.query), options)
 
 
-def _sample(options: argparse.Namespace) -> None:
-    shop, now = Shop(_session(options), options.data), datetime.now(timezone.utc)
-    accounts = sample_shop.sample_accounts(shop.spark, options.accounts, now)
-    accounts.write.parquet(table_path(options.data, "accounts"))
-    invoices = sample_shop.sample_invoices(shop.accounts, options.invoices, now, options.seed)
-    invoices.write.parquet(table_path(options.data, "invoices"))
-    lines = sample_shop.sample_lines(shop.invoices, options.products, now, options.seed)
-    lines.write.parquet(table_path(options.data, "invoice_items"))
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in Warehouse(_session(options), options.output).superseded(options.keep):
+        print(folder)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -160,4 +149,8 @@ def _convert(text: str, kind: type) -> object:
         return _convert(text, typing.get_args(kind)[0])
     if typing.get_origin(kind) is Sequence:
         return [_convert(item, typing.get_args(kind)[0]) for item in text.split(",")]
+    if kind is bool:
+        if text not in ("true", "false"):
+            raise ValueError("expected true or false")
+        return text == "true"
     return datetime.fromisoformat(text) if kind is datetime else kind(text)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sales import loading
 from shelfrank.session import concurrently
-from shelfrank.sources.csv_files import CsvTable
+from shelfrank.sources.csv_files import read_csv, write_verified
 from shelfrank.sources.schemas import SCHEMAS, SOURCE_TABLES
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
@@ -127,8 +127,9 @@ def transfer_invoice_item_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the invoice lines as CSV files, verify them, and return what they hold."""
-    export = CsvTable(spark, Warehouse(spark, output_dir).path("exports/invoice_items"))
-    return export.replace(Shop(spark, data_dir).lines)
+    lines = Shop(spark, data_dir).lines
+    folder = Warehouse(spark, output_dir).export("invoice_items", partial(write_verified, lines))
+    return read_csv(spark, folder, lines.schema)
 
 
 def _append(warehouse: Warehouse, name: str, load: loading.Load) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions.records import with_null_flags
 from shelfrank.session import concurrently, use_all_cores
-from shelfrank.sources.warehouse import Manifest, Table
 
 DIALECT = {
     "header": "true",
@@ -56,16 +55,10 @@ def checksum(rows: DataFrame) -> Row:
     return rows.selectExpr("count(*) AS rows", f"sum(CAST({row_hash} AS decimal(28))) AS hash").first()
 
 
-class CsvTable(Table):
-    """A table stored as CSV. Files are read back and verified before they are published."""
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        written, _ = concurrently(
-            self.spark, lambda: checksum(rows), lambda: write_csv(use_all_cores(rows), path)
-        )
-        read = checksum(read_csv(self.spark, path, rows.schema))
-        if read != written:
-            raise TransferError(f"{path}: wrote {written} but read {read}")
-
-    def _read(self, manifest: Manifest) -> DataFrame:
-        return read_csv(self.spark, self._paths(manifest), StructType.fromJson(manifest.schema))
+def write_verified(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new folder, read them back, and raise `TransferError` if they differ."""
+    spark = rows.sparkSession
+    written, _ = concurrently(spark, lambda: checksum(rows), lambda: write_csv(use_all_cores(rows), path))
+    read = checksum(read_csv(spark, path, rows.schema))
+    if read != written:
+        raise TransferError(f"{path}: wrote {written} but read {read}")

@@ -31,6 +31,13 @@ class Folder:
         """Make the folder and its parents, where they are missing."""
         self._files.mkdirs(self._location)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder another path on the same file system, where nothing may be yet."""
+        target = self._new_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            raise FileExistsError(f"{self.path} could not become {path}")
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and in name order."""
         depth = pattern.count("/") + 1

@@ -46,10 +46,22 @@ class Shop:
         """A table at rest."""
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(*self._paths(name))
 
-    def saved_model(self, name: str) -> Table | None:
-        """The model of this name, if one of the folders is a warehouse in which it was saved."""
-        models = (Warehouse(self.spark, folder).model(name) for folder in self.folders)
-        return next((model for model in models if model.exists()), None)
+    def stored(self, name: str) -> Table | None:
+        """The table of this name, if one of the folders is a warehouse in which a job has stored it."""
+        tables = (Warehouse(self.spark, folder).table(name) for folder in self.folders)
+        return next((table for table in tables if table.exists()), None)
+
+    def saved_model(self, kind: str, name: str | None = None) -> Table | None:
+        """The model saved as `name`, which must exist.
+
+        Without a name, it is the released model of this kind, or else the one named after the kind, if any.
+        """
+        if name is None and (release := self.stored(f"releases/{kind}")):
+            name = release.read().first().model_name
+        saved = self.stored(f"models/{name or kind}")
+        if name and not saved:
+            raise FileNotFoundError(f"no model has been saved as {name} in any of {self.folders}")
+        return saved
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files that `NAME.parquet` has now and gets later, as a stream."""

@@ -10,14 +10,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.functions import exprs
-from shelfrank.session import new_shared_folder
+from shelfrank.session import new_shared_folder, task_count
 from shelfrank.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ COMPACT_AT_FOLDERS = 16
 Stamp = int | str | None
 
 _MANIFESTS = "_manifests"
+_SUPERSEDED_EXPORTS = "exports/_superseded"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Manifest:
     """One committed state of a table. Version 0 stands for a table that does not exist yet.
 
     `folders` gives each folder's generation, oldest first. If they hold upserts, `merge` gives the
-    aggregate for every column that is not a key.
+    aggregate for every column that is not a key. `settings` say how the rows were made.
     """
 
     version: int = 0
@@ -45,6 +46,7 @@ class Manifest:
     schema: dict | None = None
     merge: dict[str, str] = field(default_factory=dict)
     stamp: Stamp = None
+    settings: dict = field(default_factory=dict)
 
 
 class Table:
@@ -63,6 +65,10 @@ class Table:
         """The stamp of the latest commit."""
         return self._manifest().stamp
 
+    def settings(self) -> dict:
+        """The settings that were stored with the rows."""
+        return self._manifest().settings
+
     def has_batch(self, number: int) -> bool:
         """Whether a writer that stamps its commits with rising numbers has got this far."""
         stamp = self.stamp()
@@ -72,6 +78,13 @@ class Table:
         """The folders that hold the current rows. All their siblings are superseded or unfinished."""
         return self._paths(self._manifest())
 
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only manifests before the last `keep_versions` name. They are safe to remove."""
+        versions = [json.loads(self._manifests.read_last(name))["folders"] for name in self._manifests.find("*.json")]
+        roots = [{folder.partition("/")[0] for folder in folders} for folders in versions]
+        unused = set().union(*roots).difference(*roots[-max(1, keep_versions) :])
+        return [f"{self.path}/{folder}" for folder in Folder(self.spark, self.path).find("*") if folder in unused]
+
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned DataFrame."""
         manifest = self._manifest()
@@ -79,9 +92,9 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._read(manifest)
 
-    def replace(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
+    def replace(self, rows: DataFrame, stamp: Stamp = None, settings: dict | None = None) -> DataFrame:
         """Make `rows` the whole table. They may be derived from it."""
-        return self._commit(Manifest(self._manifest().version, stamp=stamp), rows)
+        return self._commit(Manifest(self._manifest().version, stamp=stamp, settings=settings or {}), rows)
 
     def append(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
         """Add `rows`, matching columns by name."""
@@ -145,7 +158,7 @@ class Table:
     def _read(self, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not manifest.merge or len(manifest.folders) == 1:
-            return self.spark.read.schema(schema).parquet(*self._paths(manifest))
+            return self.spark.read.schema(schema).parquet(*self._paths(manifest), recursiveFileLookup=True)
         columns = schema.fieldNames()
         versions = self.spark.read.schema(schema.add("_version", "long")).parquet(*self._paths(manifest))
         merged = exprs(*(f"{aggregate} AS {name}" for name, aggregate in manifest.merge.items()))
@@ -153,6 +166,45 @@ class Table:
         return versions.groupBy(*keys).agg(*merged).selectExpr(*columns)
 
 
+class PartitionedTable(Table):
+    """A table written as partitioned Parquet, so that a batch reads and rewrites only what it touches.
+
+    `partition` is a non-null integer expression over the columns. The one first written with stays.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        super().__init__(spark, path)
+        self.partition = self.settings().get("partition", partition)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to. There are no more of them than the table has folders."""
+        return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+
+    def read_partitions(self, numbers: set[int]) -> DataFrame:
+        """The rows of some partitions. No other folder is opened."""
+        manifest = self._manifest()
+        return self._read(replace(manifest, folders=self._partition_folders(manifest, numbers, among=True)))
+
+    def replace_partitions(self, numbers: set[int], rows: DataFrame, stamp: Stamp = None) -> DataFrame:
+        """Make `rows` all that these partitions hold."""
+        manifest = self._manifest()
+        others = self._partition_folders(manifest, numbers, among=False)
+        return self._commit(replace(manifest, folders=others, stamp=stamp), rows)
+
+    def _partition_folders(self, manifest: Manifest, numbers: set[int], among: bool) -> dict[str, int]:
+        root, folders = Folder(self.spark, self.path), []
+        for folder in manifest.folders:
+            folders += [folder] if "=" in folder else root.find(f"{folder}/part=*")
+        return {folder: 0 for folder in folders if (int(folder.partition("=")[2]) in numbers) == among}
+
+    def _commit(self, base: Manifest, rows: DataFrame, generation: int = 0) -> DataFrame:
+        return super()._commit(replace(base, settings={"partition": self.partition}), rows, generation)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        placed = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(path)
+
+
 class Warehouse:
     """A namespace of tables and models under one folder.
 
@@ -182,6 +234,34 @@ class Warehouse:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, self.path(name))
 
+    def partitioned(self, name: str, partition: str) -> PartitionedTable:
+        """The table of this name, for a writer that partitions it."""
+        return PartitionedTable(self.spark, self.path(name), partition)
+
+    def by_user(self, name: str) -> PartitionedTable:
+        """A table in hash buckets of `user_id`: as many as there were tasks when it was first written."""
+        return self.partitioned(name, f"pmod(xxhash64('bucket', user_id), {task_count(self.spark)})")
+
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace the plain folder `exports/NAME`, which other systems read, and return its path.
+
+        `write` fills a staging folder, and may raise to keep the earlier export in place. That one is
+        then set aside under `exports/_superseded`.
+        """
+        path, unique = self.path(f"exports/{name}"), f"{name}-{uuid.uuid4().hex[:12]}"
+        staging, current = Folder(self.spark, self.path(f"exports/_staging/{unique}")), Folder(self.spark, path)
+        write(staging.path)
+        if current.exists():
+            current.move_to(self.path(f"{_SUPERSEDED_EXPORTS}/{unique}"))
+        staging.move_to(path)
+        return path
+
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The `superseded` folders of all tables, and the exports that were set aside."""
+        exports = Folder(self.spark, self.root).find(f"{_SUPERSEDED_EXPORTS}/*")
+        tables = [path for name in self.names() for path in self.table(name).superseded(keep_versions)]
+        return [*tables, *map(self.path, exports)]
+
     def model(self, name: str) -> Table:
         """The table that holds all numbers of the model of this name."""
         return self.table(f"models/{name}")

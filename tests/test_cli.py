@@ -1,36 +1,27 @@
-"""The command line, on the sample shop that it writes itself."""
+"""The command line, on a made-up shop."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.cli import main, parse_settings
 from shelfrank.jobs import JOBS
-from shelfrank.plans.records import validate_sources
-from tests.plain import ask
+from tests import shops
 
 
 @pytest.fixture(scope="module")
 def sample(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("sample"))
+    """Source tables in which each of 500 accounts has bought three of 50 products."""
+    folder, users = tmp_path_factory.mktemp("sample"), [f"cust_{number:04d}" for number in range(500)]
+    bought = [(user, f"prod_{(number + step) % 50}", 1) for number, user in enumerate(users) for step in (0, 1, 7)]
+    for name, rows in {"accounts": [{"account_id": user} for user in users], **shops.sales_of(bought)}.items():
+        pq.write_table(shops.as_table(name, rows), folder / f"{name}.parquet")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("shelfrank.cli.build_session", lambda settings: spark)
-        main(["sample", "--data", folder])
-        yield folder
-
-
-def test_the_sample_shop_is_clean_and_has_the_usual_shape(spark, sample):
-    assert {row.failed_rows for row in validate_sources(spark, sample).collect()} == {0}
-    (shape,) = ask(
-        sample,
-        """SELECT count(DISTINCT account_id), count(DISTINCT invoice_id), count(DISTINCT item_id),
-                  min(lines), max(lines), min(quantity), max(quantity)
-           FROM (SELECT *, count(*) OVER (PARTITION BY invoice_id) AS lines FROM invoice_items)
-           JOIN invoices USING (invoice_id)""",
-    ).values
-    assert list(shape) == [500, 600, 50, 2, 4, 1, 5]
+        yield str(folder)
 
 
 def test_a_job_is_run_and_its_table_is_looked_up(sample, tmp_path, capsys):
@@ -64,6 +55,7 @@ def test_settings_take_the_types_of_the_jobs_parameters():
     settings = parse_settings(JOBS["mf_tune"], ["num_factors=8,16", "holdout_start=2025-06-01", "seed=3"])
     assert settings == {"num_factors": [8, 16], "holdout_start": datetime(2025, 6, 1), "seed": 3}
     assert parse_settings(JOBS["stream_purchases"], ["interval=5 minutes"]) == {"interval": "5 minutes"}
+    assert parse_settings(JOBS["logistic_train"], ["balanced=false"]) == {"balanced": False}
 
 
 @pytest.mark.parametrize(

@@ -94,3 +94,22 @@ def test_a_model_is_replaced_as_a_whole(spark, warehouse, odd_shop, small_shop,
 
     later.save(warehouse.model("mf"))
     assert_same_rows(Factorization.load(warehouse.model("mf")).to_rows(), later.to_rows())
+
+
+def test_partitions_are_replaced_one_by_one(spark, warehouse):
+    table = warehouse.partitioned("t", "a")
+    table.append(rows(spark, "('x', 1, 0), ('y', 2, 0), ('z', -3, 0)"))
+    warehouse.partitioned("t", "b").append(rows(spark, "('w', 1, 7)"))
+    assert {row.key for row in table.read_partitions({1, -3}).collect()} == {"x", "w", "z"}
+    assert table.read_partitions({9}).isEmpty()
+
+    table.replace_partitions({1, 2}, rows(spark, "('v', 1, 0)"))
+    assert contents(warehouse.table("t")) == [("v", 1, 0), ("z", -3, 0)]
+
+
+def test_only_folders_that_no_kept_version_uses_are_listed_as_superseded(spark, warehouse):
+    table, folders = warehouse.table("t"), []
+    for write in (table.replace, table.replace, table.append, table.replace):
+        write(spark.range(1))
+        folders.append(table.folders()[-1])
+    assert warehouse.superseded() == folders[:3] and warehouse.superseded(keep_versions=2) == folders[:1]
