@@ -2,198 +2,104 @@
 
 With ids left out, users with the same attributes (a "profile") are interchangeable, and so are such
 products. All pairs therefore collapse to one weighted cell per user profile and product profile,
-however many users there are. Newton's method then needs a handful of passes over the profiles.
+however many users there are. The cells exist only inside tasks, a few user profiles at a time.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.functions.matrices import elements, owners
-from shelfrank.functions.records import name_value_rows
 from shelfrank.models.logistic import training
-from shelfrank.models.logistic.examples import LABEL
-from shelfrank.models.logistic.training import Solver
-from shelfrank.models.logistic.vocabulary import Vocabulary
-from shelfrank.operators.joins import Dimension
-from shelfrank.operators.numbering import number_rows, with_each
+from shelfrank.models.logistic.design import Design, groups_of, level_key, levels_in
+from shelfrank.models.logistic.solver import MAX_ITERATIONS, Expansion, minimise
 from shelfrank.operators.pairs import PairSpace
 from shelfrank.operators.reduction import sum_arrays
-from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, PRODUCT_FEATURES, USER_FEATURES
+from shelfrank.sales.attributes import ATTRIBUTE_FEATURES
 from shelfrank.session import checkpoint, concurrently, tasks_for
 
-# Newton's method keeps a square matrix over all weights, and one row of it per product profile.
-# Beyond either limit the cells are written out and fitted by L-BFGS, to the same minimum.
-NEWTON_WEIGHTS = 2000
-NEWTON_PRODUCT_PROFILES = 8000
-
-_USER_ATTRIBUTES, _PRODUCT_ATTRIBUTES = USER_FEATURES[1:], PRODUCT_FEATURES[1:]
-_MAX_PASSES = 100
-_CONVERGED_STEP = 1e-6
+_TOLERANCE = 1e-11
 _CELLS_PER_STEP = 250_000
 _MOST_CELLS_PER_TASK = 200_000_000
 
 
-def fit_effects(space: PairSpace, l2_reg: float) -> DataFrame:
+def fit_effects(space: PairSpace, l2_reg: float, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The weights (feature, feature_value, weight) that minimise the class-balanced loss.
 
-    There are no rows unless some pairs are bought and some are not.
+    There are no rows unless some pairs are bought and some are not. Not reaching the minimum is an error.
     """
-    spark = space.users.sparkSession
-    cells = Cells.of(space)
-    if not cells.positives or not cells.negatives:
+    spark, (of_products, *of_users) = space.users.sparkSession, groups_of(list(ATTRIBUTE_FEATURES))
+    user = f"array({', '.join(map(level_key, of_users))}) AS levels"
+    purchases = (
+        space.bought_pairs()
+        .groupBy(*exprs(user, f"{level_key(of_products)} AS product"))
+        .count()
+        .groupBy("levels")
+        .agg(*exprs("collect_list(struct(product, count)) AS bought", "sum(count) AS positives"))
+    )
+    profiles = checkpoint(space.users.groupBy(F.expr(user)).count().join(purchases, "levels", "left"))
+    n_profiles, n_users, positives = profiles.selectExpr("count(*)", "sum(count)", "sum(positives)").first()
+    if not positives or positives == n_users * space.products.count:
         return training.neutral_model(spark).weights.limit(0)
 
-    values = Dimension.build(cells.attribute_values())
-    few_profiles = cells.products.is_small and cells.products.count <= NEWTON_PRODUCT_PROFILES
-    if few_profiles and values.count <= NEWTON_WEIGHTS:
-        vocabulary = Vocabulary.collect(values.rows, list(ATTRIBUTE_FEATURES))
-        weights = _newton(cells, vocabulary, l2_reg)
-        return vocabulary.weight_rows(spark, weights[:-1], weights[-1])
-    solver = Solver(l2_reg, max_iterations=10 * _MAX_PASSES, tolerance=1e-14, weight_step=2.0**-40)
-    return training.fit(checkpoint(cells.labelled()), list(ATTRIBUTE_FEATURES), solver).weights
-
-
-@dataclass(frozen=True)
-class Cells:
-    """The profiles of both sides with their `members`, and the bought `pairs` between them."""
+    tasks = tasks_for(spark, n_profiles * space.products.count, _CELLS_PER_STEP, _MOST_CELLS_PER_TASK)
+    columns = ["levels", "count AS members", "nvl(bought.product, array()) AS products", "nvl(bought.count, array()) AS pairs"]
+    design, laid_out = concurrently(
+        spark,
+        lambda: Design.collect(levels_in(space.products.rows, [of_products]).union(levels_in(space.users, of_users, "0L"))),
+        lambda: checkpoint(profiles.repartition(tasks, "levels").selectExpr(*columns)),
+    )
+    negatives = n_users * space.products.count - positives
+    loss = _Loss(design.keys, design.level_copies, positives, negatives)
 
-    users: DataFrame
-    products: Dimension
-    bought: DataFrame
-    user_profiles: int
-    positives: int
-    negatives: int
+    def expand(terms: np.ndarray) -> Expansion:
+        sums = sum_arrays(laid_out, tasks, Expansion.shape(design), lambda sums, rows: loss.add(sums, rows, terms))
+        return Expansion.from_sums(sums)
 
-    @classmethod
-    def of(cls, space: PairSpace) -> Cells:
-        """Collapse a space whose users and products carry their attributes."""
-        user = f"struct({', '.join(_USER_ATTRIBUTES)}) AS user"
-        product = f"struct({', '.join(_PRODUCT_ATTRIBUTES)}) AS product"
-        members = F.expr("count(*) AS members")
-        users, products, bought = concurrently(
-            space.users.sparkSession,
-            lambda: checkpoint(space.users.groupBy(F.expr(user)).agg(members)),
-            lambda: number_rows(space.products.rows.groupBy(F.expr(product)).agg(members), ["product"]),
-            lambda: checkpoint(space.bought_pairs().groupBy(*exprs(user, product)).count()),
-        )
-        (profiles, user_count), (positives,) = concurrently(
-            space.users.sparkSession,
-            users.selectExpr("count(*)", "coalesce(sum(members), 0)").first,
-            bought.selectExpr("coalesce(sum(count), 0)").first,
-        )
-        bought = products.attach(bought, "product", "inner", skewed=False)
-        bought = bought.selectExpr("user", "position", "count AS pairs")
-        negatives = user_count * space.products.count - positives
-        return cls(users, products, bought, profiles, positives, negatives)
-
-    def attribute_values(self) -> DataFrame:
-        """The distinct (feature, feature_value) rows of both sides."""
-        cell = ("feature", "feature_value")
-        of_users = self.users.select("user.*").selectExpr(name_value_rows(_USER_ATTRIBUTES, *cell))
-        products = self.products.rows.select("product.*")
-        return of_users.union(products.selectExpr(name_value_rows(_PRODUCT_ATTRIBUTES, *cell))).distinct()
-
-    def labelled(self) -> DataFrame:
-        """One training row per cell and label, standing for `copies` pairs."""
-        grid = with_each(self.users.withColumnRenamed("members", "users"), self.products)
-        labels = f"stack(2, 1L, pairs, 0L, users * members - coalesce(pairs, 0)) AS ({LABEL}, copies)"
-        return (
-            grid.join(self.bought, ["user", "position"], "left")
-            .selectExpr("user.*", "product.*", labels)
-            .where("copies > 0")
-        )
-
-
-def _newton(cells: Cells, vocabulary: Vocabulary, l2_reg: float) -> np.ndarray:
-    """The weights in the vocabulary's order, followed by the intercept."""
-    spark, size = cells.users.sparkSession, len(vocabulary) + 1
-    cell_count = cells.user_profiles * cells.products.count
-    tasks = tasks_for(spark, cell_count, _CELLS_PER_STEP, _MOST_CELLS_PER_TASK)
-    purchases = cells.bought.groupBy("user").agg(F.expr("collect_list(struct(position, pairs)) AS bought"))
-    profiles = checkpoint(
-        cells.users.join(purchases, "user", "left")
-        .repartition(tasks, "user")
-        .selectExpr(
-            "user.*",
-            "members",
-            "coalesce(bought.position, array()) AS positions",
-            "coalesce(bought.pairs, array()) AS pairs",
-        )
-    )
-    products = cells.products.rows.select("position", "product.*", "members").toArrow()
-    loss = _Loss(vocabulary, products.sort_by("position"), cells.positives, cells.negatives)
-
-    def expand_at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The penalised loss, its gradient and its Hessian, from one pass."""
-        shape = (size + 2, size)
-        total = sum_arrays(profiles, tasks, shape, lambda sums, rows: loss.add(sums, rows, weights))
-        penalty = np.append(np.full(size - 1, l2_reg), 0.0)
-        value = total[-1, 0] + penalty @ weights**2 / 2
-        return value, total[-2] + penalty * weights, total[:-2] + np.diag(penalty)
-
-    # A step that raises the loss is halved and tried again.
-    weights, step, lowest = np.zeros(size), np.zeros(size), math.inf
-    for _ in range(_MAX_PASSES):
-        value, gradient, hessian = expand_at(weights - step)
-        if value > lowest and not math.isclose(value, lowest):
-            step /= 2
-            continue
-        weights, lowest = weights - step, value
-        step = np.linalg.solve(hessian, gradient)
-        if np.abs(step).max() < _CONVERGED_STEP:
-            return weights - step
-    raise ArithmeticError(f"the fit did not converge in {_MAX_PASSES} passes")
+    minimum = minimise(design, expand, l2_reg, _TOLERANCE, max_iterations)
+    if not minimum.converged:
+        raise ArithmeticError(f"the fit did not converge in {max_iterations} passes")
+    return design.weight_rows(spark, minimum.weights).drop("copies")
 
 
 @dataclass(frozen=True)
 class _Loss:
-    """The unpenalised loss of user profiles against all product profiles, evaluated in a task."""
+    """The loss of user profiles against all product profiles, which are the levels with `products`."""
 
-    vocabulary: Vocabulary
-    products: pa.Table
+    keys: pd.Index
+    products: np.ndarray
     positives: int
     negatives: int
 
-    def add(self, total: np.ndarray, batch: pa.RecordBatch, weights: np.ndarray) -> None:
-        """Add to `total`: the Hessian, then a row for the gradient, then one for the value."""
-        products = self._one_hot(self.products, intercept=0.0)
-        length = max(1, _CELLS_PER_STEP // max(products.shape))
-        for start in range(0, len(batch), length):
-            profiles = batch.slice(start, length)
-            users = self._one_hot(profiles, intercept=1.0)
-            bought, unbought = self._class_shares(profiles)
-            margins = (users @ weights)[:, None] + products @ weights
+    def add(self, sums: np.ndarray, batch: pa.RecordBatch, terms: np.ndarray) -> None:
+        """Add a batch of user profiles to the sums of an `Expansion`."""
+        columns = np.flatnonzero(self.products)
+        length = max(1, _CELLS_PER_STEP // len(columns))
+        for profiles in (batch.slice(start, length) for start in range(0, len(batch), length)):
+            levels = self.keys.get_indexer(elements(profiles["levels"])).reshape(len(profiles), -1)
+            bought, shares = self._class_shares(profiles, columns)
+            margins = terms[levels].sum(axis=1)[:, None] + terms[columns]
             softplus = np.logaddexp(0.0, margins)
             likelihoods = np.exp(margins - softplus)
 
-            slopes = (bought + unbought) * likelihoods - bought
-            curvatures = (bought + unbought) * likelihoods * (1.0 - likelihoods)
-            mixed = users.T @ curvatures @ products
-            total[:-2] += mixed + mixed.T
-            total[:-2] += (users.T * curvatures.sum(axis=1)) @ users
-            total[:-2] += (products.T * curvatures.sum(axis=0)) @ products
-            total[-2] += slopes.sum(axis=1) @ users + slopes.sum(axis=0) @ products
-            total[-1, 0] += np.sum((bought + unbought) * softplus - bought * margins)
-
-    def _one_hot(self, profiles: pa.RecordBatch | pa.Table, intercept: float) -> np.ndarray:
-        """A null has slot -1, and so lands in the last column, which is then overwritten."""
-        matrix = np.zeros((len(profiles), len(self.vocabulary) + 1))
-        np.put_along_axis(matrix, self.vocabulary.slots(profiles), 1.0, axis=1)
-        matrix[:, -1] = intercept
-        return matrix
-
-    def _class_shares(self, profiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """How much of the loss the bought and the unbought pairs of each cell stand for."""
-        pairs = np.outer(np.asarray(profiles["members"]), np.asarray(self.products["members"]))
-        bought = np.zeros_like(pairs)
-        positions = profiles["positions"]
-        bought[owners(positions), elements(positions)] = elements(profiles["pairs"])
-        return bought / (2 * self.positives), (pairs - bought) / (2 * self.negatives)
+            slopes, curvatures = shares * likelihoods - bought, shares * likelihoods * (1.0 - likelihoods)
+            for by_level, by_cell in zip(sums, (slopes, curvatures)):
+                by_level[columns] += by_cell.sum(axis=0)
+                np.add.at(by_level, levels, by_cell.sum(axis=1, keepdims=True))
+            sums[:, -1] += np.sum(shares * softplus - bought * margins), curvatures.sum()
+
+    def _class_shares(self, profiles: pa.RecordBatch, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much of the loss the bought pairs of each cell stand for, and how much all of its pairs."""
+        pairs = np.outer(np.asarray(profiles["members"]), self.products[columns])
+        bought, products = np.zeros_like(pairs), profiles["products"]
+        places = np.searchsorted(columns, self.keys.get_indexer(elements(products)))
+        bought[owners(products), places] = elements(profiles["pairs"])
+        bought_shares = bought / (2 * self.positives)
+        return bought_shares, bought_shares + (pairs - bought) / (2 * self.negatives)

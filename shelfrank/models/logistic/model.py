@@ -33,11 +33,13 @@ def total_weight(features: Sequence[str]) -> str:
 class LogisticModel:
     """The weights of a purchase model, in log-odds. A null or unlisted value weighs 0.
 
-    It consists of three tables, which `open_part` opens by name when they are first needed.
+    It consists of three tables, which `open_part` opens by name when they are first needed. The
+    `settings` of a fitted model say how it was made.
     """
 
-    def __init__(self, open_part: Callable[[str], DataFrame]):
+    def __init__(self, open_part: Callable[[str], DataFrame], settings: dict | None = None):
         self._open_part = open_part
+        self.settings = settings or {}
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -55,14 +57,14 @@ class LogisticModel:
         return self._open_part("means")
 
     @classmethod
-    def from_shop(cls, shop: Shop) -> LogisticModel:
-        """The model saved as `logistic` among the inputs, or else the one delivered as input tables."""
-        if saved := shop.saved_model("logistic"):
+    def from_shop(cls, shop: Shop, name: str | None = None) -> LogisticModel:
+        """The `saved_model` among the inputs, or else the one delivered as input tables."""
+        if saved := shop.saved_model("logistic", name):
             return cls.load(saved)
         return cls(lambda part: shop.table(f"logistic_{part}"))
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> LogisticModel:
+    def from_rows(cls, rows: DataFrame, settings: dict | None = None) -> LogisticModel:
         """Undo `to_rows`."""
         weights = rows.where("feature_value IS NOT NULL")
         of_users = weights.where("feature = 'user_id'")
@@ -71,12 +73,12 @@ class LogisticModel:
             "user_weights": of_users.selectExpr("feature_value AS user_id", "weight"),
             "means": rows.where("feature_value IS NULL").selectExpr("feature", "weight AS mean_weight"),
         }
-        return cls(parts.get)
+        return cls(parts.get, settings)
 
     @classmethod
     def load(cls, table: Table) -> LogisticModel:
         """The model that was last saved in `table`."""
-        return cls.from_rows(table.read())
+        return cls.from_rows(table.read(), table.settings())
 
     def to_rows(self) -> DataFrame:
         """The whole model as one table. A feature's row without a value holds its mean weight."""
@@ -88,7 +90,7 @@ class LogisticModel:
 
     def save(self, table: Table, stamp: Stamp = None) -> LogisticModel:
         """Replace the model in `table` in one commit, and return it as loaded again."""
-        return self.from_rows(table.replace(self.to_rows(), stamp))
+        return self.from_rows(table.replace(self.to_rows(), stamp, self.settings), self.settings)
 
     @cached_property
     def intercept(self) -> float:

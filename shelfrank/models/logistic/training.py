@@ -1,41 +1,42 @@
 """Fitting the purchase model to labelled rows.
 
-The loss is the mean log loss, with both classes counting half, plus `l2_reg / 2` times the sum of
-the squared weights. MLlib minimises it, which needs all weights in one broadcast vector. A feature
-whose values would make that vector too long (user ids, at scale) is left out of it and fitted
-afterwards, value by value, to what the other features leave unexplained.
+The loss is the weighted mean log loss plus `l2_reg / 2` times the sum of the squared weights. The rows are
+partitioned by user once. In every pass, a task gives each of its users the weight that is best for the
+current shared weights, and returns sums by level. The shared weights thus descend on a loss from which
+the users have been minimised out, which leads to the joint minimum, and no user id ever leaves the tasks.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfrank.functions import exprs
-from shelfrank.functions.logit import sigmoid
-from shelfrank.functions.records import name_value_rows
+from shelfrank.functions.matrices import elements, owners
+from shelfrank.models.logistic.design import Design, groups_of, level_key, levels_in
 from shelfrank.models.logistic.examples import LABEL
-from shelfrank.models.logistic.model import LogisticModel
-from shelfrank.models.logistic.vocabulary import Vocabulary
-from shelfrank.operators.joins import Dimension, row_bytes
-from shelfrank.session import checkpoint, concurrently, in_tasks, tasks_for
+from shelfrank.models.logistic.model import INTERCEPT, LogisticModel
+from shelfrank.models.logistic.solver import MAX_ITERATIONS, Expansion, minimise
+from shelfrank.operators.reduction import sum_arrays
+from shelfrank.session import checkpoint, concurrently, tasks_for
 
-# The values that are fitted together may take this much, which bounds what is collected and broadcast.
-JOINT_BYTES = 64 * 2**20
+log = logging.getLogger(__name__)
+
+# Weights are saved as multiples of this, far below any tolerance. Their sums are then exact in any
+# order, so that all jobs rank pairs alike.
+WEIGHT_STEP = 2.0**-40
 
-_RESIDUAL_STEPS = 5
-_GRADIENTS_PER_MERGE = 16
 _LEAST_ROWS_PER_TASK = 30_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_MOST_ROWS_PER_TASK = 5_000_000
+_ROWS_PER_BLOCK = 100_000
+_USER_TOLERANCE = 1e-8
+_BLOCK_FIELDS = {"owner": np.int32, "levels": np.int32, "counts": np.float64, "has_weight": np.bool_}
 
 
 class OneClassError(ValueError):
@@ -44,115 +45,168 @@ class OneClassError(ValueError):
 
 @dataclass(frozen=True)
 class Solver:
-    """How hard to try. Without `l2_reg`, every weight gets a standard normal prior.
+    """What to minimise and when to stop.
 
-    Weights are kept as multiples of `weight_step`. Their sums are then exact in any order, so every
-    job ranks pairs alike, and the number of distinct margins stops growing with the users.
+    With `balanced`, both classes count half; otherwise all rows count alike. Without `l2_reg`, every
+    weight gets a standard normal prior. The `tolerance` is in log-odds.
     """
 
     l2_reg: float | None = None
-    max_iterations: int = 20
-    tolerance: float = 1e-5
-    weight_step: float = 2.0**-16
+    balanced: bool = True
+    max_iterations: int = MAX_ITERATIONS
+    tolerance: float = 1e-4
 
 
 def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) -> LogisticModel:
-    """Fit a model to rows that hold the label and the `features`. The rows are read repeatedly.
-
-    An optional column `copies` lets one row stand for several.
-    """
-    copies = "copies" if "copies" in rows.columns else "1L AS copies"
-    rows = rows.selectExpr(*features, LABEL, copies)
-    (row_count, positives, negatives), cells = concurrently(
-        rows.sparkSession,
-        rows.selectExpr("count(*)", f"sum({LABEL} * copies)", f"sum((1 - {LABEL}) * copies)").first,
-        lambda: checkpoint(_count_values(rows, features)),
-    )
-    if not positives or not negatives:
-        raise OneClassError(f"got {positives or 0} positive and {negatives or 0} negative rows")
-    solver = replace(solver, l2_reg=solver.l2_reg or (1 / positives + 1 / negatives) / 4)
-    rows = rows.selectExpr("*", f"copies / if({LABEL} = 1, {2 * positives}D, {2 * negatives}D) AS share")
-
-    joint = _features_that_fit(cells, features)
-    weights = _fit_jointly(rows, row_count, Vocabulary.collect(cells, joint), solver)
-    for feature in (name for name in features if name not in joint):
-        so_far = LogisticModel.from_rows(weights).with_margins(rows)
-        weights = weights.union(_fit_residual(so_far, feature, solver.l2_reg))
-
-    step = f"{solver.weight_step}D"
-    weights = weights.withColumn("weight", F.expr(f"rint(weight / {step}) * {step}"))
-    means = (
-        cells.join(weights, ["feature", "feature_value"], "left")
-        .groupBy("feature")
-        .agg(*exprs("string(NULL)", "coalesce(sum(copies * weight), 0) / sum(copies)"))
-    )
-    return LogisticModel.from_rows(checkpoint(weights.union(means)))
+    """Fit a model to rows that hold the label and the `features`. The rows are read three times."""
+    return Trainer.prepare(rows, features).fit(solver)
 
 
 def neutral_model(spark: SparkSession) -> LogisticModel:
     """A model that finds every pair equally likely, for when there is nothing to learn from."""
-    return LogisticModel.from_rows(Vocabulary({}).weight_rows(spark, np.empty(0), 0.0))
-
-
-def _count_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    cells = rows.selectExpr(name_value_rows(features, "feature", "feature_value"), "copies")
-    return cells.groupBy("feature", "feature_value").agg(F.expr("sum(copies) AS copies"))
-
-
-def _features_that_fit(cells: DataFrame, features: Sequence[str]) -> list[str]:
-    """As many features as can be fitted together, preferring those with few values."""
-    sizes = dict(cells.groupBy("feature").agg(F.expr(f"sum({row_bytes(cells.schema)})")).collect())
-    by_size = sorted(features, key=sizes.get)
-    totals = np.cumsum([sizes[feature] for feature in by_size])
-    return [feature for feature, total in zip(by_size, totals) if total <= JOINT_BYTES]
-
-
-def _fit_jointly(rows: DataFrame, row_count: int, vocabulary: Vocabulary, solver: Solver) -> DataFrame:
-    spark = rows.sparkSession
-    if len(vocabulary) == 0:
-        return vocabulary.weight_rows(spark, np.empty(0), 0.0)
-    rows = rows.selectExpr(*vocabulary.values, LABEL, "share")
-    if "user_id" not in vocabulary.values:
-        # Users with the same attributes now look alike, so the rows stop growing with the users.
-        rows = checkpoint(rows.groupBy(*vocabulary.values, LABEL).agg(F.expr("sum(share) AS share")))
-        row_count = rows.count()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = vocabulary.one_hot(batch)
-            yield pa.record_batch({"label": batch[LABEL], "share": batch["share"], "features": vectors})
-
-    schema = StructType().add("label", "long").add("share", "double").add("features", VectorUDT())
-    tasks = tasks_for(spark, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    fitted = LogisticRegression(
-        weightCol="share",
-        regParam=solver.l2_reg,
-        standardization=False,
-        maxIter=solver.max_iterations,
-        tol=solver.tolerance,
-        aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
-    ).fit(checkpoint(in_tasks(rows, tasks).mapInArrow(encode, schema)))
-    return vocabulary.weight_rows(spark, fitted.coefficients.toArray(), fitted.intercept)
-
-
-def _fit_residual(rows: DataFrame, feature: str, l2_reg: float) -> DataFrame:
-    """The best weight of each value of `feature`, given the `margin` of everything else.
-
-    No row has two values of one feature, so all values take their Newton steps independently,
-    and a step is a grouped sum.
-    """
-    rows = checkpoint(rows.where(f"{feature} IS NOT NULL").select(feature, LABEL, "share", "margin"))
-    slope = f"sum(share * (likelihood - {LABEL})) + {l2_reg}D * weight"
-    curvature = f"sum(share * likelihood * (1 - likelihood)) + {l2_reg}D"
-    damped_step = f"greatest(-1D, least(1D, ({slope}) / ({curvature})))"
-
-    current = rows.selectExpr("*", "0D AS weight")
-    for _ in range(_RESIDUAL_STEPS):
-        weights = Dimension.build(
-            current.selectExpr("*", f"{sigmoid('margin + weight')} AS likelihood")
-            .groupBy(feature, "weight")
-            .agg(F.expr(f"{damped_step} AS step"))
-            .selectExpr(feature, "weight - step AS weight")
+    feature, value = INTERCEPT
+    row = spark.range(1).selectExpr(f"'{feature}' AS feature", f"'{value}' AS feature_value", "0D AS weight")
+    return LogisticModel.from_rows(row, {"iterations": 0, "converged": False})
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Labelled rows, laid out for any number of fits as `blocks` of whole users."""
+
+    features: Sequence[str]
+    design: Design
+    blocks: DataFrame
+    tasks: int
+    positives: int
+    negatives: int
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, features: Sequence[str]) -> Trainer:
+        """Equal rows are counted once, so the catalogue bounds what is gathered for one user."""
+        spark, groups = rows.sparkSession, groups_of(features)
+
+        def count_classes() -> tuple[int, int]:
+            positives, negatives = rows.selectExpr(f"count_if({LABEL} = 1)", f"count_if({LABEL} = 0)").first()
+            if not positives or not negatives:
+                raise OneClassError(f"got {positives} positive and {negatives} negative rows")
+            return positives, negatives
+
+        classes, design = concurrently(spark, count_classes, lambda: Design.collect(levels_in(rows, groups)))
+        tasks = tasks_for(spark, sum(classes), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+        user = "user_id" if "user_id" in features else "string(NULL) AS user_id"
+        baskets = (
+            rows.groupBy(*exprs(user, f"array({', '.join(map(level_key, groups))}) AS keys"))
+            .agg(*exprs(f"array(count_if({LABEL} = 1), count_if({LABEL} = 0)) AS counts"))
+            .selectExpr("*", "if(user_id IS NULL, xxhash64(keys), 0) AS apart")
+            .repartition(tasks, "user_id", "apart")
+            .groupBy("user_id", "apart")
+            .agg(*exprs("collect_list(struct(keys, counts)) AS cells"))
+            .selectExpr("user_id", "cells.keys", "cells.counts")
+        )
+        keys = spark.sparkContext.broadcast(design.keys)
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cuts = [*np.unique(owners(batch["keys"])[::_ROWS_PER_BLOCK]), len(batch)]
+                for users in (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:])):
+                    arrays = {
+                        "owner": owners(users["keys"]),
+                        "levels": keys.value.get_indexer(elements(pc.list_flatten(users["keys"]))),
+                        "counts": elements(pc.list_flatten(users["counts"])),
+                        "has_weight": users["user_id"].is_valid(),
+                    }
+                    packed = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _BLOCK_FIELDS.items()}
+                    ids = pa.ListArray.from_arrays([0, len(users)], users["user_id"])
+                    yield pa.record_batch({"user_ids": ids, **packed})
+
+        schema = ", ".join(["user_ids array<string>", *(f"{name} binary" for name in _BLOCK_FIELDS)])
+        return cls(features, design, checkpoint(baskets.mapInArrow(encode, schema)), tasks, *classes)
+
+    def fit(self, solver: Solver) -> LogisticModel:
+        """The model's settings record the `solver`, the `iterations` used and whether it `converged`."""
+        spark, classes = self.blocks.sparkSession, np.array([self.positives, self.negatives])
+        shares = 1 / (2 * classes) if solver.balanced else np.full(2, 1 / classes.sum())
+        l2_reg = float(classes @ shares**2) if solver.l2_reg is None else solver.l2_reg
+        if l2_reg <= 0:
+            raise ValueError("l2_reg must be positive: the ids determine all other features")
+
+        def expand(terms: np.ndarray) -> Expansion:
+            shared = spark.sparkContext.broadcast(terms)
+
+            def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+                for packed in batch.to_pylist():
+                    _Block(packed, shared.value, shares, l2_reg).add_to(sums)
+
+            sums = sum_arrays(self.blocks.drop("user_ids"), self.tasks, Expansion.shape(self.design), add)
+            shared.unpersist()
+            return Expansion.from_sums(sums)
+
+        minimum = minimise(self.design, expand, l2_reg, solver.tolerance, solver.max_iterations)
+        if not minimum.converged:
+            log.warning("the purchase model has not converged after %d passes", minimum.iterations)
+        final = spark.sparkContext.broadcast(self.design.terms(minimum.weights))
+
+        def list_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (row for batch in batches for row in batch.to_pylist()):
+                yield _Block(packed, final.value, shares, l2_reg).weight_rows(packed["user_ids"])
+
+        of_users = self.blocks.mapInArrow(list_users, "user_id string, weight double, copies double")
+        weights = self.design.weight_rows(spark, minimum.weights).union(of_users.selectExpr("'user_id'", "*"))
+        settings = asdict(replace(solver, l2_reg=l2_reg)) | {"features": list(self.features)}
+        return self._as_model(weights, settings | {"iterations": minimum.iterations, "converged": minimum.converged})
+
+    def _as_model(self, weights: DataFrame, settings: dict) -> LogisticModel:
+        rounded = f"rint(weight / {WEIGHT_STEP}D) * {WEIGHT_STEP}D AS weight"
+        weights = checkpoint(weights.selectExpr("feature", "feature_value", rounded, "copies"))
+        # A feature that is null throughout has no weight, but it has a mean.
+        features = weights.sparkSession.range(1).selectExpr(f"explode(array({', '.join(map(repr, self.features))}))", "0D")
+        means = (
+            weights.where(f"feature != '{INTERCEPT[0]}'")
+            .selectExpr("feature", "weight * copies AS total")
+            .union(features)
+            .groupBy("feature")
+            .agg(*exprs("string(NULL)", f"sum(total) / {self.positives + self.negatives}L"))
+        )
+        return LogisticModel.from_rows(weights.drop("copies").union(means), settings)
+
+
+class _Block:
+    """The rows of some users inside a task, with each user's best weight for the given terms."""
+
+    def __init__(self, packed: dict, terms: np.ndarray, class_shares: np.ndarray, l2_reg: float):
+        self.owner, levels, counts, self.has_weight = (
+            np.frombuffer(packed[name], kind) for name, kind in _BLOCK_FIELDS.items()
         )
-        current = weights.attach(rows, feature, "inner")
-    return weights.rows.selectExpr(f"'{feature}'", feature, "weight")
+        self.levels, self.counts = levels.reshape(len(self.owner), -1).T, counts.reshape(-1, 2)
+        self.share, self.bought = self.counts @ class_shares, self.counts[:, 0] * class_shares[0]
+        self.l2_reg, self.weights = l2_reg, np.zeros(len(self.has_weight))
+
+        shared, steps = terms[self.levels].sum(axis=0), np.ones(1)
+        while np.abs(steps).max() > _USER_TOLERANCE:
+            self.margins = shared + self.weights[self.owner]
+            likelihoods = (1 + np.tanh(self.margins / 2)) / 2
+            self.slopes = self.share * likelihoods - self.bought
+            self.curvatures = self.share * likelihoods * (1 - likelihoods)
+            self.stiffness = np.bincount(self.owner, self.curvatures) + l2_reg
+            steps = self.has_weight * (np.bincount(self.owner, self.slopes) + l2_reg * self.weights) / self.stiffness
+            # Shortened like this, a Newton step on a logistic loss never overshoots.
+            self.weights -= np.sign(steps) * np.log1p(np.abs(steps))
+
+    def add_to(self, sums: np.ndarray) -> None:
+        """Add this block to the sums of an `Expansion`."""
+        # A user's weight gives way when a term changes, which flattens the loss: a little for a product's
+        # term, which touches one of their rows, and a lot for an attribute's, which touches all.
+        giving = (self.has_weight / self.stiffness)[self.owner]
+        by_product = self.curvatures * (1 - giving * self.curvatures)
+        by_attribute = self.curvatures * np.where(giving > 0, giving * self.l2_reg, 1)
+        for group, levels in enumerate(self.levels):
+            np.add.at(sums[0], levels, self.slopes)
+            np.add.at(sums[1], levels, by_attribute if group else by_product)
+        losses = self.share * np.logaddexp(0, self.margins) - self.bought * self.margins
+        sums[:, -1] += losses.sum() + self.l2_reg * np.sum(self.weights**2) / 2, by_attribute.sum()
+
+    def weight_rows(self, user_ids: list[str | None]) -> pa.RecordBatch:
+        """Each user's weight, and the number of their rows."""
+        copies = np.bincount(self.owner, self.counts.sum(axis=1))
+        users = {"user_id": pa.array(user_ids, pa.string()), "weight": self.weights, "copies": copies}
+        return pa.record_batch(users).filter(self.has_weight)
