@@ -1,56 +1,36 @@
-"""Exact classification metrics.
+"""Exact classification metrics, of labelled rows or of all pairs of an account and a product.
 
-All of them are taken from tallies: rows with a `margin` and numbers of `positives` and `negatives`,
-which add up over the rows of one margin.
+For all pairs, `MarginGrid` counts every pair as a negative, and each bought pair then changes sides.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.functions.logit import log_loss, sigmoid
+from shelfrank.models.logistic.examples import LABEL
+from shelfrank.models.logistic.margin_grid import MarginGrid
 from shelfrank.models.logistic.prediction import MARGIN
-from shelfrank.operators.numbering import number_rows, with_each
 from shelfrank.operators.pairs import PairSpace
-from shelfrank.session import task_count
+from shelfrank.session import checkpoint, concurrently
 
 
-def tally_rows(rows: DataFrame) -> DataFrame:
-    """The tallies of rows that have a `margin` and a `target_interaction`."""
-    return rows.selectExpr("margin", "target_interaction AS positives", "1 - target_interaction AS negatives")
-
-
-def tally_all_pairs(scored: PairSpace) -> DataFrame:
-    """The tallies of all pairs, of which the bought ones are positive.
-
-    The pairs are not listed. Their margins are distributed as the sum of two independent terms, so
-    the histogram of the user terms is convolved with that of the product terms. That counts every
-    pair as a negative, and each bought pair then changes sides.
-    """
-    product_terms = scored.products.rows.groupBy("product_term").agg(F.expr("count(*) AS products"))
-    user_terms = scored.users.groupBy("user_term").agg(F.expr("count(*) AS users"))
-    convolved = with_each(
-        user_terms.repartition(task_count(user_terms.sparkSession), "user_term"),
-        number_rows(product_terms, ["product_term"]),
-    ).selectExpr(f"{MARGIN} AS margin", "0L AS positives", "users * products AS negatives")
-    return convolved.union(scored.bought_pairs().selectExpr(MARGIN, "1L", "-1L"))
-
-
-def classification_metrics(tallies: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row of metrics, with a likelihood above `threshold` taken as predicting a purchase.
+def classification_metrics(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """One row of metrics for rows with a `margin` and a label. A likelihood above `threshold` predicts 1.
 
     The area under the ROC curve counts, for each positive, the negatives below it. That is done
     within each range of margins, and then across one summary row per range.
     """
-    is_predicted = f"margin > {math.log(threshold / (1 - threshold))!r}D"
+    is_predicted = _exceeds(threshold)
     below = "sum(negatives) OVER (PARTITION BY part ORDER BY margin) - negatives / 2"
     ranges = (
-        _add_up(tallies, "margin")
+        rows.groupBy("margin")
+        .agg(*exprs(f"sum({LABEL}) AS positives", f"sum(1 - {LABEL}) AS negatives"))
         .repartitionByRange("margin")
         .selectExpr("*", "spark_partition_id() AS part")
         .selectExpr("*", f"positives * ({below}) AS wins")
@@ -62,75 +42,106 @@ def classification_metrics(tallies: DataFrame, threshold: float = 0.5) -> DataFr
                 f"sum(if({is_predicted}, positives, 0)) AS tp",
                 f"sum(if({is_predicted}, negatives, 0)) AS fp",
                 f"sum({log_loss('margin', 'positives', 'negatives')}) AS loss",
-                "sum(wins) AS wins",
+                "sum(wins) AS within",
             )
         )
-        .selectExpr("*", "double(sum(negatives) OVER (ORDER BY part) - negatives) AS lower_ranges")
     )
-    totals = ranges.selectExpr(
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in ("positives", "negatives", "tp", "fp")),
-        "sum(loss) AS loss",
-        "sum(wins + positives * lower_ranges) AS wins",
+    lower_ranges = "double(sum(negatives) OVER (ORDER BY part) - negatives)"
+    return _metrics(ranges.selectExpr("*", f"within + positives * {lower_ranges} AS wins"))
+
+
+def metrics_of_all_pairs(scored: PairSpace, threshold: float = 0.5) -> DataFrame:
+    """The same metrics over all pairs, of which the bought ones are positive."""
+    grid, bought = concurrently(
+        scored.users.sparkSession, lambda: MarginGrid.of(scored), lambda: checkpoint(_bought_margins(scored))
     )
-    return totals.selectExpr(
-        "positives + negatives AS pair_count",
-        "positives AS positive_count",
-        "try_divide(tp, tp + fp) AS precision",
-        "try_divide(tp, positives) AS recall",
-        "try_divide(tp + negatives - fp, positives + negatives) AS accuracy",
-        "try_divide(2 * tp, tp + fp + positives) AS f1_score",
-        "try_divide(loss, positives + negatives) AS log_loss",
-        "try_divide(wins, double(positives) * negatives) AS roc_auc",
+    changing_sides = bought.selectExpr(
+        "count(*) AS positives",
+        "-count(*) AS negatives",
+        f"count_if({_exceeds(threshold)}) AS tp",
+        f"-count_if({_exceeds(threshold)}) AS fp",
+        f"sum({log_loss('margin', '1', '(-1)')}) AS loss",
+        "-pow(count(*), 2) / 2 AS wins",
     )
+    return _metrics(_stacked(grid.as_negatives(_log_odds(threshold)), grid.wins_of(bought), changing_sides))
 
 
-def threshold_curve(tallies: DataFrame, percents: Sequence[int]) -> DataFrame:
+def threshold_curve(scored: PairSpace, percents: Sequence[int]) -> DataFrame:
     """The errors, precision and recall when likelihoods above each percentage predict a purchase."""
     percents = sorted({int(percent) for percent in percents})
-    passed = " + ".join(f"int(likelihood > {percent / 100}D)" for percent in percents)
+    passed = " + ".join(f"int({_exceeds(percent / 100)})" for percent in percents)
     points = ", ".join(
         f"""struct({percent} AS threshold_percent,
-            coalesce(sum(if(passed > {lower}, positives, 0)), 0) AS tp,
-            coalesce(sum(if(passed > {lower}, negatives, 0)), 0) AS fp)"""
+            coalesce(sum(if(passed > {lower}, bought, 0)), 0) AS tp,
+            coalesce(sum(if(passed > {lower}, pairs, 0)), 0) AS predicted)"""
         for lower, percent in enumerate(percents)
     )
-    totals = _add_up(_with_likelihood(tallies), f"{passed} AS passed").selectExpr(
-        "coalesce(sum(positives), 0) AS positives",
-        "coalesce(sum(negatives), 0) AS negatives",
-        f"array({points}) AS points",
+    totals = _stacked(
+        MarginGrid.of(scored).pairs_passing([_log_odds(percent / 100) for percent in percents]),
+        _bought_margins(scored).groupBy(*exprs(f"{passed} AS passed")).agg(*exprs("count(*) AS bought")),
+    ).selectExpr(
+        "coalesce(sum(bought), 0) AS positives", "coalesce(sum(pairs), 0) AS pairs", f"array({points}) AS points"
     )
-    return totals.selectExpr("positives", "negatives", "inline(points)").selectExpr(
+    return totals.selectExpr("positives", "pairs", "inline(points)").selectExpr(
         "threshold_percent",
         "tp AS true_positives",
-        "fp AS false_positives",
+        "predicted - tp AS false_positives",
         "positives - tp AS false_negatives",
-        "negatives - fp AS true_negatives",
-        "try_divide(tp, tp + fp) AS precision",
+        "pairs - predicted - (positives - tp) AS true_negatives",
+        "try_divide(tp, predicted) AS precision",
         "try_divide(tp, positives) AS recall",
     )
 
 
-def calibration(tallies: DataFrame, bands: int) -> DataFrame:
+def calibration(scored: PairSpace, bands: int) -> DataFrame:
     """For equally wide bands of likelihood, from 1, the mean likelihood against the share bought."""
+    band = f"int(least(floor({sigmoid('margin')} * {int(bands)}) + 1, {int(bands)})) AS band"
     return (
-        _with_likelihood(tallies)
-        .selectExpr("*", "positives + negatives AS pairs")
-        .groupBy(F.expr(f"int(least(floor(likelihood * {int(bands)}) + 1, {int(bands)})) AS band"))
-        .agg(
-            *exprs(
-                "sum(pairs) AS pair_count",
-                "sum(positives) AS bought_pairs",
-                "sum(pairs * likelihood) / sum(pairs) AS mean_likelihood",
-                "sum(positives) / sum(pairs) AS purchase_rate",
-            )
+        _stacked(MarginGrid.of(scored).likelihood_bands(bands), _bought_margins(scored).selectExpr(band, "margin"))
+        .groupBy("band")
+        .agg(*exprs("sum(pairs) AS pair_count", "count(margin) AS bought_pairs", "sum(likelihoods) AS total"))
+        .where("pair_count > 0")
+        .selectExpr(
+            "band",
+            "pair_count",
+            "bought_pairs",
+            "total / pair_count AS mean_likelihood",
+            "bought_pairs / pair_count AS purchase_rate",
         )
     )
 
 
-def _with_likelihood(tallies: DataFrame) -> DataFrame:
-    return tallies.selectExpr("*", f"{sigmoid('margin')} AS likelihood")
+def _metrics(partial_sums: DataFrame) -> DataFrame:
+    totals = partial_sums.selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in ("positives", "negatives", "tp", "fp")),
+        "sum(loss) AS loss",
+        "sum(wins) AS wins",
+    )
+    return totals.selectExpr(
+        "positives + negatives AS pair_count",
+        "positives AS positive_count",
+        "try_divide(tp, tp + fp) AS precision",
+        "try_divide(tp, positives) AS recall",
+        "try_divide(tp + negatives - fp, positives + negatives) AS accuracy",
+        "try_divide(2 * tp, tp + fp + positives) AS f1_score",
+        "try_divide(loss, positives + negatives) AS log_loss",
+        "try_divide(wins, double(positives) * negatives) AS roc_auc",
+    )
+
+
+def _bought_margins(scored: PairSpace) -> DataFrame:
+    return scored.bought_pairs().selectExpr(f"{MARGIN} AS margin")
+
+
+def _stacked(*partial_sums: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial_sums)
+
+
+def _log_odds(probability: float) -> float:
+    if 0 < probability < 1:
+        return math.log(probability / (1 - probability))
+    return math.inf if probability >= 1 else -math.inf
 
 
-def _add_up(tallies: DataFrame, by: str) -> DataFrame:
-    sums = exprs("sum(positives) AS positives", "sum(negatives) AS negatives")
-    return tallies.groupBy(F.expr(by)).agg(*sums)
+def _exceeds(probability: float) -> str:
+    return f"margin > double('{_log_odds(probability)!r}')"
