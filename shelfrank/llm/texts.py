@@ -6,6 +6,7 @@ A null text is empty throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -46,11 +47,15 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         self.data, self.byte_offsets = joined_bytes(texts, b" ")
-        self.in_word = (self.data != SPACE) & ((self.data < ord("\t")) | (self.data > ord("\r")))
-        self.starts, self.ends = true_ranges(self.in_word)
+        in_word = (self.data != SPACE) & ((self.data < ord("\t")) | (self.data > ord("\r")))
+        self.starts, self.ends = true_ranges(in_word)
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
         self.counts = np.diff(self.offsets)
-        self.hashes = hash_ranges(self.data, self.starts, self.ends)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_ranges(self.data, self.starts, self.ends)
 
 
 def code_points(text: str) -> np.ndarray:

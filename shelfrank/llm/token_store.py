@@ -30,7 +30,7 @@ from shelfrank.functions.draws import DEFAULT_SEED, uniform
 from shelfrank.llm import shared_files
 from shelfrank.llm.arrays import offsets_of, runs
 from shelfrank.llm.corpus import measure_texts
-from shelfrank.llm.texts import as_bytes, slices
+from shelfrank.llm.texts import slices
 from shelfrank.llm.tokenizing import Encoder, id_format
 from shelfrank.operators.numbering import with_total_before
 from shelfrank.session import checkpoint, tasks_for
@@ -40,11 +40,14 @@ SHARD_TEXT_BYTES = 160 * 2**20
 
 _MAGIC = b"TOKENS1"
 _HEADER = "<7sc32s"
-_ENTRY = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("offset", "<i8"), ("size", "<u4"), ("n_tokens", "<u4")])
+_ENTRY = np.dtype(
+    [("has_id", "?"), ("doc_id", "<i8"), ("offset", "<i8"), ("size", "<u4"), ("n_tokens", "<u4")]
+)
 _MANIFEST = "name string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, n_bytes long"
 
 _DICTIONARY_FILE = "dictionary.zdict"
 _LONGEST_SAMPLE_BYTES = 8192
+_ENCODED_BYTES = 2**20
 _READ_TOKENS = 2**20
 
 
@@ -79,17 +82,21 @@ def write_tokens(
     header = struct.pack(_HEADER, _MAGIC, code.encode(), hashlib.sha256(dictionary).digest())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches)
+        parts = slices(batches, _ENCODED_BYTES)
         if (first := next(parts, None)) is not None:
             compressor = zstandard.ZstdCompressor(
                 level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
             )
-            yield _write_shard(chain([first], parts), folder, header, Encoder(definition.value, end_id), compressor)
+            yield _write_shard(
+                chain([first], parts), folder, header, Encoder(definition.value, end_id), compressor
+            )
 
     # The input partition parts identical rows, of which there may be more than one task should take.
     keyed = docs.selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
     order = ("doc_id", "text_hash", "origin")
-    tasks = tasks_for(spark, size + _ENTRY.itemsize * count, max(1, SHARD_TEXT_BYTES // 128), SHARD_TEXT_BYTES)
+    tasks = tasks_for(
+        spark, size + _ENTRY.itemsize * count, max(1, SHARD_TEXT_BYTES // 128), SHARD_TEXT_BYTES
+    )
     ordered = keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = checkpoint(ordered.mapInArrow(write, _MANIFEST))
     with_total_before(shards, ["name"], "n_tokens", "start").write.parquet(f"{folder}/manifest")
@@ -107,7 +114,9 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None
     wanted = None if doc_ids is None else np.array(doc_ids, np.int64)
     if wanted is not None:
         ids = F.lit(wanted.tolist()).cast("array<long>")
-        shards = shards.where(F.exists(ids, lambda one: one.between(F.col("first_doc_id"), F.col("last_doc_id"))))
+        shards = shards.where(
+            F.exists(ids, lambda one: one.between(F.col("first_doc_id"), F.col("last_doc_id")))
+        )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +131,13 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None
 def _sample_ids(docs: DataFrame, definition: Broadcast, end_id: int, wanted: int, count: int) -> list[bytes]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value, end_id)
-        for batch in batches:
-            yield pa.record_batch([pa.array(map(encoder.encode, as_bytes(batch["text"])), pa.binary())], ["ids"])
+        for batch in slices(batches, _ENCODED_BYTES):
+            yield pa.record_batch([pa.array(encoder.encode(batch["text"]), pa.binary())], ["ids"])
 
     drawn = docs.selectExpr("text", f"{uniform(DEFAULT_SEED, 'dictionary', 'doc_id')} AS draw")
-    short = drawn.where(f"draw < {2 * wanted / max(count, 1)}D AND octet_length(text) <= {_LONGEST_SAMPLE_BYTES}")
+    short = drawn.where(
+        f"draw < {2 * wanted / max(count, 1)}D AND octet_length(text) <= {_LONGEST_SAMPLE_BYTES}"
+    )
     sample = short.orderBy("draw", "text").limit(wanted).mapInArrow(encode, "ids binary")
     return [bytes(row.ids) for row in sample.collect()]
 
@@ -150,11 +161,11 @@ def _write_shard(
     with shared_files.open_output(f"{folder}/{name}.ids") as file:
         written = file.write(header)
         for batch in batches:
-            encoded = [encoder.encode(text) for text in as_bytes(batch["text"])]
+            encoded = encoder.encode(batch["text"])
             frames = [compressor.compress(ids) for ids in encoded]
             entries = np.empty(len(batch), _ENTRY)
             entries["has_id"], entries["doc_id"] = batch["doc_id"].is_valid(), batch["doc_id"].fill_null(0)
-            entries["n_tokens"] = [len(ids) // encoder.id_bytes for ids in encoded]
+            entries["n_tokens"] = [len(ids) // encoder.id_type.itemsize for ids in encoded]
             entries["size"] = [len(frame) for frame in frames]
             entries["offset"] = written + offsets_of(entries["size"])[:-1]
             written += file.write(b"".join(frames))

@@ -1,17 +1,21 @@
-"""Texts as serialized token ids, used inside tasks."""
+"""Texts as token ids, used inside tasks."""
 
 from __future__ import annotations
 
-import struct
-
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# The most words whose ids one task remembers (about 130 MB), and the longest such word.
-REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
+from shelfrank.llm.arrays import find, hash_ranges
+from shelfrank.llm.texts import Words, as_bytes
+
+# A task forgets the words that it has encoded once their ids take this much.
+REMEMBERED_BYTES = 32 * 2**20
 
-_CLOSING_MARKS = b".,;:!?"
-_PROBE = " It's  a test,\tisn't it?!\r\n\nÉté: 2024... x=(1+2); the end.\x0b\x0c".encode()
+_CLOSING_MARKS = list(b".,;:!?")
+_WORDS_AT_ONCE = 4096
+_PROBE = " It's  a test,\tisn't it?!\r\n\nÉté: 2024... x=(1+2); so; is: it? yes! the end.\x0b\x0c"
 
 
 def id_format(tokenizer: Tokenizer, end_id: int) -> str:
@@ -19,41 +23,67 @@ def id_format(tokenizer: Tokenizer, end_id: int) -> str:
     return "H" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "I"
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes whole texts as little-endian ids, followed by `end_id`.
 
-    Many tokenizers drop white space and never merge across it, nor across the end of a word before a
-    closing mark. For those, each distinct word goes through the tokenizer once and is then looked up,
-    which is several times faster. A probe text tells whether a tokenizer is of that kind.
+    Many tokenizers drop white space and never merge across it, nor a letter with the mark that closes its
+    word. For those, each distinct word goes through the tokenizer once and is then looked up by a 64-bit
+    hash, which is several times faster. A probe text tells whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str, end_id: int):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._format = id_format(self._tokenizer, end_id)
-        self._end = struct.pack(f"<{self._format}", end_id)
-        self.id_bytes = len(self._end)
-        self.by_word = self._of_words(_PROBE) == self._of_text(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text and the end id."""
-        return (self._of_words(text) if self.by_word else self._of_text(text)) + self._end
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = self._of_text(word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def _of_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _of_text(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{self._format}", *ids)
+        self.id_type = np.dtype(f"<{id_format(self._tokenizer, end_id)}")
+        self._end = np.array(end_id, self.id_type).tobytes()
+        self._forget()
+        self.by_word = self._of_words(pa.array([_PROBE])) == self._of_texts([_PROBE.encode()])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The serialized ids of each text."""
+        lists = self._of_words(texts) if self.by_word else self._of_texts(as_bytes(texts))
+        pieces = np.split(lists.values.to_numpy().astype(self.id_type), lists.offsets.to_numpy()[1:-1])
+        return [ids.tobytes() + self._end for ids in pieces]
+
+    def _forget(self) -> None:
+        """Start with no words. Their `_hashes` are sorted, and `_rows` says where in `_ids` each one is."""
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._ids = self._of_texts([])
+
+    def _of_texts(self, texts: list[bytes]) -> pa.ListArray:
+        strings = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def _of_words(self, texts: pa.Array) -> pa.ListArray:
+        words = Words(texts)
+        letter = words.data[words.ends - 2] | 0x20
+        follows_letter = (letter >= ord("a")) & (letter <= ord("z"))
+        is_closed = np.isin(words.data[words.ends - 1], _CLOSING_MARKS) & follows_letter
+        closed = np.flatnonzero(is_closed)
+        marks = words.ends[closed] - 1
+        starts, ends = np.insert(words.starts, closed + 1, marks), np.insert(words.ends, closed, marks)
+
+        kinds, hashes = pd.factorize(hash_ranges(words.data, starts, ends), sort=True)
+        example = np.empty(len(hashes), np.int64)
+        example[kinds] = np.arange(len(kinds))
+        by_word = self._look_up(hashes, words.data.tobytes(), starts[example], ends[example]).take(kinds)
+        return pa.ListArray.from_arrays(
+            by_word.offsets.take(np.searchsorted(starts, words.byte_offsets)), by_word.values
+        )
+
+    def _look_up(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """The ids of distinct words in order of their hashes. New ones are encoded and remembered."""
+        if self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        new = np.flatnonzero(find(self._hashes, hashes) < 0)
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, len(self._ids) + np.arange(len(new)))
+        words = [data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        encoded = (
+            self._of_texts(words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)
+        )
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        return self._ids.take(self._rows[find(self._hashes, hashes)])

@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -48,11 +49,14 @@ def read_back(spark, folder, doc_ids=None):
 def test_encoding_by_word_equals_encoding_the_whole_text(encoders, pieces):
     (encoder, tokenizer), text = encoders, "".join(pieces)
     assert encoder.by_word
-    assert list(np.frombuffer(encoder.encode(text.encode()), "<u2")) == [*tokenizer.encode(text).ids, 1]
+    for ids in encoder.encode(pa.array([text, text])):
+        assert list(np.frombuffer(ids, "<u2")) == [*tokenizer.encode(text).ids, 1]
 
 
 def test_the_given_documents(spark, medium_shop, word_file):
-    found, expected = token_files(spark, medium_shop).collect(), expected_rows(given_texts(medium_shop), word_file)
+    found, expected = token_files(spark, medium_shop).collect(), expected_rows(
+        given_texts(medium_shop), word_file
+    )
     digests = [(doc, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc, start, ids in expected]
     assert sorted(row[:4] for row in found) == digests
 
@@ -62,8 +66,10 @@ def test_the_given_documents(spark, medium_shop, word_file):
 
 def test_odd_texts_over_many_files_and_single_lookups(spark, tmp_path, word_file, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.token_store.SHARD_TEXT_BYTES", 60_000)
-    monkeypatch.setattr("shelfrank.llm.tokenizing.REMEMBERED_WORDS", 50)
-    texts = dict(enumerate([*ODD_TEXTS, prose(0, 50_000), "y" * 5_000, *(prose(n, n) for n in range(60))], -9))
+    monkeypatch.setattr("shelfrank.llm.tokenizing.REMEMBERED_BYTES", 50)
+    texts = dict(
+        enumerate([*ODD_TEXTS, prose(0, 50_000), "y" * 5_000, *(prose(n, n) for n in range(60))], -9)
+    )
     folder, expected = str(tmp_path / "a store"), expected_rows(texts, word_file)
     assert write_tokens(table(spark, texts.items()), folder, word_file, 1).count() > 4
 
@@ -83,7 +89,9 @@ def test_a_tokenizer_that_keeps_white_space_and_wide_ids(spark, tmp_path):
 
 
 def test_null_and_repeated_ids_and_a_foreign_dictionary(spark, tmp_path, word_file):
-    docs = with_clashing_columns(table(spark, [(2, "a"), (2, "a"), (None, "a"), (0, "a")]), "origin text_hash start")
+    docs = with_clashing_columns(
+        table(spark, [(2, "a"), (2, "a"), (None, "a"), (0, "a")]), "origin text_hash start"
+    )
     write_tokens(docs, str(tmp_path), word_file, 1)
     assert [row[:2] for row in read_back(spark, str(tmp_path))] == [(None, 0), (0, 2), (2, 4), (2, 6)]
     assert [row[:2] for row in read_back(spark, str(tmp_path), [0])] == [(0, 2)]
