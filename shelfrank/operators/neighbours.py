@@ -18,26 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import draws
-from shelfrank.functions.matrices import best_columns, locate, to_lists, to_matrix
+from shelfrank.functions.cells import Cells
+from shelfrank.functions.matrices import locate, to_lists, to_matrix
 from shelfrank.operators import tiles
 from shelfrank.operators.joins import Dimension
+from shelfrank.operators.numbering import with_total_before
 from shelfrank.operators.ranking import top_k_per_group
-from shelfrank.operators.reduction import sum_arrays
-from shelfrank.operators.sampling import sample_rows
 from shelfrank.session import checkpoint, concurrently, tasks_for, use_all_cores
 
-# Up to this many points, scoring them all costs less than building and probing an index.
-EXACT_SEARCH_POINTS = 16_384
-
-# Cells aim at this many points. Their number is capped, which bounds the broadcast centres.
+# Cells aim at the square root of the number of points, but at no more than this.
 CELL_POINTS = 1024
-MAX_CELLS = 131_072
 
-CLUSTERING_PASSES = 3
-CLUSTERING_POINTS_PER_CELL = 64
+# The centres are fitted to a sample of so many points for each, and of at most so many in all. Every
+# point is indexed.
+SAMPLE_PER_CENTRE = 128
+LARGEST_SAMPLE = 500_000
+
 CALIBRATION_QUERIES = 512
 
-_SCORES_PER_STEP = 2**22
 _LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -85,9 +83,9 @@ def nearly_best_points(
     answered by the exact search.
     """
     spark, query_key = queries.sparkSession, queries.columns[0]
-    point_count = points.count()
-    if point_count <= EXACT_SEARCH_POINTS:
-        return tiles.best_points(queries, points, k, excluded, decimals)
+    point_count, query_count = concurrently(spark, points.count, queries.count)
+    if point_count == 0 or query_count == 0:
+        return tiles.best_points(queries, points, k)
     if excluded is not None:
         excluded = checkpoint(excluded.select(query_key, points.columns[0]))
 
@@ -97,14 +95,20 @@ def nearly_best_points(
             theirs = few.select(query_key).attach(excluded, query_key, "left_semi")
         return tiles.best_points(few.rows, points, k, theirs, decimals)
 
-    query_count = queries.count()
+    def fit_cells() -> Cells:
+        centres = math.ceil(math.sqrt(point_count / min(CELL_POINTS, math.sqrt(point_count))))
+        size = min(LARGEST_SAMPLE, SAMPLE_PER_CENTRE * centres)
+        return Cells.fit(
+            to_matrix(_pick(points, point_count, size, seed, "centre").toArrow()["factors"]), centres
+        )
+
     sample = Dimension.build(_pick(queries, query_count, CALIBRATION_QUERIES, seed, "calibration"))
-    centres, truth = concurrently(
-        spark, lambda: _cluster(points, point_count, seed), lambda: checkpoint(search_exactly(sample))
+    cells, truth = concurrently(spark, fit_cells, lambda: checkpoint(search_exactly(sample)))
+    shared = spark.sparkContext.broadcast((cells.regions, cells.offsets))
+    homes = _nearest_cells(points, point_count, shared, 1, 1)
+    visits = _nearest_cells(
+        queries, query_count, shared, *_width_for(recall, sample.rows, truth, homes, cells)
     )
-    homes = _nearest_cells(points, point_count, centres, 1)
-    probes = _probes_for(recall, sample.rows, truth, homes, centres.value)
-    visits = _nearest_cells(queries, query_count, centres, probes)
 
     found = checkpoint(_tile_cells(visits, homes, excluded).best(k, decimals))
     short = Dimension.build(queries.join(found.where(f"rank = {int(k)}"), query_key, "left_anti"))
@@ -120,105 +124,57 @@ def _pick(vectors: DataFrame, size: int, count: int, seed: int, purpose: str) ->
     return vectors.where(f"{draw} * {size} < {2 * count + 50}").orderBy(F.expr(draw)).limit(count)
 
 
-def _spread(vectors: DataFrame, count: int) -> tuple[DataFrame, int]:
-    tasks = tasks_for(vectors.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    return vectors.repartition(tasks, vectors.columns[0]), tasks
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1.0)
-
-
-def _closest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the indexes of its `count` closest centres."""
-    steps = math.ceil(len(vectors) * len(centres) / _SCORES_PER_STEP)
-    cells = [best_columns(some @ centres.T, count)[1] for some in np.array_split(vectors, steps)]
-    return np.concatenate(cells).astype(np.int32).reshape(len(vectors), count)
-
-
-def _cluster(points: DataFrame, point_count: int, seed: int) -> Broadcast:
-    """Unit-length cell centres, from a few passes of spherical k-means over a sample."""
-    context = points.sparkSession.sparkContext
-    cell_count = min(MAX_CELLS, math.ceil(point_count / CELL_POINTS))
-    sample_size = min(point_count, cell_count * CLUSTERING_POINTS_PER_CELL)
-    sample = sample_rows(points, points.columns[:1], sample_size / point_count, seed)
-    sample, tasks = _spread(sample, sample_size)
-    sample = checkpoint(sample.select("factors"))
-
-    def recentre(centres: Broadcast) -> Broadcast:
-        def add_members(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            members = _unit(to_matrix(batch["factors"]))
-            np.add.at(total, _closest(members, centres.value, 1)[:, 0], members)
-
-        sums = sum_arrays(sample, tasks, centres.value.shape, add_members)
-        return context.broadcast(_unit(sums + centres.value))
-
-    seeds = _pick(points, point_count, cell_count, seed, "centre").toArrow()
-    centres = context.broadcast(_unit(to_matrix(seeds["factors"])))
-    for _ in range(CLUSTERING_PASSES):
-        centres = recentre(centres)
-    return centres
-
-
-def _nearest_cells(vectors: DataFrame, size: int, centres: Broadcast, count: int) -> DataFrame:
-    """Each of the `size` vectors once for each of its `count` nearest cells."""
+def _nearest_cells(vectors: DataFrame, size: int, centres: Broadcast, regions: int, count: int) -> DataFrame:
+    """Each of the `size` vectors once for each of the `count` nearest cells in its nearest `regions`."""
     key = vectors.columns[0]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = Cells(*centres.value)
         for batch in batches:
-            cells = _closest(to_matrix(batch["factors"]), centres.value, count)
-            yield batch.append_column("cells", to_lists(cells))
+            yield batch.append_column(
+                "cells", to_lists(cells.nearest(to_matrix(batch["factors"]), regions, count))
+            )
 
-    schema = f"{key} string, factors array<double>, cells array<int>"
-    chosen = checkpoint(_spread(vectors, size)[0].mapInArrow(choose, schema))
+    tasks = tasks_for(vectors.sparkSession, size, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    schema = f"{key} string, factors array<double>, cells array<long>"
+    chosen = checkpoint(vectors.repartition(tasks, key).mapInArrow(choose, schema))
     return chosen.selectExpr(key, "factors", "explode(cells) AS cell")
 
 
-def _probes_for(
-    recall: float, sample: DataFrame, truth: DataFrame, homes: DataFrame, centres: np.ndarray
-) -> int:
-    """How many cells the sampled queries must visit to reach `recall` of their true answers.
+def _width_for(
+    recall: float, sample: DataFrame, truth: DataFrame, homes: DataFrame, cells: Cells
+) -> tuple[int, int]:
+    """How many regions, and cells in them, the sampled queries must visit to reach `recall`.
 
-    The sample has a fixed size, which bounds all that is broadcast and collected here.
+    A third of the allowed misses is spent on the regions. The sample has a fixed size, which bounds all
+    that is broadcast and collected here.
     """
     query_key, point_key = sample.columns[0], homes.columns[0]
     answers = homes.join(F.broadcast(truth), point_key).select(query_key, "cell").toArrow()
     if len(answers) == 0:
-        return 1
-    asked = sample.toArrow()
+        return 1, 1
+    asked, wanted = sample.toArrow(), np.asarray(answers["cell"])
     vectors = to_matrix(asked["factors"])[locate(answers[query_key], asked[query_key])]
-    needed = []
-    for vector, cell in zip(vectors, np.asarray(answers["cell"])):
-        closeness = centres @ vector
-        needed.append(1 + np.count_nonzero(closeness > closeness[cell]))
-    return int(np.quantile(needed, recall, method="higher"))
+    regions = int(np.quantile(cells.region_ranks(vectors, wanted), (2 + recall) / 3, method="higher"))
+    return regions, int(np.quantile(cells.cell_ranks(vectors, wanted, regions), recall, method="higher"))
 
 
 def _tile_cells(visits: DataFrame, homes: DataFrame, excluded: DataFrame | None) -> tiles.Tiling:
     """Give each cell its own rectangle of tiles, so that a crowded cell is split."""
-    spark = visits.sparkSession
     query_key, point_key = visits.columns[0], homes.columns[0]
-    sizes = (
-        visits.groupBy("cell")
-        .agg(F.expr(f"int(ceil(count(*) / {tiles.SHARD_QUERIES})) AS shards"))
-        .join(
-            homes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tiles.BLOCK_POINTS})) AS blocks")),
-            "cell",
-        )
-        .toArrow()
-    )
-    areas = np.asarray(sizes["shards"], dtype=np.int64) * np.asarray(sizes["blocks"])
-    sizes = sizes.append_column("first_tile", pa.array(np.cumsum(areas) - areas, pa.int32()))
-    rectangles = F.broadcast(spark.createDataFrame(sizes))
+    shards = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tiles.SHARD_QUERIES})) AS shards"))
+    blocks = homes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tiles.BLOCK_POINTS})) AS blocks"))
+    sizes = shards.join(blocks, "cell").selectExpr("*", "shards * blocks AS area")
+    sizes = with_total_before(sizes, ["cell"], "area", "first_tile")
+    rectangles = Dimension.measure(sizes)
 
-    layout = tiles.Layout(query_key, point_key, "shards", "blocks", "first_tile")
+    layout = tiles.Layout(query_key, point_key, "shards", "blocks", "int(first_tile)")
     if excluded is not None:
-        cells = Dimension.measure(homes.select(point_key, "cell"))
-        excluded = layout.at_pair(cells.attach(excluded, point_key, "inner").join(rectangles, "cell"))
+        placed = Dimension.measure(homes.select(point_key, "cell")).attach(excluded, point_key, "inner")
+        excluded = layout.at_pair(rectangles.attach(placed, "cell", "inner"))
     return tiles.Tiling(
-        layout.along_shard(visits.join(rectangles, "cell").drop("cell")),
-        layout.along_block(homes.join(rectangles, "cell").drop("cell")),
+        layout.along_shard(rectangles.attach(visits, "cell", "inner").drop("cell")),
+        layout.along_block(rectangles.attach(homes, "cell", "inner").drop("cell")),
         excluded,
-        tile_count=int(areas.sum()),
+        tile_count=sizes.selectExpr("coalesce(sum(area), 0)").first()[0],
     )

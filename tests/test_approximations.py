@@ -13,7 +13,6 @@ from tests.plain import ask, frame, pair_set
 @pytest.fixture
 def small_cells(monkeypatch):
     """Limits under which a few thousand vectors go through an index with many, partly split cells."""
-    monkeypatch.setattr("shelfrank.operators.neighbours.EXACT_SEARCH_POINTS", 0)
     monkeypatch.setattr("shelfrank.operators.neighbours.CELL_POINTS", 40)
     monkeypatch.setattr("shelfrank.operators.tiles.BLOCK_POINTS", 64)
     monkeypatch.setattr("shelfrank.operators.tiles.SHARD_QUERIES", 512)
@@ -87,3 +86,21 @@ def test_the_index_recommends_nearly_the_best_and_never_cuts_a_list_short(spark,
     scores = np.where(is_bought, -np.inf, users @ products.T)
     assert (found.score == scores[rows, columns]).all()
     assert (found.score >= np.sort(scores)[rows, -5]).mean() > 0.92
+
+
+@pytest.mark.parametrize("size", ["medium_shop", "large_shop"])
+def test_the_index_is_good_enough_on_the_given_tables(spark, request, size):
+    shop = request.getfixturevalue(size)
+    listed = frame(factorization.approx_mf_recommend(spark, shop))
+    due = ask(
+        shop,
+        "SELECT user_id, min(score) AS fifth, count(*) AS length FROM mf_ranked WHERE rank <= 5 GROUP BY ALL",
+    )
+    assert len(listed) == due.length.sum()
+    assert 0.92 < listed.merge(due).eval("score >= fifth").mean() < 1
+
+    users = ask(shop, "FROM mf_user_factors WHERE list_dot_product(factors, factors) > 0")
+    directions = np.stack(users.factors) / np.linalg.norm(np.stack(users.factors), axis=1, keepdims=True)
+    users["fifth"] = np.partition(directions @ directions.T, -6)[:, -6]
+    similar = frame(factorization.approx_similar_users(spark, shop)).merge(users)
+    assert len(similar) == 5 * len(users) and 0.9 < similar.eval("similarity >= fifth - 1e-9").mean() < 1
