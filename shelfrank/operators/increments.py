@@ -61,7 +61,10 @@ def first_deliveries(
     """
     if stored is None:
         return arrivals.distinct()
-    earlier = stored.where(range_of(arrivals, clustered_by)).select(*keys)
+    return not_among(arrivals.distinct(), stored.where(range_of(arrivals, clustered_by)), keys)
+
+
+def not_among(arrivals: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrivals that no `earlier` row equals in all `keys`, null being equal to null."""
     same = " AND ".join(f"arrival.{key} <=> earlier.{key}" for key in keys)
-    fresh = arrivals.distinct().alias("arrival")
-    return fresh.join(earlier.alias("earlier"), F.expr(same), "left_anti")
+    return arrivals.alias("arrival").join(earlier.select(*keys).alias("earlier"), F.expr(same), "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,7 @@ from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.sampling import mark_evaluation_rows
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import quality
-from shelfrank.sales.interactions import (
-    added_by_load,
-    interaction_table,
-    interactions,
-    load_number,
-    top_purchases,
-)
+from shelfrank.sales.interactions import added_by_load, interaction_table, interactions_of, top_purchases
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, task_count
 from shelfrank.sources.shop import Shop
@@ -56,13 +51,12 @@ def merge_interactions(
     rerun skips exactly the loads that are in.
     """
     shop = Shop(spark, data_dir)
-    load = f"{load_number(cutoffs)} AS load"
-    lines, invoices = shop.lines.selectExpr("*", load), shop.invoices.selectExpr("*", load)
     table = Warehouse(spark, output_dir).table("merged_interactions")
     combine = {"interaction_score": "sum", "first_load": "min", "last_load": "max"}
-    for number in range(1, (last_load or len(cutoffs) + 1) + 1):
+    loads = list(pairwise([None, *sorted(cutoffs), None]))
+    for number, (since, until) in enumerate(loads[:last_load], start=1):
         if not table.has_batch(number):
-            added = added_by_load(lines, invoices, number)
+            added = added_by_load(shop.lines, shop.invoices, since, until)
             changes = added.selectExpr("*", f"{number} AS first_load", f"{number} AS last_load")
             table.upsert(changes, PAIR, number, combine)
     return table.read()
@@ -74,17 +68,18 @@ def export_sorted_interactions(
     """Export the interactions, numbered, as files that are sorted by user and strongest product."""
     shop = Shop(spark, data_dir)
     order = ["user_id", F.desc("interaction_score"), "product_id"]
-    rows = number_rows(interactions(shop.lines, shop.invoices), order).rows
+    rows = number_rows(interactions_of(shop), order).rows
     if task_count(spark) > MAX_SORTED_FILES:
         rows = rows.repartitionByRange(MAX_SORTED_FILES, "position").sortWithinPartitions("position")
-    export = Warehouse(spark, output_dir).table("exports/sorted_interactions")
-    return export.replace(rows.selectExpr("position + 1 AS row_position", *PAIR, "interaction_score"))
+    rows = rows.selectExpr("position + 1 AS row_position", *PAIR, "interaction_score")
+    folder = Warehouse(spark, output_dir).export("sorted_interactions", rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def top_purchases_per_user(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """List each user's most bought products, for a 'buy again' shelf."""
     shop = Shop(spark, data_dir)
-    return top_purchases(checkpoint(interactions(shop.lines, shop.invoices)), k)
+    return top_purchases(checkpoint(interactions_of(shop)), k)
 
 
 def train_eval_split(
@@ -92,7 +87,7 @@ def train_eval_split(
 ) -> DataFrame:
     """Mark a random share of the interactions for evaluation, in a way that growth never changes."""
     shop = Shop(spark, data_dir)
-    return mark_evaluation_rows(interactions(shop.lines, shop.invoices), PAIR, fraction, seed)
+    return mark_evaluation_rows(interactions_of(shop), PAIR, fraction, seed)
 
 
 def interaction_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +100,4 @@ def approx_interaction_quantiles(
 ) -> DataFrame:
     """Estimate the spread of interaction strength and history length, to spot bulk buyers."""
     shop = Shop(spark, data_dir)
-    return quality.interaction_quantiles(checkpoint(interactions(shop.lines, shop.invoices)), percentiles)
+    return quality.interaction_quantiles(checkpoint(interactions_of(shop)), percentiles)

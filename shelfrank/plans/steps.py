@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.models.factorization.model import SCORE
-from shelfrank.models.logistic import evaluation, examples, training
-from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.models.logistic import evaluation, examples
+from shelfrank.operators.joins import Dimension
 from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import flatten, nest
 from shelfrank.operators.sampling import mark_evaluation_rows, sample_unbought
 from shelfrank.sales import popularity
-from shelfrank.sales.attributes import FEATURES
 from shelfrank.sales.market import Market
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.warehouse import Stamp, Warehouse
+from shelfrank.sources.warehouse import PartitionedTable, Stamp, Warehouse
 
 log = logging.getLogger(__name__)
 
 LISTS = "top_recommendations"
 
 
-def report(warehouse: Warehouse, name: str, metrics: DataFrame, stamp: Stamp = None) -> None:
+def with_training(metrics: DataFrame, training: Mapping[str, object]) -> DataFrame:
+    """A model's metrics, followed by the `iterations` that its fit used and whether it `converged`."""
+    return metrics.withColumns({name: F.lit(training[name]) for name in ("iterations", "converged")})
+
+
+def report(warehouse: Warehouse, name: str, metrics: DataFrame, training: Mapping[str, object]) -> None:
     """Store a model's one row of metrics beside it, and log it."""
-    stored = warehouse.table(f"metrics/{name}").replace(metrics, stamp)
+    stored = warehouse.table(f"metrics/{name}").replace(with_training(metrics, training))
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %s", name, stored.first().asDict())
 
@@ -66,18 +71,18 @@ def draw_training_rows(market: Market, limit: int | None, fraction: float, seed:
     return examples.training_rows(space, market.users, sample_unbought(space, limit, seed, fraction))
 
 
-def split_training_rows(rows: DataFrame, seed: int) -> DataFrame:
+def split_training_rows(rows: DataFrame, seed: int, fraction: float = examples.EVAL_FRACTION) -> DataFrame:
     """Mark the rows that are held out for evaluation."""
-    return mark_evaluation_rows(rows, PAIR, examples.EVAL_FRACTION, seed)
-
-
-def train_logistic(
-    warehouse: Warehouse, split: DataFrame, features: Sequence[str] = FEATURES
-) -> LogisticModel:
-    """Fit the purchase model to the rows that are not held out, and replace the saved one."""
-    return training.fit(split.where("NOT is_eval"), features).save(warehouse.model("logistic"))
+    return mark_evaluation_rows(rows, PAIR, fraction, seed)
 
 
 def held_out_metrics(scored: DataFrame) -> DataFrame:
     """The purchase model's metrics on those of the scored rows that were held out."""
-    return evaluation.classification_metrics(evaluation.tally_rows(scored.where("is_eval")))
+    return evaluation.classification_metrics(scored.where("is_eval"))
+
+
+def replace_rows_of_users(table: PartitionedTable, users: Dimension, fresh: DataFrame, stamp: Stamp) -> None:
+    """Make `fresh` all the rows that the stored `users` have, rewriting only their buckets."""
+    buckets = table.partitions_of(users.rows)
+    others = users.attach(table.read_partitions(buckets), "user_id", "left_anti", skewed=False)
+    table.replace_partitions(buckets, others.unionByName(fresh), stamp)

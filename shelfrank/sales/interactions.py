@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs, utc
 from shelfrank.operators.increments import Touched
-from shelfrank.operators.joins import hot_keys, salted_join
+from shelfrank.operators.joins import hot_keys, join_with_salts, salted_join
 from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import nest, top_k_per_group
-from shelfrank.session import checkpoint
+from shelfrank.session import checkpoint, concurrently
+from shelfrank.sources.shop import Shop
 
 IDENTIFIED = "user_id IS NOT NULL AND product_id IS NOT NULL"
 
@@ -27,13 +28,12 @@ def sold_lines(lines: DataFrame) -> DataFrame:
 def purchases(
     lines: DataFrame,
     invoices: DataFrame,
-    line_columns: Sequence[str] = (),
     invoice_columns: Sequence[str] = (),
     invoice_measures: Sequence[str] = (),
 ) -> DataFrame:
     """Sold lines with their buyer: `user_id`, `product_id` and `quantity`, to be summed further.
 
-    A line counts once for each row of its invoice. Further expressions of either table, and
+    A line counts once for each row of its invoice. Further expressions of the invoice, and
     aggregates over the invoice's rows, can be carried along.
 
     Neither table has a key, so the invoices are reduced to one row per buyer and their copies
@@ -43,20 +43,21 @@ def purchases(
     sold = sold_lines(lines)
     billed = invoices.groupBy(*exprs("invoice_id", "account_id AS user_id", *invoice_columns))
     billed = billed.agg(*exprs("count(*) AS copies", *invoice_measures))
-    line_keys = ["invoice_id", "item_id AS product_id", *line_columns]
+    line_keys = ["invoice_id", "item_id AS product_id"]
 
-    if hot := hot_keys(sold.select("invoice_id").union(invoices.select("invoice_id")), "invoice_id"):
+    hot = hot_keys(sold.select("invoice_id").union(invoices.select("invoice_id")), "invoice_id")
+    if hot is not None:
         totals = sold.groupBy(*exprs(*line_keys)).agg(F.expr("sum(quantity) AS units"))
-        matched = salted_join(billed, totals, "invoice_id", hot=hot)
+        matched = join_with_salts(billed, totals, "invoice_id", hot)
     else:
         # Spark underestimates both sides from their compressed size, and would broadcast one.
         matched = sold.selectExpr(*line_keys, "quantity AS units").join(billed.hint("merge"), "invoice_id")
     return matched.selectExpr("*", "units * copies AS quantity")
 
 
-def invoices_for(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The invoices without most of those that a batch of `lines` has no use for."""
-    return Touched.by(lines.select("invoice_id")).thin(invoices)
+def on_invoices_of(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The `history` without most rows whose `invoice_id` does not occur in the `batch`."""
+    return Touched.by(batch.select("invoice_id")).thin(history)
 
 
 def interaction_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -69,9 +70,27 @@ def interactions(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return interaction_table(lines, invoices).where(IDENTIFIED)
 
 
-def bought_pairs(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+def interactions_of(shop: Shop) -> DataFrame:
+    """The `interactions` as stored in a warehouse among the inputs, or else as derived from the sources."""
+    if stored := shop.stored("interactions"):
+        return stored.read().where(IDENTIFIED)
+    return interactions(shop.lines, shop.invoices)
+
+
+def bought_pairs(shop: Shop) -> DataFrame:
     """The distinct pairs of a user and a product that they bought."""
-    return interactions(lines, invoices).selectExpr(*PAIR)
+    return interactions_of(shop).selectExpr(*PAIR)
+
+
+def dated_purchases(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The `purchases` that have both ids and a `date_created`."""
+    dated = invoices.where("date_created IS NOT NULL")
+    return purchases(lines, dated, invoice_columns=["date_created"]).where(IDENTIFIED)
+
+
+def first_purchases(dated: DataFrame) -> DataFrame:
+    """Each pair among some `dated_purchases`, with the time of its `first_purchase`."""
+    return dated.groupBy(*PAIR).agg(F.expr("min(date_created) AS first_purchase"))
 
 
 def buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -81,30 +100,33 @@ def buyers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return salted_join(billed, with_sales, "invoice_id").select("user_id")
 
 
-def load_number(cutoffs: Sequence[datetime]) -> str:
-    """An expression for the load, from 1, that brings a row. Each cutoff starts a further load."""
-    passed = [f"if(effective_load_time >= {utc.instant(cutoff)}, 1, 0)" for cutoff in cutoffs]
-    return " + ".join(["1", *passed])
-
-
-def added_by_load(lines: DataFrame, invoices: DataFrame, load: int) -> DataFrame:
-    """What one load adds to the interactions. Both tables have a `load` column.
+def added_by_load(
+    lines: DataFrame, invoices: DataFrame, since: datetime | None, until: datetime | None
+) -> DataFrame:
+    """What the rows loaded from `since` up to `until` add to the interactions of all earlier rows.
 
-    A line and an invoice row count when the later of the two arrives. Earlier rows are looked at
+    Rows without a load time belong to the first load, which has no `since`. A line and an invoice row
+    count when the later of the two arrives. The times reach the scans, and earlier rows are looked at
     only as far as they can belong to an invoice that this load touches.
     """
-    lines = sold_lines(lines).where(f"load <= {int(load)}")
-    invoices = invoices.where(f"load <= {int(load)}")
-    if load > 1:
-        arrived = lines.select("invoice_id", "load").union(invoices.select("invoice_id", "load"))
-        touched = Touched.by(arrived.where(f"load = {load}").select("invoice_id"))
-        lines, invoices = touched.thin(lines), touched.thin(invoices)
-    return (
-        purchases(lines, invoices, line_columns=["load AS line_load"], invoice_columns=["load"])
-        .where(f"greatest(line_load, load) = {load} AND {IDENTIFIED}")
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(quantity) AS interaction_score"))
+
+    def before(moment: datetime | None) -> str:
+        if moment is None:
+            return "true"
+        return f"effective_load_time IS NULL OR effective_load_time < {utc.instant(moment)}"
+
+    lines, invoices = sold_lines(lines).where(before(until)), invoices.where(before(until))
+    if since is None:
+        return interactions(lines, invoices)
+    is_new = f"effective_load_time >= {utc.instant(since)}"
+    new_lines, new_invoices = lines.where(is_new), invoices.where(is_new)
+    with_new_lines, with_old_lines = concurrently(
+        lines.sparkSession,
+        lambda: purchases(new_lines, on_invoices_of(new_lines, invoices)),
+        lambda: purchases(on_invoices_of(new_invoices, lines.where(before(since))), new_invoices),
     )
+    added = with_new_lines.unionByName(with_old_lines).where(IDENTIFIED)
+    return added.groupBy(*PAIR).agg(F.expr("sum(quantity) AS interaction_score"))
 
 
 def top_purchases(interactions: DataFrame, k: int) -> DataFrame:

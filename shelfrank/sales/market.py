@@ -37,7 +37,7 @@ class Market:
         return cls(
             attributes.user_features(shop.accounts, shop.invoices),
             attributes.product_features(shop.lines),
-            bought_pairs(shop.lines, shop.invoices),
+            bought_pairs(shop),
         )
 
     @classmethod
@@ -46,7 +46,7 @@ class Market:
         return cls(
             attributes.account_ids(shop.accounts).selectExpr("user_id", "true AS has_account"),
             attributes.product_ids(shop.lines),
-            bought_pairs(shop.lines, shop.invoices),
+            bought_pairs(shop),
         )
 
     @property

@@ -1,6 +1,5 @@
 """Jobs that keep tables current as files arrive, with Structured Streaming.
 
-None of them drops a row for being late, so none uses a watermark. Totals whose size follows the
-result live in Spark's state store. Where the state would be a copy of the whole input (recognising
-repeats, pairing two streams), each batch is matched against the stored Parquet rows instead.
+None of them drops a row for being late, so none uses a watermark. State that could then only grow is
+kept in the stored tables instead of Spark's state store, and a batch reads just the part that it touches.
 """

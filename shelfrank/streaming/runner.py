@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfrank.session import SHUFFLE_PARTITIONS_SETTING
+from shelfrank.sources.files import Folder
 from shelfrank.sources.warehouse import Table, Warehouse
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
-# State that follows the catalogue, not the sales, is kept in at most this many partitions. Each
-# costs a file per batch, and a cluster's usual thousands would hold a row or two apiece.
-CATALOGUE_STATE_PARTITIONS = 16
-
 BatchHandler = Callable[[DataFrame, int], object]
 
-_STARTING = threading.Lock()
-
 
 def follow(
     stream: DataFrame,
@@ -30,26 +22,29 @@ def follow(
     name: str,
     interval: str | None,
     mode: str = "append",
-    state_partitions: int | None = None,
 ) -> None:
     """Hand every batch of `stream` to `handle`, keeping the progress in the warehouse as `name`.
 
     Without `interval`, this works off the files that are there and returns. With one, such as
     '5 minutes', it keeps looking for more. After a stop, Spark delivers the unfinished batch again
     under the same number, so `handle` must skip what it has already committed for that number.
+    If no file has ever come, `handle` gets an empty batch -1, so that its tables exist.
     """
-    writer = (
+    progress = warehouse.path(f"_streams/{name}")
+    query = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", warehouse.path(f"_streams/{name}"))
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(handle)
+        .start()
     )
-    with _shuffle_partitions_at_most(warehouse.spark, state_partitions):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not Folder(warehouse.spark, progress).find("offsets/[0-9]*"):
+        typed = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in stream.dtypes)
+        handle(warehouse.spark.range(0).selectExpr(*typed), -1)
 
 
 def upsert_once(table: Table, keys: Sequence[str], changes: DataFrame, number: int) -> None:
@@ -59,18 +54,3 @@ def upsert_once(table: Table, keys: Sequence[str], changes: DataFrame, number: i
         changes.write.format("noop").mode("append").save()
     else:
         table.upsert(changes, keys, number)
-
-
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, which is the only way to size its state."""
-    with _STARTING:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
-        if limit is None or usual <= limit:
-            yield
-            return
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, limit)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)

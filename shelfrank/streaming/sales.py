@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
+from shelfrank.functions.records import with_null_flags
 from shelfrank.functions.utc import MICROS_PER_HOUR
-from shelfrank.operators.increments import Touched, first_deliveries, range_of
-from shelfrank.operators.joins import Dimension, salted_join
+from shelfrank.operators.increments import not_among, range_of
+from shelfrank.operators.joins import Dimension, grid_join
 from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import latest_channel_and_device
-from shelfrank.sales.interactions import IDENTIFIED, invoices_for, purchases, sold_lines
-from shelfrank.session import checkpoint
+from shelfrank.sales.interactions import IDENTIFIED, on_invoices_of, purchases, sold_lines
+from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.streaming.runner import CATALOGUE_STATE_PARTITIONS, FILES_PER_BATCH, follow, upsert_once
+from shelfrank.streaming.runner import FILES_PER_BATCH, follow, upsert_once
 
 
 def stream_load_invoice_items(
@@ -31,18 +32,32 @@ def stream_load_invoice_items(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Load invoice lines as they arrive, storing a row that is delivered twice only once."""
+    """Load invoice lines as they arrive, storing a row that is delivered twice only once.
+
+    The table is partitioned by `entry_date` and keeps a `row_hash`. A batch reads the hashes of its own
+    dates, and whole rows only of the dates on which one of them matches.
+    """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("live/invoice_items")
+    table = warehouse.partitioned("live/invoice_items", "coalesce(unix_date(entry_date), 0)")
 
     def store(batch: DataFrame, number: int) -> None:
-        if not table.has_batch(number):
-            stored = table.read() if table.exists() else None
-            table.append(first_deliveries(batch, stored, batch.columns, "entry_date"), number)
+        if table.has_batch(number):
+            return
+        fresh = batch.distinct().selectExpr("*", f"xxhash64({with_null_flags(batch.columns)}) AS row_hash")
+        if table.exists():
+            fresh = checkpoint(fresh)
+            hashes = Dimension.measure(fresh.select("row_hash"))
+
+            def suspects(dated: DataFrame) -> DataFrame:
+                stored = table.read_partitions(table.partitions_of(dated))
+                return hashes.attach(stored, "row_hash", "left_semi", skewed=False)
+
+            fresh = not_among(fresh, suspects(suspects(fresh)), fresh.columns)
+        table.append(fresh, number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
     follow(lines, store, warehouse, "invoice_items", interval)
-    return table.read()
+    return table.read().drop("row_hash")
 
 
 def stream_purchases(
@@ -88,14 +103,17 @@ def stream_interactions(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the interactions, and the time of each one's last purchase, current as lines arrive."""
+    """Keep the interactions, and the time of each one's last purchase, current as lines arrive.
+
+    Every batch opens the invoices anew, so a line finds all that were delivered before it.
+    """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     combine = {"interaction_score": "sum", "last_purchase": "max"}
     table = warehouse.table("live/interactions")
 
     def add(batch: DataFrame, number: int) -> None:
         if not table.has_batch(number):
-            invoices = invoices_for(batch, shop.invoices)
+            invoices = on_invoices_of(batch, shop.table("invoices"))
             bought = purchases(batch, invoices, invoice_measures=["max(date_created) AS created"])
             changes = exprs("sum(quantity) AS interaction_score", "max(created) AS last_purchase")
             table.upsert(bought.where(IDENTIFIED).groupBy(*PAIR).agg(*changes), PAIR, number, combine)
@@ -116,14 +134,18 @@ def stream_popular_products(
 ) -> DataFrame:
     """Keep the table of best sellers current as lines arrive."""
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("live/popular_products")
+    totals, table = warehouse.table("live/listing_sales"), warehouse.table("live/popular_products")
 
-    def publish(totals: DataFrame, number: int) -> None:
-        table.replace(popularity.best_sellers(totals, count), number)
+    def update(batch: DataFrame, number: int) -> None:
+        if not totals.has_batch(number):
+            sales = popularity.sales_by_listing(batch)
+            totals.replace(_added_up(sales, totals.read(), 3) if totals.exists() else sales, number)
+        if not table.has_batch(number):
+            table.replace(popularity.best_sellers(totals.read(), count), number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
-    totals = popularity.sales_by_listing(lines)
-    follow(totals, publish, warehouse, "popular_products", interval, "complete", CATALOGUE_STATE_PARTITIONS)
+    listed = lines.select("item_id", "product_name", "category", "quantity")
+    follow(listed, update, warehouse, "popular_products", interval)
     return table.read()
 
 
@@ -136,24 +158,26 @@ def stream_weekly_best_sellers(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each week's best sellers current as lines arrive. Only changed weeks are ranked again."""
+    """Keep each week's best sellers current as lines arrive. Only changed weeks are read and ranked again."""
     warehouse = Warehouse(spark, output_dir)
-    totals = warehouse.table("live/weekly_sales")
+    totals = warehouse.partitioned("live/weekly_sales", "unix_date(week_start)")
     lists = warehouse.table("live/weekly_best_sellers")
 
-    def update(changes: DataFrame, number: int) -> None:
-        changes = checkpoint(changes)
-        upsert_once(totals, ["week_start", "product_id"], changes, number)
-        if not lists.has_batch(number):
-            weeks = Dimension.measure(changes.select("week_start").distinct())
-            sales = weeks.attach(totals.read(), "week_start", "left_semi")
-            best = top_k_per_group(sales, ["week_start"], [F.desc("total_quantity_sold"), "product_id"], k)
-            entry = ["product_id", "total_quantity_sold", "line_count"]
-            lists.upsert(nest(best, ["week_start"], entry, "best_sellers"), ["week_start"], number)
+    def update(batch: DataFrame, number: int) -> None:
+        if lists.has_batch(number):
+            return
+        sales = checkpoint(popularity.sales_by_week(batch))
+        weeks = totals.partitions_of(sales)
+        if not totals.has_batch(number):
+            merged = _added_up(sales, totals.read_partitions(weeks), 2) if totals.exists() else sales
+            totals.replace_partitions(weeks, merged, number)
+        order = [F.desc("total_quantity_sold"), "product_id"]
+        best = top_k_per_group(totals.read_partitions(weeks), ["week_start"], order, k)
+        entry = ["product_id", "total_quantity_sold", "line_count"]
+        lists.upsert(nest(best, ["week_start"], entry, "best_sellers"), ["week_start"], number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)
-    weekly = popularity.sales_by_week(lines)
-    follow(weekly, update, warehouse, "weekly_sales", interval, "update", CATALOGUE_STATE_PARTITIONS)
+    follow(lines.select("item_id", "quantity", "entry_date"), update, warehouse, "weekly_sales", interval)
     return flatten(lists.read(), "best_sellers")
 
 
@@ -175,26 +199,34 @@ def stream_user_features(
     return table.read()
 
 
+def _added_up(new: DataFrame, stored: DataFrame, key_count: int) -> DataFrame:
+    """Two tables of totals as one. Their first `key_count` columns are the key."""
+    keys, totals = new.columns[:key_count], new.columns[key_count:]
+    return new.unionByName(stored).groupBy(*keys).agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
+
+
 def _new_matches(arrivals: DataFrame, batch: int, max_micros_apart: int) -> DataFrame:
-    """The matches between all lines and invoices so far that involve a row of this `batch`."""
-    if batch > 0:
-        new = arrivals.where(f"batch = {batch}")
-        near_in_time = arrivals.where(range_of(new, "loaded", max_micros_apart))
-        arrivals = Touched.by(new.select("invoice_id")).thin(near_in_time)
+    """The matches of this batch's lines with all invoices so far, and of earlier lines with its invoices."""
     lines = arrivals.where("is_line").drop("user_id", "date_created")
-    invoices = arrivals.where("NOT is_line").selectExpr(
-        "invoice_id", "user_id", "date_created", "loaded AS billed", "batch AS invoice_batch"
-    )
-    return (
-        salted_join(lines, invoices, "invoice_id")
-        .where(f"greatest(batch, invoice_batch) = {batch} AND abs(loaded - billed) <= {max_micros_apart}")
-        .selectExpr(
-            "invoice_id",
-            "line_number",
-            "product_id",
-            "quantity",
-            "user_id",
-            "date_created",
-            "timestamp_micros(greatest(loaded, billed)) AS matched_at",
+    invoices = arrivals.where("NOT is_line")
+
+    def partners(new: DataFrame, history: DataFrame) -> DataFrame:
+        return on_invoices_of(new, history.where(range_of(new, "loaded", max_micros_apart)))
+
+    def matches(some_lines: DataFrame, some_invoices: DataFrame) -> DataFrame:
+        billed = some_invoices.selectExpr("invoice_id", "user_id", "date_created", "loaded AS billed")
+        in_time = grid_join(some_lines, billed, "invoice_id").where(
+            f"abs(loaded - billed) <= {max_micros_apart}"
         )
+        columns = ("invoice_id", "line_number", "product_id", "quantity", "user_id", "date_created")
+        return in_time.selectExpr(*columns, "timestamp_micros(greatest(loaded, billed)) AS matched_at")
+
+    if batch <= 0:
+        return matches(lines, invoices)
+    new_lines, new_invoices = lines.where(f"batch = {batch}"), invoices.where(f"batch = {batch}")
+    of_new_lines, of_old_lines = concurrently(
+        arrivals.sparkSession,
+        lambda: matches(new_lines, partners(new_lines, invoices)),
+        lambda: matches(partners(new_invoices, lines.where(f"batch < {batch}")), new_invoices),
     )
+    return of_new_lines.union(of_old_lines)

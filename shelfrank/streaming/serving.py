@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.factorization.model import Factorization
@@ -10,7 +12,7 @@ from shelfrank.models.logistic.prediction import PairScorer
 from shelfrank.operators.increments import Touched, first_deliveries
 from shelfrank.operators.pairs import PAIR
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales.interactions import bought_pairs, invoices_for
+from shelfrank.sales.interactions import interactions, on_invoices_of
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
@@ -25,25 +27,30 @@ def stream_refresh_recommendations(
     k: int = LIST_LENGTH,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Drop products from the stored lists as they are bought, and refill the lists.
 
-    Only the users who bought something in a batch are scored again. A list that runs empty is
-    stored as null, which hides its earlier versions.
+    Only the users who bought something in a batch are scored again, and only their buckets of the
+    history and the lists are read. A list that runs empty is removed. Every batch opens the invoices
+    anew, so a line finds all that were delivered before it.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    model = Factorization.from_shop(shop)
-    history = warehouse.table("live/bought_pairs")
-    lists = warehouse.table("live/mf_recommendations")
+    factors = Factorization.from_shop(shop, model)
+    history, lists = warehouse.by_user("live/bought_pairs"), warehouse.by_user("live/mf_recommendations")
     if not lists.exists():
-        lists.replace(steps.nest_factorization_lists(model.recommend(None, k)))
+        lists.replace(steps.nest_factorization_lists(factors.recommend(None, k)))
 
     def refresh(batch: DataFrame, number: int) -> None:
         if not history.has_batch(number):
-            bought = bought_pairs(batch, invoices_for(batch, shop.invoices))
-            history.append(bought.selectExpr("*", f"{number}L AS batch"), number)
+            bought = interactions(batch, on_invoices_of(batch, shop.table("invoices")))
+            history.append(bought.selectExpr(*PAIR, f"{number}L AS batch"), number)
         if not lists.has_batch(number):
-            lists.upsert(_lists_of_buyers(model, history.read(), number, k), ["user_id"], number)
+            buyers = Touched.by(history.read().where(f"batch = {number}").select("user_id"))
+            users = checkpoint(buyers.keys.attach(factors.users, "user_id", "left_semi", skewed=False))
+            theirs = buyers.thin(history.read_partitions(history.partitions_of(users)))
+            ranked = replace(factors, users=users).recommend(theirs.select(*PAIR).distinct(), k)
+            steps.replace_rows_of_users(lists, buyers.keys, steps.nest_factorization_lists(ranked), number)
 
     lines = shop.stream("invoice_items", files_per_batch).selectExpr("invoice_id", "item_id", "quantity")
     follow(lines, refresh, warehouse, "mf_recommendations", interval)
@@ -57,10 +64,11 @@ def stream_score_requests(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Score each product view with the purchase model, once however often it is delivered."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    scorer = PairScorer.build(LogisticModel.from_shop(shop), shop)
+    scorer = PairScorer.build(LogisticModel.from_shop(shop, model), shop)
     table = warehouse.table("live/scored_requests")
 
     def score(batch: DataFrame, number: int) -> None:
@@ -76,12 +84,3 @@ def stream_score_requests(
     )
     follow(views, score, warehouse, "scored_requests", interval)
     return table.read()
-
-
-def _lists_of_buyers(model: Factorization, history: DataFrame, batch: int, k: int) -> DataFrame:
-    """A fresh list for each user with factors who bought something in this `batch`."""
-    buyers = Touched.by(history.where(f"batch = {batch}").select("user_id"))
-    users = checkpoint(buyers.keys.attach(model.users, "user_id", "left_semi", skewed=False))
-    bought = buyers.thin(history).select(*PAIR).distinct()
-    fresh = steps.nest_factorization_lists(Factorization(users, model.products).recommend(bought, k))
-    return users.select("user_id").join(fresh, "user_id", "left")

@@ -6,11 +6,13 @@ import os
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import build_session
 from shelfrank.sources.files import Folder
+from shelfrank.sources.warehouse import Table
 from tests import shops
+from tests.plain import plan_of
 
 # Limits so low that a few dozen rows take the paths meant for tables too large to broadcast.
 CLUSTER_SCALE_LIMITS = {
@@ -23,9 +25,19 @@ CLUSTER_SCALE_LIMITS = {
     "operators.tiles.BLOCK_POINTS": 4,
     "operators.tiles.SHARD_QUERIES": 8,
     "models.logistic.model.INLINE_WEIGHTS": 0,
+    "models.logistic.margin_grid.BLOCK_TERMS": 3,
+    "models.logistic.margin_grid.RANGE_MARGINS": 5,
+    "sales.baskets.PIECE_WIDTH": 3,
 }
 
 
+def given_shop(name: str) -> str:
+    """One of the data sets in the folder that the environment names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving time, since no result may depend on the zone."""
@@ -33,6 +45,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[4]", settings)
@@ -45,19 +58,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     """The smallest of the given data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_shop("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
     """A given data set that is large enough to judge a trained model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_shop("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """The only given data set with enough ratings per product to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_shop("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -85,6 +98,25 @@ def lower_limits(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
     return lower
 
 
+@pytest.fixture
+def plans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[str]:
+    """The plan of everything that is stored in a table or a checkpoint from now on."""
+    seen, frame = [], type(spark.range(0))
+    commit, checkpoint = Table._commit, frame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        seen.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(
+        Table,
+        "_commit",
+        lambda table, base, rows, *more, **named: commit(table, base, noted(rows), *more, **named),
+    )
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return seen
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str, int], None]:
     """Call this to fail once, after a table's files are written but before they are published."""

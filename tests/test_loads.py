@@ -13,7 +13,7 @@ import pytest
 
 from shelfrank.plain_sql import statement_of
 from shelfrank.plans import loads, purchases, records
-from shelfrank.sources.csv_files import CsvTable, TransferError, read_csv, write_csv
+from shelfrank.sources.csv_files import TransferError, read_csv, write_csv
 from shelfrank.sources.schemas import SchemaMismatch
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
@@ -94,9 +94,9 @@ def test_no_load_is_merged_twice(spark, odd_shop, tmp_path, stop_before_commit):
 def test_exported_files_are_sorted_within_and_across(spark, small_shop, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    exported = purchases.export_sorted_interactions(session, small_shop, tmp_path)
-    (folder,) = Warehouse(session, tmp_path).table("exports/sorted_interactions").folders()
-    files = sorted(Path(folder).glob("*.parquet"))
+    for _ in range(2):
+        exported = purchases.export_sorted_interactions(session, small_shop, tmp_path)
+    files = sorted(Path(tmp_path, "exports/sorted_interactions").rglob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["row_position"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, exported.count() + 1))
 
@@ -113,6 +113,8 @@ def test_csv_keeps_extreme_values_and_a_rerun_replaces_it(spark, tmp_path):
     for _ in range(2):
         read = loads.transfer_invoice_item_files(spark, shop, tmp_path)
     assert_same_rows(read, shops.as_table("invoice_items", lines))
+    files = [str(path) for path in Path(tmp_path, "exports/invoice_items").rglob("*.csv")]
+    assert read_csv(spark, files, read.schema).count() == len(lines)
 
 
 def test_csv_keeps_every_short_mix_of_awkward_characters(spark, tmp_path):
@@ -132,12 +134,21 @@ def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, text):
         read_csv(spark, str(tmp_path), "a string, n bigint").collect()
 
 
-def test_csv_that_lost_a_row_is_not_published(spark, tmp_path, monkeypatch):
+def test_csv_that_lost_a_row_leaves_the_earlier_export_in_place(spark, odd_shop, tmp_path, monkeypatch):
     def lossy_write(rows, path):
         write_csv(rows.limit(2), path)
 
+    earlier = loads.transfer_invoice_item_files(spark, odd_shop, tmp_path)
     monkeypatch.setattr("shelfrank.sources.csv_files.write_csv", lossy_write)
-    table = CsvTable(spark, str(tmp_path))
     with pytest.raises(TransferError):
-        table.replace(spark.range(3))
-    assert not table.exists()
+        loads.transfer_invoice_item_files(spark, odd_shop, tmp_path)
+    assert_same_rows(earlier, Shop(spark, odd_shop).lines)
+
+
+def test_a_load_finds_its_rows_through_filters_that_reach_the_files(spark, odd_shop, plans):
+    purchases.merge_interactions(spark, odd_shop, last_load=2)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all(
+        "LessThan(effective_load_time," in scan.partition("PushedFilters")[2] for scan in scans
+    )
+    assert any("GreaterThanOrEqual(effective_load_time," in scan for scan in scans)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
-from shelfrank.streaming.runner import CATALOGUE_STATE_PARTITIONS
+from shelfrank.sources.warehouse import Warehouse
+from tests import shops
 from tests.plain import assert_same_rows, run_statement
 from tests.shops import deliver
 
@@ -54,16 +57,20 @@ def test_stops_and_restarts_change_nothing(
     assert_same_rows(final, run_statement(odd_shop, statement_of(job)))
 
 
-def test_a_running_stream_picks_up_later_files(spark, odd_shop, tmp_path):
-    session, job = spark.newSession(), JOBS["stream_popular_products"]
-    session.conf.set("spark.sql.shuffle.partitions", "5000")
-    arriving = deliver(odd_shop, tmp_path / "arriving", ["invoice_items"], [0], of=2)
-    deliver(odd_shop, tmp_path / "later", ["invoice_items"], [1], of=2)
-    progress, piece = tmp_path / "_streams/popular_products", "invoice_items.parquet/piece-1.parquet"
+@pytest.mark.parametrize(
+    "name", ["stream_popular_products", "stream_interactions", "stream_refresh_recommendations"]
+)
+def test_a_running_stream_picks_up_later_invoices_and_their_lines(spark, tmp_path, name):
+    session, job, streamed = spark.newSession(), JOBS[name], ["invoices", "invoice_items"]
+    first = {**shops.odd_tables(), **shops.sales_of([("u03", "p01", 1)])}
+    arriving = deliver(
+        shops.write_shop(tmp_path / "first", **first), tmp_path / "arriving", streamed, [0], of=1
+    )
+    later = shops.sales_of([("u04", product, 2) for product in shops.PRODUCTS[2:]], shops.utc(2025, 2, 1))
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not (progress / f"commits/{number}").exists():
+        while not any(tmp_path.glob(f"_streams/*/commits/{number}")):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
@@ -71,11 +78,46 @@ def test_a_running_stream_picks_up_later_files(spark, odd_shop, tmp_path):
         running = pool.submit(job, session, arriving, tmp_path, interval="200 milliseconds")
         try:
             wait_for_batch(0)
-            (tmp_path / "later" / piece).rename(tmp_path / "arriving" / piece)
+            for table in streamed:
+                pq.write_table(shops.as_table(table, later[table]), tmp_path / "draft")
+                (tmp_path / "draft").rename(f"{arriving}/{table}.parquet/later.parquet")
             wait_for_batch(1)
         finally:
             for query in session.streams.active:
                 query.stop()
-    assert_same_rows(running.result(), run_statement(odd_shop, statement_of(job)))
-    assert len(list(progress.glob("state/0/[0-9]*"))) == CATALOGUE_STATE_PARTITIONS
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert_same_rows(running.result(), run_statement(arriving, statement_of(job)))
+
+
+@pytest.mark.parametrize(("name", "streamed", "last_table"), STREAMS, ids=[name for name, *_ in STREAMS])
+def test_a_stream_may_start_on_an_empty_folder(spark, odd_shop, tmp_path, name, streamed, last_table):
+    job, warehouse = JOBS[name], tmp_path / "warehouse"
+    empty = shops.write_shop(tmp_path / "empty", **{**shops.odd_tables(), **dict.fromkeys(streamed, ())})
+    arriving = deliver(odd_shop, tmp_path / "arriving", streamed, [], of=1)
+    assert_same_rows(job(spark, arriving, warehouse), run_statement(empty, statement_of(job)))
+    assert Warehouse(spark, warehouse).table(last_table).exists()
+
+    deliver(odd_shop, tmp_path / "arriving", streamed, [0], of=1)
+    assert_same_rows(job(spark, arriving, warehouse), run_statement(odd_shop, statement_of(job)))
+
+
+def test_an_emptied_list_is_removed_from_the_stored_table(spark, odd_shop, tmp_path):
+    JOBS["stream_refresh_recommendations"](spark, odd_shop, tmp_path)
+    stored = dict(Warehouse(spark, tmp_path).table("live/mf_recommendations").read().collect())
+    assert "most" in stored and "all" not in stored and all(stored.values())
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_load_invoice_items", "invoice_items"), ("stream_weekly_best_sellers", "weekly_sales")],
+)
+def test_a_batch_with_one_old_row_skips_the_dates_in_between(spark, tmp_path, plans, name, table):
+    mondays, folder = [date(1970, 1, day) for day in (5, 12, 19)], tmp_path / "invoice_items.parquet"
+    folder.mkdir()
+    for number, dates in enumerate([mondays, mondays[::2]]):
+        lines = [{"item_id": "p", "quantity": 1, "entry_date": day} for day in dates]
+        pq.write_table(shops.as_table("invoice_items", lines), folder / f"{number}.parquet")
+        plans.clear()
+        JOBS[name](spark, str(tmp_path), tmp_path / "out")
+    scans = "".join(line for plan in plans for line in plan.splitlines() if f"live/{table}/" in line)
+    assert "part=4" in scans and "part=18" in scans and "part=11" not in scans
+    assert scans.count(f"live/{table}/") == scans.count("/part=")
