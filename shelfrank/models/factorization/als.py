@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from shelfrank.operators.joins import Dimension
 from shelfrank.operators.reduction import sum_arrays
 from shelfrank.session import checkpoint, concurrently, tasks_for
 
-# Held-out ranking stops improving after about this many iterations from the default start.
-ITERATIONS = 5
+# Training stops once an iteration moves the product factors by less than this share of their length,
+# and by default after so many iterations at the latest.
+TOLERANCE = 0.05
+ITERATIONS = 10
 
 # While the systems of all products fit in this, every task keeps all of them.
 CATALOGUE_SYSTEM_BYTES = 128 * 2**20
@@ -53,15 +55,13 @@ def fit_ratings(
 ) -> Factorization:
     """Fit a new model to explicit feedback.
 
-    The last factor is fixed and adds the mean rating to every score. The others fit the deviations
-    from it, so that a pair about which little is known gets the mean rather than zero.
+    The mean rating is the model's bias. The factors fit the deviations from it, so that a pair about
+    which little is known gets the mean rather than zero.
     """
     (mean,) = ratings.selectExpr("coalesce(avg(value), 0D)").first()
     deviations = ratings.selectExpr("user_id", "product_id", f"value - ({mean!r}D) AS value")
-    model = fit(deviations, Objective(num_factors - 1, l2_reg, implicit=False), iterations, seed)
-    return Factorization(
-        model.users.selectExpr("user_id", f"array_append(factors, {mean!r}D) AS factors"),
-        model.products.selectExpr("product_id", "array_append(factors, 1D) AS factors"),
+    return replace(
+        fit(deviations, Objective(num_factors, l2_reg, implicit=False), iterations, seed), bias=mean
     )
 
 
@@ -73,7 +73,7 @@ def warm_start(
     feedback = checkpoint(known.attach(feedback, "product_id", "left_semi"))
     trainer = trainer_for(feedback, feedback.select("product_id").distinct(), objective)
     start = products.join(trainer.catalogue, "product_id", "left_semi")
-    return trainer.fit(objective, start, iterations)
+    return trainer.fit(objective, start, iterations, tolerance=0.0)
 
 
 def fold_in(feedback: DataFrame, products: DataFrame, objective: Objective) -> DataFrame:
@@ -133,14 +133,20 @@ class BasketTrainer:
         )
         return cls(catalogue, ids["product_id"], checkpoint(baskets), tasks)
 
-    def fit(self, objective: Objective, start: DataFrame, iterations: int) -> Factorization:
+    def fit(
+        self, objective: Objective, start: DataFrame, iterations: int, tolerance: float = TOLERANCE
+    ) -> Factorization:
         """Alternate from the product factors `start`: all users, then all products."""
         products = self._collect(start, objective)
-        for _ in range(iterations - 1):
-            products = self._next_products(objective, products)
-        factors = to_lists(self._next_products(objective, products))
-        final = pa.table({"product_id": self.product_ids, "factors": factors})
-        return Factorization(self._users(objective, products), start.sparkSession.createDataFrame(final))
+        for used in range(1, max(iterations, 1) + 1):
+            earlier, products = products, self._next_products(objective, products)
+            if converged := bool(np.linalg.norm(products - earlier) <= tolerance * np.linalg.norm(products)):
+                break
+        final = start.sparkSession.createDataFrame(
+            pa.table({"product_id": self.product_ids, "factors": to_lists(products)})
+        )
+        training = {"iterations": used, "converged": converged}
+        return Factorization(self._users(objective, earlier), final, objective, training=training)
 
     def best_users(self, objective: Objective, products: DataFrame) -> DataFrame:
         """Every user's best factors against the given product factors."""
@@ -202,13 +208,19 @@ class ShuffleTrainer:
         )
         return cls(catalogue, {"user_id": by_user, "product_id": by_product})
 
-    def fit(self, objective: Objective, start: DataFrame, iterations: int) -> Factorization:
+    def fit(
+        self, objective: Objective, start: DataFrame, iterations: int, tolerance: float = TOLERANCE
+    ) -> Factorization:
         """Alternate from the product factors `start`: all users, then all products."""
         products = checkpoint(start)
-        for _ in range(iterations):
+        for used in range(1, max(iterations, 1) + 1):
             users = checkpoint(self.best_users(objective, products))
-            products = checkpoint(self._best_against(objective, users, "product_id"))
-        return Factorization(users, products)
+            earlier, products = products, checkpoint(self._best_against(objective, users, "product_id"))
+            if converged := _has_settled(earlier, products, tolerance):
+                break
+        return Factorization(
+            users, products, objective, training={"iterations": used, "converged": converged}
+        )
 
     def best_users(self, objective: Objective, products: DataFrame) -> DataFrame:
         """Every user's best factors against the given product factors."""
@@ -261,6 +273,12 @@ def _solve_baskets(
         yield baskets, objective.solve(systems, gram)
 
 
+def _has_settled(earlier: DataFrame, products: DataFrame, tolerance: float) -> bool:
+    excess = f"zip_with(factors, earlier, (now, before) -> pow(now - before, 2) - pow({tolerance}D * now, 2))"
+    both = products.join(earlier.withColumnRenamed("factors", "earlier"), "product_id")
+    return both.selectExpr(f"coalesce(sum(aggregate({excess}, 0D, (sum, x) -> sum + x)), 0) <= 0").first()[0]
+
+
 def _gram(vectors: Dimension, width: int) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         matrix = to_matrix(batch["factors"])

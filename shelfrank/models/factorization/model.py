@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfrank.models.factorization.objective import Objective
 from shelfrank.operators import tiles
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.neighbours import nearly_best_points
@@ -20,25 +21,30 @@ SCORE = "predicted_interaction_score_confidence"
 
 @dataclass(frozen=True)
 class Factorization:
-    """Two tables of vectors: `users` (user_id, factors) and `products` (product_id, factors)."""
+    """Two tables of vectors: `users` (user_id, factors) and `products` (product_id, factors).
+
+    A score is a dot product plus the `bias`. `training` says how a fitted model came to stop.
+    """
 
     users: DataFrame
     products: DataFrame
+    objective: Objective = Objective()
+    bias: float = 0.0
+    training: dict = field(default_factory=dict)
 
     @classmethod
-    def from_shop(cls, shop: Shop) -> Factorization:
-        """The model that the inputs supply."""
-        return cls(stored_factors(shop, "user"), stored_factors(shop, "product"))
-
-    @classmethod
-    def from_rows(cls, rows: DataFrame) -> Factorization:
-        """Undo `to_rows`."""
-        return cls(_one_side(rows, "user"), _one_side(rows, "product"))
+    def from_shop(cls, shop: Shop, name: str | None = None) -> Factorization:
+        """The `saved_model` among the inputs, or else the one delivered as input tables."""
+        if saved := shop.saved_model("mf", name):
+            return cls.load(saved)
+        return cls(shop.table("mf_user_factors"), shop.table("mf_product_factors"))
 
     @classmethod
     def load(cls, table: Table) -> Factorization:
         """The model that was last saved in `table`."""
-        return cls.from_rows(table.read())
+        rows, settings = table.read(), table.settings()
+        objective = Objective(**settings.pop("objective", {}))
+        return cls(_one_side(rows, "user"), _one_side(rows, "product"), objective, **settings)
 
     def to_rows(self) -> DataFrame:
         """The whole model as one table: `side`, `id` and `factors`."""
@@ -47,16 +53,19 @@ class Factorization:
 
     def save(self, table: Table, stamp: Stamp = None) -> Factorization:
         """Replace the model in `table` in one commit, and return it as loaded again."""
-        return self.from_rows(table.replace(self.to_rows(), stamp))
+        settings = {"objective": asdict(self.objective), "bias": self.bias, "training": self.training}
+        table.replace(self.to_rows(), stamp, settings)
+        return self.load(table)
 
     def stored(self) -> Factorization:
         """The model computed once, for use without saving it under a name."""
         sides = (partial(checkpoint, side) for side in (self.users, self.products))
-        return Factorization(*concurrently(self.users.sparkSession, *sides))
+        users, products = concurrently(self.users.sparkSession, *sides)
+        return replace(self, users=users, products=products)
 
     def score_all(self) -> DataFrame:
         """The `score` of every user with every product."""
-        return tiles.all_scores(self.users, self.products)
+        return self._biased(tiles.all_scores(self.users, self.products))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `score` to the given pairs. Pairs with an id that the model lacks drop out."""
@@ -67,31 +76,40 @@ class Factorization:
         )
         both = users.attach(products.attach(pairs, "product_id", "inner"), "user_id", "inner")
         dot = "aggregate(zip_with(x, y, (a, b) -> a * b), 0D, (sum, term) -> sum + term)"
-        return both.selectExpr(*pairs.columns, f"{dot} AS score")
+        return self._biased(both.selectExpr(*pairs.columns, f"{dot} AS score"))
 
-    def recommend(self, bought: DataFrame | None, k: int) -> DataFrame:
+    def recommend(self, bought: DataFrame | None, k: int, decimals: int | None = None) -> DataFrame:
         """Each user's `k` best unbought products: `user_id`, `rank`, `product_id` and `score`."""
-        return tiles.best_points(self.users, self.products, k, bought)
+        return self._biased(tiles.best_points(self.users, self.products, k, bought, decimals))
 
     def recommend_nearly(self, bought: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-        """Like `recommend`, but a large catalogue is searched through an index."""
-        return nearly_best_points(self.users, self.products, k, recall, seed, bought)
+        """Like `recommend`, but the catalogue is searched through an index."""
+        return self._biased(nearly_best_points(self.users, self.products, k, recall, seed, bought))
 
     def audiences(self, bought: DataFrame, k: int) -> DataFrame:
         """Each product's `k` best users who have not bought it."""
-        return tiles.best_points(self.products, self.users, k, bought)
+        return self._biased(tiles.best_points(self.products, self.users, k, bought))
 
     def list_positions(self, targets: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Where each weighted target pair stands among its user's products outside `excluded`."""
         return tiles.list_positions(self.users, self.products, targets, excluded)
 
+    def _biased(self, scored: DataFrame) -> DataFrame:
+        return scored.withColumn("score", scored["score"] + self.bias)
 
-def stored_factors(shop: Shop, side: str) -> DataFrame:
-    """The 'user' or 'product' vectors of the model saved as `mf`, or else those delivered as a table."""
-    if saved := shop.saved_model("mf"):
+
+def stored_factors(shop: Shop, side: str, name: str | None = None) -> DataFrame:
+    """Only the 'user' or 'product' vectors of `Factorization.from_shop`. The others need not exist."""
+    if saved := shop.saved_model("mf", name):
         return _one_side(saved.read(), side)
     return shop.table(f"mf_{side}_factors")
 
 
+def stored_objective(shop: Shop, name: str | None = None) -> Objective:
+    """Only the objective of `Factorization.from_shop`."""
+    saved = shop.saved_model("mf", name)
+    return Factorization.load(saved).objective if saved else Objective()
+
+
 def _one_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "factors")

@@ -50,17 +50,26 @@ def fit_effects(space: PairSpace, l2_reg: float, max_iterations: int = MAX_ITERA
         return training.neutral_model(spark).weights.limit(0)
 
     tasks = tasks_for(spark, n_profiles * space.products.count, _CELLS_PER_STEP, _MOST_CELLS_PER_TASK)
-    columns = ["levels", "count AS members", "nvl(bought.product, array()) AS products", "nvl(bought.count, array()) AS pairs"]
+    columns = [
+        "levels",
+        "count AS members",
+        "nvl(bought.product, array()) AS products",
+        "nvl(bought.count, array()) AS pairs",
+    ]
     design, laid_out = concurrently(
         spark,
-        lambda: Design.collect(levels_in(space.products.rows, [of_products]).union(levels_in(space.users, of_users, "0L"))),
+        lambda: Design.collect(
+            levels_in(space.products.rows, [of_products]).union(levels_in(space.users, of_users, "0L"))
+        ),
         lambda: checkpoint(profiles.repartition(tasks, "levels").selectExpr(*columns)),
     )
     negatives = n_users * space.products.count - positives
     loss = _Loss(design.keys, design.level_copies, positives, negatives)
 
     def expand(terms: np.ndarray) -> Expansion:
-        sums = sum_arrays(laid_out, tasks, Expansion.shape(design), lambda sums, rows: loss.add(sums, rows, terms))
+        sums = sum_arrays(
+            laid_out, tasks, Expansion.shape(design), lambda sums, rows: loss.add(sums, rows, terms)
+        )
         return Expansion.from_sums(sums)
 
     minimum = minimise(design, expand, l2_reg, _TOLERANCE, max_iterations)

@@ -80,7 +80,9 @@ def threshold_curve(scored: PairSpace, percents: Sequence[int]) -> DataFrame:
         MarginGrid.of(scored).pairs_passing([_log_odds(percent / 100) for percent in percents]),
         _bought_margins(scored).groupBy(*exprs(f"{passed} AS passed")).agg(*exprs("count(*) AS bought")),
     ).selectExpr(
-        "coalesce(sum(bought), 0) AS positives", "coalesce(sum(pairs), 0) AS pairs", f"array({points}) AS points"
+        "coalesce(sum(bought), 0) AS positives",
+        "coalesce(sum(pairs), 0) AS pairs",
+        f"array({points}) AS points",
     )
     return totals.selectExpr("positives", "pairs", "inline(points)").selectExpr(
         "threshold_percent",
@@ -97,7 +99,9 @@ def calibration(scored: PairSpace, bands: int) -> DataFrame:
     """For equally wide bands of likelihood, from 1, the mean likelihood against the share bought."""
     band = f"int(least(floor({sigmoid('margin')} * {int(bands)}) + 1, {int(bands)})) AS band"
     return (
-        _stacked(MarginGrid.of(scored).likelihood_bands(bands), _bought_margins(scored).selectExpr(band, "margin"))
+        _stacked(
+            MarginGrid.of(scored).likelihood_bands(bands), _bought_margins(scored).selectExpr(band, "margin")
+        )
         .groupBy("band")
         .agg(*exprs("sum(pairs) AS pair_count", "count(margin) AS bought_pairs", "sum(likelihoods) AS total"))
         .where("pair_count > 0")

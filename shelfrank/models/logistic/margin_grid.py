@@ -58,10 +58,18 @@ class MarginGrid:
         spark = scored.users.sparkSession
         users, products = concurrently(
             spark,
-            lambda: checkpoint(_blocks(scored.users, "user_term", BLOCK_TERMS).repartition(task_count(spark))),
-            lambda: number_rows(checkpoint(_blocks(scored.products.rows, "product_term", BLOCK_TERMS)), ["low"]),
+            lambda: checkpoint(
+                _blocks(scored.users, "user_term", BLOCK_TERMS).repartition(task_count(spark))
+            ),
+            lambda: number_rows(
+                checkpoint(_blocks(scored.products.rows, "product_term", BLOCK_TERMS)), ["low"]
+            ),
+        )
+        return cls(
+            with_each(
+                users.drop("low"), products.select("position", "terms AS product_terms", "counts AS products")
+            )
         )
-        return cls(with_each(users.drop("low"), products.select("position", "terms AS product_terms", "counts AS products")))
 
     def pairs_passing(self, cutoffs: Sequence[float]) -> DataFrame:
         """Partial counts of `pairs` by how many of the ascending `cutoffs` their margin has `passed`."""
@@ -99,13 +107,14 @@ class MarginGrid:
         return _per_tile(self.tiles, add_up, "negatives long, fp long, loss double")
 
     def wins_of(self, bought: DataFrame) -> DataFrame:
-        """Partial sums of `wins`: how often a `margin` of `bought` exceeds that of a pair, ties counting half.
+        """Partial sums of `wins`: how often a `margin` of `bought` exceeds a pair's, ties counting half.
 
         The bought margins are cut into ranges, and a tile meets only the ranges that its own margins
         reach. One summary row per range is collected.
         """
         ranges = Dimension.build(_blocks(bought, "margin", RANGE_MARGINS).toDF("low", "margins", "bought"))
-        summary = ranges.rows.selectExpr("low", "aggregate(bought, 0L, (sum, n) -> sum + n)").toArrow().sort_by("low")
+        summary = ranges.rows.selectExpr("low", "aggregate(bought, 0L, (sum, n) -> sum + n)")
+        summary = summary.toArrow().sort_by("low")
         lows, sizes = (column.to_numpy() for column in summary.columns)
         if len(lows) == 0:
             return bought.limit(0).selectExpr("0D AS wins")
@@ -160,6 +169,8 @@ def _per_tile(tiles: DataFrame, kernel: Callable[[Tile], dict], schema: str) ->
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield pa.record_batch(kernel(Tile({name: batch[name][row].values.to_numpy() for name in lists})))
+                yield pa.record_batch(
+                    kernel(Tile({name: batch[name][row].values.to_numpy() for name in lists}))
+                )
 
     return tiles.select(*lists).mapInArrow(apply, schema)

@@ -115,7 +115,10 @@ class Trainer:
                         "counts": elements(pc.list_flatten(users["counts"])),
                         "has_weight": users["user_id"].is_valid(),
                     }
-                    packed = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _BLOCK_FIELDS.items()}
+                    packed = {
+                        name: [np.asarray(arrays[name], kind).tobytes()]
+                        for name, kind in _BLOCK_FIELDS.items()
+                    }
                     ids = pa.ListArray.from_arrays([0, len(users)], users["user_id"])
                     yield pa.record_batch({"user_ids": ids, **packed})
 
@@ -153,13 +156,17 @@ class Trainer:
         of_users = self.blocks.mapInArrow(list_users, "user_id string, weight double, copies double")
         weights = self.design.weight_rows(spark, minimum.weights).union(of_users.selectExpr("'user_id'", "*"))
         settings = asdict(replace(solver, l2_reg=l2_reg)) | {"features": list(self.features)}
-        return self._as_model(weights, settings | {"iterations": minimum.iterations, "converged": minimum.converged})
+        return self._as_model(
+            weights, settings | {"iterations": minimum.iterations, "converged": minimum.converged}
+        )
 
     def _as_model(self, weights: DataFrame, settings: dict) -> LogisticModel:
         rounded = f"rint(weight / {WEIGHT_STEP}D) * {WEIGHT_STEP}D AS weight"
         weights = checkpoint(weights.selectExpr("feature", "feature_value", rounded, "copies"))
         # A feature that is null throughout has no weight, but it has a mean.
-        features = weights.sparkSession.range(1).selectExpr(f"explode(array({', '.join(map(repr, self.features))}))", "0D")
+        features = weights.sparkSession.range(1).selectExpr(
+            f"explode(array({', '.join(map(repr, self.features))}))", "0D"
+        )
         means = (
             weights.where(f"feature != '{INTERCEPT[0]}'")
             .selectExpr("feature", "weight * copies AS total")
@@ -188,7 +195,8 @@ class _Block:
             self.slopes = self.share * likelihoods - self.bought
             self.curvatures = self.share * likelihoods * (1 - likelihoods)
             self.stiffness = np.bincount(self.owner, self.curvatures) + l2_reg
-            steps = self.has_weight * (np.bincount(self.owner, self.slopes) + l2_reg * self.weights) / self.stiffness
+            slopes = np.bincount(self.owner, self.slopes) + l2_reg * self.weights
+            steps = self.has_weight * slopes / self.stiffness
             # Shortened like this, a Newton step on a logistic loss never overshoots.
             self.weights -= np.sign(steps) * np.log1p(np.abs(steps))
 

@@ -1,4 +1,4 @@
-"""Jobs that use the stored matrix factorization."""
+"""Jobs that use a stored matrix factorization: the one saved as `model`, or else the usual one."""
 
 from __future__ import annotations
 
@@ -10,22 +10,28 @@ from shelfrank.models.factorization import evaluation
 from shelfrank.models.factorization.model import SCORE, Factorization, stored_factors
 from shelfrank.operators.neighbours import most_similar
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales.interactions import bought_pairs, interactions
+from shelfrank.sales.interactions import bought_pairs, interactions_of
 from shelfrank.session import checkpoint
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 
 
-def mf_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def mf_score_pairs(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Score every user and product that the factorization knows, bought pairs included."""
-    return Factorization.from_shop(Shop(spark, data_dir)).score_all().withColumnRenamed("score", SCORE)
+    scores = Factorization.from_shop(Shop(spark, data_dir), model).score_all()
+    return scores.withColumnRenamed("score", SCORE)
 
 
 def mf_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = LIST_LENGTH,
+    model: str | None = None,
 ) -> DataFrame:
     """Store each user's best unbought products as one ordered list."""
-    ranked = _recommend(Shop(spark, data_dir), k)
+    ranked = _recommend(Shop(spark, data_dir), model, k)
     return steps.store_factorization_lists(Warehouse(spark, output_dir), ranked)
 
 
@@ -36,52 +42,75 @@ def approx_mf_recommend(
     k: int = LIST_LENGTH,
     recall: float = 0.96,
     seed: int = DEFAULT_SEED,
+    model: str | None = None,
 ) -> DataFrame:
     """Give each user nearly the best unbought products, for catalogues too large to score in full."""
     shop = Shop(spark, data_dir)
-    bought = bought_pairs(shop.lines, shop.invoices)
-    return Factorization.from_shop(shop).recommend_nearly(bought, k, recall, seed)
+    bought = bought_pairs(shop)
+    return Factorization.from_shop(shop, model).recommend_nearly(bought, k, recall, seed)
 
 
-def mf_enrich_recommendations(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Add customer and product details to every user's list, without multiplying its entries."""
+def mf_enrich_recommendations(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model: str | None = None
+) -> DataFrame:
+    """Add customer and product details to every user's list, without multiplying its entries.
+
+    Unless a model is named, lists that are stored in a warehouse among the inputs are used.
+    """
     shop = Shop(spark, data_dir)
-    return lists.described_lists(_recommend(shop, k), shop.accounts, shop.lines)
+    if model is None and (stored := shop.stored("mf_recommendations")):
+        ranked = steps.list_entries(stored.read()).where(f"rank <= {int(k)}")
+    else:
+        ranked = _recommend(shop, model, k)
+    return lists.described_lists(ranked, shop.accounts, shop.lines)
 
 
 def mf_lookup_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = LIST_LENGTH,
+    model: str | None = None,
 ) -> DataFrame:
     """Store the lists, and answer each of the application's requests from them."""
-    stored = mf_recommend(spark, data_dir, output_dir, k=k)
+    stored = mf_recommend(spark, data_dir, output_dir, k=k, model=model)
     requests = Shop(spark, data_dir).table("list_requests")
     return steps.list_entries(lists.answer_requests(requests, stored))
 
 
-def mf_evaluate(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def mf_evaluate(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model: str | None = None
+) -> DataFrame:
     """Measure how high the factorization ranks what users bought."""
     shop = Shop(spark, data_dir)
-    bought = interactions(shop.lines, shop.invoices)
-    return evaluation.ranking_metrics(evaluation.bought_positions(Factorization.from_shop(shop), bought), k)
+    positions = evaluation.bought_positions(Factorization.from_shop(shop, model), interactions_of(shop))
+    return evaluation.ranking_metrics(positions, k)
 
 
-def recommendation_coverage(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommendation_coverage(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model: str | None = None
+) -> DataFrame:
     """Set how often each product is recommended against its buyers, to find those never shown."""
     shop = Shop(spark, data_dir)
-    model = Factorization.from_shop(shop)
-    bought = checkpoint(bought_pairs(shop.lines, shop.invoices))
-    return lists.coverage(model.products, model.recommend(bought, k), bought)
+    factors = Factorization.from_shop(shop, model)
+    bought = checkpoint(bought_pairs(shop))
+    return lists.coverage(factors.products, factors.recommend(bought, k), bought)
 
 
-def product_audiences(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
+def product_audiences(
+    spark: SparkSession, data_dir: str, *, size: int = 100, model: str | None = None
+) -> DataFrame:
     """Find, for each product, the best-scored users who have not bought it."""
     shop = Shop(spark, data_dir)
-    return Factorization.from_shop(shop).audiences(bought_pairs(shop.lines, shop.invoices), size)
+    return Factorization.from_shop(shop, model).audiences(bought_pairs(shop), size)
 
 
-def similar_products(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def similar_products(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model: str | None = None
+) -> DataFrame:
     """List each product's nearest products, for 'more like this' shelves."""
-    return most_similar(stored_factors(Shop(spark, data_dir), "product"), "similar_product_id", k)
+    return most_similar(stored_factors(Shop(spark, data_dir), "product", model), "similar_product_id", k)
 
 
 def approx_similar_users(
@@ -89,13 +118,14 @@ def approx_similar_users(
     data_dir: str,
     *,
     k: int = LIST_LENGTH,
-    recall: float = 0.9,
+    recall: float = 0.94,
     seed: int = DEFAULT_SEED,
+    model: str | None = None,
 ) -> DataFrame:
     """Find look-alike customers for every user, without comparing all users with each other."""
-    users = stored_factors(Shop(spark, data_dir), "user")
+    users = stored_factors(Shop(spark, data_dir), "user", model)
     return most_similar(users, "similar_user_id", k, recall, seed)
 
 
-def _recommend(shop: Shop, k: int) -> DataFrame:
-    return Factorization.from_shop(shop).recommend(bought_pairs(shop.lines, shop.invoices), k)
+def _recommend(shop: Shop, model: str | None, k: int) -> DataFrame:
+    return Factorization.from_shop(shop, model).recommend(bought_pairs(shop), k)

@@ -13,14 +13,14 @@ from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.models import lists
 from shelfrank.models.factorization import als, evaluation
 from shelfrank.models.factorization.evaluation import as_feedback
-from shelfrank.models.factorization.model import Factorization, stored_factors
+from shelfrank.models.factorization.model import Factorization, stored_factors, stored_objective
 from shelfrank.models.factorization.objective import L2_REG, NUM_FACTORS, Objective
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.interactions import (
     IDENTIFIED,
     TimeSplit,
     interaction_table,
-    interactions,
+    interactions_of,
     latest_ratings,
 )
 from shelfrank.session import checkpoint, concurrently
@@ -40,12 +40,13 @@ def mf_train(
     l2_reg: float = L2_REG,
     iterations: int = als.ITERATIONS,
     seed: int = DEFAULT_SEED,
+    name: str = "mf",
 ) -> DataFrame:
     """Fit factors to the bought quantities as implicit feedback, save them, and return them."""
     shop = Shop(spark, data_dir)
-    feedback = checkpoint(as_feedback(interactions(shop.lines, shop.invoices)))
+    feedback = checkpoint(as_feedback(interactions_of(shop)))
     model = als.fit(feedback, Objective(num_factors, l2_reg), iterations, seed)
-    return model.save(Warehouse(spark, output_dir).model("mf")).to_rows()
+    return model.save(Warehouse(spark, output_dir).model(name)).to_rows()
 
 
 def mf_train_explicit(
@@ -57,34 +58,42 @@ def mf_train_explicit(
     l2_reg: float = L2_REG,
     iterations: int = als.ITERATIONS,
     seed: int = DEFAULT_SEED,
+    name: str = "mf_explicit",
 ) -> DataFrame:
     """Fit and save factors for the star ratings, and return each rating beside its prediction."""
     warehouse = Warehouse(spark, output_dir)
     ratings = checkpoint(latest_ratings(Shop(spark, data_dir).table("product_ratings")))
     feedback = ratings.withColumnRenamed("stars", "value")
     model = als.fit_ratings(feedback, num_factors, l2_reg, iterations, seed)
-    scored = model.save(warehouse.model("mf_explicit")).score(ratings)
+    scored = model.save(warehouse.model(name)).score(ratings)
     error = scored.selectExpr("sqrt(avg(pow(stars - score, 2))) AS root_mean_squared_error")
-    steps.report(warehouse, "mf_explicit", error)
+    steps.report(warehouse, name, error, model.training)
     return scored.selectExpr("user_id", "product_id", "stars", "score AS predicted_stars")
 
 
-def mf_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def mf_fold_in_users(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Give factors to the buyers that the stored factorization lacks, without retraining it."""
     shop = Shop(spark, data_dir)
-    model = Factorization.from_shop(shop)
-    newcomers = interactions(shop.lines, shop.invoices).join(model.users, "user_id", "left_anti")
-    return als.fold_in(as_feedback(newcomers), model.products, Objective())
+    factors = Factorization.from_shop(shop, model)
+    newcomers = interactions_of(shop).join(factors.users, "user_id", "left_anti")
+    return als.fold_in(as_feedback(newcomers), factors.products, factors.objective)
 
 
 def mf_warm_start(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    iterations: int = 3,
+    model: str | None = None,
+    name: str = "mf",
 ) -> DataFrame:
     """Refresh the factorization on current purchases, starting from the stored product factors."""
     shop = Shop(spark, data_dir)
-    feedback = as_feedback(interactions(shop.lines, shop.invoices))
-    model = als.warm_start(feedback, stored_factors(shop, "product"), Objective(), iterations)
-    return model.save(Warehouse(spark, output_dir).model("mf")).to_rows()
+    feedback = as_feedback(interactions_of(shop))
+    start, objective = stored_factors(shop, "product", model), stored_objective(shop, model)
+    refreshed = als.warm_start(feedback, start, objective, iterations)
+    return refreshed.save(Warehouse(spark, output_dir).model(name)).to_rows()
 
 
 def mf_holdout_evaluate(
@@ -95,13 +104,16 @@ def mf_holdout_evaluate(
     holdout_start: datetime = HOLDOUT_START,
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    iterations: int = als.ITERATIONS,
 ) -> DataFrame:
     """Train on earlier purchases, and show where the model ranks what users went on to buy."""
     shop = Shop(spark, data_dir)
     split = TimeSplit.at(holdout_start, shop.lines, shop.invoices)
-    model = als.fit(as_feedback(split.earlier), seed=seed).stored()
+    model = als.fit(as_feedback(split.earlier), iterations=iterations, seed=seed).stored()
     positions = checkpoint(evaluation.held_out_positions(model, split))
-    steps.report(Warehouse(spark, output_dir), "mf_holdout", evaluation.ranking_metrics(positions, k))
+    steps.report(
+        Warehouse(spark, output_dir), "mf_holdout", evaluation.ranking_metrics(positions, k), model.training
+    )
     return positions.selectExpr("user_id", "product_id", "candidate_count", "list_position")
 
 
@@ -114,14 +126,16 @@ def mf_tune(
     l2_regs: Sequence[float] = (0.02, 0.2),
     holdout_start: datetime = HOLDOUT_START,
     seed: int = DEFAULT_SEED,
+    iterations: int = als.ITERATIONS,
+    name: str = "mf_tuned",
 ) -> DataFrame:
     """Try every size with every penalty on a time split, save the best model, and list the trials."""
     shop = Shop(spark, data_dir)
     split = TimeSplit.at(holdout_start, shop.lines, shop.invoices)
     objectives = [Objective(size, penalty) for size in num_factors for penalty in l2_regs]
-    trials = evaluation.run_trials(split, objectives, als.ITERATIONS, seed)
+    trials = evaluation.run_trials(split, objectives, iterations, seed)
     best = min(trials, key=lambda trial: math.inf if trial.average_rank is None else trial.average_rank)
-    best.model.save(Warehouse(spark, output_dir).model("mf_tuned"))
+    best.model.save(Warehouse(spark, output_dir).model(name))
 
     training_pairs = split.earlier.count()
     results = {
@@ -143,16 +157,17 @@ def mf_end_to_end(
     *,
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    iterations: int = als.ITERATIONS,
 ) -> DataFrame:
     """Go from invoices to a trained, evaluated factorization and a described list for each buyer."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.table("interactions").replace(interaction_table(shop.lines, shop.invoices))
     bought = stored.where(IDENTIFIED)
-    model = als.fit(as_feedback(bought), seed=seed).save(warehouse.model("mf"))
+    model = als.fit(as_feedback(bought), iterations=iterations, seed=seed).save(warehouse.model("mf"))
 
     def evaluate() -> None:
         positions = evaluation.bought_positions(model, bought)
-        steps.report(warehouse, "mf", evaluation.ranking_metrics(positions, k))
+        steps.report(warehouse, "mf", evaluation.ranking_metrics(positions, k), model.training)
 
     def recommend() -> DataFrame:
         stored_lists = steps.store_factorization_lists(warehouse, model.recommend(bought, k))

@@ -14,17 +14,24 @@ from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plans import LIST_LENGTH
 from shelfrank.sales import popularity
 from shelfrank.sales.attributes import product_features
-from shelfrank.sales.interactions import bought_pairs, interactions
+from shelfrank.sales.interactions import bought_pairs, interactions_of
 from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 
 
-def hybrid_union(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def hybrid_union(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    mf_model: str | None = None,
+    logistic_model: str | None = None,
+) -> DataFrame:
     """Stack every user's factorization, logistic and best-seller lists, labelled by source."""
     shop = Shop(spark, data_dir)
-    _, lists = _lists_by_source(shop, Market.of(shop), k, scored=True)
+    _, lists = _lists_by_source(shop, Market.of(shop), k, mf_model, logistic_model, scored=True)
     return hybrid.stack_lists(lists)
 
 
@@ -34,6 +41,8 @@ def hybrid_route(
     *,
     k: int = LIST_LENGTH,
     newcomer_source: str = hybrid.POPULARITY,
+    mf_model: str | None = None,
+    logistic_model: str | None = None,
 ) -> DataFrame:
     """Choose each account's final list.
 
@@ -42,46 +51,70 @@ def hybrid_route(
     """
     shop = Shop(spark, data_dir)
     market = replace(Market.of_ids(shop), products=product_features(shop.lines))
-    market, lists = _lists_by_source(shop, market, k, scored=False)
+    market, lists = _lists_by_source(shop, market, k, mf_model, logistic_model, scored=False)
     return hybrid.route(market, lists, k, newcomer_source)
 
 
 def hybrid_rerank(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, shortlist: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    shortlist: int = 50,
+    mf_model: str | None = None,
+    logistic_model: str | None = None,
 ) -> DataFrame:
     """Let the factorization shortlist unbought products, and the purchase model pick from them."""
     shop = Shop(spark, data_dir)
     bought, scorer = concurrently(
         spark,
-        lambda: checkpoint(bought_pairs(shop.lines, shop.invoices)),
-        lambda: prediction.PairScorer.build(LogisticModel.from_shop(shop), shop),
+        lambda: checkpoint(bought_pairs(shop)),
+        lambda: prediction.PairScorer.build(LogisticModel.from_shop(shop, logistic_model), shop),
     )
-    return hybrid.rerank(Factorization.from_shop(shop).recommend(bought, shortlist), scorer, k)
+    return hybrid.rerank(Factorization.from_shop(shop, mf_model).recommend(bought, shortlist), scorer, k)
 
 
-def cold_product_suggestions(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def cold_product_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    mf_model: str | None = None,
+    logistic_model: str | None = None,
+) -> DataFrame:
     """Suggest to each account the likeliest of the products that the factorization does not know."""
     shop = Shop(spark, data_dir)
     market = Market.of(shop)
-    cold = market.products.join(stored_factors(shop, "product"), "product_id", "left_anti")
-    scored = prediction.scored_space(LogisticModel.from_shop(shop), replace(market, products=cold))
-    return prediction.recommend(scored, k)
+    cold = market.products.join(stored_factors(shop, "product", mf_model), "product_id", "left_anti")
+    model = LogisticModel.from_shop(shop, logistic_model)
+    return prediction.recommend(prediction.scored_space(model, replace(market, products=cold)), k)
 
 
-def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_staleness(
+    spark: SparkSession, data_dir: str, *, mf_model: str | None = None, logistic_model: str | None = None
+) -> DataFrame:
     """Measure how much of the current trade the stored models do not know, to tell when to retrain."""
     shop = Shop(spark, data_dir)
-    bought = checkpoint(interactions(shop.lines, shop.invoices))
-    return hybrid.staleness(bought, Factorization.from_shop(shop), LogisticModel.from_shop(shop))
+    bought = checkpoint(interactions_of(shop))
+    return hybrid.staleness(
+        bought, Factorization.from_shop(shop, mf_model), LogisticModel.from_shop(shop, logistic_model)
+    )
 
 
-def publish_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    mf_model: str | None = None,
+    logistic_model: str | None = None,
+) -> DataFrame:
     """Save both delivered models by name, then load them again and list every number."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     factors, logistic = concurrently(
         spark,
-        lambda: Factorization.from_shop(shop).save(warehouse.model("mf")),
-        lambda: LogisticModel.from_shop(shop).save(warehouse.model("logistic")),
+        lambda: Factorization.from_shop(shop, mf_model).save(warehouse.model("mf")),
+        lambda: LogisticModel.from_shop(shop, logistic_model).save(warehouse.model("logistic")),
     )
 
     def listed(model: str, component: str, rows: DataFrame, *cells: str) -> DataFrame:
@@ -98,12 +131,12 @@ def publish_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _lists_by_source(
-    shop: Shop, market: Market, k: int, *, scored: bool
+    shop: Shop, market: Market, k: int, mf_model: str | None, logistic_model: str | None, *, scored: bool
 ) -> tuple[Market, dict[str, DataFrame]]:
     market, popular = concurrently(
         shop.spark,
         market.stored,
         lambda: checkpoint(popularity.most_popular(popularity.sales_by_listing(shop.lines), k)),
     )
-    models = Factorization.from_shop(shop), LogisticModel.from_shop(shop)
+    models = Factorization.from_shop(shop, mf_model), LogisticModel.from_shop(shop, logistic_model)
     return market, hybrid.lists_by_source(market, *models, popular, k, scored=scored)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import DEFAULT_SEED
 from shelfrank.functions.logit import sigmoid
-from shelfrank.models.logistic import effects, examples, explanation, prediction, training
-from shelfrank.models.logistic.examples import LABEL, NEGATIVE_FRACTION, NEGATIVE_LIMIT
+from shelfrank.models.logistic import effects, examples, explanation, prediction, training, tuning
+from shelfrank.models.logistic.examples import EVAL_FRACTION, LABEL, NEGATIVE_FRACTION, NEGATIVE_LIMIT
 from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.models.logistic.solver import MAX_ITERATIONS
+from shelfrank.models.logistic.training import Solver
 from shelfrank.operators.pairs import PAIR, PairSpace
+from shelfrank.operators.sampling import mark_share_of_each_class, share_of
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, FEATURES, SIGN_UP_FEATURES
 from shelfrank.sales.market import Market
@@ -69,19 +72,69 @@ def logistic_train(
     *,
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
+    eval_fraction: float = EVAL_FRACTION,
+    l2_reg: float | None = None,
+    balanced: bool = True,
+    iterations: int = MAX_ITERATIONS,
+    name: str = "logistic",
 ) -> DataFrame:
-    """Fit and save the model on as many negatives as positives, and return the rows it scores."""
-    warehouse = Warehouse(spark, output_dir)
-    rows = steps.draw_training_rows(Market.of(Shop(spark, data_dir)).stored(), None, 1.0, seed)
-    split = steps.split_training_rows(warehouse.table("training_data").replace(rows), seed)
-    scored = steps.train_logistic(warehouse, split, features).with_margins(split)
-    steps.report(warehouse, "logistic", steps.held_out_metrics(scored))
+    """Fit and save the model on as many negatives as positives, and return the rows it scores.
+
+    If a warehouse among the inputs holds a training table, that is used as it is.
+    """
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
+    if stored := shop.stored("training_data"):
+        rows = stored.read()
+    else:
+        drawn = steps.draw_training_rows(Market.of(shop).stored(), None, 1.0, seed)
+        rows = warehouse.table("training_data").replace(drawn)
+    split = steps.split_training_rows(rows, seed, eval_fraction)
+    model = training.fit(split.where("NOT is_eval"), features, Solver(l2_reg, balanced, iterations))
+    scored = model.save(warehouse.model(name)).with_margins(split)
+    steps.report(warehouse, name, steps.held_out_metrics(scored), model.settings)
     return scored.selectExpr(*PAIR, LABEL, "is_eval", f"{sigmoid('margin')} AS predicted_likelihood")
 
 
-def logistic_fit_all_pairs(spark: SparkSession, data_dir: str, *, l2_reg: float = 0.01) -> DataFrame:
+def logistic_tune(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    balancing: Sequence[bool] = (True, False),
+    l2_regs: Sequence[float] = (0.0001, 0.01),
+    fraction: float = NEGATIVE_FRACTION,
+    eval_fraction: float = 0.25,
+    seed: int = DEFAULT_SEED,
+    iterations: int = MAX_ITERATIONS,
+    name: str = "logistic_tuned",
+) -> DataFrame:
+    """Try each class weighting with each penalty on one stored split, save the best, and list the trials.
+
+    There are no trials unless both classes have held-out rows.
+    """
+    warehouse, market = Warehouse(spark, output_dir), Market.of(Shop(spark, data_dir)).stored()
+    space = market.pair_space()
+    negatives = space.draw_exactly(lambda unbought: share_of(unbought, fraction), seed)
+    rows = checkpoint(examples.training_rows(space, market.users, negatives))
+    split = warehouse.table("tuning_data").replace(
+        mark_share_of_each_class(rows, PAIR, LABEL, eval_fraction, seed)
+    )
+
+    solvers = [Solver(penalty, balanced, iterations) for balanced in balancing for penalty in l2_regs]
+    trials = tuning.run_trials(split, FEATURES, solvers)
+    best = max(trials, key=lambda trial: trial.roc_auc, default=None)
+    if best is not None:
+        best.model.save(warehouse.model(name))
+        saved = LogisticModel.load(warehouse.model(name))
+        steps.report(warehouse, name, steps.held_out_metrics(saved.with_margins(split)), saved.settings)
+    return tuning.listing(spark, trials, best)
+
+
+def logistic_fit_all_pairs(
+    spark: SparkSession, data_dir: str, *, l2_reg: float = 0.01, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit the attributes' effects on buying to every pair, and report them as odds ratios."""
-    weights = effects.fit_effects(Market.of(Shop(spark, data_dir)).pair_space(), l2_reg)
+    weights = effects.fit_effects(Market.of(Shop(spark, data_dir)).pair_space(), l2_reg, iterations)
     by_source_column = weights.replace(ATTRIBUTE_FEATURES, subset="feature")
     return by_source_column.selectExpr("feature", "feature_value", "exp(weight) AS odds_ratio")
 
@@ -93,12 +146,17 @@ def cold_start_feature_model(
     *,
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    l2_reg: float | None = None,
+    balanced: bool = True,
+    iterations: int = MAX_ITERATIONS,
+    name: str = "sign_up",
 ) -> DataFrame:
     """Fit and save a model on what is known at sign-up, and give new accounts its best products."""
     market = Market.of(Shop(spark, data_dir)).stored()
     rows = steps.draw_training_rows(market.without_strangers(), None, 1.0, seed)
-    model = training.fit(checkpoint(rows.select(LABEL, *SIGN_UP_FEATURES)), SIGN_UP_FEATURES)
-    saved = model.save(Warehouse(spark, output_dir).model("sign_up"))
+    rows = checkpoint(rows.select(LABEL, *SIGN_UP_FEATURES))
+    model = training.fit(rows, SIGN_UP_FEATURES, Solver(l2_reg, balanced, iterations))
+    saved = model.save(Warehouse(spark, output_dir).model(name))
     return prediction.recommend(prediction.scored_space(saved, market.of_newcomers()), k)
 
 
@@ -110,10 +168,15 @@ def logistic_end_to_end(
     fraction: float = NEGATIVE_FRACTION,
     limit: int = NEGATIVE_LIMIT,
     seed: int = DEFAULT_SEED,
+    eval_fraction: float = EVAL_FRACTION,
+    l2_reg: float | None = None,
+    balanced: bool = True,
+    iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Go from invoices to a trained, evaluated model and a likelihood for every unbought pair."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    _, _, predictions = _train_and_predict(shop, warehouse, fraction, limit, seed)
+    solver = Solver(l2_reg, balanced, iterations)
+    _, _, predictions = _train_and_predict(shop, warehouse, fraction, limit, seed, eval_fraction, solver)
     return predictions
 
 
@@ -126,27 +189,40 @@ def explanations_end_to_end(
     fraction: float = NEGATIVE_FRACTION,
     limit: int = NEGATIVE_LIMIT,
     seed: int = DEFAULT_SEED,
+    eval_fraction: float = EVAL_FRACTION,
+    l2_reg: float | None = None,
+    balanced: bool = True,
+    iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train, evaluate and predict, then store and show the first few predictions explained."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    model, scored, predictions = _train_and_predict(shop, warehouse, fraction, limit, seed)
+    solver = Solver(l2_reg, balanced, iterations)
+    model, scored, predictions = _train_and_predict(
+        shop, warehouse, fraction, limit, seed, eval_fraction, solver
+    )
     predicted_buys_first = ["user_id", F.expr("predicted_likelihood <= 0.5"), "product_id"]
     shown = predictions.orderBy(*predicted_buys_first).limit(count)
     return warehouse.table("logistic_explanations").replace(explanation.explain(model, scored, shown))
 
 
 def _train_and_predict(
-    shop: Shop, warehouse: Warehouse, fraction: float, limit: int, seed: int
+    shop: Shop,
+    warehouse: Warehouse,
+    fraction: float,
+    limit: int,
+    seed: int,
+    eval_fraction: float,
+    solver: Solver,
 ) -> tuple[LogisticModel, PairSpace, DataFrame]:
     market, _ = concurrently(
         shop.spark, Market.of(shop).stored, lambda: steps.store_best_sellers(shop, warehouse)
     )
     rows = steps.draw_training_rows(market, limit, fraction, seed)
-    split = steps.split_training_rows(warehouse.table("training_data").replace(rows), seed)
-    model = steps.train_logistic(warehouse, split)
+    split = steps.split_training_rows(warehouse.table("training_data").replace(rows), seed, eval_fraction)
+    model = training.fit(split.where("NOT is_eval"), FEATURES, solver).save(warehouse.model("logistic"))
 
     def evaluate() -> None:
-        steps.report(warehouse, "logistic", steps.held_out_metrics(model.with_margins(split)))
+        steps.report(warehouse, "logistic", steps.held_out_metrics(model.with_margins(split)), model.settings)
 
     def predict() -> tuple[PairSpace, DataFrame]:
         scored = prediction.scored_space(model, market)

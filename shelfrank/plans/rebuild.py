@@ -19,6 +19,8 @@ from shelfrank.models.factorization.evaluation import as_feedback, bought_positi
 from shelfrank.models.factorization.model import Factorization
 from shelfrank.models.logistic import prediction, training
 from shelfrank.models.logistic.model import LogisticModel
+from shelfrank.models.logistic.solver import MAX_ITERATIONS
+from shelfrank.operators.joins import salted_join
 from shelfrank.operators.pairs import PAIR
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.plans.factorization_training import HOLDOUT_START
@@ -28,7 +30,7 @@ from shelfrank.sales.market import Market
 from shelfrank.session import checkpoint, concurrently
 from shelfrank.sources.schemas import SOURCE_TABLES
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.warehouse import Warehouse
+from shelfrank.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,8 @@ def rebuild_all_recommenders(
     *,
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    mf_iterations: int = als.ITERATIONS,
+    logistic_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Rebuild every derived table and both models, and publish each account's final list.
 
@@ -49,8 +53,9 @@ def rebuild_all_recommenders(
     """
     shop = Shop(spark, data_dir)
     shop.check(*SOURCE_TABLES)
-    stamp = f"{shop.fingerprint(*SOURCE_TABLES)} k={k} seed={seed}"
-    return _Rebuild(shop, Warehouse(spark, output_dir), stamp, k, seed).run()
+    settings = (k, seed, mf_iterations, logistic_iterations)
+    stamp = f"{shop.fingerprint(*SOURCE_TABLES)} {settings}"
+    return _Rebuild(shop, Warehouse(spark, output_dir), stamp, *settings).run()
 
 
 def compare_recommenders(
@@ -60,6 +65,8 @@ def compare_recommenders(
     holdout_start: datetime = HOLDOUT_START,
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    mf_iterations: int = als.ITERATIONS,
+    logistic_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train every recommender on earlier purchases, and compare them on the later ones.
 
@@ -73,13 +80,18 @@ def compare_recommenders(
 
     def train_logistic() -> tuple[Market, LogisticModel]:
         users = attributes.user_features(shop.accounts, earlier_invoices)
-        products = attributes.product_features(shop.lines).join(sales, "product_id", "left_semi")
+        invoice_ids = earlier_invoices.select("invoice_id").distinct()
+        lines = shop.lines.select("invoice_id", "item_id", *attributes.LINE_FEATURES.values())
+        earlier_lines = salted_join(lines, invoice_ids, "invoice_id", "left_semi")
+        products = attributes.product_features(earlier_lines).join(sales, "product_id", "left_semi")
         market = Market(users, products, split.earlier.select(*PAIR)).stored()
-        return market, _fit_or_neutral(checkpoint(steps.draw_training_rows(market, None, 1.0, seed)))
+        rows = checkpoint(steps.draw_training_rows(market, None, 1.0, seed))
+        return market, _fit_or_neutral(rows, logistic_iterations)
 
-    (market, logistic), factors = concurrently(
-        spark, train_logistic, lambda: als.fit(as_feedback(split.earlier), seed=seed).stored()
-    )
+    def train_factors() -> Factorization:
+        return als.fit(as_feedback(split.earlier), iterations=mf_iterations, seed=seed).stored()
+
+    (market, logistic), factors = concurrently(spark, train_logistic, train_factors)
     popular = checkpoint(popularity.most_popular(sales, k))
     lists = hybrid.lists_by_source(market, factors, logistic, popular, k)
     stored = concurrently(spark, *(partial(checkpoint, entries) for entries in lists.values()))
@@ -99,6 +111,8 @@ class _Rebuild:
     stamp: str
     k: int
     seed: int
+    mf_iterations: int
+    logistic_iterations: int
 
     def run(self) -> DataFrame:
         spark = self.shop.spark
@@ -130,30 +144,38 @@ class _Rebuild:
             return table.read()
         return table.replace(build(), self.stamp)
 
+    def saved(self, name: str, train: Callable[[], Factorization | LogisticModel]) -> Table:
+        """The table of the model `name`, trained and saved unless this rebuild has already done that."""
+        table = self.warehouse.model(name)
+        if table.stamp() != self.stamp:
+            train().save(table, self.stamp)
+        return table
+
     def popular_list(self) -> DataFrame:
         sales = self.stage("listing_sales", lambda: popularity.sales_by_listing(self.shop.lines))
         self.stage("popular_products", lambda: popularity.best_sellers(sales))
         return self.stage("popular_recommendations", lambda: popularity.most_popular(sales, self.k))
 
     def factorization_lists(self, interactions: DataFrame) -> DataFrame:
-        def train() -> DataFrame:
-            return als.fit(as_feedback(interactions), seed=self.seed).to_rows()
+        def train() -> Factorization:
+            return als.fit(as_feedback(interactions), iterations=self.mf_iterations, seed=self.seed)
 
         def evaluate() -> DataFrame:
-            return ranking_metrics(bought_positions(model, interactions), self.k)
+            metrics = ranking_metrics(bought_positions(model, interactions), self.k)
+            return steps.with_training(metrics, model.training)
 
         def recommend() -> DataFrame:
             return steps.nest_factorization_lists(model.recommend(interactions, self.k))
 
-        model = Factorization.from_rows(self.stage("models/mf", train))
+        model = Factorization.load(self.saved("mf", train))
         return self.evaluate_and_recommend("mf", evaluate, recommend)
 
     def logistic_lists(self, market: Market) -> DataFrame:
-        def train() -> DataFrame:
-            return _fit_or_neutral(split.where("NOT is_eval")).to_rows()
+        def train() -> LogisticModel:
+            return _fit_or_neutral(split.where("NOT is_eval"), self.logistic_iterations)
 
         def evaluate() -> DataFrame:
-            return steps.held_out_metrics(model.with_margins(split))
+            return steps.with_training(steps.held_out_metrics(model.with_margins(split)), model.settings)
 
         def recommend() -> DataFrame:
             scored = prediction.scored_space(model, market)
@@ -161,7 +183,7 @@ class _Rebuild:
 
         rows = self.stage("training_data", lambda: steps.draw_training_rows(market, None, 1.0, self.seed))
         split = steps.split_training_rows(rows, self.seed)
-        model = LogisticModel.from_rows(self.stage("models/logistic", train))
+        model = LogisticModel.load(self.saved("logistic", train))
         return self.evaluate_and_recommend("logistic", evaluate, recommend)
 
     def evaluate_and_recommend(
@@ -175,10 +197,13 @@ class _Rebuild:
         return lists
 
 
-def _fit_or_neutral(rows: DataFrame) -> LogisticModel:
-    """A shop without both bought and unbought pairs should still get its other lists."""
+def _fit_or_neutral(rows: DataFrame, iterations: int) -> LogisticModel:
+    """A shop without both bought and unbought pairs should still get its other lists.
+
+    The metrics of the neutral model show 0 iterations, and that it has not converged.
+    """
     try:
-        return training.fit(rows, attributes.FEATURES)
+        return training.fit(rows, attributes.FEATURES, training.Solver(max_iterations=iterations))
     except training.OneClassError as error:
         log.warning("the purchase model stays neutral: %s", error)
         return training.neutral_model(rows.sparkSession)

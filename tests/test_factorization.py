@@ -8,8 +8,10 @@ import pytest
 
 from shelfrank.models.factorization import als
 from shelfrank.models.factorization.model import SCORE, Factorization
+from shelfrank.models.factorization.objective import Objective
 from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.sampling import mark_evaluation_rows
+from shelfrank.plans import factorization, purchases
 from shelfrank.plans import factorization_training as jobs
 from shelfrank.sales.interactions import latest_ratings
 from shelfrank.sources.shop import Shop
@@ -116,7 +118,8 @@ def test_unseen_ratings_are_predicted_better_than_by_their_mean(spark, large_sho
     model = als.fit_ratings(split.where("NOT is_eval"), 20, 0.02, als.ITERATIONS, seed=1).stored()
     held_out = frame(model.score(split.where("is_eval")))
     assert np.sqrt(np.mean((held_out.value - held_out.score) ** 2)) < held_out.value.std(ddof=0)
-    assert {len(row.factors) for row in model.to_rows().collect()} == {20}
+    for side in both_sides(model.to_rows()):
+        assert side.shape[1] == np.linalg.matrix_rank(side - side.mean()) == 20
 
 
 def test_later_purchases_rank_far_above_chance(spark, medium_shop, tmp_path):
@@ -183,3 +186,42 @@ def test_training_copes_with_too_little_data(spark, empty_shop, tmp_path):
     assert np.isfinite(np.concatenate(frame(jobs.mf_train(spark, one_sale)).factors)).all()
     trials = jobs.mf_tune(spark, one_sale, num_factors=(2,)).collect()
     assert [(trial.average_rank, trial.is_best) for trial in trials] == [(None, True), (None, False)]
+
+
+def test_a_tuned_model_of_another_width_serves_later_jobs_by_name(spark, odd_shop, tmp_path):
+    jobs.mf_tune(spark, odd_shop, tmp_path, num_factors=(10,), l2_regs=(0.5,), iterations=2)
+    inputs, saved = f"{tmp_path},{odd_shop}", Factorization.load(Warehouse(spark, tmp_path).model("mf_tuned"))
+    users, products = both_sides(saved.to_rows())
+    assert (saved.objective.l2_reg, saved.training["iterations"]) == (0.5, 2)
+
+    for user, entries in factorization.mf_recommend(spark, inputs, model="mf_tuned").collect():
+        assert entries[0][SCORE] == pytest.approx(users.loc[user] @ products.loc[entries[0].product_id])
+    assert both_sides(jobs.mf_warm_start(spark, inputs, model="mf_tuned"))[0].shape[1] == 10
+
+    folded = vectors(frame(jobs.mf_fold_in_users(spark, inputs, model="mf_tuned")), "user_id")
+    bought = quantities(odd_shop).loc[folded.index, products.index]
+    errors = (1 + 40 * bought) * (folded @ products.T - (bought > 0))
+    assert len(folded) > 0
+    np.testing.assert_allclose(errors @ products + 0.5 * folded, 0, atol=1e-6)
+    with pytest.raises(FileNotFoundError, match="no model has been saved as missing"):
+        factorization.mf_recommend(spark, inputs, model="missing")
+
+
+def test_later_jobs_build_on_stored_interactions_and_lists(spark, odd_shop, tmp_path):
+    purchases.build_interactions(spark, odd_shop, tmp_path)
+    # The warehouse alone is the input, and it has neither lines nor invoices.
+    jobs.mf_train(spark, str(tmp_path), tmp_path, iterations=1, name="own")
+    listed = factorization.mf_recommend(spark, str(tmp_path), tmp_path, k=2, model="own")
+    enriched = factorization.mf_enrich_recommendations(spark, f"{tmp_path},{odd_shop}")
+    assert not listed.isEmpty()
+    assert dict(enriched.select("user_id", "enriched_recommendations.product_id").collect()) == dict(
+        listed.select("user_id", "top_recommendations.product_id").collect()
+    )
+
+
+def test_both_ways_of_training_stop_at_the_same_iteration(spark, odd_shop, lower_limits):
+    feedback = purchases.build_interactions(spark, odd_shop).dropna().toDF(*PAIR, "value")
+    small = als.fit(feedback, Objective(2, 5.0), iterations=30)
+    lower_limits()
+    assert als.fit(feedback, Objective(2, 5.0), iterations=30).training == small.training
+    assert small.training["converged"] and small.training["iterations"] < 30

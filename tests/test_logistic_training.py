@@ -58,22 +58,54 @@ def labelled(spark, odd_shop):
 
 
 def test_the_joint_fit_reaches_the_minimum(labelled):
-    solver = Solver(l2_reg=0.05, max_iterations=200, tolerance=1e-12, weight_step=2.0**-36)
-    model = training.fit(labelled, FEATURES, solver)
+    model = training.fit(labelled, FEATURES, Solver(l2_reg=0.05, tolerance=1e-9))
     rows, weights = frame(labelled), weights_by_feature(frame(model.to_rows()))
-    assert max(steepest_slope(weights, rows, rows.target_interaction, 0.05).values()) < 1e-5
+    assert max(steepest_slope(weights, rows, rows.target_interaction, 0.05).values()) < 1e-8
     assert model.mean_weights == pytest.approx(weigh(weights, rows).mean().to_dict())
 
 
-def test_ids_beyond_the_joint_limit_are_fitted_to_what_remains(labelled, monkeypatch):
-    monkeypatch.setattr(training, "JOINT_BYTES", 2_000)
-    solver = Solver(l2_reg=0.01, weight_step=2.0**-36)
-    model = training.fit(labelled, ["product_category", "user_occupation", "user_id"], solver)
-    rows, weights = frame(labelled), weights_by_feature(frame(model.to_rows()))
-    assert steepest_slope(weights, rows, rows.target_interaction, 0.01)["user_id"] < 1e-6
-
-    del weights["user_id"]
-    assert max(steepest_slope(weights, rows, rows.target_interaction, 0.01).values()) < 1e-3
+def test_default_settings_give_one_minimum_however_the_rows_are_partitioned(spark, medium_shop, monkeypatch):
+    stored = jobs.build_training_data(spark, medium_shop, limit=10_000)
+    whole = training.fit(stored, FEATURES)
+    rows, weights = frame(stored), frame(whole.to_rows())
+    slopes = steepest_slope(
+        weights_by_feature(weights), rows, rows.target_interaction, whole.settings["l2_reg"]
+    )
+    assert slopes.keys() == {"intercept", *FEATURES} and max(slopes.values()) < 1e-6
+    assert whole.settings["converged"] and whole.settings["iterations"] < 25
+
+    monkeypatch.setattr(training, "_MOST_ROWS_PER_TASK", 3_000)
+    monkeypatch.setattr(training, "_ROWS_PER_BLOCK", 500)
+    trainer = training.Trainer.prepare(stored.repartition(5), FEATURES)
+    assert trainer.tasks > 4 and "user_id" not in trainer.design.cells.get_level_values(0)
+    both = weights.merge(frame(trainer.fit(Solver()).to_rows()), on=["feature", "feature_value"], how="outer")
+    np.testing.assert_allclose(both.weight_x, both.weight_y, atol=1e-6)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, odd_shop, tmp_path, caplog):
+    jobs.logistic_train(spark, odd_shop, tmp_path, iterations=2, name="hasty")
+    reported = Warehouse(spark, tmp_path).table("metrics/hasty").read().first()
+    assert (reported.iterations, reported.converged) == (2, False) and "not converged" in caplog.text
+    with pytest.raises(ArithmeticError):
+        jobs.logistic_fit_all_pairs(spark, odd_shop, iterations=2)
+
+
+def test_tuning_keeps_the_best_of_four_minima_under_a_name(spark, medium_shop, tmp_path):
+    trials = frame(jobs.logistic_tune(spark, medium_shop, tmp_path, name="best"))
+    bought = len(ask(medium_shop, "FROM bought"))
+    unbought = len(ask(medium_shop, "FROM pairs WHERE NOT is_bought")) // 10
+    assert set(trials.eval_rows) == {bought // 4 + unbought // 4}
+    assert set(trials.training_rows + trials.eval_rows) == {bought + unbought}
+    share = np.where(trials.balanced, 0.5, (bought - bought // 4) / trials.training_rows)
+    np.testing.assert_allclose(
+        share * trials.mean_bought + (1 - share) * trials.mean_unbought, share, atol=1e-4
+    )
+
+    (best,), warehouse = trials[trials.is_best].itertuples(), Warehouse(spark, tmp_path)
+    assert len(trials) == 4 and best.roc_auc == trials.roc_auc.max() > 0.7
+    assert warehouse.table("metrics/best").read().first().roc_auc == pytest.approx(best.roc_auc)
+    settings = warehouse.model("best").settings()
+    assert (settings["balanced"], settings["l2_reg"]) == (best.balanced, best.l2_reg)
 
 
 def test_one_class_is_refused(spark, tmp_path):
@@ -85,8 +117,8 @@ def test_one_class_is_refused(spark, tmp_path):
     assert jobs.logistic_fit_all_pairs(spark, shop).isEmpty()
 
 
-@pytest.mark.parametrize(("is_large", "tolerance"), [(False, 1e-12), (True, 1e-6)])
-def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, lower_limits, is_large, tolerance):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, lower_limits, is_large):
     if is_large:
         lower_limits()
     odds = frame(jobs.logistic_fit_all_pairs(spark, odd_shop))
@@ -94,7 +126,7 @@ def test_the_fit_to_all_pairs_reaches_the_minimum(spark, odd_shop, lower_limits,
     odds = odds.assign(feature=odds.feature.replace(names), weight=np.log(odds.odds_ratio))
     pairs, weights = ask(odd_shop, DESCRIBED_PAIRS), weights_by_feature(odds)
     assert weights.keys() == {"intercept", *ATTRIBUTE_FEATURES}
-    assert max(steepest_slope(weights, pairs, pairs.is_bought.astype(int), 0.01).values()) < tolerance
+    assert max(steepest_slope(weights, pairs, pairs.is_bought.astype(int), 0.01).values()) < 1e-12
 
 
 def test_a_balanced_fit_separates_held_out_rows(spark, medium_shop, tmp_path):

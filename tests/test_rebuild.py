@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.models.factorization.model import Factorization
 from shelfrank.models.hybrid import FACTORIZATION, LOGISTIC, POPULARITY
+from shelfrank.models.logistic import training
 from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.plain_sql import statement_of
 from shelfrank.plans.hybrid import hybrid_route
@@ -57,6 +58,8 @@ def test_changed_input_is_rebuilt_even_before_the_first_sale(spark, tmp_path):
         shop = shops.write_shop(tmp_path / "shop", accounts=[{"account_id": "u"}], invoice_items=lines)
         final = rebuild_all_recommenders(spark, shop, tmp_path / "out")
         assert final.collect() == [("u", 1, product, POPULARITY)]
+    reported = Warehouse(spark, tmp_path / "out").table("metrics/logistic").read().first()
+    assert (reported.iterations, reported.converged) == (0, False)
 
 
 def test_nothing_is_written_for_a_wrong_schema(spark, tmp_path):
@@ -97,3 +100,22 @@ def test_recommenders_are_compared_on_the_same_later_purchases(spark, medium_sho
     # Five random products out of about 780 would find less than one in a hundred later purchases.
     recall = outcome.xs("known", level="cohort").recall
     assert (recall.drop(POPULARITY) > max(0.03, recall[POPULARITY])).all()
+
+
+def test_later_lines_do_not_describe_the_products_that_are_trained_on(spark, tmp_path, monkeypatch):
+    earlier = shops.sales_of([("a", "p", 1), ("b", "q", 1)])
+    later = shops.sales_of([("b", "p", 1)], shops.utc(2025, 11, 1))
+    later["invoice_items"][0]["category"] = "known only later"
+    accounts = [{"account_id": user} for user in "ab"]
+    shop = shops.write_shop(
+        tmp_path, accounts=accounts, **{name: earlier[name] + later[name] for name in earlier}
+    )
+    categories, fit = set(), training.fit
+
+    def watched(rows, *settings):
+        categories.update(row.product_category for row in rows.collect())
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(training, "fit", watched)
+    compare_recommenders(spark, shop, mf_iterations=1)
+    assert categories == {None}
