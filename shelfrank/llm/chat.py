@@ -43,7 +43,9 @@ def rotate_perspectives(
     parts = said.groupBy("part").agg(
         *exprs("array_sort(collect_set(struct(turn, speaker, is_system, text))) AS turns")
     )
-    participants = said.where("speaker IS NOT NULL AND NOT is_system").selectExpr("conv_id", "speaker AS perspective")
+    participants = said.where("speaker IS NOT NULL AND NOT is_system").selectExpr(
+        "conv_id", "speaker AS perspective"
+    )
     views = said.select("conv_id", "part").distinct().join(participants.distinct(), "conv_id")
     return _rendered(parts.join(views.hint("shuffle_hash"), "part"))
 
@@ -67,7 +69,7 @@ def _escaped(text: str) -> str:
 def _rendered(views: DataFrame) -> DataFrame:
     is_own = "turn.speaker <=> perspective"
     name = _escaped(f"regexp_replace(coalesce(turn.speaker, '{UNKNOWN_SPEAKER}'), r'\\s', '_')")
-    role = f"CASE WHEN {is_own} THEN 'assistant' WHEN turn.is_system THEN 'system' ELSE 'user name=' || {name} END"
+    role = f"if({is_own}, 'assistant', if(turn.is_system, 'system', 'user name=' || {name}))"
     messages = f"""transform(turns, turn -> struct(
         {is_own} AS is_own,
         '{TURN_START}' || {role} || '\\n' AS header,

@@ -40,7 +40,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     (last_block,) = items.selectExpr("max(block)").first()
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
 
-    nothing = texts.limit(0).selectExpr("doc_id", "text_hash", "0L AS item_id", "0L AS distance", "0D AS coverage")
+    nothing = texts.limit(0).selectExpr(
+        "doc_id", "text_hash", "0L AS item_id", "0L AS distance", "0D AS coverage"
+    )
     found = [
         _matches_in_block(texts, block, rule, nothing)
         for number in range(0 if last_block is None else last_block + 1)

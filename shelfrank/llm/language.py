@@ -59,7 +59,9 @@ class LanguageModel:
 
         def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(
-                _feature_counts(batch, order) for batch in slices(batches) for order in range(longest_ngram + 1)
+                _feature_counts(batch, order)
+                for batch in slices(batches)
+                for order in range(longest_ngram + 1)
             )
 
         counts = words.mapInArrow(count_features, "lang string, order int, feature long, n long")
@@ -95,7 +97,9 @@ class LanguageModel:
         prediction = self._prediction(docs)
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.4, wanted: list[str] | None = None) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.4, wanted: list[str] | None = None
+    ) -> DataFrame:
         """The rows, unchanged, that `identify` gives at least `min_score` for a `wanted` language or any."""
         prediction = self._prediction(docs)
         is_wanted = prediction["lang_pred"].isin(self.languages if wanted is None else wanted)
@@ -116,7 +120,9 @@ class LanguageModel:
                 break
             owners, features = _features(codes, starts[example[pending]], ends[example[pending]], order)
             rows = self.features[order].get_indexer(features)
-            scores[pending], found = _means(owners[rows >= 0], self.weights[order][rows[rows >= 0]], len(pending))
+            scores[pending], found = _means(
+                owners[rows >= 0], self.weights[order][rows[rows >= 0]], len(pending)
+            )
             pending = pending[found == 0]
 
         n_words = np.diff(np.searchsorted(starts, offsets + 1))
@@ -144,7 +150,9 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-def _features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The features of words that stand between spaces: each one's word, and its hash.
 
     An n-gram may include the space on either side of its word.
@@ -175,7 +183,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _feature_counts(words: pa.RecordBatch, order: int) -> pa.Table:
     codes = code_points(" ".join(["", *words["text"].to_pylist(), ""]))
     owners, features = _features(codes, *true_ranges(codes != SPACE), order)
-    columns = [words["lang"].take(owners), np.full(len(owners), order, np.int32), features, words["n"].take(owners)]
+    columns = [
+        words["lang"].take(owners), np.full(len(owners), order, np.int32), features, words["n"].take(owners)
+    ]
     return _added_up([pa.table(columns, ["lang", "order", "feature", "n"])])
 
 

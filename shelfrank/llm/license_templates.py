@@ -71,7 +71,9 @@ TEMPLATES = (
         "fee is hereby granted",
     ),
     Template("mpl-2", "mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
+    Template(
+        "unlicense", "unlicense", "This is free and unencumbered software released into the public domain"
+    ),
     Template("cc0", "cc0", "CC0 1.0 Universal"),
     Template("all-rights-reserved", "reserved", "All rights reserved"),
     *(

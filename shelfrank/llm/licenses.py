@@ -52,7 +52,9 @@ class LicenseScan:
         """Find every block with at least `threshold` of a template's tokens, and every exact phrase."""
         token_lists = [_tokens(template.text) for template in templates]
         if not (token_lists and all(token_lists) and phrases and 0 < threshold <= 1):
-            raise ValueError("a scan needs phrases, templates of two or more words, and a threshold in (0, 1]")
+            raise ValueError(
+                "a scan needs phrases, templates of two or more words, and a threshold in (0, 1]"
+            )
         vocabulary = sorted({token for tokens in token_lists for token in tokens})
         rows = stored(_scan_texts(docs, vocabulary, phrases))
 
@@ -68,7 +70,7 @@ class LicenseScan:
         return cls(rows, _join(blocks, index, min(needed)))
 
     def blocks(self) -> DataFrame:
-        """Each match: `doc_id`, the block's `first_word`, the `template` number, `label` and `containment`."""
+        """Each match: `doc_id`, its block's `first_word`, `template` number, `label` and `containment`."""
         return self.matches.select("doc_id", "first_word", "template", "label", "containment")
 
     def documents(self) -> DataFrame:
@@ -79,7 +81,8 @@ class LicenseScan:
         """
         by_label = self.matches.groupBy("row_id", "family", "label").agg(*exprs("max(containment) AS share"))
         found = by_label.groupBy("row_id").agg(*exprs("collect_list(struct(family, label, share)) AS found"))
-        best = "filter(found, one -> NOT exists(found, other -> other.family = one.family AND other.share > one.share))"
+        is_outdone = "exists(found, other -> other.family = one.family AND other.share > one.share)"
+        best_labels = f"coalesce(filter(found, one -> NOT {is_outdone}).label, array())"
         return self.rows.drop("hits").join(found, "row_id", "left").selectExpr(
             "doc_id",
             "n_words",
@@ -87,7 +90,7 @@ class LicenseScan:
             "bigint(array_min(places.word)) AS first_word",
             "bigint(array_max(places.word)) AS last_word",
             "array_join(array_sort(array_distinct(places.label)), ',') AS base_labels",
-            f"array_join(array_sort(array_union(places.label, coalesce({best}.label, array()))), ',') AS labels",
+            f"array_join(array_sort(array_union(places.label, {best_labels})), ',') AS labels",
             "if(size(places) > 0, 1D, coalesce(array_max(found.share), 0D)) AS score",
         )
 
@@ -117,7 +120,9 @@ def _scan_texts(docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str
     tokens = f"transform(starts, place -> struct(place AS word, {token} AS token))"
 
     def places_of(phrase: str, label: str) -> str:
-        follows = (f"get(words, place + {step}) = {_literal(word)}" for step, word in enumerate(_words(phrase)))
+        follows = (
+            f"get(words, place + {step}) = {_literal(word)}" for step, word in enumerate(_words(phrase))
+        )
         found = f"filter(starts, place -> {' AND '.join(follows)})"
         return f"transform({found}, place -> struct(place AS word, {_literal(label)} AS label))"
 
@@ -139,7 +144,9 @@ def _blocks(hits: DataFrame, ranks: Mapping[str, int], stride: int) -> DataFrame
     rank = f"map_from_arrays(array({_literals(ranks)}), sequence(0, {len(ranks) - 1}))[token]"
     homes = f"sequence(greatest(word div {stride} - 1, 0), word div {stride})"
     placed = hits.selectExpr("row_id", "doc_id", f"{rank} AS rank", f"explode({homes}) AS block")
-    blocks = placed.groupBy("row_id", "doc_id", "block").agg(*exprs("array_sort(collect_set(rank)) AS tokens"))
+    blocks = placed.groupBy("row_id", "doc_id", "block").agg(
+        *exprs("array_sort(collect_set(rank)) AS tokens")
+    )
     return blocks.selectExpr("row_id", "doc_id", f"block * {stride} AS first_word", "tokens")
 
 
@@ -148,10 +155,11 @@ def _prefix_index(
 ) -> DataFrame:
     """A row for each token that can be the rarest one that a template shares with a matching block."""
     rows = ", ".join(
-        f"({number}, {_literals([template.label, template.family])}, array({', '.join(map(str, wanted))}), {least})"
+        f"({number}, {_literals([template.label, template.family])}, {least}, "
+        f"array({', '.join(map(str, wanted))}))"
         for number, (template, wanted, least) in enumerate(zip(templates, sets, needed))
     )
-    table = spark.sql(f"SELECT * FROM VALUES {rows} AS templates(template, label, family, wanted, needed)")
+    table = spark.sql(f"SELECT * FROM VALUES {rows} AS templates(template, label, family, needed, wanted)")
     return table.selectExpr("*", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS rank")
 
 
@@ -164,5 +172,6 @@ def _join(blocks: DataFrame, index: DataFrame, least_needed: int) -> DataFrame:
     # A pair meets once per shared prefix token, and is kept at the first.
     verified = candidates.selectExpr("*", "array_intersect(tokens, wanted) AS shared")
     return verified.where("array_min(shared) = rank AND size(shared) >= needed").selectExpr(
-        "row_id", "doc_id", "first_word", "template", "label", "family", "size(shared) / size(wanted) AS containment"
+        *("row_id", "doc_id", "first_word", "template", "label", "family"),
+        "size(shared) / size(wanted) AS containment"
     )

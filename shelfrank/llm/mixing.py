@@ -40,7 +40,9 @@ def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each `source`, in code point order with null last, and the next `weight` of a repeating pattern."""
     sources = number_rows(sizes.selectExpr(_SOURCE_KEY).distinct(), ["source_key"]).rows
     weights = ", ".join(f"{float(weight)}D" for weight in pattern)
-    return sources.selectExpr("source_key.name AS source", f"array({weights})[position % {len(pattern)}] AS weight")
+    return sources.selectExpr(
+        "source_key.name AS source", f"array({weights})[position % {len(pattern)}] AS weight"
+    )
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,9 @@ class Mix:
 
     def take(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` with all their columns, each as often as the mix takes it."""
-        counted = self._with_copies(docs.selectExpr("doc_id", "source", f"{WORD_COUNT} AS size", "struct(*) AS row"))
+        counted = self._with_copies(
+            docs.selectExpr("doc_id", "source", f"{WORD_COUNT} AS size", "struct(*) AS row")
+        )
         return counted.selectExpr("inline(array_repeat(row, int(copies)))")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
@@ -140,7 +144,8 @@ def _rank(seed: int) -> str:
     Probabilities are proportional to importance and add up, in words, to the source's `fraction`. Where
     the greatest would pass 1, all are drawn towards `fraction` just enough, which keeps that sum.
     """
-    slope = "least(try_divide(fraction, mean_importance), try_divide(1 - fraction, max_importance - mean_importance))"
+    steepest = "try_divide(1 - fraction, max_importance - mean_importance)"
+    slope = f"least(try_divide(fraction, mean_importance), {steepest})"
     probability = f"fraction + greatest({slope}, 0D) * (importance - mean_importance)"
     bounded = f"least(greatest({probability}, 1e-12), 1 - 1e-12)"
     draw = uniform(seed, "mix", "doc_id", "size")

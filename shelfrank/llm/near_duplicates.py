@@ -72,15 +72,22 @@ def _group_postings(linkable: DataFrame, members: DataFrame) -> DataFrame:
     dropped, unless it is the group's first: that one pairs the group with itself.
     """
     heads = members.where("member = head").select("head")
-    prefixes = linkable.selectExpr("doc_id AS head", "n_shingles AS size", "size(tokens) AS n_tokens",
-                                   "slice(tokens, 1, n_prefix) AS prefix")
+    prefixes = linkable.selectExpr(
+        "doc_id AS head",
+        "n_shingles AS size",
+        "size(tokens) AS n_tokens",
+        "slice(tokens, 1, n_prefix) AS prefix",
+    )
     postings = (
         prefixes.join(heads, "head", "left_semi")
         .selectExpr("head", "size", "n_tokens", "posexplode(prefix) AS (place, token)")
         .selectExpr("token", "head", "size", "n_tokens - place AS rest", "place = 0 AS is_first")
     )
     leaders = postings.groupBy("token").agg(
-        *exprs("min(struct(size - rest, head, size, rest)) AS leader", "count(*) > 1 OR bool_or(is_first) AS used")
+        *exprs(
+            "min(struct(size - rest, head, size, rest)) AS leader",
+            "count(*) > 1 OR bool_or(is_first) AS used",
+        )
     )
     return postings.join(leaders.where("used"), "token").selectExpr(
         "token", "head", "size", "rest", "struct(leader.head, leader.size, leader.rest) AS leader"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.arrays import expand, hash_windows, offsets_of, opens_run, runs
+from shelfrank.llm.arrays import expand, hash_windows, offsets_of, opens_run
 from shelfrank.llm.exchange import as_records
 from shelfrank.llm.texts import folded
 
@@ -90,7 +90,9 @@ class QGramIndex:
         codes, offsets = folded(texts, str.isalnum)
         # The gaps replace each text's closing space, and are too wide for a band to reach across.
         reach = self.rule.passage_chars + 2 * self.bin_width
-        gap, pieces = np.full(2 * reach, _GAP, np.uint32), [own[:-1] for own in np.split(codes, offsets[1:-1])]
+        gap, pieces = np.full(2 * reach, _GAP, np.uint32), [
+            own[:-1] for own in np.split(codes, offsets[1:-1])
+        ]
         line = np.concatenate([gap, *(part for piece in pieces for part in (piece, gap))])
         text_starts = reach + offsets_of([len(piece) + len(gap) for piece in pieces])
 
@@ -113,7 +115,9 @@ class QGramIndex:
         overlap = self.rule.passage_chars + self.bin_width
         if sizes.sum() > HITS_AT_ONCE and len(hashes) > 4 * overlap:
             half = len(hashes) // 2
-            return np.hstack([self._bands(hashes[: half + overlap], origin), self._bands(hashes[half:], origin + half)])
+            return np.hstack(
+                [self._bands(hashes[: half + overlap], origin), self._bands(hashes[half:], origin + half)]
+            )
 
         owners, number = expand(sizes)
         places, grams = probed[owners], firsts[owners] + number
@@ -139,7 +143,9 @@ class QGramIndex:
     def _passages_holding(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self.gram_place[grams]
         firsts = np.searchsorted(self.passage_start + self.passage_length, places + self.rule.q)
-        owners, number = expand(np.maximum(np.searchsorted(self.passage_start, places, side="right") - firsts, 0))
+        owners, number = expand(
+            np.maximum(np.searchsorted(self.passage_start, places, side="right") - firsts, 0)
+        )
         return owners, firsts[owners] + number
 
     def _align(self, line: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:

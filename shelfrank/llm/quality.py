@@ -49,18 +49,28 @@ class Rule:
 
 RULES = (
     Rule("length", "n_words >= 50", "n_words < 10"),
-    Rule("word_length", "word_chars BETWEEN 3 * n_words + 1 AND 7.5 * n_words",
-         "word_chars NOT BETWEEN 2.5 * n_words AND 10 * n_words"),
+    Rule(
+        "word_length",
+        "word_chars BETWEEN 3 * n_words + 1 AND 7.5 * n_words",
+        "word_chars NOT BETWEEN 2.5 * n_words AND 10 * n_words",
+    ),
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("letters", "n_letters > 0.9 * word_chars", "n_letters < 0.75 * word_chars"),
     Rule("letter_words", "n_letter_words > 0.95 * n_words", "n_letter_words < 0.8 * n_words"),
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.4 * n_letters"),
     Rule("exclamations", "n_exclamations < 0.02 * n_words", "n_exclamations > 0.2 * n_words"),
-    Rule("sentences", "n_words >= 20 AND n_sentence_ends BETWEEN 0.02 * n_words AND 0.25 * n_words",
-         "n_words >= 50 AND n_sentence_ends NOT BETWEEN 0.005 * n_words AND 0.5 * n_words"),
+    Rule(
+        "sentences",
+        "n_words >= 20 AND n_sentence_ends BETWEEN 0.02 * n_words AND 0.25 * n_words",
+        "n_words >= 50 AND n_sentence_ends NOT BETWEEN 0.005 * n_words AND 0.5 * n_words",
+    ),
     Rule("repeated_lines", "n_lines > 1 AND n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.15 * n_words"),
-    Rule("top_word", "n_words >= 20 AND n_top_word < 0.12 * n_words", "n_words >= 20 AND n_top_word > 0.25 * n_words"),
+    Rule(
+        "top_word",
+        "n_words >= 20 AND n_top_word < 0.12 * n_words",
+        "n_words >= 20 AND n_top_word > 0.25 * n_words",
+    ),
     Rule("stutter", "n_stutters < 0.05 * n_words", "n_stutters > 0.3 * n_words"),
 )
 
@@ -69,7 +79,9 @@ def with_signals(docs: DataFrame) -> DataFrame:
     """Add the `SIGNALS` of `text` to every row, replacing columns of those names. A null text is empty."""
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([count_signals(part["text"]) for part in slices([pa.record_batch([texts], ["text"])])])
+        return pa.concat_arrays(
+            [count_signals(part["text"]) for part in slices([pa.record_batch([texts], ["text"])])]
+        )
 
     signals = F.arrow_udf(count, ", ".join(f"{name} long" for name in SIGNALS))("text")
     return docs.withColumns({name: signals[name] for name in SIGNALS})

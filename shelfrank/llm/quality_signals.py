@@ -35,7 +35,9 @@ def count_signals(texts: pa.Array) -> pa.StructArray:
     """The `SIGNALS` of each text. All are 0 for a null text."""
     words = Words(texts)
     owners = np.repeat(np.arange(len(texts)), words.counts)
-    histogram = np.stack([np.bincount(own, minlength=256) for own in np.split(words.data, words.byte_offsets[1:-1])])
+    histogram = np.stack(
+        [np.bincount(own, minlength=256) for own in np.split(words.data, words.byte_offsets[1:-1])]
+    )
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in as_bytes(texts)]
 
     def bytes_among(values: bytes) -> np.ndarray:

@@ -56,7 +56,9 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return written_tokens(read_table(spark, data_dir, "documents"), output_dir)
 
 
-def written_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def written_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """`token_files` for any documents. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     folder = output_dir or new_shared_folder(docs.sparkSession)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -96,7 +98,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which item above all."""
-    return decontamination.flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(
+        _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each one's record as read back."""
-    archives = warc_writer.write_pages(read_table(spark, data_dir, "pages"), output_dir or new_shared_folder(spark))
+    archives = warc_writer.write_pages(
+        read_table(spark, data_dir, "pages"), output_dir or new_shared_folder(spark)
+    )
     return warc_reader.read_pages(archives).drop("html")
 
 

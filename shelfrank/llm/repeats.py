@@ -61,7 +61,9 @@ def remove_repeats(docs: DataFrame, min_length: int = _DEFAULT_LENGTH) -> DataFr
     wanted = docs.join(triaged.where("size(starts) > 0").drop("spans").hint("shuffle_hash"), "doc_id")
     found = _sorted_repeats(wanted, min_length)
     copied = triaged.selectExpr("doc_id", "inline(spans)")
-    spans = found.unionByName(copied).groupBy("doc_id").agg(*exprs("collect_list(struct(start, end)) AS spans"))
+    spans = found.unionByName(copied).groupBy("doc_id").agg(
+        *exprs("collect_list(struct(start, end)) AS spans")
+    )
     marked = docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
     return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
 
@@ -95,7 +97,9 @@ def _triage(docs: DataFrame, length: int) -> DataFrame:
             n_copies = np.add.reduceat(is_copy, firsts, dtype=np.int64)
             starts, strings = records[START, is_copy], records[STRINGS, is_copy]
             spans = pa.StructArray.from_arrays([starts, starts + strings + length - 1], fields=list(_SPAN))
-            to_sort = [as_lists(counts - n_copies, records[field, ~is_copy]) for field in (START, STRINGS, ANCHOR)]
+            to_sort = [
+                as_lists(counts - n_copies, records[field, ~is_copy]) for field in (START, STRINGS, ANCHOR)
+            ]
             columns = [records[DOC, firsts], as_lists(n_copies, spans), *to_sort]
             yield pa.record_batch(columns, ["doc_id", "spans", "starts", "strings", "anchors"])
 
@@ -145,7 +149,9 @@ def _sorted_repeats(wanted: DataFrame, length: int) -> DataFrame:
             ids, starts, pieces, _ = zip(*sorted(shard))
             offsets = offsets_of([len(piece) for piece in pieces])
             is_start = np.arange(offsets[-1]) + length <= np.repeat(offsets[1:], np.diff(offsets))
-            firsts, ends = true_ranges(starts_earlier(np.frombuffer(b"".join(pieces), np.uint8), is_start, length))
+            firsts, ends = true_ranges(
+                starts_earlier(np.frombuffer(b"".join(pieces), np.uint8), is_start, length)
+            )
             piece = np.searchsorted(offsets, firsts, side="right") - 1
             shift = np.array(starts)[piece] - offsets[piece]
             columns = [np.array(ids)[piece], firsts + shift, ends + shift + length - 1]

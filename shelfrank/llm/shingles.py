@@ -64,7 +64,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     postings = exchange.by_bucket(docs.mapInArrow(post, exchange.PACKED), buckets)
     replies = exchange.by_bucket(postings.mapInArrow(rank, exchange.PACKED), buckets)
-    columns = "doc_id long, n_shingles long, n_prefix int, tokens array<long>, group_key binary, set_key binary"
+    keys = "group_key binary, set_key binary"
+    columns = f"doc_id long, n_shingles long, n_prefix int, tokens array<long>, {keys}"
     return replies.mapInArrow(assemble, columns)
 
 

@@ -25,7 +25,12 @@ SPLIT_BYTES = 4 * 2**20
 
 _PAYLOAD_BYTES_AT_ONCE = 8 * 2**20
 _RECORDS = pa.schema(
-    {"path": pa.string(), "offset": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary()}
+    {
+        "path": pa.string(),
+        "offset": pa.int64(),
+        "fields": pa.map_(pa.string(), pa.string()),
+        "payload": pa.binary(),
+    }
 )
 
 
@@ -62,7 +67,8 @@ def read_pages(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
     """The pages that `write_pages` wrote. A revisit has no `html`, but describes the full payload."""
     return read_records(archives, split_bytes).selectExpr(
         "bigint(fields['page-id']) AS page_id",
-        "if(fields['warc-type'] = 'revisit', bigint(fields['payload-length']), length(payload)) AS payload_bytes",
+        "if(fields['warc-type'] = 'revisit', bigint(fields['payload-length']), length(payload))"
+        " AS payload_bytes",
         "substring_index(fields['warc-payload-digest'], ':', -1) AS payload_digest",
         "fields['warc-type'] AS record_type",
         "bigint(fields['refers-to-page-id']) AS refers_to",

@@ -48,7 +48,9 @@ def write_pages(
     rows = Dimension.build(originals.drop("copies")).attach(rows, "digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (
+            batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)
+        )
         if (first := next(parts, None)) is None:
             return
         path = f"{folder}/{shared_files.attempt_name('.warc' if gzip_level is None else '.warc.gz')}"

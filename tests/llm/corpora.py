@@ -25,7 +25,9 @@ def prose(seed: object, words: int, lang: str = "xa") -> str:
     draw, sentences = random.Random(f"{seed}"), []
     while words > 0:
         length = min(words, draw.randint(6, 14))
-        sentence = " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(length))
+        sentence = " ".join(
+            "".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(length)
+        )
         sentences.append(sentence.capitalize() + draw.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).rstrip()
@@ -61,9 +63,13 @@ def given_texts(data_dir: str, name: str = "documents") -> dict[int, str]:
 
 def write_documents(folder: Path, texts: Mapping[int, str | None], **columns: list) -> str:
     """A folder with a `documents` table."""
-    strings = {"text": list(texts.values()), "lang": [None] * len(texts), "source": [None] * len(texts), **columns}
+    strings = {
+        "text": list(texts.values()), "lang": [None] * len(texts), "source": [None] * len(texts), **columns
+    }
     typed = {name: pa.array(values, pa.string()) for name, values in strings.items()}
-    pq.write_table(pa.table({"doc_id": pa.array(list(texts), pa.int64()), **typed}), folder / "documents.parquet")
+    pq.write_table(
+        pa.table({"doc_id": pa.array(list(texts), pa.int64()), **typed}), folder / "documents.parquet"
+    )
     return str(folder)
 
 

@@ -23,15 +23,21 @@ def data_dir(tmp_path):
 
 
 def test_every_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
-    clean = [(doc, prose(doc, 80, lang), lang, "ab"[doc % 2]) for doc, lang in enumerate(["xa", "xb", "xc"] * 20)]
+    clean = [
+        (doc, prose(doc, 80, lang), lang, "ab"[doc % 2]) for doc, lang in enumerate(["xa", "xb", "xc"] * 20)
+    ]
     clean += [(None, prose("no id", 80), None, None), (70, prose("long", 3_000), None, "b")]
     planted = {
-        "language_id": [(100, None, "xa", "a"), (101, "", None, None), (102, "1 2", "xa", "a"), (103, "中文", None, "a")],
+        "language_id": [
+            (100, None, "xa", "a"), (101, "", None, None), (102, "1 2", "xa", "a"), (103, "中文", None, "a")
+        ],
         "near_duplicates": [clean[0], (111, *clean[1][1:]), (112, edited(clean[2][1], 0, 1), "xc", "a")],
         "decontamination": [(120, f"{prose('host', 60)} {ITEM}", "xa", "a")],
     }
     rows = clean + [row for some in planted.values() for row in some]
-    docs = with_clashing_columns(table(spark, rows, DOCUMENTS), "score lang_pred component_id row size copies start")
+    docs = with_clashing_columns(
+        table(spark, rows, DOCUMENTS), "score lang_pred component_id row size copies start"
+    )
     columns, remaining = docs.columns, Counter(rows)
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs, remaining = stored(stage(spark, docs, str(data_dir))), remaining - Counter(planted[name])
@@ -52,7 +58,8 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
     docs = table(spark, [(1, "word", None, None), (2, "123", None, None), (3, None, "xa", None)], DOCUMENTS)
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_the_given_documents(spark, small_shop):

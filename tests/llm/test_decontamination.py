@@ -32,14 +32,21 @@ def with_typos(text, edits, draw, letters="abcd"):
 @pytest.mark.parametrize("seed", range(12))
 def test_the_filter_loses_no_match_and_invents_none(seed, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.qgram_filter.HITS_AT_ONCE", 50 if seed % 2 else 10**6)
-    draw, rule = random.Random(seed), MatchRule(passage_chars=24, stride=7, error_rate=0.17, min_chars=12, q=4)
+    draw, rule = random.Random(seed), MatchRule(
+        passage_chars=24, stride=7, error_rate=0.17, min_chars=12, q=4
+    )
 
     def letters(count):
         return "".join(draw.choices("abcd" if seed % 3 else "aaab", k=count))
 
     items = [letters(length) for length in (5, 12, 19, 24, 25, 50)]
-    quotes = (with_typos(draw.choice(items)[draw.randint(0, 2) :] + "a", draw.randint(0, 3) * 2, draw) for _ in range(25))
-    texts = [letters(draw.choice([0, 9, 30])) + quote + letters(draw.choice([0, 20])) for quote in quotes if quote]
+    quotes = (
+        with_typos(draw.choice(items)[draw.randint(0, 2) :] + "a", draw.randint(0, 3) * 2, draw)
+        for _ in range(25)
+    )
+    texts = [
+        letters(draw.choice([0, 9, 30])) + quote + letters(draw.choice([0, 20])) for quote in quotes if quote
+    ]
     passages = [
         item[start : start + 24]
         for item in items[1:]
@@ -64,7 +71,9 @@ def test_the_given_documents(spark, medium_shop):
 
 def test_disguised_and_partial_quotes_across_several_blocks(spark, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.decontamination.BLOCK_BYTES", 500)
-    items = {number: prose(f"item {number}", 40, lang) for number, lang in enumerate(["xa", "xb", "xc", "xa"])}
+    items = {
+        number: prose(f"item {number}", 40, lang) for number, lang in enumerate(["xa", "xb", "xc", "xa"])
+    }
     texts = {
         1: f"{prose(1, 90_000)} {items[0]} {prose(2, 50)} {items[3]}",
         2: items[1].upper().replace(" ", " -\n"),
@@ -95,7 +104,8 @@ def test_odd_rows_on_both_sides(spark, lower_limits, may_broadcast):
 
     flags = flag_contaminated(docs, benchmark).collect()
     assert len(flags) == docs.count()
-    assert Counter((row.doc_id, row.n_items) for row in flags if row.contaminated) == {(None, 1): 1, (50, 1): 2}
+    flagged = Counter((row.doc_id, row.n_items) for row in flags if row.contaminated)
+    assert flagged == {(None, 1): 1, (50, 1): 2}
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean)
 

@@ -43,12 +43,16 @@ def defined_scores(text):
             counts[lang, order].update(one for word in letter_words(example) for one in features(word, order))
 
     def log_shares(feature, order):
-        return [math.log(counts[lang, order][feature] / counts[lang, order].total() or 1e-6) for lang in SYLLABLES]
+        return [
+            math.log(counts[lang, order][feature] / counts[lang, order].total() or 1e-6) for lang in SYLLABLES
+        ]
 
     scores = []
     for word in letter_words(text):
         for order in (0, 3, 2, 1):
-            if known := [one for one in features(word, order) if any(counts[lang, order][one] for lang in SYLLABLES)]:
+            if known := [
+                one for one in features(word, order) if any(counts[lang, order][one] for lang in SYLLABLES)
+            ]:
                 scores.append(np.mean([log_shares(one, order) for one in known], axis=0))
                 break
     return np.mean(scores, axis=0)
@@ -57,11 +61,15 @@ def defined_scores(text):
 def test_scores_back_off_from_words_to_ever_shorter_ngrams(model):
     texts = ["Ta, KO!", "takomirusennoshi", "qtaq", "qüq 中文", prose("new", 30, "xb") + prose("new", 9, "xc")]
     assert model.languages == list(SYLLABLES)
-    np.testing.assert_allclose(model.mean_scores(pa.array(texts))[0], list(map(defined_scores, texts)), rtol=1e-5)
+    np.testing.assert_allclose(
+        model.mean_scores(pa.array(texts))[0], list(map(defined_scores, texts)), rtol=1e-5
+    )
 
 
 def test_held_out_accuracy_on_the_given_documents(spark, medium_shop):
-    found = frame(document_languages(spark, medium_shop)).merge(pd.read_parquet(f"{medium_shop}/documents.parquet"))
+    found = frame(document_languages(spark, medium_shop)).merge(
+        pd.read_parquet(f"{medium_shop}/documents.parquet")
+    )
     assert list(found.held_out) == [zlib.crc32(b"%d" % doc) % 5 == 0 for doc in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.98
     assert found.score.between(0, 1).all() and found.score.median() > 0.95

@@ -47,10 +47,14 @@ def all_matches(texts, templates, threshold):
 
 def test_the_given_documents(spark, medium_shop):
     found, texts = license_labels(spark, medium_shop).collect(), given_texts(medium_shop)
-    assert {row.doc_id: row[1:6] for row in found} == {doc: phrase_findings(text) for doc, text in texts.items()}
+    assert {row.doc_id: row[1:6] for row in found} == {
+        doc: phrase_findings(text) for doc, text in texts.items()
+    }
     for row in found:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
-        assert ("gpl-3" in row.labels) == ("general public license version 3" in " ".join(words_of(texts[row.doc_id])))
+        assert ("gpl-3" in row.labels) == (
+            "general public license version 3" in " ".join(words_of(texts[row.doc_id]))
+        )
         assert (row.score >= 0.8) == bool(row.labels) and 0 <= row.score <= 1
 
 
@@ -69,7 +73,7 @@ def test_the_filters_lose_no_block(spark, threshold):
 
 def test_wrapped_notices_get_their_own_label_and_not_their_siblings(spark):
     texts = {
-        number: prose(number, 3 * number) + "\n# " + template.text.upper().replace(" ", "\n# ", 3) + " " + prose(0, 9)
+        number: "\n# ".join([prose(number, 3 * number), *template.text.upper().split(" ", 3), prose(0, 9)])
         for number, template in enumerate(TEMPLATES)
     }
     texts[100] = TEMPLATES[1].text.replace("any person", "anyone")
@@ -91,4 +95,6 @@ def test_odd_rows(spark):
 
 def test_no_step_runs_python(spark, small_shop, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.licenses.stored", lambda rows: rows)
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop", plan_of(license_labels(spark, small_shop)))
+    assert not re.search(
+        "Python|Arrow|Pandas|ExistingRDD|NestedLoop", plan_of(license_labels(spark, small_shop))
+    )

@@ -27,7 +27,9 @@ def expected_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 
 def check_mix(mix, texts):
-    assert dict(zip(mix.doc_id, mix["size"])) == {doc: len(brute_force.words(text)) for doc, text in texts.items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == {
+        doc: len(brute_force.words(text)) for doc, text in texts.items()
+    }
     sources = [rows for _, rows in mix.groupby("source", dropna=False)]
     targets = expected_targets({rows.source.iloc[0]: rows["size"].sum() for rows in sources})
     for rows in sources:
@@ -43,7 +45,9 @@ def test_the_given_documents(spark, medium_shop):
 
 
 def test_hot_tiny_empty_and_null_sources_with_and_without_broadcasts(spark, tmp_path, lower_limits):
-    texts = dict(enumerate([*ODD_TEXTS, *("word " * (1 + number % 37) for number in range(600)), "w " * 9_000]))
+    texts = dict(
+        enumerate([*ODD_TEXTS, *("word " * (1 + number % 37) for number in range(600)), "w " * 9_000])
+    )
     names = ["hot"] * 9 + ["", "Z", "￮", "😀", None, None]
     sources = ["blank"] * 3 + ["tiny"] * 5 + [names[number % len(names)] for number in range(601)]
     folder = write_documents(tmp_path, texts, source=sources)

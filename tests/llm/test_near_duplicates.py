@@ -57,7 +57,9 @@ def test_dense_random_sets_at_other_settings(spark):
 
 def test_null_and_repeated_ids_and_further_columns(spark):
     text = prose(1, 30)
-    rows = [(5, text), (5, text), (7, text), (9, "a"), (9, "b"), (10, "b"), (None, text), (11, None), (12, None)]
+    rows = [
+        (5, text), (5, text), (7, text), (9, "a"), (9, "b"), (10, "b"), (None, text), (11, None), (12, None)
+    ]
     docs = with_clashing_columns(table(spark, rows), "component_id n_shingles row rank count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -77,6 +79,9 @@ def test_a_threshold_of_zero_is_refused(spark):
 def test_components_whose_links_lie_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.components.LINKS_PER_TASK", 50)
     path = random.Random(3).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 700)), (300, 301), (301, 300), (400, 400)]
+    links = [
+        *zip(path, path[1:]), *((999, leaf) for leaf in range(500, 700)), (300, 301), (301, 300), (400, 400)
+    ]
     expected = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(501, 700), 999], 500), 301: 300}
-    assert sorted(connected_components(table(spark, links, "a long, b long")).collect()) == sorted(expected.items())
+    found = connected_components(table(spark, links, "a long, b long"))
+    assert sorted(found.collect()) == sorted(expected.items())

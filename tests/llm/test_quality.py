@@ -21,10 +21,14 @@ PIECES = st.sampled_from(["a ", "a ", "A ", "b\n", "\n", "\r", "\t", "é#", "
 
 
 def base_counts(text):
-    words, lines = brute_force.words(text), [line for line in (text or "").split("\n") if brute_force.words(line)]
+    words, lines = brute_force.words(text), [
+        line for line in (text or "").split("\n") if brute_force.words(line)
+    ]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     occurrences = Counter(windows)
-    repeated = {start + step for start, one in enumerate(windows) if occurrences[one] > 1 for step in range(5)}
+    repeated = {
+        start + step for start, one in enumerate(windows) if occurrences[one] > 1 for step in range(5)
+    }
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -57,8 +61,12 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_verdicts_on_the_given_documents_agree_with_labels_never_seen(spark, medium_shop):
     verdicts, texts = frame(quality_verdicts(spark, medium_shop)), given_texts(medium_shop)
-    assert {row[0]: tuple(row[1:6]) for row in verdicts.values} == {doc: base_counts(texts[doc]) for doc in texts}
-    assert verdicts.base_failed.equals((verdicts.n_words < 10) | (5 * verdicts.n_repeat_words > verdicts.n_words))
+    assert {row[0]: tuple(row[1:6]) for row in verdicts.values} == {
+        doc: base_counts(texts[doc]) for doc in texts
+    }
+    assert verdicts.base_failed.equals(
+        (verdicts.n_words < 10) | (5 * verdicts.n_repeat_words > verdicts.n_words)
+    )
     assert not verdicts.kept[verdicts.base_failed].any()
 
     kept = verdicts[~verdicts.base_failed].merge(pd.read_parquet(f"{medium_shop}/labels.parquet"))

@@ -60,11 +60,14 @@ def test_the_given_documents(spark, medium_shop):
 @pytest.mark.parametrize("length", [8, 37, 100])
 def test_repetitive_texts(spark, length):
     texts = repetitive_texts()
-    assert by_id(remove_repeats(table(spark, texts.items()), length)) == brute_force.without_repeats(texts, length)
+    found = remove_repeats(table(spark, texts.items()), length)
+    assert by_id(found) == brute_force.without_repeats(texts, length)
 
 
 def test_many_small_shards_and_hot_anchors_change_nothing(spark, monkeypatch):
-    limits = {"BUCKET_STRINGS": 30_000, "SHARD_BYTES": 500, "HOT_ANCHOR_BYTES": 1_000, "HOT_ANCHOR_SAMPLE": 0.5}
+    limits = {
+        "BUCKET_STRINGS": 30_000, "SHARD_BYTES": 500, "HOT_ANCHOR_BYTES": 1_000, "HOT_ANCHOR_SAMPLE": 0.5
+    }
     for name, value in limits.items():
         monkeypatch.setattr(f"shelfrank.llm.repeats.{name}", value)
     monkeypatch.setattr("shelfrank.llm.stretches.STRIDE", 777)

@@ -52,10 +52,18 @@ def test_pages_that_quote_records_come_back_exactly(spark, tmp_path, lower_limit
     lower_limits()
     quoted = record(b"a page that does not exist").decode()
     # Without its last line breaks, a quoted record ends exactly where the real one does.
-    tricky = [quoted * 40, (quoted * 3)[:-4], "WARC/1.1\r\n" * 99, "WARC/1.1\r\nContent-Length: 999999999\r\n\r\n"]
-    pages = dict(enumerate([*ODD_TEXTS, *tricky, prose(0, 8_000), *(prose(number % 9, 30) for number in range(40))]))
-    rows = [(page, f"http://example.com/{'x' * 200 * page} é\r\nPage-ID: 1", html) for page, html in pages.items()]
-    archives = write_pages(table(spark, rows, PAGES), str(tmp_path), gzip_level=gzip_level, min_revisit_bytes=1)
+    tricky = [
+        quoted * 40, (quoted * 3)[:-4], "WARC/1.1\r\n" * 99, "WARC/1.1\r\nContent-Length: 999999999\r\n\r\n"
+    ]
+    pages = dict(
+        enumerate([*ODD_TEXTS, *tricky, prose(0, 8_000), *(prose(number % 9, 30) for number in range(40))])
+    )
+    rows = [
+        (page, f"http://example.com/{'x' * 200 * page} é\r\nPage-ID: 1", html) for page, html in pages.items()
+    ]
+    archives = write_pages(
+        table(spark, rows, PAGES), str(tmp_path), gzip_level=gzip_level, min_revisit_bytes=1
+    )
 
     found = read_pages(archives, split_bytes).collect()
     assert len(found) == len(pages) and {row[:5] for row in found} == expected_records(pages, 1)
@@ -67,7 +75,8 @@ def test_an_archive_stored_inside_an_archive_is_one_record(spark, tmp_path):
     blocks = [b"first", record(b"inner", 6) * 30, b"last"]
     (tmp_path / "nested.warc.gz").write_bytes(b"".join(record(block, 0) for block in blocks))
     (tmp_path / "empty.warc.gz").touch()
-    found = read_records(list_archives(spark, f"{tmp_path}/*.gz"), split_bytes=400).orderBy("offset").collect()
+    archives = list_archives(spark, f"{tmp_path}/*.gz")
+    found = read_records(archives, split_bytes=400).orderBy("offset").collect()
     assert [row.payload for row in found] == blocks
 
 
@@ -81,7 +90,9 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, damage):
 
 
 def test_null_and_repeated_ids_and_further_columns(spark, tmp_path):
-    rows = [(None, None, "a"), (1, "", "a"), (2, None, "a"), (2, None, "a"), (None, None, "b"), (None, None, "b")]
+    rows = [
+        (None, None, "a"), (1, "", "a"), (2, None, "a"), (2, None, "a"), (None, None, "b"), (None, None, "b")
+    ]
     pages = with_clashing_columns(table(spark, rows, PAGES), "payload digest original copies")
     found = read_pages(write_pages(pages, str(tmp_path))).select("page_id", "record_type", "refers_to", "url")
     assert Counter(row[:3] for row in found.where("url = 'about:blank'").collect()) == {
