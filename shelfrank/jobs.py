@@ -11,10 +11,12 @@ from shelfrank.plans import (
     best_sellers,
     factorization,
     factorization_training,
+    history,
     hybrid,
     loads,
     logistic,
     logistic_training,
+    operations,
     purchases,
     rebuild,
     records,
@@ -31,7 +33,9 @@ _JOB_MODULES = (
     logistic_training,
     logistic,
     hybrid,
+    history,
     rebuild,
+    operations,
     sales,
     serving,
 )

@@ -8,7 +8,9 @@ from shelfrank.functions import exprs
 from shelfrank.session import checkpoint
 
 
-def latest_before(rows: DataFrame, versions: DataFrame, key: str, moment: str, name: str, *, inclusive: bool = False) -> DataFrame:
+def latest_before(
+    rows: DataFrame, versions: DataFrame, key: str, moment: str, name: str, *, inclusive: bool = False
+) -> DataFrame:
     """Add the struct `name`: the latest version of each row's non-null `key` before its `moment`, or null.
 
     `versions` has the key, then a time, then any values, of which the greatest win a tie in time. With
@@ -18,11 +20,22 @@ def latest_before(rows: DataFrame, versions: DataFrame, key: str, moment: str, n
     pieces. A piece is scanned on its own, and starts from the latest version of the pieces before it.
     """
     _, time, *values = versions.columns
-    asked = rows.selectExpr(f"{key} AS key", f"{moment} AS time", f"{inclusive} AS is_later", "struct(*) AS row")
+    asked = rows.selectExpr(
+        f"{key} AS key", f"{moment} AS time", f"{inclusive} AS is_later", "struct(*) AS row"
+    )
     known = versions.dropna(subset=[key, time]).distinct()
-    known = known.selectExpr(f"{key} AS key", f"{time} AS time", f"{not inclusive} AS is_later", f"struct({', '.join([time, *values])}) AS version")
+    known = known.selectExpr(
+        f"{key} AS key",
+        f"{time} AS time",
+        f"{not inclusive} AS is_later",
+        f"struct({', '.join([time, *values])}) AS version",
+    )
     both = asked.unionByName(known, allowMissingColumns=True).selectExpr("*", "hash(row, version) AS spread")
-    ordered = checkpoint(both.repartitionByRange("key", "time", "is_later", "spread").selectExpr("*", "spark_partition_id() AS piece"))
+    ordered = checkpoint(
+        both.repartitionByRange("key", "time", "is_later", "spread").selectExpr(
+            "*", "spark_partition_id() AS piece"
+        )
+    )
 
     earlier_pieces = "PARTITION BY key ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     pieces = ordered.groupBy("key", "piece").agg(*exprs("max(version) AS version"))

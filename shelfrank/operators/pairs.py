@@ -98,7 +98,9 @@ class PairSpace:
             .agg(F.expr("collect_list(id) AS picks"))
         )
         slots = (
-            shelves.selectExpr("*", f"explode(sequence(free_before div {run}, (free_before + free - 1) div {run})) AS run")
+            shelves.selectExpr(
+                "*", f"explode(sequence(free_before div {run}, (free_before + free - 1) div {run})) AS run"
+            )
             .join(picks, "run")
             .selectExpr("*", "explode(picks) AS pick")
             .where("pick >= free_before AND pick < free_before + free")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Tasks merge the partial sums, so many at a time, until what is left to collect fits in this.
 FAN_IN = 32
-COLLECTED_BYTES = 128 * 2**20
+COLLECTED_BYTES = 32 * 2**20
 
 Accumulator = Callable[[np.ndarray, pa.RecordBatch], None]
 

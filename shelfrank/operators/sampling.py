@@ -67,7 +67,9 @@ def mark_share_of_each_class(
     numbered = number_rows(rows, [label, F.expr(draws.random_bits(seed, "split", *keys)), *keys])
     zeros = numbered.rows.where(f"{label} = 0").count()
     ends = share_of(zeros, fraction), zeros + share_of(numbered.count - zeros, fraction)
-    return numbered.rows.selectExpr(*rows.columns, f"position < if({label} = 0, {ends[0]}L, {ends[1]}L) AS is_eval")
+    return numbered.rows.selectExpr(
+        *rows.columns, f"position < if({label} = 0, {ends[0]}L, {ends[1]}L) AS is_eval"
+    )
 
 
 def share_of(count: int, fraction: float) -> int:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.plans import LIST_LENGTH, steps
-from shelfrank.sales import popularity
+from shelfrank.sales import baskets, popularity
 from shelfrank.sales.attributes import account_ids
-from shelfrank.sales.interactions import buyers, interactions
+from shelfrank.sales.interactions import buyers, interactions_of
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
 
@@ -36,10 +36,15 @@ def cold_start_popular(spark: SparkSession, data_dir: str, *, k: int = LIST_LENG
 def segment_best_sellers(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Find the best sellers per occupation, loyalty tier and account type, as a sharper fallback."""
     shop = Shop(spark, data_dir)
-    bought = interactions(shop.lines, shop.invoices)
+    bought = interactions_of(shop)
     return popularity.best_sellers_by_segment(bought, shop.accounts, k)
 
 
+def bought_together(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+    """Find the products that most often share an invoice with each product, beyond chance."""
+    return baskets.frequent_partners(Shop(spark, data_dir).lines, k)
+
+
 def popularity_backtest(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Replay history by month, to see how often the fallback matched what first-time buyers chose."""
     shop = Shop(spark, data_dir)

@@ -80,10 +80,14 @@ class Table:
 
     def superseded(self, keep_versions: int = 1) -> list[str]:
         """The folders that only manifests before the last `keep_versions` name. They are safe to remove."""
-        versions = [json.loads(self._manifests.read_last(name))["folders"] for name in self._manifests.find("*.json")]
+        versions = [
+            json.loads(self._manifests.read_last(name))["folders"] for name in self._manifests.find("*.json")
+        ]
         roots = [{folder.partition("/")[0] for folder in folders} for folders in versions]
         unused = set().union(*roots).difference(*roots[-max(1, keep_versions) :])
-        return [f"{self.path}/{folder}" for folder in Folder(self.spark, self.path).find("*") if folder in unused]
+        return [
+            f"{self.path}/{folder}" for folder in Folder(self.spark, self.path).find("*") if folder in unused
+        ]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned DataFrame."""
@@ -249,7 +253,8 @@ class Warehouse:
         then set aside under `exports/_superseded`.
         """
         path, unique = self.path(f"exports/{name}"), f"{name}-{uuid.uuid4().hex[:12]}"
-        staging, current = Folder(self.spark, self.path(f"exports/_staging/{unique}")), Folder(self.spark, path)
+        staging = Folder(self.spark, self.path(f"exports/_staging/{unique}"))
+        current = Folder(self.spark, path)
         write(staging.path)
         if current.exists():
             current.move_to(self.path(f"{_SUPERSEDED_EXPORTS}/{unique}"))

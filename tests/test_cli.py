@@ -16,8 +16,11 @@ from tests import shops
 def sample(spark, tmp_path_factory):
     """Source tables in which each of 500 accounts has bought three of 50 products."""
     folder, users = tmp_path_factory.mktemp("sample"), [f"cust_{number:04d}" for number in range(500)]
-    bought = [(user, f"prod_{(number + step) % 50}", 1) for number, user in enumerate(users) for step in (0, 1, 7)]
-    for name, rows in {"accounts": [{"account_id": user} for user in users], **shops.sales_of(bought)}.items():
+    bought = [
+        (user, f"prod_{(number + step) % 50}", 1) for number, user in enumerate(users) for step in (0, 1, 7)
+    ]
+    tables = {"accounts": [{"account_id": user} for user in users], **shops.sales_of(bought)}
+    for name, rows in tables.items():
         pq.write_table(shops.as_table(name, rows), folder / f"{name}.parquet")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("shelfrank.cli.build_session", lambda settings: spark)

@@ -58,7 +58,9 @@ def test_a_salted_join_parts_identical_rows(cluster):
 def test_every_hot_key_gets_salts_by_its_own_size(cluster, monkeypatch):
     monkeypatch.setattr("shelfrank.operators.joins.HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("shelfrank.operators.joins.task_count", lambda spark: 250)
-    keys = cluster.range(100_000).selectExpr("CASE WHEN id < 45000 THEN id % 150 WHEN id < 75000 THEN -1 ELSE id END AS key")
+    keys = cluster.range(100_000).selectExpr(
+        "CASE WHEN id < 45000 THEN id % 150 WHEN id < 75000 THEN -1 ELSE id END AS key"
+    )
     assert dict(hot_keys(keys, "key").collect()) == {-1: 300, **dict.fromkeys(range(150), 3)}
     assert hot_keys(cluster.range(1_000), "id") is None
 
@@ -83,13 +85,16 @@ def test_totals_run_across_partitions(cluster):
 
 @pytest.mark.parametrize("size", [0, 1, 5, 1_000])
 def test_a_whole_permutation_holds_every_number_once(cluster, size):
-    assert sorted(row.id for row in first_of_permutation(cluster, size, size, seed=1).collect()) == list(range(size))
+    numbers = first_of_permutation(cluster, size, size, seed=1).collect()
+    assert sorted(row.id for row in numbers) == list(range(size))
 
 
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_the_history_of_one_hot_key_is_searched_in_pieces(cluster, inclusive):
     rows = cluster.range(6_000).selectExpr("'hot' AS key", "id AS moment")
-    versions = cluster.range(1_000, 6_000, 2_500).selectExpr("'hot' AS key", "id AS time", "explode(array(1, NULL, 2)) AS value")
+    versions = cluster.range(1_000, 6_000, 2_500).selectExpr(
+        "'hot' AS key", "id AS time", "explode(array(1, NULL, 2)) AS value"
+    )
     found = latest_before(rows, versions, "key", "moment", "known", inclusive=inclusive)
     assert largest_partition(found) < 6_000 / 2
     for _, moment, known in found.collect():

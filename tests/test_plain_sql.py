@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
+from tests import shops
 from tests.plain import assert_same_rows, plan_of, run_statement
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
@@ -30,6 +32,9 @@ SIZE_DEPENDENT = [
     "logistic_evaluate",
     "hybrid_route",
     "hybrid_rerank",
+    "bought_together",
+    "explain_requested_pairs",
+    "replay_list_requests",
     "stream_interactions",
     "stream_refresh_recommendations",
 ]
@@ -47,6 +52,9 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "logistic_threshold_curve",
     "feature_importance",
     "hybrid_union",
+    "bought_together",
+    "point_in_time_features",
+    "replay_list_requests",
     "stream_weekly_best_sellers",
     "stream_refresh_recommendations",
 ]
@@ -60,29 +68,56 @@ HEADLINE = [
     "logistic_predict",
     "logistic_evaluate",
     "hybrid_route",
+    "point_in_time_features",
+    "replay_list_requests",
 ]
 
 
-def check(spark, name, shop):
-    result = JOBS[name](spark, shop)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_rows(result, run_statement(shop, statement_of(JOBS[name])))
+@pytest.fixture
+def check(spark, plans):
+    def compare(name, shop):
+        result = JOBS[name](spark, shop)
+        assert not re.search(
+            "CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, plan_of(result)])
+        )
+        assert_same_rows(result, run_statement(shop, statement_of(JOBS[name])))
+
+    return compare
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_shop, name):
-    check(spark, name, odd_shop)
+def test_on_odd_rows(check, odd_shop, name):
+    check(name, odd_shop)
 
 
 @pytest.mark.parametrize("name", HEADLINE)
-def test_on_the_given_tables(spark, small_shop, name):
-    check(spark, name, small_shop)
+def test_on_the_given_tables(check, small_shop, name):
+    check(name, small_shop)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_when_nothing_is_small(spark, odd_shop, lower_limits, name):
+def test_when_nothing_is_small(check, odd_shop, lower_limits, name):
+    lower_limits()
+    check(name, odd_shop)
+
+
+@pytest.mark.parametrize("name", ["logistic_evaluate", "logistic_threshold_curve", "logistic_calibration"])
+def test_metrics_of_unrounded_weights_over_many_tiles(check, tmp_path, lower_limits, name):
+    # With one weight on each side, no margin depends on the order in which weights are added.
+    tables, draw = shops.odd_tables(), random.Random(1)
+    for row in tables["logistic_weights"] + tables["logistic_user_weights"]:
+        row["weight"] = draw.gauss(0, 2) if row.get("feature") in (None, "product_id") else 0.0
     lower_limits()
-    check(spark, name, odd_shop)
+    check(name, shops.write_shop(tmp_path, **tables))
+
+
+def test_requested_pairs_are_explained_like_all_others(spark, odd_shop, plans):
+    requested = JOBS["explain_requested_pairs"](spark, odd_shop).drop("request_id").distinct()
+    assert "Generate" not in "".join(plans)
+    of_users = JOBS["logistic_explain"](spark, odd_shop, users=shops.USERS[:12])
+    assert {row.user_id for row in of_users.collect()} <= set(shops.USERS[:12])
+    shared = requested.join(of_users, ["user_id", "product_id"], "left_semi")
+    assert not shared.isEmpty() and shared.exceptAll(of_users).isEmpty()
 
 
 def test_metrics_follow_the_decision_threshold(spark, odd_shop):
@@ -92,5 +127,5 @@ def test_metrics_follow_the_decision_threshold(spark, odd_shop):
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_without_any_sales(spark, empty_shop, name):
-    check(spark, name, empty_shop)
+def test_without_any_sales(check, empty_shop, name):
+    check(name, empty_shop)
