@@ -103,7 +103,9 @@ def _triage(docs: DataFrame, length: int) -> DataFrame:
             columns = [records[DOC, firsts], as_lists(n_copies, spans), *to_sort]
             yield pa.record_batch(columns, ["doc_id", "spans", "starts", "strings", "anchors"])
 
-    postings = exchange.by_bucket(docs.mapInArrow(post, exchange.PACKED), buckets)
+    # Where a record goes depends on its neighbours in the buffer, so a retry must see the same order.
+    in_order = docs.sortWithinPartitions("doc_id")
+    postings = exchange.by_bucket(in_order.mapInArrow(post, exchange.PACKED), buckets)
     replies = exchange.by_bucket(postings.mapInArrow(compare, exchange.PACKED), buckets)
     lists = "starts array<long>, strings array<long>, anchors array<long>"
     return replies.mapInArrow(assemble, f"doc_id long, spans {_SPANS}, {lists}")
