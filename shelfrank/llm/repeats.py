@@ -2,9 +2,10 @@
 
 One suffix array over a whole corpus fits no machine. Suffixes are therefore sharded by the anchor of
 their first `min_length` bytes (see `stretches`), which keeps all that share so long a prefix together.
-The stretches are pre-aggregated before any text moves: of identical ones only the earliest is sorted,
-since the others repeat it in full, and one that is alone with its anchor has nothing to be sorted
-against. Each shard's repeats then come from its Burrows-Wheeler transform (see `burrows_wheeler`).
+Each shard's repeats then come from its Burrows-Wheeler transform (see `burrows_wheeler`).
+
+The anchors are compared before any text moves. Text whose anchor occurs only once has nothing to be
+sorted against, and stays where it is. A crowd of identical stretches is thinned to its earliest few.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.llm import exchange, stretches
-from shelfrank.llm.arrays import as_lists, offsets_of, runs, true_ranges
+from shelfrank.llm.arrays import as_lists, mix, offsets_of, runs, true_ranges
 from shelfrank.llm.burrows_wheeler import starts_earlier
 from shelfrank.llm.corpus import measure_texts, one_row_per_id, stored
 from shelfrank.llm.stretches import ANCHOR, CONTENT, COPY, DOC, KIND, PERIODIC, START, STRINGS
@@ -38,6 +39,11 @@ SHARD_BYTES = 2**18
 HOT_ANCHOR_BYTES = 2**20
 HOT_ANCHOR_SAMPLE = 0.005
 
+# A home takes the anchors that first occur within so many bytes of a document, and that have at most so
+# many stretches. Together, these bound its text.
+_HOME_BYTES = 4096
+_MOST_SHARERS = 64
+
 _DEFAULT_LENGTH = 100
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _SPANS = "array<struct<start: long, end: long>>"
@@ -69,7 +75,7 @@ def remove_repeats(docs: DataFrame, min_length: int = _DEFAULT_LENGTH) -> DataFr
 
 
 def _triage(docs: DataFrame, length: int) -> DataFrame:
-    """Per document, the `spans` of its copied stretches, and the stretches that have to be sorted."""
+    """Per document, the `spans` of its thinned copies, and the passages that have to be sorted."""
     spark = docs.sparkSession
     work = measure_texts(docs)[1] * _DEFAULT_LENGTH // length
     buckets = tasks_for(spark, work, max(1, BUCKET_STRINGS // 32), BUCKET_STRINGS)
@@ -77,21 +83,21 @@ def _triage(docs: DataFrame, length: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in exchange.buffered(stretches.cut(batches, length, hot.value)):
-            stretches.mark_copies(records)
-            records = _with_copies_joined(records)
+            stretches.thin_crowds(records)
+            records = stretches.joined(records, records[KIND] == COPY)
             keys = np.where(records[KIND] == COPY, records[DOC], records[ANCHOR])
             yield exchange.pack(exchange.bucket_of(keys, buckets), records)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, records in exchange.unpack(batches, len(stretches.FIELDS)):
-            stretches.mark_copies(records)
-            _, anchor, sharers = np.unique(records[ANCHOR], return_inverse=True, return_counts=True)
-            replies = records[:CONTENT, np.isin(records[KIND], (COPY, PERIODIC)) | (sharers[anchor] > 1)]
+            stretches.thin_crowds(records)
+            replies = _assign_homes(records[:CONTENT])
             yield exchange.pack(exchange.bucket_of(replies[DOC], buckets), replies)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, records in exchange.unpack(batches, CONTENT):
-            records = _with_copies_joined(records[:, np.lexsort(records[[START, DOC]])])
+            records = records[:, np.lexsort(records[[START, DOC]])]
+            records = stretches.joined(records, np.ones(records.shape[1], bool))
             firsts, counts = runs(records[DOC])
             is_copy = records[KIND] == COPY
             n_copies = np.add.reduceat(is_copy, firsts, dtype=np.int64)
@@ -101,24 +107,30 @@ def _triage(docs: DataFrame, length: int) -> DataFrame:
                 as_lists(counts - n_copies, records[field, ~is_copy]) for field in (START, STRINGS, ANCHOR)
             ]
             columns = [records[DOC, firsts], as_lists(n_copies, spans), *to_sort]
-            yield pa.record_batch(columns, ["doc_id", "spans", "starts", "strings", "anchors"])
+            yield pa.record_batch(columns, ["doc_id", "spans", "starts", "strings", "homes"])
 
     # Where a record goes depends on its neighbours in the buffer, so a retry must see the same order.
     in_order = docs.sortWithinPartitions("doc_id")
     postings = exchange.by_bucket(in_order.mapInArrow(post, exchange.PACKED), buckets)
     replies = exchange.by_bucket(postings.mapInArrow(compare, exchange.PACKED), buckets)
-    lists = "starts array<long>, strings array<long>, anchors array<long>"
+    lists = "starts array<long>, strings array<long>, homes array<long>"
     return replies.mapInArrow(assemble, f"doc_id long, spans {_SPANS}, {lists}")
 
 
-def _with_copies_joined(records: np.ndarray) -> np.ndarray:
-    """Join each copied stretch to the one before it, if that is a copy and ends where it starts."""
-    is_copy, ends = records[KIND] == COPY, records[START] + records[STRINGS]
-    continues = is_copy[1:] & is_copy[:-1] & (records[START, 1:] == ends[:-1]) & (np.diff(records[DOC]) == 0)
-    firsts = np.flatnonzero(np.append(True, ~continues))
-    joined = records.take(firsts, axis=1)
-    joined[STRINGS] = np.add.reduceat(records[STRINGS], firsts)
-    return joined
+def _assign_homes(records: np.ndarray) -> np.ndarray:
+    """Drop the stretches that cannot repeat, and replace each anchor by the home that decides its shard.
+
+    Anchors that first occur near each other share a home, so that a copied passage is sorted in one piece
+    rather than as many overlapping stretches. An anchor of many stretches has a home of its own.
+    """
+    is_copy = records[KIND] == COPY
+    _, anchor, sharers = np.unique(records[ANCHOR], return_inverse=True, return_counts=True)
+    wanted = records[:, ~is_copy & ((records[KIND] == PERIODIC) | (sharers[anchor] > 1))]
+    wanted = wanted[:, np.lexsort(wanted[[START, DOC, ANCHOR]])]
+    firsts, sharers = runs(wanted[ANCHOR])
+    nearby = mix(wanted[DOC, firsts]).view(np.int64) + wanted[START, firsts] // _HOME_BYTES
+    wanted[ANCHOR] = np.repeat(np.where(sharers > _MOST_SHARERS, wanted[ANCHOR, firsts], nearby), sharers)
+    return np.hstack([records[:, is_copy], wanted])
 
 
 def _hot_anchors(docs: DataFrame, length: int) -> np.ndarray:
@@ -140,11 +152,11 @@ def _sorted_repeats(wanted: DataFrame, length: int) -> DataFrame:
         for batch in slices(batches):
             texts = as_bytes(batch["text"])
             owners = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths().to_numpy())
-            starts, strings, anchors = (batch[name].flatten() for name in ("starts", "strings", "anchors"))
+            starts, strings, homes = (batch[name].flatten() for name in ("starts", "strings", "homes"))
             ranges = zip(owners.tolist(), starts.to_pylist(), strings.to_pylist())
             pieces = [texts[owner][start : start + count + length - 1] for owner, start, count in ranges]
-            columns = [batch["doc_id"].take(owners), starts, pa.array(pieces, pa.binary()), anchors]
-            yield pa.record_batch(columns, ["doc_id", "start", "text", "anchor"])
+            columns = [batch["doc_id"].take(owners), starts, pa.array(pieces, pa.binary()), homes]
+            yield pa.record_batch(columns, ["doc_id", "start", "text", "home"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -159,13 +171,13 @@ def _sorted_repeats(wanted: DataFrame, length: int) -> DataFrame:
             columns = [np.array(ids)[piece], firsts + shift, ends + shift + length - 1]
             yield pa.record_batch(columns, ["doc_id", "start", "end"])
 
-    pieces = wanted.mapInArrow(excerpts, "doc_id long, start long, text binary, anchor long")
-    by_anchor = pieces.repartition(task_count(wanted.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search, "doc_id long, start long, end long")
+    pieces = wanted.mapInArrow(excerpts, "doc_id long, start long, text binary, home long")
+    by_home = pieces.repartition(task_count(wanted.sparkSession), "home").sortWithinPartitions("home")
+    return by_home.mapInArrow(search, "doc_id long, start long, end long")
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows of id, start, text and anchor, in lists of about `SHARD_BYTES` that split no anchor."""
+    """Rows of id, start, text and home, in lists of about `SHARD_BYTES` that split no home."""
     rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
     shard, size = [], 0
     for _, group in groupby(rows, itemgetter(3)):

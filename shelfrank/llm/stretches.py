@@ -20,9 +20,13 @@ from shelfrank.llm.texts import joined_bytes, slices
 # The fields of a stretch record. STRINGS counts the strings that start in it; CONTENT hashes its bytes.
 DOC, START, STRINGS, KIND, ANCHOR, CONTENT = FIELDS = range(6)
 
-# Its kind. In a PERIODIC stretch the anchor recurs, so it may repeat itself. A COPY equals an earlier one.
+# Its kind. In a PERIODIC stretch the anchor recurs, so it may repeat itself. A COPY is part of a crowd.
 PLAIN, PERIODIC, COPY = range(3)
 
+# Of identical stretches, so many are sorted. Any further one can only repeat those, and a crowd of them
+# would overfill its shard.
+SORTED_COPIES = 8
+
 # So many strings are anchored at a time, which keeps the working arrays small however long a text is.
 STRIDE = 2**16
 
@@ -45,17 +49,29 @@ def cut(batches: Iterable[pa.RecordBatch], length: int, sorted_hot: np.ndarray)
             yield records
 
 
-def mark_copies(records: np.ndarray) -> None:
-    """Mark all but the earliest of identical stretches. A copy needs no anchor or content any more."""
+def thin_crowds(records: np.ndarray) -> None:
+    """Among identical stretches, mark all but the earliest `SORTED_COPIES` as a `COPY` without an anchor."""
     open_rows = np.flatnonzero(records[KIND] != COPY)
     order = open_rows[np.argsort(records[CONTENT, open_rows])]
     _, counts = runs(records[CONTENT, order])
-    twins = order[np.repeat(counts > 1, counts)]
-    twins = twins[np.lexsort([records[field, twins] for field in (START, DOC, ANCHOR, CONTENT)])]
-    copies = twins[~opens_run(records[CONTENT, twins], records[ANCHOR, twins])]
+    crowded = order[np.repeat(counts > SORTED_COPIES, counts)]
+    crowded = crowded[np.lexsort([records[field, crowded] for field in (START, DOC, ANCHOR, CONTENT)])]
+    _, earlier = expand(runs(records[CONTENT, crowded], records[ANCHOR, crowded])[1])
+    copies = crowded[earlier >= SORTED_COPIES]
     records[KIND, copies], records[ANCHOR, copies], records[CONTENT, copies] = COPY, 0, 0
 
 
+def joined(records: np.ndarray, may_join: np.ndarray) -> np.ndarray:
+    """Join each stretch to the one before it, if both may, have the same anchor, and leave no gap."""
+    touches = (records[START, 1:] == (records[START] + records[STRINGS])[:-1]) & may_join[1:] & may_join[:-1]
+    firsts = np.flatnonzero(
+        np.append(True, ~touches) | opens_run(records[DOC], records[ANCHOR], records[KIND] == COPY)
+    )
+    wider = records.take(firsts, axis=1)
+    wider[STRINGS] = np.add.reduceat(records[STRINGS], firsts)
+    return wider
+
+
 def _cut_piece(data: np.ndarray, bounds: np.ndarray, length: int, sorted_hot: np.ndarray) -> np.ndarray:
     hashes, chosen = _minimizers(data, length)
     is_first = opens_run(chosen)

@@ -71,6 +71,7 @@ def test_many_small_shards_and_hot_anchors_change_nothing(spark, monkeypatch):
     for name, value in limits.items():
         monkeypatch.setattr(f"shelfrank.llm.repeats.{name}", value)
     monkeypatch.setattr("shelfrank.llm.stretches.STRIDE", 777)
+    monkeypatch.setattr("shelfrank.llm.stretches.SORTED_COPIES", 2)
     monkeypatch.setattr("shelfrank.llm.exchange.BUFFER_BYTES", 4_000)
     texts = repetitive_texts()
     assert by_id(remove_repeats(table(spark, texts.items()))) == brute_force.without_repeats(texts)
