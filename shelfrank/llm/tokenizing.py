@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,8 +18,9 @@ from shelfrank.llm.texts import Words, as_bytes
 REMEMBERED_BYTES = 32 * 2**20
 
 _CLOSING_MARKS = list(b".,;:!?")
-_WORDS_AT_ONCE = 4096
-_PROBE = " It's  a test,\tisn't it?!\r\n\nÉté: 2024... x=(1+2); so; is: it? yes! the end.\x0b\x0c"
+_NO_LETTER = "\0"
+_WORDS_AT_ONCE = 512
+_PROBE = " It's  a test,\tisn't it?!\r\n\nÉté: 2024... x=(1+2); so; is: it? yes! McΣß the end.\x0b\x0c"
 
 
 def id_format(tokenizer: Tokenizer, end_id: int) -> str:
@@ -23,6 +28,30 @@ def id_format(tokenizer: Tokenizer, end_id: int) -> str:
     return "H" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "I"
 
 
+class _Spelling(dict):
+    """For `str.translate`: what a tokenizer makes of each cased letter before its model sees the word.
+
+    Such letters never combine, so a word made of them alone can go straight to the model, which saves
+    most of the work. Any other character becomes `_NO_LETTER`.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        reserves_words = any(
+            token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()
+        )
+        self._applies = self._normalizer is not None and self._splitter is not None and not reserves_words
+
+    def __missing__(self, code: int) -> str:
+        self[code] = _NO_LETTER
+        if self._applies and unicodedata.category(chr(code)) in ("Lu", "Ll"):
+            pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(f"a{chr(code)}a"))
+            if len(pieces) == 1 and (inner := re.fullmatch("a(.+)a", pieces[0][0])):
+                self[code] = inner[1]
+        return self[code]
+
+
 class Encoder:
     """Encodes whole texts as little-endian ids, followed by `end_id`.
 
@@ -37,6 +66,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.id_type = np.dtype(f"<{id_format(self._tokenizer, end_id)}")
         self._end = np.array(end_id, self.id_type).tobytes()
+        self._model, self._spelling = self._tokenizer.model, _Spelling(self._tokenizer)
         self._forget()
         self.by_word = self._of_words(pa.array([_PROBE])) == self._of_texts([_PROBE.encode()])
 
@@ -51,10 +81,20 @@ class Encoder:
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._ids = self._of_texts([])
 
+    def _as_lists(self, ids: Iterable[list[int]]) -> pa.ListArray:
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def _of_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
     def _of_texts(self, texts: list[bytes]) -> pa.ListArray:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        return self._as_lists(map(self._of_text, texts))
+
+    def _of_word(self, word: bytes) -> list[int]:
+        spelled = word.decode(errors="replace").translate(self._spelling)
+        if _NO_LETTER in spelled:
+            return self._of_text(word)
+        return [token.id for token in self._model.tokenize(spelled)]
 
     def _of_words(self, texts: pa.Array) -> pa.ListArray:
         words = Words(texts)
@@ -82,8 +122,7 @@ class Encoder:
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._rows = np.insert(self._rows, places, len(self._ids) + np.arange(len(new)))
         words = [data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
-        encoded = (
-            self._of_texts(words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)
-        )
+        portions = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+        encoded = (self._as_lists(map(self._of_word, portion)) for portion in portions)
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(self._rows[find(self._hashes, hashes)])
