@@ -14,6 +14,13 @@ from shelfrank.session import new_shared_folder
 # Tells rows apart even where ids are null or repeated. It is never null, so it can be joined on.
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
+# Spark sizes its batches for narrow rows. With whole texts they reach tens of megabytes, of which the JVM
+# and each Python worker hold several copies. No result depends on these settings.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 class Shared:
     """A broadcast object of this package. Its class travels with it, so executors need not import it."""
@@ -33,6 +40,13 @@ class Shared:
         self._pickled.destroy()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session those of the `SMALL_BATCHES` settings that it has not chosen itself."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `name.parquet` in `data_dir`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

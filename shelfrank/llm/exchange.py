@@ -25,7 +25,7 @@ from shelfrank.session import task_count
 PACKED = "bucket int, records binary"
 
 # A task gathers this many bytes of records before it packs them.
-BUFFER_BYTES = 16 * 2**20
+BUFFER_BYTES = 8 * 2**20
 
 # The most keys that are announced to all tasks as hot (8 MB). No other key can then hold more than
 # about a millionth of the records.

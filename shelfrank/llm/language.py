@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 _WORDS = 0
 
 # A task adds up the counts of about this many words before it passes them on.
-_PENDING_WORDS = 1_500_000
+_PENDING_WORDS = 500_000
 
 _MOST_LANGUAGES = 10_000
 _PREDICTION = "lang_pred string, score double"
@@ -177,7 +177,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pc.split_pattern(codes.tobytes().decode("utf-32-le"), " ").values[:-1].value_counts()
         return pa.table({"lang": pa.repeat(lang, len(words)), "text": words.field(0), "n": words.field(1)})
 
-    return _summed(count(batch, lang) for batch in slices(batches, 2**21) for lang in batch["lang"].unique())
+    return _summed(count(batch, lang) for batch in slices(batches, 2**20) for lang in batch["lang"].unique())
 
 
 def _feature_counts(words: pa.RecordBatch, order: int) -> pa.Table:

@@ -21,7 +21,7 @@ from shelfrank.llm import (
     warc_reader,
     warc_writer,
 )
-from shelfrank.llm.corpus import read_table, stored
+from shelfrank.llm.corpus import read_table, stored, use_small_batches
 from shelfrank.llm.language import LanguageModel
 from shelfrank.llm.licenses import LicenseScan
 from shelfrank.session import new_shared_folder, use_all_cores
@@ -60,6 +60,7 @@ def written_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """`token_files` for any documents. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
+    use_small_batches(docs.sparkSession)
     folder = output_dir or new_shared_folder(docs.sparkSession)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_store.write_tokens(docs, folder, tokenizer_file, END_OF_DOCUMENT)
@@ -113,6 +114,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each one's record as read back."""
+    use_small_batches(spark)
     archives = warc_writer.write_pages(
         read_table(spark, data_dir, "pages"), output_dir or new_shared_folder(spark)
     )
@@ -120,4 +122,5 @@ def web_archives(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return use_all_cores(read_table(spark, data_dir, "documents"))

@@ -19,7 +19,7 @@ from shelfrank.llm.texts import Words, slices
 from shelfrank.session import tasks_for
 
 # A bucket takes the shingles of at most this much text.
-BUCKET_TEXT_BYTES = 6 * 2**20
+BUCKET_TEXT_BYTES = 4 * 2**20
 
 # A shingle in more documents than this is not gathered in one bucket. Such shingles are looked for in
 # a sample that should show them so many times. Which ones are found changes the work, not the result.

@@ -28,6 +28,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         firsts, _ = runs(offsets_of(lengths + 1)[:-1] // size)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # The worker outlives its task, and Arrow would keep the memory that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
