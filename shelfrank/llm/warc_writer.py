@@ -86,9 +86,9 @@ def _record(
     http_header = _HTTP_HEADER.format(len(payload)).encode()
     if not is_revisit:
         return fields, http_header + payload
-    reference = {
+    referral = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest),
         "Refers-To-Page-ID": original,
     }
-    return fields | reference, http_header
+    return fields | referral, http_header
