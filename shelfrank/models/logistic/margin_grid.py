@@ -19,12 +19,13 @@ from shelfrank.functions.logit import PROBABILITY_FLOOR
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.numbering import number_rows, with_each
 from shelfrank.operators.pairs import PairSpace
-from shelfrank.session import checkpoint, concurrently, task_count
+from shelfrank.session import checkpoint, concurrently, tasks_for
 
 # The distinct terms in a block of either side, and the distinct margins in a range of bought pairs.
 BLOCK_TERMS = 2048
 RANGE_MARGINS = 131_072
 
+_MOST_TILES_PER_TASK = 256
 _TILE = "terms array<double>, counts array<long>, product_terms array<double>, products array<long>"
 
 
@@ -56,20 +57,15 @@ class MarginGrid:
     def of(cls, scored: PairSpace) -> MarginGrid:
         """Pack both sides, and pair their blocks."""
         spark = scored.users.sparkSession
+        of_products = _blocks(scored.products.rows, "product_term", BLOCK_TERMS)
         users, products = concurrently(
             spark,
-            lambda: checkpoint(
-                _blocks(scored.users, "user_term", BLOCK_TERMS).repartition(task_count(spark))
-            ),
-            lambda: number_rows(
-                checkpoint(_blocks(scored.products.rows, "product_term", BLOCK_TERMS)), ["low"]
-            ),
-        )
-        return cls(
-            with_each(
-                users.drop("low"), products.select("position", "terms AS product_terms", "counts AS products")
-            )
+            lambda: Dimension.build(_blocks(scored.users, "user_term", BLOCK_TERMS)),
+            lambda: number_rows(checkpoint(of_products), ["low"]),
         )
+        products = products.select("position", "terms AS product_terms", "counts AS products")
+        tasks = tasks_for(spark, users.count * products.count, 1, _MOST_TILES_PER_TASK)
+        return cls(with_each(users.rows, products).repartition(tasks, "low", "position").drop("low"))
 
     def pairs_passing(self, cutoffs: Sequence[float]) -> DataFrame:
         """Partial counts of `pairs` by how many of the ascending `cutoffs` their margin has `passed`."""

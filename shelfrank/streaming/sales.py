@@ -29,16 +29,19 @@ def stream_load_invoice_items(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    days_per_partition: int = 7,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Load invoice lines as they arrive, storing a row that is delivered twice only once.
 
     The table is partitioned by `entry_date` and keeps a `row_hash`. A batch reads the hashes of its own
-    dates, and whole rows only of the dates on which one of them matches.
+    partitions, and whole rows only of those in which a hash matches.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.partitioned("live/invoice_items", "coalesce(unix_date(entry_date), 0)")
+    since_a_monday = "datediff(entry_date, DATE '1970-01-05')"
+    first_day = f"unix_date(entry_date) - pmod({since_a_monday}, {int(days_per_partition)})"
+    table = warehouse.partitioned("live/invoice_items", f"coalesce({first_day}, 0)")
 
     def store(batch: DataFrame, number: int) -> None:
         if table.has_batch(number):
