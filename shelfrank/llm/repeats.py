@@ -34,10 +34,10 @@ BUCKET_STRINGS = 16 * 2**20
 # A shard is closed once it holds this much text.
 SHARD_BYTES = 2**18
 
-# An anchor with more text than this in differing stretches is split. Such anchors are looked for in a
+# An anchor whose differing stretches would fill half a shard is split. Such anchors are looked for in a
 # share of the documents. Which ones are found changes the work, not the result.
-HOT_ANCHOR_BYTES = 2**20
-HOT_ANCHOR_SAMPLE = 0.005
+HOT_ANCHOR_BYTES = SHARD_BYTES // 2
+HOT_ANCHOR_SAMPLE = 0.02
 
 # A home takes the anchors that first occur within so many bytes of a document, and that have at most so
 # many stretches. Together, these bound its text.
