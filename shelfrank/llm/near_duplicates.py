@@ -20,7 +20,10 @@ from shelfrank.functions import exprs
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.corpus import one_row_per_id, quoted, stored
 from shelfrank.llm.shingles import ordered_sets
-from shelfrank.session import checkpoint
+from shelfrank.session import checkpoint, tasks_for
+
+_LEAST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 500_000
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -49,22 +52,31 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     ratio = Fraction(threshold).limit_denominator(10**6)
     sets = stored(ordered_sets(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), shingle_words, ratio))
     linkable = sets.where("n_prefix > 0")
+    n_sets, n_postings = linkable.selectExpr("count(*)", "coalesce(sum(n_prefix), 0)").first()
 
     distinct_sets = linkable.groupBy("group_key", "set_key").agg(*exprs("min(doc_id) AS member"))
     heads = distinct_sets.groupBy("group_key").agg(*exprs("min(member) AS head"))
-    members = checkpoint(distinct_sets.join(heads, "group_key").select("set_key", "member", "head"))
-    postings = stored(_group_postings(linkable, members))
+    members = _kept(distinct_sets.join(heads, "group_key").select("set_key", "member", "head"), n_sets)
+    postings = _group_postings(linkable, members, n_postings)
 
     first_links = _verified(_pairs_with_leaders(postings, members, ratio), linkable, ratio)
-    members = checkpoint(_merged(members.selectExpr("*", "member AS component"), first_links))
-    last_links = _verified(_pairs_across_components(postings, members, ratio), linkable, ratio)
-    members = _merged(members, last_links.selectExpr("a_component AS a", "b_component AS b"))
+    members = _kept(_merged(members.selectExpr("*", "member AS component"), first_links), n_sets)
+    open_pairs = _kept(_groups_across_components(postings, members, ratio, n_postings), n_sets)
+    if not open_pairs.isEmpty():
+        last_links = _verified(_expanded(open_pairs, members), linkable, ratio)
+        members = _merged(members, last_links.selectExpr("a_component AS a", "b_component AS b"))
 
     linked = linkable.join(members, "set_key").selectExpr("doc_id", "n_shingles", "component AS component_id")
     return linked.union(sets.where("n_prefix = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
-def _group_postings(linkable: DataFrame, members: DataFrame) -> DataFrame:
+def _kept(rows: DataFrame, about: int) -> DataFrame:
+    """Store narrow rows that are read again, in partitions that suit their number and not the corpus."""
+    tasks = tasks_for(rows.sparkSession, about, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    return checkpoint(rows.repartition(tasks))
+
+
+def _group_postings(linkable: DataFrame, members: DataFrame, n_postings: int) -> DataFrame:
     """The prefix tokens of each group, which is named by its smallest member, `head`.
 
     `rest` counts a set's shingles from the token on. The `leader` of a token is the group with the
@@ -79,7 +91,7 @@ def _group_postings(linkable: DataFrame, members: DataFrame) -> DataFrame:
         "slice(tokens, 1, n_prefix) AS prefix",
     )
     postings = (
-        prefixes.join(heads, "head", "left_semi")
+        _kept(prefixes.join(heads, "head", "left_semi"), n_postings)
         .selectExpr("head", "size", "n_tokens", "posexplode(prefix) AS (place, token)")
         .selectExpr("token", "head", "size", "n_tokens - place AS rest", "place = 0 AS is_first")
     )
@@ -89,9 +101,10 @@ def _group_postings(linkable: DataFrame, members: DataFrame) -> DataFrame:
             "count(*) > 1 OR bool_or(is_first) AS used",
         )
     )
-    return postings.join(leaders.where("used"), "token").selectExpr(
+    led = postings.join(leaders.where("used"), "token").selectExpr(
         "token", "head", "size", "rest", "struct(leader.head, leader.size, leader.rest) AS leader"
     )
+    return _kept(led, n_postings)
 
 
 def _may_link(a: str, b: str, ratio: Fraction) -> str:
@@ -107,34 +120,40 @@ def _pairs_with_leaders(postings: DataFrame, members: DataFrame, ratio: Fraction
     return group_pairs.join(members, "head").selectExpr("member AS a", "b").where("a <> b")
 
 
-def _pairs_across_components(postings: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
-    """All members `a` and `b` of different components whose groups pass the filters.
+def _groups_across_components(
+    postings: DataFrame, members: DataFrame, ratio: Fraction, n_postings: int
+) -> DataFrame:
+    """The pairs of groups that pass the filters, once for any two different components of their members.
 
     The groups of a token's largest component stand on one side of the join only, so they never meet.
     """
     parts = postings.drop("leader").join(members.select("head", "component").distinct(), "head")
     shares = parts.groupBy("token", "component").count().groupBy("token")
     disputed = shares.agg(*exprs("max(struct(count, component)).component AS largest", "count(*) AS parties"))
-    parts = checkpoint(parts.join(disputed.where("parties > 1"), "token"))
-
-    def side(rows: DataFrame, name: str, key: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(key, *(f"{column} AS {name}_{column}" for column in columns))
-
+    parts = _kept(parts.join(disputed.where("parties > 1"), "token"), n_postings)
     described = ("head", "component", "size", "rest", "largest")
-    group_pairs = (
-        side(parts.where("component <> largest"), "a", "token", *described)
-        .join(side(parts, "b", "token", *described), "token")
+    return (
+        _side(parts.where("component <> largest"), "a", "token", *described)
+        .join(_side(parts, "b", "token", *described), "token")
         .where(f"(b_component = b_largest OR a_component < b_component) AND {_may_link('a_', 'b_', ratio)}")
         .select("a_head", "a_component", "b_head", "b_component")
         .distinct()
     )
+
+
+def _expanded(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members `a` and `b` that such pairs of groups stand for."""
     return (
-        group_pairs.join(side(members, "a", "member AS a", "head", "component"), ["a_head", "a_component"])
-        .join(side(members, "b", "member AS b", "head", "component"), ["b_head", "b_component"])
+        group_pairs.join(_side(members, "a", "member AS a", "head", "component"), ["a_head", "a_component"])
+        .join(_side(members, "b", "member AS b", "head", "component"), ["b_head", "b_component"])
         .select("a", "b", "a_component", "b_component")
     )
 
 
+def _side(rows: DataFrame, name: str, key: str, *columns: str) -> DataFrame:
+    return rows.selectExpr(key, *(f"{column} AS {name}_{column}" for column in columns))
+
+
 def _verified(pairs: DataFrame, linkable: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs that do link. `b` may be a hot key, so its set is attached last and never shuffled again."""
     with_sets = pairs
