@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from shelfrank.session import checkpoint, concurrently, task_count
 
@@ -139,10 +139,10 @@ def row_bytes(schema: StructType) -> str:
 
 def _payload_bytes(field: StructField) -> str:
     column, kind = f"`{field.name}`", field.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"octet_length({column})"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"8 * array_size({column})"
-    if isinstance(kind, ArrayType | StructType):
+    if isinstance(kind, ArrayType | MapType | StructType):
         return f"octet_length(to_json({column}))"
     return "0"

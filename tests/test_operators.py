@@ -179,3 +179,9 @@ def test_best_columns_agree_with_a_full_sort(scores, k):
         for rank, column in enumerate(sorted(np.flatnonzero(line > -np.inf), key=lambda c: -line[c])[:k], 1)
     ]
     assert list(zip(*best_columns(scores, k))) == expected
+
+
+@pytest.mark.parametrize("payload", ["text", "binary(text)", "array(text)", "map(1, text)", "struct(text)"])
+def test_a_lookup_table_is_measured_by_its_content_whatever_the_type(spark, payload):
+    rows = spark.range(3).selectExpr("repeat('x', 10000) AS text").selectExpr(f"{payload} AS payload")
+    assert Dimension.measure(rows).size_bytes >= 30_000
