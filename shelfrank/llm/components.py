@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.exchange import as_records, buffered
+from shelfrank.operators.joins import salted_join
 from shelfrank.session import checkpoint
 
 LINKS_PER_TASK = 1_000_000
@@ -56,5 +57,5 @@ def _hook_and_jump(stars: DataFrame) -> DataFrame:
     lowest = stars.groupBy("node").agg(F.min("root").alias("lowest"))
     hooked = stars.join(lowest, "node").where("root <> lowest").selectExpr("root AS node", "lowest")
     onward = lowest.selectExpr("node AS lowest", "lowest AS onward")
-    jumped = lowest.unionByName(hooked).join(onward, "lowest", "left")
+    jumped = salted_join(lowest.unionByName(hooked), onward, "lowest", "left")
     return jumped.selectExpr("node", "coalesce(onward, lowest) AS root").distinct()

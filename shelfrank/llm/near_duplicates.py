@@ -8,6 +8,8 @@ A cluster of a million near copies has far too many links to list, so the join r
 first pairs each group only with the leader of each of its prefix tokens, which connects most of a
 cluster with linear work. The second takes every remaining pair that the first left in different
 components. A pair is thus skipped only if its documents are connected already.
+
+One set, group, token or component may hold a large share of the corpus, so joins on them are salted.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from shelfrank.functions import exprs
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.corpus import one_row_per_id, quoted, stored
 from shelfrank.llm.shingles import ordered_sets
+from shelfrank.operators.joins import grid_join, hot_keys, join_with_salts, salted_join
 from shelfrank.session import checkpoint, tasks_for
 
 _LEAST_ROWS_PER_TASK = 20_000
@@ -56,17 +59,18 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
 
     distinct_sets = linkable.groupBy("group_key", "set_key").agg(*exprs("min(doc_id) AS member"))
     heads = distinct_sets.groupBy("group_key").agg(*exprs("min(member) AS head"))
-    members = _kept(distinct_sets.join(heads, "group_key").select("set_key", "member", "head"), n_sets)
-    postings = _group_postings(linkable, members, n_postings)
+    members = _kept(salted_join(distinct_sets, heads, "group_key").drop("group_key"), n_sets)
+    postings = _group_postings(linkable, members, ratio, n_postings)
 
-    first_links = _verified(_pairs_with_leaders(postings, members, ratio), linkable, ratio)
+    first_links = _verified(_kept(_pairs_with_leaders(postings, members, ratio), n_sets), linkable, ratio)
     members = _kept(_merged(members.selectExpr("*", "member AS component"), first_links), n_sets)
     open_pairs = _kept(_groups_across_components(postings, members, ratio, n_postings), n_sets)
     if not open_pairs.isEmpty():
         last_links = _verified(_expanded(open_pairs, members), linkable, ratio)
-        members = _merged(members, last_links.selectExpr("a_component AS a", "b_component AS b"))
+        members = _merged(members, last_links.selectExpr("a_part.component AS a", "b_part.component AS b"))
 
-    linked = linkable.join(members, "set_key").selectExpr("doc_id", "n_shingles", "component AS component_id")
+    linked = salted_join(linkable.select("doc_id", "n_shingles", "set_key"), members, "set_key")
+    linked = linked.selectExpr("doc_id", "n_shingles", "component AS component_id")
     return linked.union(sets.where("n_prefix = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
@@ -76,12 +80,12 @@ def _kept(rows: DataFrame, about: int) -> DataFrame:
     return checkpoint(rows.repartition(tasks))
 
 
-def _group_postings(linkable: DataFrame, members: DataFrame, n_postings: int) -> DataFrame:
+def _group_postings(linkable: DataFrame, members: DataFrame, ratio: Fraction, n_postings: int) -> DataFrame:
     """The prefix tokens of each group, which is named by its smallest member, `head`.
 
     `rest` counts a set's shingles from the token on. The `leader` of a token is the group with the
-    fewest rarer shingles, which lies nearest to the centre of a cluster. A token of only one group is
-    dropped, unless it is the group's first: that one pairs the group with itself.
+    fewest rarer shingles, which lies nearest to the centre of a cluster. A token that no group indexes is
+    dropped. So is one of a single group, unless it is the group's first, which pairs it with itself.
     """
     heads = members.where("member = head").select("head")
     prefixes = linkable.selectExpr(
@@ -98,10 +102,10 @@ def _group_postings(linkable: DataFrame, members: DataFrame, n_postings: int) ->
     leaders = postings.groupBy("token").agg(
         *exprs(
             "min(struct(size - rest, head, size, rest)) AS leader",
-            "count(*) > 1 OR bool_or(is_first) AS used",
+            f"bool_or({_is_indexed(ratio)}) AND (count(*) > 1 OR bool_or(is_first)) AS used",
         )
     )
-    led = postings.join(leaders.where("used"), "token").selectExpr(
+    led = salted_join(postings, leaders.where("used"), "token").selectExpr(
         "token", "head", "size", "rest", "struct(leader.head, leader.size, leader.rest) AS leader"
     )
     return _kept(led, n_postings)
@@ -113,53 +117,68 @@ def _may_link(a: str, b: str, ratio: Fraction) -> str:
     return f"{ratio.numerator + ratio.denominator}L * least({a}rest, {b}rest) >= {needed}"
 
 
+def _is_indexed(ratio: Fraction) -> str:
+    """Whether a posting lies in the shorter prefix within which a set meets partners of its size or more.
+
+    Pages that share a template, but too little of it to link with each other, have no such posting. They
+    are therefore never paired, however many there are.
+    """
+    return _may_link("", "", ratio)
+
+
 def _pairs_with_leaders(postings: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
     """Each member `a`, with the head `b` of its own group and of the groups that lead its tokens."""
     led = postings.where(_may_link("", "leader.", ratio)).selectExpr("head", "leader.head AS b")
     group_pairs = led.union(members.select("head", "head")).distinct()
-    return group_pairs.join(members, "head").selectExpr("member AS a", "b").where("a <> b")
+    return salted_join(members, group_pairs, "head").selectExpr("member AS a", "b").where("a <> b")
 
 
 def _groups_across_components(
     postings: DataFrame, members: DataFrame, ratio: Fraction, n_postings: int
 ) -> DataFrame:
-    """The pairs of groups that pass the filters, once for any two different components of their members.
+    """The pairs of parts that pass the filters. A part is those members of a group that share a component.
 
-    The groups of a token's largest component stand on one side of the join only, so they never meet.
+    Only indexed postings stand on the left, as the smaller set of their pair. Those of a token's largest
+    component join in a lane of their own, which that component does not probe, so its parts never meet.
     """
-    parts = postings.drop("leader").join(members.select("head", "component").distinct(), "head")
+    parts = salted_join(members.select("head", "component").distinct(), postings.drop("leader"), "head")
     shares = parts.groupBy("token", "component").count().groupBy("token")
     disputed = shares.agg(*exprs("max(struct(count, component)).component AS largest", "count(*) AS parties"))
-    parts = _kept(parts.join(disputed.where("parties > 1"), "token"), n_postings)
-    described = ("head", "component", "size", "rest", "largest")
-    return (
-        _side(parts.where("component <> largest"), "a", "token", *described)
-        .join(_side(parts, "b", "token", *described), "token")
-        .where(f"(b_component = b_largest OR a_component < b_component) AND {_may_link('a_', 'b_', ratio)}")
-        .select("a_head", "a_component", "b_head", "b_component")
-        .distinct()
+    parts = salted_join(parts, disputed.where("parties > 1"), "token").selectExpr(
+        "token", "struct(head, component) AS part", "size", "rest", "component = largest AS in_largest"
     )
+    parts = _kept(parts, n_postings)
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        described = (f"{column} AS {name}_{column}" for column in ("part", "size", "rest"))
+        return rows.selectExpr("struct(token, lane) AS meeting", *described)
 
-def _expanded(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The members `a` and `b` that such pairs of groups stand for."""
+    indexed = parts.where(_is_indexed(ratio)).selectExpr("*", "in_largest AS lane")
+    probes = parts.selectExpr("*", "explode(if(in_largest, array(false), array(false, true))) AS lane")
+    is_smaller = "a_size < b_size OR a_size = b_size AND a_part.component < b_part.component"
     return (
-        group_pairs.join(_side(members, "a", "member AS a", "head", "component"), ["a_head", "a_component"])
-        .join(_side(members, "b", "member AS b", "head", "component"), ["b_head", "b_component"])
-        .select("a", "b", "a_component", "b_component")
+        grid_join(side(indexed, "a"), side(probes, "b"), "meeting")
+        .where(f"a_part.component <> b_part.component AND ({is_smaller}) AND {_may_link('a_', 'b_', ratio)}")
+        .select("a_part", "b_part")
+        .distinct()
     )
 
 
-def _side(rows: DataFrame, name: str, key: str, *columns: str) -> DataFrame:
-    return rows.selectExpr(key, *(f"{column} AS {name}_{column}" for column in columns))
+def _expanded(part_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members `a` and `b` that such pairs of parts stand for."""
+    pairs = part_pairs
+    for name in "ab":
+        side = members.selectExpr(f"member AS {name}", f"struct(head, component) AS {name}_part")
+        pairs = checkpoint(grid_join(pairs, side, f"{name}_part"))
+    return pairs
 
 
 def _verified(pairs: DataFrame, linkable: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that do link. `b` may be a hot key, so its set is attached last and never shuffled again."""
+    """Those of the stored pairs that do link."""
     with_sets = pairs
     for name in "ab":
         sets = linkable.selectExpr(f"doc_id AS {name}", f"n_shingles AS {name}_size", f"tokens AS {name}_set")
-        with_sets = with_sets.join(sets, name)
+        with_sets = join_with_salts(with_sets, sets, name, hot_keys(pairs, name))
     overlap = "size(array_intersect(a_set, b_set))"
     links = f"{ratio.numerator + ratio.denominator}L * {overlap} >= {ratio.numerator} * (a_size + b_size)"
     return with_sets.where(links).select(*pairs.columns)
@@ -168,6 +187,6 @@ def _verified(pairs: DataFrame, linkable: DataFrame, ratio: Fraction) -> DataFra
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members, after joining the components `a` and `b` of every link."""
     roots = connected_components(links).withColumnRenamed("node", "component")
-    return members.join(roots, "component", "left").selectExpr(
+    return salted_join(members, roots, "component", "left").selectExpr(
         "set_key", "member", "head", "coalesce(root, component) AS component"
     )

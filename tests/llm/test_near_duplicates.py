@@ -43,11 +43,14 @@ def test_tangled_clusters_over_many_buckets_with_hot_shingles(spark, monkeypatch
     monkeypatch.setattr("shelfrank.llm.shingles.BUCKET_TEXT_BYTES", 40_000)
     monkeypatch.setattr("shelfrank.llm.shingles.HOT_SHINGLE_DOCUMENTS", 25)
     monkeypatch.setattr("shelfrank.llm.exchange.BUFFER_BYTES", 4_000)
+    monkeypatch.setattr("shelfrank.operators.joins.HOT_KEY_SAMPLE", 1.0)
     texts = tangled_texts()
     assert by_id(similarity_classes(table(spark, texts.items()))) == brute_force.similarity_classes(texts)
 
 
-def test_dense_random_sets_at_other_settings(spark):
+@pytest.mark.parametrize("hot_key_sample", [0.01, 1.0])
+def test_dense_random_sets_at_other_settings(spark, monkeypatch, hot_key_sample):
+    monkeypatch.setattr("shelfrank.operators.joins.HOT_KEY_SAMPLE", hot_key_sample)
     draw, words = random.Random(2), [f"w{number}" for number in range(22)]
     texts = {doc: " ".join(draw.choices(words, range(1, 23), k=draw.randint(4, 11))) for doc in range(400)}
     expected = brute_force.similarity_classes(texts, 1, "7/10")
@@ -55,6 +58,15 @@ def test_dense_random_sets_at_other_settings(spark):
     assert by_id(similarity_classes(table(spark, texts.items()), 1, 0.7)) == expected
 
 
+def test_pages_that_only_share_a_template_are_not_compared_in_pairs(spark):
+    """Any two share 80 of 120 shingles. Filtering all their pairs would take ten billion steps."""
+    template = " ".join(f"w{number}" for number in range(84))
+    own_words = "array_join(transform(sequence(1, 20), place -> concat(id, '-', place)), ' ')"
+    pages = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{template} ', {own_words}) AS text")
+    alone = similarity_classes(pages).where("component_id = doc_id AND n_shingles = 100")
+    assert alone.count() == 40_000
+
+
 def test_null_and_repeated_ids_and_further_columns(spark):
     text = prose(1, 30)
     rows = [
