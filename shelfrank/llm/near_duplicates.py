@@ -174,11 +174,12 @@ def _expanded(part_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, linkable: DataFrame, ratio: Fraction) -> DataFrame:
-    """Those of the stored pairs that do link."""
-    with_sets = pairs
-    for name in "ab":
-        sets = linkable.selectExpr(f"doc_id AS {name}", f"n_shingles AS {name}_size", f"tokens AS {name}_set")
-        with_sets = join_with_salts(with_sets, sets, name, hot_keys(pairs, name))
+    """Those of the stored pairs that link. Both ends use the same salts."""
+    hot = hot_keys(pairs.selectExpr("explode(array(a, b)) AS doc_id"), "doc_id")
+    with_sets, sets = pairs, linkable.select("doc_id", "n_shingles", "tokens")
+    for end in "ab":
+        joined = join_with_salts(with_sets.selectExpr("*", f"{end} AS doc_id"), sets, "doc_id", hot)
+        with_sets = joined.selectExpr(*with_sets.columns, f"n_shingles AS {end}_size", f"tokens AS {end}_set")
     overlap = "size(array_intersect(a_set, b_set))"
     links = f"{ratio.numerator + ratio.denominator}L * {overlap} >= {ratio.numerator} * (a_size + b_size)"
     return with_sets.where(links).select(*pairs.columns)
