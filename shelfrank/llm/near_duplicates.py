@@ -176,7 +176,8 @@ def _expanded(part_pairs: DataFrame, members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, linkable: DataFrame, ratio: Fraction) -> DataFrame:
     """Those of the stored pairs that link. Both ends use the same salts."""
     hot = hot_keys(pairs.selectExpr("explode(array(a, b)) AS doc_id"), "doc_id")
-    with_sets, sets = pairs, linkable.select("doc_id", "n_shingles", "tokens")
+    # Spark would infer this filter for one end only, and could then not use one shuffle for both.
+    with_sets, sets = pairs, linkable.select("doc_id", "n_shingles", "tokens").where("n_shingles IS NOT NULL")
     for end in "ab":
         joined = join_with_salts(with_sets.selectExpr("*", f"{end} AS doc_id"), sets, "doc_id", hot)
         with_sets = joined.selectExpr(*with_sets.columns, f"n_shingles AS {end}_size", f"tokens AS {end}_set")
