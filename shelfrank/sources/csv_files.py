@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.records import with_null_flags
+from shelfrank.operators.joins import row_bytes
 from shelfrank.session import concurrently, use_all_cores
 
 DIALECT = {
@@ -30,14 +31,19 @@ TIME_FORMATS = {
     "timeZone": "UTC",
 }
 
+# A file whose fields may hold line breaks cannot be split, so one task has to read all of it.
+FILE_BYTES = 64 * 2**20
+
+_ROWS_PER_STRETCH = 4096
+
 
 class TransferError(RuntimeError):
     """The rows read from the files are not the rows that were written."""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` to a new folder, one file per partition."""
-    rows.write.options(**DIALECT, **TIME_FORMATS).csv(path)
+    """Write `rows` to a new folder, in files of about `FILE_BYTES` at most."""
+    rows.write.options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=_rows_per_file(rows)).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
@@ -62,3 +68,11 @@ def write_verified(rows: DataFrame, path: str) -> None:
     read = checksum(read_csv(spark, path, rows.schema))
     if read != written:
         raise TransferError(f"{path}: wrote {written} but read {read}")
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """How many rows fill a file where they are widest. An average would miss wide rows that lie together."""
+    stretch = f"monotonically_increasing_id() div {_ROWS_PER_STRETCH} AS stretch"
+    sizes = rows.selectExpr(stretch, f"{row_bytes(rows.schema)} AS size").groupBy("stretch").sum("size")
+    (widest,) = sizes.selectExpr("coalesce(max(`sum(size)`), 1)").first()
+    return max(1, FILE_BYTES * _ROWS_PER_STRETCH // widest)

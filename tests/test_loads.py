@@ -152,3 +152,11 @@ def test_a_load_finds_its_rows_through_filters_that_reach_the_files(spark, odd_s
         "LessThan(effective_load_time," in scan.partition("PushedFilters")[2] for scan in scans
     )
     assert any("GreaterThanOrEqual(effective_load_time," in scan for scan in scans)
+
+
+def test_csv_files_stay_small_even_where_wide_rows_lie_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfrank.sources.csv_files.FILE_BYTES", 2**20, raising=False)
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id", "repeat('x', if(id < 5000, 999, 1)) AS text")
+    write_csv(rows, str(tmp_path / "files"))
+    assert max(path.stat().st_size for path in tmp_path.glob("files/*.csv")) <= 2**20
+    assert_same_rows(read_csv(spark, str(tmp_path / "files"), rows.schema), rows)
