@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,10 @@ _START_NOISE = 0.01
 _LEAST_PAIRS_PER_SYSTEM = 20
 _LEAST_VECTORS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 10_000_000
-_PAIRS_PER_STEP = 200_000
+
+# A step takes at most so many pairs, and only as many users as have systems of this size in all.
+_PAIRS_PER_STEP = 25_000
+_SYSTEM_BYTES_PER_STEP = 8 * 2**20
 
 
 def fit(
@@ -264,8 +268,10 @@ def _solve_baskets(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A few baskets at a time, with the best vectors of their users."""
     gram = products.T @ products
-    cuts = [*np.unique(owners(batch["slots"])[::_PAIRS_PER_STEP]), len(batch)]
-    for start, end in zip(cuts, cuts[1:]):
+    most_users = max(1, _SYSTEM_BYTES_PER_STEP // (8 * math.prod(objective.system_shape)))
+    by_pairs = [*np.unique(owners(batch["slots"])[::_PAIRS_PER_STEP]), len(batch)]
+    cuts = [cut for start, end in pairwise(by_pairs) for cut in range(start, end, most_users)]
+    for start, end in pairwise([*cuts, len(batch)]):
         baskets = batch.slice(start, end - start)
         slots, values = baskets["slots"], elements(baskets["values"])
         systems = np.zeros((len(baskets), *objective.system_shape))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from shelfrank.functions.matrices import to_lists
 from shelfrank.models.factorization import als
 from shelfrank.models.factorization.model import SCORE, Factorization
 from shelfrank.models.factorization.objective import Objective
@@ -225,3 +229,18 @@ def test_both_ways_of_training_stop_at_the_same_iteration(spark, odd_shop, lower
     lower_limits()
     assert als.fit(feedback, Objective(2, 5.0), iterations=30).training == small.training
     assert small.training["converged"] and small.training["iterations"] < 30
+
+
+@pytest.mark.parametrize("basket_size", [1, 30])
+def test_a_full_batch_of_users_is_solved_in_little_memory(basket_size):
+    products = np.random.default_rng(0).normal(size=(100, 40))
+    slots = (np.arange(10_000)[:, None] + np.arange(basket_size)) % 100
+    batch = pa.record_batch({"slots": to_lists(slots), "values": to_lists(np.ones(slots.shape))})
+    tracemalloc.start()
+    try:
+        users = np.concatenate([some for _, some in als._solve_baskets(batch, products, Objective(40))])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * 2**20
+    np.testing.assert_allclose(users, np.tile(users[:100], (100, 1)), atol=1e-12)
