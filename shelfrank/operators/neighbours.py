@@ -135,7 +135,8 @@ def _nearest_cells(vectors: DataFrame, size: int, centres: Broadcast, regions: i
                 "cells", to_lists(cells.nearest(to_matrix(batch["factors"]), regions, count))
             )
 
-    tasks = tasks_for(vectors.sparkSession, size, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    # A task later writes every copy of its vectors, so it is the copies that are shared out.
+    tasks = tasks_for(vectors.sparkSession, size * count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     schema = f"{key} string, factors array<double>, cells array<long>"
     chosen = checkpoint(vectors.repartition(tasks, key).mapInArrow(choose, schema))
     return chosen.selectExpr(key, "factors", "explode(cells) AS cell")

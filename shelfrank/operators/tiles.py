@@ -30,7 +30,9 @@ SHARD_QUERIES = 4096
 
 _LEAST_SHARD_QUERIES = 512
 _MOST_STRETCH = 16
-_MOST_TILES_PER_TASK = 256
+_MOST_TILES_PER_TASK = 64
+_LEAST_CANDIDATES_PER_TASK = 100_000
+_MOST_CANDIDATES_PER_TASK = 1_000_000
 _TARGETS_PER_STEP = 256
 _CELLS_PER_BATCH = 65_536
 
@@ -141,6 +143,9 @@ class Tiling:
         query_key, point_key = self.queries.columns[0], self.points.columns[0]
         best = self.apply(lambda tile: tile.best(k, decimals), "score double, rank int")
         if merge:
+            spark, candidates = best.sparkSession, self.tile_count * SHARD_QUERIES * min(k, BLOCK_POINTS)
+            tasks = tasks_for(spark, candidates, _LEAST_CANDIDATES_PER_TASK, _MOST_CANDIDATES_PER_TASK)
+            best = best.repartition(tasks, query_key)
             best = top_k_per_group(best, [query_key], [F.desc("score"), point_key], k)
         return best.select(query_key, "rank", point_key, "score")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from shelfrank.plans import best_sellers, factorization, purchases
 from tests import shops
-from tests.plain import ask, frame, pair_set
+from tests.plain import ask, assert_same_rows, frame, pair_set
 
 
 @pytest.fixture
@@ -104,3 +106,13 @@ def test_the_index_is_good_enough_on_the_given_tables(spark, request, size):
     users["fifth"] = np.partition(directions @ directions.T, -6)[:, -6]
     similar = frame(factorization.approx_similar_users(spark, shop)).merge(users)
     assert len(similar) == 5 * len(users) and 0.9 < similar.eval("similarity >= fifth - 1e-9").mean() < 1
+
+
+def test_candidates_are_merged_in_as_many_tasks_as_their_number_needs(spark, tmp_path, plans, monkeypatch):
+    shop = shops.write_shop(tmp_path, mf_user_factors=factor_rows("user_id", clustered_vectors(600, seed=1)))
+    usual = factorization.approx_similar_users(spark, shop).toArrow()
+    monkeypatch.setattr("shelfrank.operators.tiles._MOST_CANDIDATES_PER_TASK", 25_000, raising=False)
+    plans.clear()
+    assert_same_rows(factorization.approx_similar_users(spark, shop), usual)
+    merge = [plan for plan in plans if "FlatMapCoGroups" in plan][-1].partition("FlatMapCoGroups")[0]
+    assert int(re.search(r"hashpartitioning\(user_id#\d+, (\d+)\)", merge)[1]) > 10
