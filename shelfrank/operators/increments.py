@@ -8,8 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions import exprs
+from shelfrank.operators import joins
 from shelfrank.operators.joins import Dimension
-from shelfrank.session import checkpoint, concurrently
+from shelfrank.session import checkpoint, concurrently, task_count, tasks_for
+
+# How much of a backlog one task compares in memory.
+_LEAST_TASK_BYTES = 4 * 2**20
+_MOST_TASK_BYTES = 96 * 2**20
 
 
 def range_of(arrivals: DataFrame, column: str, margin: int = 0) -> Column:
@@ -64,7 +70,50 @@ def first_deliveries(
     return not_among(arrivals.distinct(), stored.where(range_of(arrivals, clustered_by)), keys)
 
 
-def not_among(arrivals: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals that no `earlier` row equals in all `keys`, null being equal to null."""
-    same = " AND ".join(f"arrival.{key} <=> earlier.{key}" for key in keys)
-    return arrivals.alias("arrival").join(earlier.select(*keys).alias("earlier"), F.expr(same), "left_anti")
+@dataclass(frozen=True)
+class Backlog:
+    """A batch of any size whose equal rows have an equal `row_hash`, and the `tasks` that it needs."""
+
+    rows: DataFrame
+    count: int
+    tasks: int
+    has_hot_row: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Backlog:
+        """Size up the rows and look for one with very many copies, in a single pass."""
+        sampled = f"if(rand(0) < {joins.HOT_KEY_SAMPLE}D, row_hash, NULL) AS sampled"
+        groups = rows.selectExpr(sampled, f"{joins.row_bytes(rows.schema)} AS size").groupBy("sampled")
+        totals = groups.agg(*exprs("count(*) AS copies", "sum(size) AS size")).selectExpr(
+            "sum(copies)", "sum(size)", "max(copies - 1) FILTER (WHERE sampled IS NOT NULL)"
+        )
+        count, size, repeats = (total or 0 for total in totals.first())
+        tasks = tasks_for(rows.sparkSession, size, _LEAST_TASK_BYTES, _MOST_TASK_BYTES)
+        return cls(rows, count, tasks, repeats > joins.HOT_KEY_SAMPLE * count / tasks)
+
+    def distinct(self) -> DataFrame:
+        """The distinct rows.
+
+        A plain `distinct` holds a whole input split in memory, and then a fixed share of all rows. Here
+        the rows are shared out first. Copies of a hot row are thinned before they meet in one task.
+        """
+        rows = self.rows
+        if self.has_hot_row:
+            salted = rows.withColumn("_part", F.spark_partition_id())
+            rows = salted.repartition(self.tasks, "row_hash", "_part").distinct().drop("_part")
+        return rows.repartition(self.tasks, "row_hash").distinct()
+
+
+def not_among(arrivals: DataFrame, earlier: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
+    """The arrivals that no `earlier` row equals in all `keys`, null being equal to null.
+
+    They are compared in so many `tasks`, if that is more than a shuffle has anyway.
+    """
+    arrivals, earlier = arrivals.alias("arrival"), earlier.select(*keys).alias("earlier")
+    if tasks <= task_count(arrivals.sparkSession):
+        same = " AND ".join(f"arrival.{key} <=> earlier.{key}" for key in keys)
+        return arrivals.join(earlier, F.expr(same), "left_anti")
+    # In a struct, a null matches itself.
+    ours, theirs = (F.struct(*(f"{side}.{key}" for key in keys)) for side in ("arrival", "earlier"))
+    arrivals, earlier = arrivals.repartition(tasks, ours), earlier.repartition(tasks, theirs)
+    return arrivals.join(earlier, ours == theirs, "left_anti")

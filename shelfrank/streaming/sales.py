@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import exprs
 from shelfrank.functions.records import with_null_flags
 from shelfrank.functions.utc import MICROS_PER_HOUR
-from shelfrank.operators.increments import not_among, range_of
+from shelfrank.operators.increments import Backlog, not_among, range_of
 from shelfrank.operators.joins import Dimension, grid_join
 from shelfrank.operators.pairs import PAIR
 from shelfrank.operators.ranking import flatten, nest, top_k_per_group
@@ -46,16 +46,21 @@ def stream_load_invoice_items(
     def store(batch: DataFrame, number: int) -> None:
         if table.has_batch(number):
             return
-        fresh = batch.distinct().selectExpr("*", f"xxhash64({with_null_flags(batch.columns)}) AS row_hash")
+        hashed = batch.selectExpr("*", f"xxhash64({with_null_flags(batch.columns)}) AS row_hash")
+        backlog = Backlog.measure(hashed)
+        fresh = backlog.distinct()
         if table.exists():
             fresh = checkpoint(fresh)
             hashes = Dimension.measure(fresh.select("row_hash"))
 
             def suspects(dated: DataFrame) -> DataFrame:
                 stored = table.read_partitions(table.partitions_of(dated))
+                if not hashes.is_small:
+                    tasks = backlog.tasks * max(stored.count(), backlog.count) // backlog.count
+                    stored = stored.repartition(tasks, "row_hash")
                 return hashes.attach(stored, "row_hash", "left_semi", skewed=False)
 
-            fresh = not_among(fresh, suspects(suspects(fresh)), fresh.columns)
+            fresh = not_among(fresh, suspects(suspects(fresh)), fresh.columns, backlog.tasks)
         table.append(fresh, number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
+from shelfrank.session import task_count
 from shelfrank.sources.warehouse import Warehouse
 from tests import shops
 from tests.plain import assert_same_rows, run_statement
@@ -121,3 +123,19 @@ def test_a_batch_with_one_old_row_skips_the_dates_in_between(spark, tmp_path, pl
     scans = "".join(line for plan in plans for line in plan.splitlines() if f"live/{table}/" in line)
     assert "part=4" in scans and "part=18" in scans and "part=11" not in scans
     assert scans.count(f"live/{table}/") == scans.count("/part=")
+
+
+def test_a_large_batch_is_compared_in_as_many_tasks_as_its_size_needs(
+    spark, tmp_path, plans, monkeypatch, lower_limits
+):
+    lower_limits()
+    monkeypatch.setattr("shelfrank.operators.increments._MOST_TASK_BYTES", 20_000, raising=False)
+    job, folder = JOBS["stream_load_invoice_items"], tmp_path / "invoice_items.parquet"
+    folder.mkdir()
+    for first in (0, 150):
+        lines = [{"quantity": quantity} for quantity in range(first, first + 300)] + [{}] * 150
+        pq.write_table(shops.as_table("invoice_items", lines), folder / f"{first}.parquet")
+        stored = job(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(stored, run_statement(str(tmp_path), statement_of(job)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((?!part#).*, (\d+)\), [A-Z_]+,", "\n".join(plans))
+    assert shuffles and min(map(int, shuffles)) > task_count(spark)
