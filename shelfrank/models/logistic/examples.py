@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfrank.functions.records import name_value_rows
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.pairs import PAIR, PairSpace
+from shelfrank.operators.sampling import mark_share_of_each_class
 from shelfrank.sales.attributes import FEATURES, PRODUCT_FEATURES, USER_FEATURES
+from shelfrank.session import checkpoint_columns, tasks_for
 
 LABEL = "target_interaction"
 
@@ -18,6 +20,9 @@ NEGATIVE_LIMIT = 2000
 
 EVAL_FRACTION = 0.2
 
+_LEAST_PAIRS_PER_TASK = 30_000
+_MOST_PAIRS_PER_TASK = 2_000_000
+
 
 def labelled_pairs(bought: DataFrame, negatives: DataFrame) -> DataFrame:
     """The bought pairs with label 1 and the `negatives` with label 0."""
@@ -26,8 +31,23 @@ def labelled_pairs(bought: DataFrame, negatives: DataFrame) -> DataFrame:
 
 def training_rows(space: PairSpace, users: DataFrame, negatives: DataFrame) -> DataFrame:
     """The labelled pairs with their attributes. `users` also covers buyers without an account."""
-    pairs = space.products.attach(labelled_pairs(space.bought, negatives), "product_id")
-    return pairs.join(users, "user_id", "left").selectExpr(*PAIR, LABEL, *FEATURES[len(PAIR) :])
+    return _with_attributes(space, users, labelled_pairs(space.bought, negatives))
+
+
+def split_rows(
+    space: PairSpace, users: DataFrame, negatives: DataFrame, fraction: float, seed: int
+) -> DataFrame:
+    """The `training_rows` with `is_eval`, true for exactly a `fraction` of each class, rounded down.
+
+    The split is made on the ids alone. Within a partition its sides follow each other, so that once they
+    are stored, a reader of one side skips the pages of the other.
+    """
+    pairs = checkpoint_columns(labelled_pairs(space.bought, negatives))
+    marked, keys = mark_share_of_each_class(pairs, PAIR, LABEL, fraction, seed), ["is_eval", "user_id"]
+    tasks = tasks_for(pairs.sparkSession, pairs.count(), _LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK)
+    # The merge join's own sort puts the sides in order, while the rows are still short.
+    on_both_sides = users.selectExpr("*", "explode(array(false, true)) AS is_eval").hint("merge")
+    return _with_attributes(space, on_both_sides, marked.repartition(tasks, *keys), "is_eval")
 
 
 def class_balance(space: PairSpace) -> DataFrame:
@@ -60,3 +80,9 @@ def feature_slots(users: DataFrame, products: DataFrame) -> DataFrame:
     return slots.join(F.broadcast(one_row_per_feature), "feature").selectExpr(
         "slot", *cell, "slot - first_slot AS value_index", "holder_count"
     )
+
+
+def _with_attributes(space: PairSpace, users: DataFrame, pairs: DataFrame, *keys: str) -> DataFrame:
+    """Labelled `pairs` with their attributes, and the further `keys` that they share with `users`."""
+    described = space.products.attach(pairs, "product_id").join(users, [*keys, "user_id"], "left")
+    return described.selectExpr(*PAIR, LABEL, *FEATURES[len(PAIR) :], *keys)

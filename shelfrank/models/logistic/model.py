@@ -141,7 +141,11 @@ class LogisticModel:
         """Add the log-odds, as `margin`, to rows that hold some or all of the features."""
         features = [feature for feature in FEATURES if feature in rows.columns]
         margin = f"{self.intercept!r}D + {total_weight(features)} AS margin"
-        return self.weigh(rows, features).selectExpr(*rows.columns, margin)
+        # The users come last: if their join takes a shuffle, that moves weights instead of texts.
+        weighed = self.weigh(rows, [feature for feature in features if feature != "user_id"])
+        if "user_id" in features:
+            weighed = self.weigh(weighed, ["user_id"])
+        return weighed.selectExpr(*rows.columns, margin)
 
     @cached_property
     def _inline_weights(self) -> dict[str, dict[str, float]] | None:

@@ -9,10 +9,13 @@ the users have been minimised out, which leads to the joint minimum, and no user
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +37,18 @@ WEIGHT_STEP = 2.0**-40
 
 _LEAST_ROWS_PER_TASK = 30_000
 _MOST_ROWS_PER_TASK = 5_000_000
-_ROWS_PER_BLOCK = 100_000
+_ROWS_PER_BLOCK = 30_000
 _USER_TOLERANCE = 1e-8
-_BLOCK_FIELDS = {"owner": np.int32, "levels": np.int32, "counts": np.float64, "has_weight": np.bool_}
+_CLASSES = {"positives": 1, "negatives": 0}
+
+# A user's rows form runs with equal attributes. Only the product and the two class counts are kept per row.
+_BLOCK_FIELDS = {
+    "has_weight": np.bool_,
+    "run_owners": np.int32,
+    "run_lengths": np.int32,
+    "run_levels": np.int32,
+    "products": np.int32,
+}
 
 
 class OneClassError(ValueError):
@@ -58,7 +70,7 @@ class Solver:
 
 
 def fit(rows: DataFrame, features: Sequence[str], solver: Solver = Solver()) -> LogisticModel:
-    """Fit a model to rows that hold the label and the `features`. The rows are read three times."""
+    """Fit a model to rows that hold the label and the `features`. The rows are read four times."""
     return Trainer.prepare(rows, features).fit(solver)
 
 
@@ -91,42 +103,40 @@ class Trainer:
                 raise OneClassError(f"got {positives} positive and {negatives} negative rows")
             return positives, negatives
 
-        classes, design = concurrently(spark, count_classes, lambda: Design.collect(levels_in(rows, groups)))
+        def count_levels(side: Sequence[Sequence[str]]) -> DataFrame:
+            return levels_in(rows.groupBy(*chain(*side)).count(), side, "count")
+
+        levels = reduce(DataFrame.union, (count_levels(side) for side in (groups[:1], groups[1:]) if side))
+        classes, design = concurrently(spark, count_classes, lambda: Design.collect(levels))
         tasks = tasks_for(spark, sum(classes), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-        user = "user_id" if "user_id" in features else "string(NULL) AS user_id"
-        baskets = (
-            rows.groupBy(*exprs(user, f"array({', '.join(map(level_key, groups))}) AS keys"))
-            .agg(*exprs(f"array(count_if({LABEL} = 1), count_if({LABEL} = 0)) AS counts"))
-            .selectExpr("*", "if(user_id IS NULL, xxhash64(keys), 0) AS apart")
-            .repartition(tasks, "user_id", "apart")
-            .groupBy("user_id", "apart")
-            .agg(*exprs("collect_list(struct(keys, counts)) AS cells"))
-            .selectExpr("user_id", "cells.keys", "cells.counts")
-        )
         keys = spark.sparkContext.broadcast(design.keys)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cuts = [*np.unique(owners(batch["keys"])[::_ROWS_PER_BLOCK]), len(batch)]
-                for users in (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:])):
-                    arrays = {
-                        "owner": owners(users["keys"]),
-                        "levels": keys.value.get_indexer(elements(pc.list_flatten(users["keys"]))),
-                        "counts": elements(pc.list_flatten(users["counts"])),
-                        "has_weight": users["user_id"].is_valid(),
-                    }
-                    packed = {
-                        name: [np.asarray(arrays[name], kind).tobytes()]
-                        for name, kind in _BLOCK_FIELDS.items()
-                    }
-                    ids = pa.ListArray.from_arrays([0, len(users)], users["user_id"])
-                    yield pa.record_batch({"user_ids": ids, **packed})
-
-        schema = ", ".join(["user_ids array<string>", *(f"{name} binary" for name in _BLOCK_FIELDS)])
-        return cls(features, design, checkpoint(baskets.mapInArrow(encode, schema)), tasks, *classes)
+            for users in _whole_users(batches):
+                yield _pack(users, keys.value)
+
+        packed = (f"{name} binary" for name in (*_BLOCK_FIELDS, "counts"))
+        schema = ", ".join(["user_ids array<string>", *packed])
+        blocks = checkpoint(_sorted_by_user(rows, features, tasks).mapInArrow(encode, schema))
+        return cls(features, design, blocks, tasks, *classes)
 
     def fit(self, solver: Solver) -> LogisticModel:
         """The model's settings record the `solver`, the `iterations` used and whether it `converged`."""
+        return self._fit(solver)[0]
+
+    def fit_and_score(self, solver: Solver) -> tuple[LogisticModel, float, float]:
+        """The model, and the mean likelihood that it gives the positive rows and the negative ones."""
+        model, unpack = self._fit(solver)
+
+        def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+            for block in map(unpack, batch.to_pylist()):
+                sums += block.likelihoods() @ block.counts
+
+        of_positives, of_negatives = sum_arrays(self.blocks.drop("user_ids"), self.tasks, (2,), add).tolist()
+        return model, of_positives / self.positives, of_negatives / self.negatives
+
+    def _fit(self, solver: Solver) -> tuple[LogisticModel, Callable[[dict], _Block]]:
+        """The model, and a function by which tasks see a block under its weights."""
         spark, classes = self.blocks.sparkSession, np.array([self.positives, self.negatives])
         shares = 1 / (2 * classes) if solver.balanced else np.full(2, 1 / classes.sum())
         l2_reg = float(classes @ shares**2) if solver.l2_reg is None else solver.l2_reg
@@ -149,16 +159,18 @@ class Trainer:
             log.warning("the purchase model has not converged after %d passes", minimum.iterations)
         final = spark.sparkContext.broadcast(self.design.terms(minimum.weights))
 
+        def unpack(packed: dict) -> _Block:
+            return _Block(packed, final.value, shares, l2_reg)
+
         def list_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packed in (row for batch in batches for row in batch.to_pylist()):
-                yield _Block(packed, final.value, shares, l2_reg).weight_rows(packed["user_ids"])
+                yield unpack(packed).weight_rows(packed["user_ids"])
 
         of_users = self.blocks.mapInArrow(list_users, "user_id string, weight double, copies double")
         weights = self.design.weight_rows(spark, minimum.weights).union(of_users.selectExpr("'user_id'", "*"))
         settings = asdict(replace(solver, l2_reg=l2_reg)) | {"features": list(self.features)}
-        return self._as_model(
-            weights, settings | {"iterations": minimum.iterations, "converged": minimum.converged}
-        )
+        outcome = {"iterations": minimum.iterations, "converged": minimum.converged}
+        return self._as_model(weights, settings | outcome), unpack
 
     def _as_model(self, weights: DataFrame, settings: dict) -> LogisticModel:
         rounded = f"rint(weight / {WEIGHT_STEP}D) * {WEIGHT_STEP}D AS weight"
@@ -177,44 +189,123 @@ class Trainer:
         return LogisticModel.from_rows(weights.drop("copies").union(means), settings)
 
 
+def _sorted_by_user(rows: DataFrame, features: Sequence[str], tasks: int) -> DataFrame:
+    """Rows of a user, the level keys of their attributes and of the product, and the two class counts."""
+    of_products, *of_users = groups_of(features)
+    keys = {f"key_{number}": level_key(group) for number, group in enumerate([*of_users, of_products])}
+    keyed = rows.selectExpr(
+        "user_id" if "user_id" in features else "string(NULL) AS user_id",
+        *(f"{key} AS {name}" for name, key in keys.items()),
+        *(f"bigint({LABEL} <=> {label}) AS {name}" for name, label in _CLASSES.items()),
+    )
+    if "user_id" not in features:
+        keyed = keyed.groupBy("user_id", *keys).agg(*exprs(*(f"sum({name}) AS {name}" for name in _CLASSES)))
+    apart = f"if(user_id IS NULL, xxhash64({', '.join(keys)}), 0)"
+    return keyed.repartition(tasks, *exprs("user_id", apart)).sortWithinPartitions("user_id")
+
+
+def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted rows between users. Equal rows of a user who runs on into the next batch are merged."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_tables([*waiting, pa.Table.from_batches([batch])])
+        if len(rows) >= _ROWS_PER_BLOCK:
+            last = rows["user_id"][-1]
+            complete = pc.index(rows["user_id"], last).as_py() if last.is_valid else len(rows)
+            if complete:
+                yield rows.slice(0, complete)
+            equal = rows.slice(complete).group_by(rows.column_names[: -len(_CLASSES)], use_threads=False)
+            rows = pa.table(equal.aggregate([(name, "sum") for name in _CLASSES]).columns, schema=rows.schema)
+        waiting = [rows] if len(rows) else []
+    yield from waiting
+
+
+def _pack(rows: pa.Table, keys: pd.Index) -> pa.RecordBatch:
+    """The rows of some users as one block. Its counts take as few bytes as the largest of them needs."""
+    user_ids, *level_keys, positives, negatives = rows.columns
+    users = user_ids.combine_chunks().dictionary_encode(null_encoding="encode")
+    levels = np.stack([users.indices, *(keys.get_indexer(np.asarray(column)) for column in level_keys)])
+    order = np.lexsort(levels[::-1])
+    firsts = _changes(levels[:, order])
+    cells = levels[:, order[firsts]]
+    counts = np.add.reduceat(np.column_stack([positives, negatives])[order], firsts)
+    runs = _changes(cells[:-1])
+    arrays = {
+        "has_weight": users.dictionary.is_valid(),
+        "run_owners": cells[0, runs],
+        "run_lengths": np.diff(runs, append=len(firsts)),
+        "run_levels": cells[1:-1, runs].T,
+        "products": cells[-1],
+    }
+    packed = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _BLOCK_FIELDS.items()}
+    packed["counts"] = [counts.astype(np.min_scalar_type(counts.max())).tobytes()]
+    ids = pa.ListArray.from_arrays([0, len(users.dictionary)], users.dictionary)
+    return pa.record_batch({"user_ids": ids, **packed})
+
+
+def _changes(matrix: np.ndarray) -> np.ndarray:
+    """The numbers of the columns that differ from the one before them, starting with 0."""
+    return np.flatnonzero(np.append(True, (matrix[:, 1:] != matrix[:, :-1]).any(axis=0)))
+
+
 class _Block:
     """The rows of some users inside a task, with each user's best weight for the given terms."""
 
     def __init__(self, packed: dict, terms: np.ndarray, class_shares: np.ndarray, l2_reg: float):
-        self.owner, levels, counts, self.has_weight = (
+        self.has_weight, self.run_owners, run_lengths, run_levels, products = (
             np.frombuffer(packed[name], kind) for name, kind in _BLOCK_FIELDS.items()
         )
-        self.levels, self.counts = levels.reshape(len(self.owner), -1).T, counts.reshape(-1, 2)
+        counts = np.frombuffer(packed["counts"], f"u{len(packed['counts']) // (2 * len(products))}")
+        self.products, self.counts = products.astype(np.intp), counts.reshape(-1, 2).astype(np.float64)
+        self.run_levels = run_levels.reshape(len(run_lengths), len(run_levels) // len(run_lengths)).T
+        self.run_starts = np.cumsum(run_lengths) - run_lengths
+        self.lengths = np.bincount(self.run_owners, run_lengths).astype(np.intp)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.share, self.bought = self.counts @ class_shares, self.counts[:, 0] * class_shares[0]
         self.l2_reg, self.weights = l2_reg, np.zeros(len(self.has_weight))
 
-        shared, steps = terms[self.levels].sum(axis=0), np.ones(1)
+        self.shared = terms[self.products] + np.repeat(terms[self.run_levels].sum(axis=0), run_lengths)
+        steps = np.ones(1)
         while np.abs(steps).max() > _USER_TOLERANCE:
-            self.margins = shared + self.weights[self.owner]
-            likelihoods = (1 + np.tanh(self.margins / 2)) / 2
-            self.slopes = self.share * likelihoods - self.bought
-            self.curvatures = self.share * likelihoods * (1 - likelihoods)
-            self.stiffness = np.bincount(self.owner, self.curvatures) + l2_reg
-            slopes = np.bincount(self.owner, self.slopes) + l2_reg * self.weights
+            self.margins = self.shared + np.repeat(self.weights, self.lengths)
+            likelihoods = _sigmoid(self.margins)
+            expected = self.share * likelihoods
+            self.slopes, self.curvatures = expected - self.bought, expected * (1 - likelihoods)
+            self.stiffness = np.add.reduceat(self.curvatures, self.starts) + l2_reg
+            slopes = np.add.reduceat(self.slopes, self.starts) + l2_reg * self.weights
             steps = self.has_weight * slopes / self.stiffness
             # Shortened like this, a Newton step on a logistic loss never overshoots.
             self.weights -= np.sign(steps) * np.log1p(np.abs(steps))
 
+    def likelihoods(self) -> np.ndarray:
+        """The purchase likelihood of each row."""
+        return _sigmoid(self.shared + np.repeat(self.weights, self.lengths))
+
     def add_to(self, sums: np.ndarray) -> None:
         """Add this block to the sums of an `Expansion`."""
         # A user's weight gives way when a term changes, which flattens the loss: a little for a product's
         # term, which touches one of their rows, and a lot for an attribute's, which touches all.
-        giving = (self.has_weight / self.stiffness)[self.owner]
-        by_product = self.curvatures * (1 - giving * self.curvatures)
-        by_attribute = self.curvatures * np.where(giving > 0, giving * self.l2_reg, 1)
-        for group, levels in enumerate(self.levels):
-            np.add.at(sums[0], levels, self.slopes)
-            np.add.at(sums[1], levels, by_attribute if group else by_product)
-        losses = self.share * np.logaddexp(0, self.margins) - self.bought * self.margins
+        giving = self.has_weight / self.stiffness
+        by_product = self.curvatures * (1 - np.repeat(giving, self.lengths) * self.curvatures)
+        np.add.at(sums[0], self.products, self.slopes)
+        np.add.at(sums[1], self.products, by_product)
+
+        run_slopes = np.add.reduceat(self.slopes, self.run_starts)
+        by_attribute = np.add.reduceat(self.curvatures, self.run_starts)
+        by_attribute *= np.where(giving > 0, giving * self.l2_reg, 1)[self.run_owners]
+        for levels in self.run_levels:
+            np.add.at(sums[0], levels, run_slopes)
+            np.add.at(sums[1], levels, by_attribute)
+        softplus = np.maximum(self.margins, 0) + np.log1p(np.exp(-np.abs(self.margins)))
+        losses = self.share * softplus - self.bought * self.margins
         sums[:, -1] += losses.sum() + self.l2_reg * np.sum(self.weights**2) / 2, by_attribute.sum()
 
     def weight_rows(self, user_ids: list[str | None]) -> pa.RecordBatch:
         """Each user's weight, and the number of their rows."""
-        copies = np.bincount(self.owner, self.counts.sum(axis=1))
+        copies = np.add.reduceat(self.counts.sum(axis=1), self.starts)
         users = {"user_id": pa.array(user_ids, pa.string()), "weight": self.weights, "copies": copies}
         return pa.record_batch(users).filter(self.has_weight)
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2

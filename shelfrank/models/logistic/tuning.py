@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelfrank.functions.logit import sigmoid
 from shelfrank.models.logistic.evaluation import classification_metrics
 from shelfrank.models.logistic.examples import LABEL
 from shelfrank.models.logistic.model import LogisticModel
@@ -35,14 +34,11 @@ def run_trials(split: DataFrame, features: Sequence[str], solvers: Sequence[Solv
     trainer = Trainer.prepare(training_rows, features)
 
     def run(solver: Solver) -> Trial:
-        model = trainer.fit(solver)
-        training = model.with_margins(training_rows).selectExpr(
-            "count(*) AS size",
-            f"avg({sigmoid('margin')}) FILTER (WHERE {LABEL} = 1) AS mean_bought",
-            f"avg({sigmoid('margin')}) FILTER (WHERE {LABEL} = 0) AS mean_unbought",
-        )
+        model, mean_bought, mean_unbought = trainer.fit_and_score(solver)
+        size = trainer.positives + trainer.negatives
+        training = Row(size=size, mean_bought=mean_bought, mean_unbought=mean_unbought)
         metrics = classification_metrics(model.with_margins(held_out)).first()
-        return Trial(solver, model, training.first(), metrics.pair_count, metrics.roc_auc)
+        return Trial(solver, model, training, metrics.pair_count, metrics.roc_auc)
 
     return concurrently(split.sparkSession, *(partial(run, solver) for solver in solvers))
 

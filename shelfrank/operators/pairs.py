@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import draws
 from shelfrank.operators.joins import Dimension
 from shelfrank.operators.numbering import first_of_permutation, with_total_before
-from shelfrank.session import task_count
+from shelfrank.session import task_count, tasks_for
 
 PAIR = ["user_id", "product_id"]
 
@@ -26,6 +26,13 @@ SHELF_WIDTH = 32_768
 
 # The slot that the number `pick` stands for, if a shelf's free slots are numbered from `free_before`.
 _PICKED_SLOT = "aggregate(taken, int(pick - free_before), (at, t) -> at + int(t <= at)) AS slot"
+_FREE_SLOTS = "array_except(sequence(0, width - 1), taken)"
+
+# If a sample takes this share of the pairs, listing a shelf's free slots beats searching for each pick.
+_DENSE_SHARE = 0.05
+
+_LEAST_PICKS_PER_TASK = 30_000
+_MOST_PICKS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -92,9 +99,14 @@ class PairSpace:
         shelves = with_total_before(only_ids._shelves(), ["user_id", "start"], "free", "free_before")
         (unbought,) = shelves.selectExpr("coalesce(sum(free), 0)").first()
         run = max(1, min(SHELF_WIDTH, self.products.count))
+        size = size_for(unbought)
+        tasks = tasks_for(self.users.sparkSession, size, _LEAST_PICKS_PER_TASK, _MOST_PICKS_PER_TASK)
+        listed = "free_slots[int(pick - free_before)] AS slot"
         picks = (
-            first_of_permutation(self.users.sparkSession, unbought, size_for(unbought), seed)
-            .groupBy(F.expr(f"id div {run} AS run"))
+            first_of_permutation(self.users.sparkSession, unbought, size, seed)
+            .selectExpr("id", f"id div {run} AS run")
+            .repartition(tasks, "run")
+            .groupBy("run")
             .agg(F.expr("collect_list(id) AS picks"))
         )
         slots = (
@@ -102,9 +114,10 @@ class PairSpace:
                 "*", f"explode(sequence(free_before div {run}, (free_before + free - 1) div {run})) AS run"
             )
             .join(picks, "run")
+            .selectExpr("*", f"{_FREE_SLOTS} AS free_slots")
             .selectExpr("*", "explode(picks) AS pick")
             .where("pick >= free_before AND pick < free_before + free")
-            .selectExpr("*", _PICKED_SLOT)
+            .selectExpr("*", listed if size >= _DENSE_SHARE * unbought else _PICKED_SLOT)
         )
         return only_ids._with_products(slots, skewed=False).select(*PAIR)
 
@@ -147,7 +160,7 @@ class PairSpace:
         return self._shelves().selectExpr("*", f"{before} AS free_before", f"{total} AS free_total")
 
     def _free_slots(self) -> DataFrame:
-        return self._shelves().selectExpr("*", "explode(array_except(sequence(0, width - 1), taken)) AS slot")
+        return self._shelves().selectExpr("*", f"explode({_FREE_SLOTS}) AS slot")
 
     def _with_products(self, slots: DataFrame, *extra: str, skewed: bool) -> DataFrame:
         positions = slots.selectExpr(*self.users.columns, *extra, "start + slot AS position")

@@ -15,6 +15,10 @@ from shelfrank.functions.records import with_null_flags
 from shelfrank.operators.joins import hot_keys
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.pairs import PairSpace
+from shelfrank.session import checkpoint
+
+# Rows are counted by so many leading bits of their draws.
+_BAND_BITS = 12
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
@@ -63,12 +67,30 @@ def sample_unbought(space: PairSpace, limit: int, seed: int, fraction: float = 1
 def mark_share_of_each_class(
     rows: DataFrame, keys: Sequence[str], label: str, fraction: float, seed: int
 ) -> DataFrame:
-    """Add `is_eval`, true for exactly a random `fraction`, rounded down, of the rows with label 0 and 1."""
-    numbered = number_rows(rows, [label, F.expr(draws.random_bits(seed, "split", *keys)), *keys])
-    zeros = numbered.rows.where(f"{label} = 0").count()
-    ends = share_of(zeros, fraction), zeros + share_of(numbered.count - zeros, fraction)
-    return numbered.rows.selectExpr(
-        *rows.columns, f"position < if({label} = 0, {ends[0]}L, {ends[1]}L) AS is_eval"
+    """Add `is_eval`, true for exactly a random `fraction`, rounded down, of the rows with label 0 and 1.
+
+    These are a class's rows with the lowest draws. Counts by band of draws tell in which band they end,
+    and only that band is sorted. The `keys` must tell the rows apart, which are read three times.
+    """
+    draw = draws.random_bits(seed, "split", *keys)
+    band, turn = f"shiftright({draw}, {64 - _BAND_BITS})", f"struct({draw} AS _draw, {', '.join(keys)})"
+    counts = rows.groupBy(*exprs(label, f"{band} AS band")).count().toArrow().to_pandas()
+
+    last_bands, last_places, numbered_before = [], [], 0
+    for value, bands in counts.sort_values("band").groupby(label):
+        sizes = bands["count"].to_numpy()
+        if wanted := min(int(sizes.sum()), max(0, share_of(int(sizes.sum()), fraction))):
+            last = np.searchsorted(np.cumsum(sizes), wanted)
+            last_bands.append(f"{label} = {value} AND {band} = {bands['band'].iloc[last]}")
+            last_places.append(int(numbered_before + wanted - sizes[:last].sum() - 1))
+            numbered_before += sizes[last]
+    if not last_places:
+        return rows.selectExpr("*", "false AS is_eval")
+
+    near = rows.where(" OR ".join(last_bands)).selectExpr(label, f"{turn} AS _last")
+    ends = number_rows(checkpoint(near), [label, "_last"]).rows.where(F.col("position").isin(last_places))
+    return rows.join(F.broadcast(ends.drop("position")), label, "left").selectExpr(
+        *rows.columns, f"coalesce({turn} <= _last, false) AS is_eval"
     )
 
 

@@ -15,7 +15,7 @@ from shelfrank.models.logistic.model import LogisticModel
 from shelfrank.models.logistic.solver import MAX_ITERATIONS
 from shelfrank.models.logistic.training import Solver
 from shelfrank.operators.pairs import PAIR, PairSpace
-from shelfrank.operators.sampling import mark_share_of_each_class, share_of
+from shelfrank.operators.sampling import share_of
 from shelfrank.plans import LIST_LENGTH, steps
 from shelfrank.sales.attributes import ATTRIBUTE_FEATURES, FEATURES, SIGN_UP_FEATURES
 from shelfrank.sales.market import Market
@@ -115,10 +115,8 @@ def logistic_tune(
     warehouse, market = Warehouse(spark, output_dir), Market.of(Shop(spark, data_dir)).stored()
     space = market.pair_space()
     negatives = space.draw_exactly(lambda unbought: share_of(unbought, fraction), seed)
-    rows = checkpoint(examples.training_rows(space, market.users, negatives))
-    split = warehouse.table("tuning_data").replace(
-        mark_share_of_each_class(rows, PAIR, LABEL, eval_fraction, seed)
-    )
+    rows = examples.split_rows(space, market.users, negatives, eval_fraction, seed)
+    split = warehouse.table("tuning_data").replace(rows)
 
     solvers = [Solver(penalty, balanced, iterations) for balanced in balancing for penalty in l2_regs]
     trials = tuning.run_trials(split, FEATURES, solvers)

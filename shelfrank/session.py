@@ -67,6 +67,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_columns(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, from which very many short rows are read far faster."""
+    path = new_shared_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose work is far larger than its input."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))

@@ -182,3 +182,21 @@ def test_new_accounts_get_well_liked_products_from_sign_up_data(spark, medium_sh
     assert pair_set(listed) == pair_set(new.groupby("user_id").head(5))
     buyers = pairs.groupby("product_id").is_bought.sum()
     assert buyers[listed.product_id].mean() > 2 * buyers.median()
+
+
+def test_repeated_null_and_changing_users_may_span_batches(spark, monkeypatch):
+    monkeypatch.setattr(training, "_ROWS_PER_BLOCK", 70)
+    session, features = spark.newSession(), ["user_id", "product_id", "user_occupation"]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    examples = session.range(9_000).selectExpr(
+        "CASE WHEN id < 8000 THEN 'hot' WHEN id < 8800 THEN string(id % 41) END AS user_id",
+        "string(id % 5) AS product_id",
+        "string(id % 2) AS user_occupation",
+        "bigint(pmod(hash(id), 7) <= id % 5) AS target_interaction",
+    )
+    solver = Solver(l2_reg=0.05, tolerance=1e-9)
+    model, *means = training.Trainer.prepare(examples, features).fit_and_score(solver)
+    rows, weights = frame(examples), weights_by_feature(frame(model.to_rows()))
+    assert max(steepest_slope(weights, rows, rows.target_interaction, 0.05).values()) < 1e-8
+    by_class = likelihoods(weights, rows).groupby(rows.target_interaction).mean()
+    assert means == pytest.approx([by_class[1], by_class[0]], abs=1e-10)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shelfrank.operators.sampling import sample_one_per_group, sample_unbought
+from shelfrank.functions import draws
+from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.sampling import mark_share_of_each_class, sample_one_per_group, sample_unbought
 from shelfrank.plain_sql import statement_of
 from shelfrank.plans import logistic, logistic_training, purchases, records
 from shelfrank.sales.market import Market
@@ -119,3 +121,27 @@ def test_every_copy_of_a_row_has_its_own_chance(spark):
     rows = spark.range(4_000).selectExpr("id", three_copies_and_another)
     picked = frame(sample_one_per_group(rows, "id", seed=1, count_name="rows"))
     assert abs(picked.a.notna().mean() - 0.75) < 0.03
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.25, 1.0])
+def test_an_exact_split_takes_the_lowest_draws_and_sorts_few_rows(spark, monkeypatch, fraction):
+    def number_few(rows, order):
+        assert rows.count() < 100
+        return number_rows(rows, order)
+
+    monkeypatch.setattr("shelfrank.operators.sampling.number_rows", number_few)
+    rows = spark.range(50_001).selectExpr("string(id) AS key", "bigint(id % 7 = 0) AS label")
+    marked = mark_share_of_each_class(rows, ["key"], "label", fraction, seed=5)
+    found = frame(marked.selectExpr("*", f"{draws.random_bits(5, 'split', 'key')} AS draw"))
+    assert len(found) == 50_001
+    for _, of_class in found.sort_values("draw").groupby("label"):
+        assert list(of_class.is_eval) == list(np.arange(len(of_class)) < int(len(of_class) * fraction))
+
+
+def test_listing_free_slots_draws_the_same_pairs_as_searching_them(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.pairs.SHELF_WIDTH", 4)
+    space, samples = Market.of_ids(Shop(spark, odd_shop)).pair_space(), []
+    for share in (0.0, 2.0):
+        monkeypatch.setattr("shelfrank.operators.pairs._DENSE_SHARE", share)
+        samples.append(pair_set(frame(space.draw_exactly(lambda unbought: unbought // 2, seed=1))))
+    assert samples[0] and samples[0] == samples[1]
