@@ -129,7 +129,7 @@ class Trainer:
         model, unpack = self._fit(solver)
 
         def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-            for block in map(unpack, batch.to_pylist()):
+            for block in map(unpack, _one_by_one(batch)):
                 sums += block.likelihoods() @ block.counts
 
         of_positives, of_negatives = sum_arrays(self.blocks.drop("user_ids"), self.tasks, (2,), add).tolist()
@@ -147,7 +147,7 @@ class Trainer:
             shared = spark.sparkContext.broadcast(terms)
 
             def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-                for packed in batch.to_pylist():
+                for packed in _one_by_one(batch):
                     _Block(packed, shared.value, shares, l2_reg).add_to(sums)
 
             sums = sum_arrays(self.blocks.drop("user_ids"), self.tasks, Expansion.shape(self.design), add)
@@ -163,7 +163,7 @@ class Trainer:
             return _Block(packed, final.value, shares, l2_reg)
 
         def list_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed in (row for batch in batches for row in batch.to_pylist()):
+            for packed in (row for batch in batches for row in _one_by_one(batch)):
                 yield unpack(packed).weight_rows(packed["user_ids"])
 
         of_users = self.blocks.mapInArrow(list_users, "user_id string, weight double, copies double")
@@ -248,6 +248,12 @@ def _changes(matrix: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, (matrix[:, 1:] != matrix[:, :-1]).any(axis=0)))
 
 
+def _one_by_one(blocks: pa.RecordBatch) -> Iterator[dict]:
+    """A batch may hold all blocks of a task, so only one at a time is copied out of it."""
+    for number in range(len(blocks)):
+        yield from blocks.slice(number, 1).to_pylist()
+
+
 class _Block:
     """The rows of some users inside a task, with each user's best weight for the given terms."""
 

@@ -200,3 +200,10 @@ def test_repeated_null_and_changing_users_may_span_batches(spark, monkeypatch):
     assert max(steepest_slope(weights, rows, rows.target_interaction, 0.05).values()) < 1e-8
     by_class = likelihoods(weights, rows).groupby(rows.target_interaction).mean()
     assert means == pytest.approx([by_class[1], by_class[0]], abs=1e-10)
+
+
+def test_a_task_holds_only_a_few_bytes_per_training_row(spark):
+    values = (f"string(id {'%' if name.startswith('product') else 'div'} 40) AS {name}" for name in FEATURES)
+    rows = spark.range(8_000).selectExpr(*values, "bigint(id % 3 = 0) AS target_interaction")
+    blocks = training.Trainer.prepare(rows, FEATURES).blocks.toArrow()
+    assert blocks.nbytes < 10 * 8_000
