@@ -200,7 +200,7 @@ def explanations_end_to_end(
     )
     predicted_buys_first = ["user_id", F.expr("predicted_likelihood <= 0.5"), "product_id"]
     shown = predictions.orderBy(*predicted_buys_first).limit(count)
-    return warehouse.table("logistic_explanations").replace(explanation.explain(model, scored, shown))
+    return warehouse.table("logistic_explanations").replace_batched(explanation.explain(model, scored, shown))
 
 
 def _train_and_predict(
