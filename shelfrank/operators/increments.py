stream_load_invoice_items: drop repeats and write in one shuffle

Symptom: Loading 34 MB of invoice lines (1.8 million rows) wrote and read 776 MB of shuffle.
Evidence: Every whole row was shuffled twice, 388 MB each time: by row hash to drop repeats, then by week to be written.
Fix: The sizing pass now measures each week, and rows go once to equal-sized tasks of neighbouring weeks, a busy week being cut by row hash. One sort there drops repeats and orders the write. Later batches meet stored rows in the same layout. The only new broadcast has one row per week.
Effect: at 1 GB of input CPU 1063 -> 1069 s, shuffle 8.19 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.58 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 5445 -> 5062 s, shuffle 50.65 -> 23.70 GB, spill 24.56 -> 22.89 GB, read 9.61 -> 9.66 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 2449 -> 2517 MB; with hot keys, at 1 GB of input CPU 1158 -> 1106 s, shuffle 8.18 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.58 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 252 -> 105 MB.

@@ -5,18 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import exprs
 from shelfrank.operators import joins
 from shelfrank.operators.joins import Dimension
-from shelfrank.session import checkpoint, concurrently, task_count, tasks_for
+from shelfrank.session import checkpoint, concurrently, tasks_for
 
 # How much of a backlog one task compares in memory.
 _LEAST_TASK_BYTES = 4 * 2**20
 _MOST_TASK_BYTES = 96 * 2**20
 
+# A task holds all copies of a row until it has sorted them. A row is hot if they would fill this much of it.
+_HOT_ROW_SHARE = 0.1
+
+# Equal rows of a backlog agree in these. Sorted by `_part` first, they need no second sort to be written.
+_PLACE = ("_part", "row_hash", "_task")
+
 
 def range_of(arrivals: DataFrame, column: str, margin: int = 0) -> Column:
     """A condition that `column` lies in the arrivals' range, widened by `margin`.
@@ -72,48 +79,86 @@ def first_deliveries(
 
 @dataclass(frozen=True)
 class Backlog:
-    """A batch of any size whose equal rows have an equal `row_hash`, and the `tasks` that it needs."""
+    """A batch of any size, and the `tasks` that it needs.
+
+    Each row has a `row_hash`, and in `_part` the partition in which it will be stored. `spans` has one
+    row per partition: its bytes, and where they start when the partitions are laid end to end.
+    """
 
     rows: DataFrame
     count: int
+    size_bytes: int
     tasks: int
     has_hot_row: bool
+    spans: DataFrame
 
     @classmethod
     def measure(cls, rows: DataFrame) -> Backlog:
-        """Size up the rows and look for one with very many copies, in a single pass."""
+        """Size up each partition's rows and look for one with very many copies, in a single pass."""
+        spark, width = rows.sparkSession, joins.row_bytes(rows.schema)
         sampled = f"if(rand(0) < {joins.HOT_KEY_SAMPLE}D, row_hash, NULL) AS sampled"
-        groups = rows.selectExpr(sampled, f"{joins.row_bytes(rows.schema)} AS size").groupBy("sampled")
-        totals = groups.agg(*exprs("count(*) AS copies", "sum(size) AS size")).selectExpr(
-            "sum(copies)", "sum(size)", "max(copies - 1) FILTER (WHERE sampled IS NOT NULL)"
+        repeats = "max(if(sampled IS NULL, 0, copies - 1)) AS repeats"
+        parts = (
+            rows.selectExpr("_part", sampled, f"{width} AS size")
+            .groupBy("_part", "sampled")
+            .agg(*exprs("count(*) AS copies", "sum(size) AS size"))
+            .groupBy("_part")
+            .agg(*exprs("sum(copies) AS count", "sum(size) AS size", repeats))
+            .toArrow()
+            .sort_by("_part")
         )
-        count, size, repeats = (total or 0 for total in totals.first())
-        tasks = tasks_for(rows.sparkSession, size, _LEAST_TASK_BYTES, _MOST_TASK_BYTES)
-        return cls(rows, count, tasks, repeats > joins.HOT_KEY_SAMPLE * count / tasks)
+        sizes = parts["size"].to_numpy()
+        spans = pa.table({"_part": parts["_part"], "_start": sizes.cumsum() - sizes, "_size": sizes})
+        count, size = sum(parts["count"].to_pylist()), int(sizes.sum())
+        tasks = tasks_for(spark, size, _LEAST_TASK_BYTES, _MOST_TASK_BYTES)
+        most_repeats = max(parts["repeats"].to_pylist(), default=0) / joins.HOT_KEY_SAMPLE
+        has_hot_row = most_repeats > _HOT_ROW_SHARE * count / tasks
+        return cls(rows, count, size, tasks, has_hot_row, spark.createDataFrame(spans))
+
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle any rows of the backlog's partitions to their `_task`."""
+        return self._with_task(rows).repartitionById(self.tasks, "_task")
 
     def distinct(self) -> DataFrame:
-        """The distinct rows.
+        """The distinct rows, shared out and sorted by `_part`.
 
         A plain `distinct` holds a whole input split in memory, and then a fixed share of all rows. Here
         the rows are shared out first. Copies of a hot row are thinned before they meet in one task.
         """
-        rows = self.rows
+        rows = self._with_task(self.rows)
         if self.has_hot_row:
-            salted = rows.withColumn("_part", F.spark_partition_id())
-            rows = salted.repartition(self.tasks, "row_hash", "_part").distinct().drop("_part")
-        return rows.repartition(self.tasks, "row_hash").distinct()
+            salted = rows.withColumn("_split", F.spark_partition_id())
+            rows = salted.repartition(self.tasks, "row_hash", "_split").distinct().drop("_split")
+        # Equal rows share a rank, which is the row number of the first of them.
+        alike = Window.partitionBy(*_PLACE).orderBy(*(name for name in rows.columns if name not in _PLACE))
+        is_first = F.row_number().over(alike) == F.rank().over(alike)
+        shared = rows.repartitionById(self.tasks, "_task")
+        return shared.withColumn("_first", is_first).where("_first").drop("_first", "_task")
+
+    def _with_task(self, rows: DataFrame) -> DataFrame:
+        """Give each `_task` an equal stretch of the `spans`, cutting a partition by `row_hash` where needed.
+
+        A busy partition thus gets many tasks, and all tasks write fewer files than partitions plus tasks.
+        """
+        task = F.expr(f"int((_start + pmod(row_hash, _size)) div {self.size_bytes // self.tasks + 1})")
+        return rows.join(F.broadcast(self.spans), "_part").withColumn("_task", task).drop("_start", "_size")
 
 
-def not_among(arrivals: DataFrame, earlier: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
+def not_among(
+    arrivals: DataFrame, earlier: DataFrame, keys: Sequence[str], backlog: Backlog | None = None
+) -> DataFrame:
     """The arrivals that no `earlier` row equals in all `keys`, null being equal to null.
 
-    They are compared in so many `tasks`, if that is more than a shuffle has anyway.
+    Arrivals from a `backlog` are compared in its tasks, and stay there. The keys must then include `_part`
+    and `row_hash`.
     """
-    arrivals, earlier = arrivals.alias("arrival"), earlier.select(*keys).alias("earlier")
-    if tasks <= task_count(arrivals.sparkSession):
-        same = " AND ".join(f"arrival.{key} <=> earlier.{key}" for key in keys)
-        return arrivals.join(earlier, F.expr(same), "left_anti")
-    # In a struct, a null matches itself.
-    ours, theirs = (F.struct(*(f"{side}.{key}" for key in keys)) for side in ("arrival", "earlier"))
-    arrivals, earlier = arrivals.repartition(tasks, ours), earlier.repartition(tasks, theirs)
-    return arrivals.join(earlier, ours == theirs, "left_anti")
+    earlier = earlier.select(*keys)
+    same = {key: f"arrival.{key} <=> earlier.{key}" for key in keys}
+    if backlog is None:
+        return arrivals.alias("arrival").join(earlier.alias("earlier"), exprs(*same.values()), "left_anti")
+    on = [f"arrival.{key} = earlier.{key}" for key in _PLACE]
+    on += [same[key] for key in keys if key not in _PLACE]
+    ours, theirs = backlog.share_out(arrivals).alias("arrival"), backlog.share_out(earlier).alias("earlier")
+    # Spark would run an anti join before the rows are shared out, in a shuffle of its own.
+    unmatched = ours.join(theirs, exprs(*on), "left").where("earlier._task IS NULL")
+    return unmatched.select("arrival.*").drop("_task")

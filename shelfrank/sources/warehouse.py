@@ -192,6 +192,13 @@ class PartitionedTable(Table):
         super().__init__(spark, path)
         self.partition = self.settings().get("partition", partition)
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition as `_part`, for a caller that groups them by it on its own.
+
+        Rows with that column are appended from the tasks that hold them. Others are shuffled first.
+        """
+        return rows.selectExpr("*", f"{self.partition} AS _part")
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong to. There are no more of them than the table has folders."""
         return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
@@ -218,11 +225,14 @@ class PartitionedTable(Table):
         return {folder: 0 for folder in folders if (int(folder.partition("=")[2]) in numbers) == among}
 
     def _commit(self, base: Manifest, rows: DataFrame, generation: int = 0) -> DataFrame:
-        return super()._commit(replace(base, settings={"partition": self.partition}), rows, generation)
+        base = replace(base, settings={"partition": self.partition})
+        write = partial(self._write, rows) if "_part" in rows.columns and not base.merge else None
+        return super()._commit(base, rows.drop("_part"), generation, write)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        placed = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(path)
+        if "_part" not in rows.columns:
+            rows = self.with_partition(rows).hint("rebalance", "_part")
+        rows.withColumnRenamed("_part", "part").write.partitionBy("part").parquet(path)
 
 
 class Warehouse:

@@ -36,7 +36,8 @@ def stream_load_invoice_items(
     """Load invoice lines as they arrive, storing a row that is delivered twice only once.
 
     The table is partitioned by `entry_date` and keeps a `row_hash`. A batch reads the hashes of its own
-    partitions, and whole rows only of those in which a hash matches.
+    partitions, and whole rows only of those in which a hash matches. The tasks that compare rows also
+    write them.
     """
     warehouse = Warehouse(spark, output_dir)
     since_a_monday = "datediff(entry_date, DATE '1970-01-05')"
@@ -47,7 +48,7 @@ def stream_load_invoice_items(
         if table.has_batch(number):
             return
         hashed = batch.selectExpr("*", f"xxhash64({with_null_flags(batch.columns)}) AS row_hash")
-        backlog = Backlog.measure(hashed)
+        backlog = Backlog.measure(table.with_partition(hashed))
         fresh = backlog.distinct()
         if table.exists():
             fresh = checkpoint(fresh)
@@ -60,7 +61,8 @@ def stream_load_invoice_items(
                     stored = stored.repartition(tasks, "row_hash")
                 return hashes.attach(stored, "row_hash", "left_semi", skewed=False)
 
-            fresh = not_among(fresh, suspects(suspects(fresh)), fresh.columns, backlog.tasks)
+            earlier = table.with_partition(suspects(suspects(fresh)))
+            fresh = not_among(fresh, earlier, fresh.columns, backlog)
         table.append(fresh, number)
 
     lines = Shop(spark, data_dir).stream("invoice_items", files_per_batch)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.jobs import JOBS
 from shelfrank.plain_sql import statement_of
 from shelfrank.session import task_count
 from shelfrank.sources.warehouse import Warehouse
 from tests import shops
-from tests.plain import assert_same_rows, run_statement
+from tests.plain import assert_same_rows, plan_of, run_statement
 from tests.shops import deliver
 
 # Each job, the tables that it streams, and the last table that it commits in a batch.
@@ -137,5 +139,61 @@ def test_a_large_batch_is_compared_in_as_many_tasks_as_its_size_needs(
         pq.write_table(shops.as_table("invoice_items", lines), folder / f"{first}.parquet")
         stored = job(spark, str(tmp_path), tmp_path / "out")
     assert_same_rows(stored, run_statement(str(tmp_path), statement_of(job)))
-    shuffles = re.findall(r"Exchange hashpartitioning\((?!part#).*, (\d+)\), [A-Z_]+,", "\n".join(plans))
+    shuffles = re.findall(r"Exchange \w+\((?!part#).*, (\d+)\), [A-Z_]+,", "\n".join(plans))
     assert shuffles and min(map(int, shuffles)) > task_count(spark)
+
+
+def load_lines(spark, folder, lines):
+    """Deliver one more file of lines, load it, and return the table after comparing it with its SQL."""
+    job, files = JOBS["stream_load_invoice_items"], folder / "invoice_items.parquet"
+    files.mkdir(exist_ok=True)
+    pq.write_table(shops.as_table("invoice_items", lines), files / f"{len(list(files.iterdir()))}.parquet")
+    stored = job(spark, str(folder), folder / "out")
+    assert_same_rows(stored, run_statement(str(folder), statement_of(job)))
+    return stored
+
+
+def lines_of_week(week, count):
+    day = date(2025, 1, 6) + timedelta(weeks=week)
+    return [{"entry_date": day, "quantity": quantity} for quantity in range(count)]
+
+
+def test_lines_are_written_by_the_tasks_that_compared_them(spark, tmp_path, monkeypatch):
+    session, written, parquet = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def noted(writer, path):
+        written.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    load_lines(session, tmp_path, lines_of_week(0, 20))
+    load_lines(session, tmp_path, lines_of_week(0, 30) + lines_of_week(1, 5))
+    # The second batch also shuffles the stored rows that it may repeat.
+    assert [len(re.findall(r"- Exchange ", plan)) for plan in written] == [1, 2]
+
+
+def test_a_busy_week_is_shared_evenly_and_written_in_few_files(spark, tmp_path, monkeypatch, lower_limits):
+    lower_limits()
+    monkeypatch.setattr("shelfrank.operators.increments._MOST_TASK_BYTES", 120_000)
+    quiet = [line for week in range(1, 21) for line in lines_of_week(week, 20)]
+    load_lines(spark, tmp_path, lines_of_week(0, 1600) + quiet)
+    files, rows_by_task = list(tmp_path.glob("out/live/invoice_items/*/*/*.parquet")), Counter()
+    for file in files:
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert len(rows_by_task) == 10 and max(rows_by_task.values()) < 260
+    assert len(files) < 21 + 10
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_lines_that_differ_only_a_little_are_all_stored(
+    spark, tmp_path, monkeypatch, lower_limits, hashes_collide
+):
+    lower_limits()
+    if hashes_collide:
+        monkeypatch.setattr("shelfrank.streaming.sales.with_null_flags", lambda columns: "0")
+    lines = [{column: text} for column in ("item_id", "invoice_id") for text in shops.ODD_TEXTS]
+    lines += [{"entry_date": day} for day in (date(1969, 12, 31), date(1970, 1, 1), date.max)]
+    load_lines(spark, tmp_path, lines[::2] * 2 + [{}] * 50)
+    assert load_lines(spark, tmp_path, lines * 2 + [{}] * 50).count() == len(lines) + 1
+    assert load_lines(spark, tmp_path, []).count() == len(lines) + 1
