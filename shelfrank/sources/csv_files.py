@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfrank.functions import exprs
 from shelfrank.functions.records import with_null_flags
 from shelfrank.operators.joins import row_bytes
 from shelfrank.session import concurrently, use_all_cores
@@ -41,9 +42,14 @@ class TransferError(RuntimeError):
     """The rows read from the files are not the rows that were written."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` to a new folder, in files of about `FILE_BYTES` at most."""
-    rows.write.options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=_rows_per_file(rows)).csv(path)
+def write_csv(rows: DataFrame, path: str) -> Row:
+    """Write `rows` to a new folder, in files of about `FILE_BYTES` at most, and return their `checksum`.
+
+    It is taken before anything is written, in the pass that sizes the files.
+    """
+    totals, spread = concurrently(rows.sparkSession, lambda: _measure(rows), lambda: use_all_cores(rows))
+    spread.write.options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=_rows_per_file(totals.widest)).csv(path)
+    return Row(rows=totals.rows, hash=totals.hash)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
@@ -57,22 +63,33 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
 
 def checksum(rows: DataFrame) -> Row:
     """The row count and a sum of row hashes: equal bags of rows give equal checksums."""
-    row_hash = f"xxhash64({with_null_flags(rows.columns)})"
-    return rows.selectExpr("count(*) AS rows", f"sum(CAST({row_hash} AS decimal(28))) AS hash").first()
+    return rows.selectExpr("count(*) AS rows", f"sum({_row_hash(rows)}) AS hash").first()
 
 
 def write_verified(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder, read them back, and raise `TransferError` if they differ."""
-    spark = rows.sparkSession
-    written, _ = concurrently(spark, lambda: checksum(rows), lambda: write_csv(use_all_cores(rows), path))
-    read = checksum(read_csv(spark, path, rows.schema))
+    written = write_csv(rows, path)
+    read = checksum(read_csv(rows.sparkSession, path, rows.schema))
     if read != written:
         raise TransferError(f"{path}: wrote {written} but read {read}")
 
 
-def _rows_per_file(rows: DataFrame) -> int:
-    """How many rows fill a file where they are widest. An average would miss wide rows that lie together."""
+def _row_hash(rows: DataFrame) -> str:
+    return f"CAST(xxhash64({with_null_flags(rows.columns)}) AS decimal(28))"
+
+
+def _measure(rows: DataFrame) -> Row:
+    """The fields of the `checksum`, and the bytes of the `widest` stretch of neighbouring rows."""
     stretch = f"monotonically_increasing_id() div {_ROWS_PER_STRETCH} AS stretch"
-    sizes = rows.selectExpr(stretch, f"{row_bytes(rows.schema)} AS size").groupBy("stretch").sum("size")
-    (widest,) = sizes.selectExpr("coalesce(max(`sum(size)`), 1)").first()
-    return max(1, FILE_BYTES * _ROWS_PER_STRETCH // widest)
+    return (
+        rows.selectExpr(stretch, f"{_row_hash(rows)} AS hash", f"{row_bytes(rows.schema)} AS size")
+        .groupBy("stretch")
+        .agg(*exprs("count(*) AS rows", "sum(hash) AS hash", "sum(size) AS size"))
+        .selectExpr("coalesce(sum(rows), 0) AS rows", "sum(hash) AS hash", "coalesce(max(size), 1) AS widest")
+        .first()
+    )
+
+
+def _rows_per_file(widest_stretch_bytes: int) -> int:
+    """How many rows fill a file where they are widest. An average would miss wide rows that lie together."""
+    return max(1, FILE_BYTES * _ROWS_PER_STRETCH // widest_stretch_bytes)

@@ -10,10 +10,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.plain_sql import statement_of
 from shelfrank.plans import loads, purchases, records
-from shelfrank.sources.csv_files import TransferError, read_csv, write_csv
+from shelfrank.sources.csv_files import TransferError, checksum, read_csv, write_csv, write_verified
 from shelfrank.sources.schemas import SchemaMismatch
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.warehouse import Warehouse
@@ -137,6 +138,7 @@ def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, text):
 def test_csv_that_lost_a_row_leaves_the_earlier_export_in_place(spark, odd_shop, tmp_path, monkeypatch):
     def lossy_write(rows, path):
         write_csv(rows.limit(2), path)
+        return checksum(rows)
 
     earlier = loads.transfer_invoice_item_files(spark, odd_shop, tmp_path)
     monkeypatch.setattr("shelfrank.sources.csv_files.write_csv", lossy_write)
@@ -154,9 +156,36 @@ def test_a_load_finds_its_rows_through_filters_that_reach_the_files(spark, odd_s
     assert any("GreaterThanOrEqual(effective_load_time," in scan for scan in scans)
 
 
-def test_csv_files_stay_small_even_where_wide_rows_lie_together(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("splits", [1, 4])
+def test_csv_files_stay_small_even_where_wide_rows_lie_together(spark, tmp_path, monkeypatch, splits):
     monkeypatch.setattr("shelfrank.sources.csv_files.FILE_BYTES", 2**20, raising=False)
-    rows = spark.range(30_000, numPartitions=1).selectExpr("id", "repeat('x', if(id < 5000, 999, 1)) AS text")
+    ids = spark.range(30_000, numPartitions=splits)
+    rows = ids.selectExpr("id", "repeat('x', if(id < 5000, 999, 1)) AS text")
     write_csv(rows, str(tmp_path / "files"))
     assert max(path.stat().st_size for path in tmp_path.glob("files/*.csv")) <= 2**20
     assert_same_rows(read_csv(spark, str(tmp_path / "files"), rows.schema), rows)
+
+
+@pytest.mark.parametrize("splits", [1, 4])
+def test_a_verified_export_reads_its_source_once_to_measure_and_once_to_write(spark, tmp_path, splits):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ids = spark.range(100, numPartitions=splits)
+    rows = ids.selectExpr("nullif(id % 5, 0) AS id", "array('', 'null', NULL)[int(id % 3)] AS text")
+    write_verified(rows.mapInArrow(counted, rows.schema), str(tmp_path / "files"))
+    assert rows_read.value == 200
+    assert_same_rows(read_csv(spark, str(tmp_path / "files"), rows.schema), rows)
+
+
+# These faults of the writer are made up for the test.
+@pytest.mark.parametrize("spoil", [lambda rows: rows.distinct(), lambda rows: rows.fillna("")])
+def test_csv_that_lost_a_repeat_or_a_null_is_an_error(spark, tmp_path, monkeypatch, spoil):
+    rows = spark.createDataFrame(pa.table({"id": [1, 1, 2], "text": ["a", "a", None]}))
+    monkeypatch.setattr(type(rows), "write", property(lambda frame: DataFrameWriter(spoil(frame))))
+    with pytest.raises(TransferError):
+        write_verified(rows, str(tmp_path / "files"))
