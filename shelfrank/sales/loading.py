load_invoices: fill the quarantine without a second shuffle

Symptom: From 0.4 to 4.1 million invoices, shuffle grew from 2 to 2,031 MB, a growth power of 1.83.
Evidence: At the larger size the accounts no longer fit a broadcast, and the table and the quarantine each shuffled and sorted all invoices, 942 and 1,056 MB.
Fix: In that case the quarantine is now selected by the ambiguous account ids alone. They are measured, and broadcast only within the existing 64 MB limit; beyond it the shuffled join stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 416 s, shuffle 2.03 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 1506 -> 1239 s, shuffle 12.23 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 244 -> 244 MB; with hot keys, at 1 GB of input CPU 518 -> 374 s, shuffle 2.05 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -74,11 +74,15 @@ def complete_invoices(invoices: DataFrame, accounts: DataFrame, load_time: datet
         "occupation": "buyer.occupation",
     }
     matched = profiles.attach(invoices, "account_id")
+    held = matched.where("ambiguous")
+    if not profiles.is_small:
+        # Each output would shuffle all invoices for itself, but the quarantine needs only the ambiguous ids.
+        ambiguous = Dimension.measure(profiles.rows.where("ambiguous").select("account_id"))
+        if ambiguous.is_small:
+            held = ambiguous.attach(invoices, "account_id", "left_semi")
     return Load(
         accepted=_fill(matched.where("ambiguous IS NOT TRUE"), schemas.INVOICES, values),
-        quarantined=matched.where("ambiguous").selectExpr(
-            *schemas.INVOICES, "'ambiguous account' AS reason"
-        ),
+        quarantined=held.selectExpr(*schemas.INVOICES, "'ambiguous account' AS reason"),
     )
 
 

@@ -57,6 +57,26 @@ def test_every_invoice_is_either_loaded_or_quarantined(spark, odd_shop, tmp_path
     assert held.exceptAll(invoices).isEmpty()
 
 
+# The limits admit a broadcast of all accounts, of only the ambiguous ids, and of nothing.
+@pytest.mark.parametrize(("limit", "shuffled_joins"), [(2**20, 0), (200, 1), (0, 2)])
+def test_the_quarantine_shuffles_invoices_only_if_the_ambiguous_ids_are_too_many(
+    spark, tmp_path, plans, monkeypatch, limit, shuffled_joins
+):
+    monkeypatch.setattr("shelfrank.operators.joins.BROADCAST_BYTES", limit)
+    versions = {"a": ["x", "x"], "b": ["x", "y"], "": ["x", None], "c": [None, None], None: ["x", "y"]}
+    accounts = [{"account_id": key, "occupation": job} for key, jobs in versions.items() for job in jobs]
+    invoices = [{"account_id": key, "occupation": "stale"} for key in [*versions, "B", "b ", "unknown"]] * 2
+    shop = shops.write_shop(tmp_path / "shop", accounts=accounts, invoices=invoices)
+
+    loaded = loads.load_invoices(spark, shop, tmp_path)
+    assert_same_rows(loaded, run_statement(shop, statement_of(loads.load_invoices)))
+    held = Warehouse(spark, tmp_path).table("quarantine/invoices").read()
+    ambiguous = [row for row in invoices if row["account_id"] in ("b", "")]
+    assert_same_rows(held.drop("reason"), shops.as_table("invoices", ambiguous))
+    assert {row.reason for row in held.collect()} == {"ambiguous account"}
+    assert "".join(plans).count("SortMergeJoin") == shuffled_joins
+
+
 @pytest.mark.parametrize("job", [loads.load_invoices, loads.load_invoice_items, records.validate_sources])
 def test_an_undeclared_schema_is_refused(spark, tmp_path, job):
     shop = shops.write_shop(tmp_path)
